@@ -9,7 +9,7 @@ from timepoint.functions.clock import utc_text
 from timepoint.plans import network
 from timepoint.plans.tracking import metric_samples, pair_coordinates
 from timepoint.schemas import ROUTE, STOP, TRIP, ddl
-from timepoint.sources.tables import ParquetTable, partitioned_writer, replace_table
+from timepoint.sources.tables import ParquetTable, partitioned_writer, replace_table, restore_empty_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +68,8 @@ def export_arrivals(labelled: DataFrame, output: str, file_format: str = "parque
 def read_exported_arrivals(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read an export back with its declared schema."""
     reader = spark.read.format(file_format).schema(ddl(ARRIVAL_DATASET))
-    return reader.options(**FORMAT_OPTIONS[file_format]).load(path).selectExpr(*ARRIVAL_DATASET)
+    rows = reader.options(**FORMAT_OPTIONS[file_format]).load(path)
+    return restore_empty_partitions(rows, ["agency"]).selectExpr(*ARRIVAL_DATASET)
 
 
 def store_metric_series(points: DataFrame, output: str) -> ParquetTable:

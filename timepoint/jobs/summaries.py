@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.operators.partitioning import restrict_to
-from timepoint.plans.delays import settle_arrivals
+from timepoint.plans.delays import TIME_TEXTS, settle_arrivals
 from timepoint.plans.rollups import SUMMARY_KEY, daily_summaries, days_to_roll_up
 from timepoint.plans.trends import daily_sketches
 from timepoint.sources.summaries import SummaryStore
@@ -16,7 +16,7 @@ from timepoint.workspace import materialize, scratch_scope
 
 def summarise(facts: DataFrame) -> DataFrame:
     """The summaries of all days among the facts, computed once for the three tables."""
-    return materialize(daily_summaries(settle_arrivals(facts)))
+    return materialize(daily_summaries(settle_arrivals(facts.drop(*TIME_TEXTS))))
 
 
 @scratch_scope()

@@ -1,5 +1,7 @@
 """Loading timetable releases and building the lookup table of the maps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from timepoint.plans import network
@@ -7,7 +9,7 @@ from timepoint.plans.timetable import has_call_key, release_changes
 from timepoint.schemas import CALL, STOP_TIMES
 from timepoint.sources.gtfs import parse_release_files
 from timepoint.sources.tables import ParquetTable, replace_table, table_for
-from timepoint.workspace import materialize
+from timepoint.workspace import concurrently, materialize
 
 NETWORK_TABLES = ("trips", "routes", "stops", "shapes")
 
@@ -20,10 +22,10 @@ def load_timetable(files: DataFrame, output: str) -> ParquetTable:
 
 def load_network(files: DataFrame, output: str) -> dict[str, ParquetTable]:
     """Store the typed rows of the trip, route, stop and shape files as four tables in ``output``."""
-    return {
-        name: replace_table(parse_release_files(files, name), f"{output}/{name}")
-        for name in NETWORK_TABLES
-    }
+    loads = [
+        partial(replace_table, parse_release_files(files, name), f"{output}/{name}") for name in NETWORK_TABLES
+    ]
+    return dict(zip(NETWORK_TABLES, concurrently(files.sparkSession, *loads), strict=True))
 
 
 def merge_releases(stop_times: DataFrame, files: DataFrame, output: str, keyless: str) -> DataFrame:
@@ -32,7 +34,7 @@ def merge_releases(stop_times: DataFrame, files: DataFrame, output: str, keyless
     ``output`` may be the table that ``stop_times`` reads. Rows that lack a trip, stop or sequence
     are set aside at ``keyless``, by their ``origin``.
     """
-    released = parse_release_files(files, "stop_times")
+    released = materialize(parse_release_files(files, "stop_times"))
     changes = materialize(release_changes(stop_times, released))
     set_aside = (
         released.selectExpr(*STOP_TIMES, "release_id", "'release' AS origin")

@@ -21,7 +21,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def few_rows(rows: DataFrame, limit: int = MAX_LITERALS) -> list[Row] | None:
-    """All rows as a list, or ``None`` if there are more than ``limit``."""
+    """All rows as a sorted list, or ``None`` if there are more than ``limit``."""
     fetched = rows.orderBy(*rows.columns).take(limit + 1)
     return fetched if len(fetched) <= limit else None
 

@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from timepoint.functions import clock
 from timepoint.operators.ranking import first_per_key
-from timepoint.plans.pings import decode_pings, is_stopped
+from timepoint.plans.pings import STOPPED_STATUSES, decode_pings, is_stopped
 from timepoint.schemas import ARRIVAL, CALL, FACTS, MESSAGE, TRIP
+from timepoint.sources.messages import may_contain
 
 # The earliest record of an arrival wins. The other columns make the choice repeatable.
 PING_PRECEDENCE = ["timestamp", "vehicle_id", "route_id", "direction_id"]
-FACT_PRECEDENCE = [*PING_PRECEDENCE, "delay_seconds", "arrival_time", "timestamp_ts"]
+TIME_TEXTS = ["arrival_time", "timestamp_ts"]
+FACT_PRECEDENCE = [*PING_PRECEDENCE, "delay_seconds", *TIME_TEXTS]
 
 
 def stopped_pings(messages: DataFrame, agencies: DataFrame) -> DataFrame:
     """The timed pings of vehicles that stand at a stop, with their local ``day``."""
     columns = ["trip_id", "stop_id", "current_stop_sequence", "current_status", *PING_PRECEDENCE]
     return (
-        decode_pings(messages, agencies, columns)
+        decode_pings(messages.where(may_contain("current_status", STOPPED_STATUSES)), agencies, columns)
         .where(is_stopped() & F.isnotnull("timestamp"))
         .withColumnRenamed("current_stop_sequence", "stop_sequence")
         .withColumn("day", clock.local_date(F.col("timestamp"), F.col("timezone")))
@@ -72,8 +74,13 @@ def dated_facts(facts: DataFrame) -> DataFrame:
 
 
 def settle_arrivals(facts: DataFrame) -> DataFrame:
-    """Keep each arrival's earliest record."""
-    return first_per_key(dated_facts(facts), ARRIVAL, FACT_PRECEDENCE)
+    """Keep each arrival's earliest record.
+
+    ``TIME_TEXTS`` break only the last ties, so a caller without use for them can drop them first. That
+    halves the bytes shuffled and changes no other column.
+    """
+    precedence = [name for name in FACT_PRECEDENCE if name in facts.columns]
+    return first_per_key(dated_facts(facts), ARRIVAL, precedence)
 
 
 def settle_and_count(facts: DataFrame) -> DataFrame:

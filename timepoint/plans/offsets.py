@@ -1,6 +1,8 @@
 """Where an incremental job resumes in the log, and what the log has lost."""
 
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +19,17 @@ LEDGER_KEY = ["topic", "job_type", "partition"]
 _OFFSETS_PER_BLOCK = 10_000
 
 
-class UnknownTopicError(LookupError):
+class UnknownTopicError(KeyError):
     """A topic is not registered or has no partition in the log."""
 
 
+class TopicStarts(dict[str, str]):
+    """Each topic's start as a value for Kafka's ``startingOffsets`` option."""
+
+    def __missing__(self, topic: str) -> str:
+        raise UnknownTopicError(topic)
+
+
 def saved_offsets(ledger: DataFrame, job_type: str = HOURLY_JOB) -> DataFrame:
     """One job's ``next_offset`` per partition."""
     return ledger.where(F.col("job_type") == job_type).select(*LOG_PARTITION, "next_offset")
@@ -65,14 +74,13 @@ def resume_plan(
     )
 
 
-def starting_offsets(plan: DataFrame, topic: str) -> str:
-    """A topic's start in a resume plan, as a value for Kafka's ``startingOffsets`` option."""
-    partitions = list_partitions(plan.where(F.col("topic") == topic))
-    if not partitions:
-        raise UnknownTopicError(topic)
-    if partitions[0]["mode"] == "earliest":
-        return "earliest"
-    return offsets_json(partitions, "start_offset")
+def starting_offsets(plan: DataFrame) -> TopicStarts:
+    """The starts in a resume plan: ``earliest``, or JSON from topic to partition to offset."""
+    by_topic = groupby(list_partitions(plan), key=itemgetter("topic", "mode"))
+    return TopicStarts(
+        (topic, mode if mode == "earliest" else offsets_json(partitions, "start_offset"))
+        for (topic, mode), partitions in by_topic
+    )
 
 
 def ledger_updates(ranges: DataFrame, now: datetime, job_type: str = HOURLY_JOB) -> DataFrame:

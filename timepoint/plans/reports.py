@@ -2,9 +2,8 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from timepoint.functions import clock
 from timepoint.functions.geo import is_valid_position
@@ -74,25 +73,17 @@ def typical_stops(
     )
 
 
-def scale_delays(means: DataFrame) -> DataFrame:
-    """Add ``norm_delay`` in [-1, 1] and ``scaled_delay`` in [0, 1], where 0.5 is on time."""
-    largest = means.groupBy("agency").agg(F.max(F.abs("mean_delay")).alias("largest"))
-    return (
-        means.join(largest, "agency")
-        .select(*means.columns, F.zeroifnull(F.try_divide("mean_delay", "largest")).alias("norm_delay"))
-        .withColumn("scaled_delay", 0.5 + F.col("norm_delay") / 2)
-    )
-
+def stop_heatmap(typical: DataFrame) -> DataFrame:
+    """Put ``typical_stops`` on each agency's colour scale, which no outlier has stretched.
 
-def stop_heatmap(
-    stop_days: DataFrame,
-    agencies: DataFrame,
-    stops: DataFrame,
-    end_date: date,
-    city: str | None = None,
-) -> DataFrame:
-    """The heatmap: ``typical_stops`` on a colour scale that no outlier has stretched."""
-    return scale_delays(materialize(typical_stops(stop_days, agencies, stops, end_date, city)))
+    ``norm_delay`` lies in [-1, 1], and ``scaled_delay`` in [0, 1] with 0.5 for on time.
+    """
+    typical = materialize(typical)
+    largest = typical.groupBy("agency").agg(F.max(F.abs("mean_delay")).alias("largest"))
+    norm_delay = F.zeroifnull(F.try_divide("mean_delay", "largest"))
+    return typical.join(largest, "agency").select(
+        *typical.columns, norm_delay.alias("norm_delay"), (0.5 + norm_delay / 2).alias("scaled_delay")
+    )
 
 
 def stop_ranking(typical: DataFrame, size: int = RANKING_SIZE) -> DataFrame:

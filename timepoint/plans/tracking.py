@@ -7,14 +7,14 @@ walk through a vehicle's pings in order. Batch replays and the streaming tracker
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.clock import floor_to
 from timepoint.functions.geo import metres_between
 from timepoint.functions.labels import non_empty
 from timepoint.operators.fold import fold_groups
 from timepoint.plans.pings import decode_pings
+from timepoint.plans.track_lanes import LANE, cut_at_renewals, cut_with_handovers
 from timepoint.schemas import LOG_ORDER, REPORT, VEHICLE
 from timepoint.workspace import materialize
 
@@ -24,8 +24,10 @@ ASSIGNMENT = ["trip_id", "route_id"]
 OPENING_REASONS = ("first", "lease", "gap")
 ACCEPTING_REASONS = (*OPENING_REASONS, "moved")
 
-# A vehicle with more pings than this in one input is cut into pieces that run in parallel.
-CROWDED_PINGS = 50_000
+# The most pings of one vehicle that a single task walks. Lanes without a lease may have to be walked
+# again, which pays only for larger ones.
+LEASED_LANE_PINGS = 50_000
+UNLEASED_LANE_PINGS = 250_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,10 @@ class TrackRules:
     lease_s: int | None = 300
     gap_s: int = 60_000
 
+    def __post_init__(self) -> None:
+        if self.lease_s is not None and not 0 < self.lease_s <= self.gap_s:
+            raise ValueError("a lease must be positive and no longer than gap_s")
+
     def judge(self, track: tuple | None, timestamp: int, opened_at: int, lat: float, lon: float):
         """The track after one ping, and the ping's reason, track start and distance."""
         if track is None:
@@ -57,16 +63,6 @@ class TrackRules:
             return (start, timestamp, lat, lon), ("moved", start, metres)
         return track, ("still" if metres < self.min_move_m else "jump", start, metres)
 
-    def renew(self, start: int | None, opened_at: int):
-        """The lease alone: the track's start after one ping, and whether that ping renewed it."""
-        renews = start is not None and opened_at - start >= self.lease_s
-        return (opened_at if renews or start is None else start), (renews,)
-
-    @property
-    def lease_decides(self) -> bool:
-        """Whether tracks always end by lease, so that their starts do not depend on positions."""
-        return self.lease_s is not None and self.lease_s <= self.gap_s
-
 
 LIVE_RULES = TrackRules()
 
@@ -86,28 +82,33 @@ def judge_pings(
     pings: DataFrame,
     rules: TrackRules = LIVE_RULES,
     order: Sequence[str] = LOG_ORDER,
-    crowded_pings: int = CROWDED_PINGS,
+    lane_pings: int | None = None,
 ) -> DataFrame:
     """Add ``reason``, ``accepted``, ``track_start`` and ``distance_m`` to trackable pings.
 
-    ``order`` is ``LOG_ORDER`` or ``EVENT_ORDER``. To resume a track, put its last point first and
-    its start in a column ``opened_at``. Reads ``pings`` more than once.
+    ``order`` is ``LOG_ORDER`` or ``EVENT_ORDER``. A vehicle with more than ``lane_pings`` pings is shared
+    among tasks. To resume a track, put its last point first and its start in a column ``opened_at``.
+    Reads ``pings`` more than once.
     """
+
+    def walk(laned: DataFrame) -> DataFrame:
+        inputs = ["timestamp", "opened_at", "lat", "lon"]
+        outputs = "reason string, track_start bigint, distance_m double"
+        judged = fold_groups(laned, LANE, order, rules.judge, inputs, outputs)
+        return judged.withColumn("accepted", F.col("reason").isin(*ACCEPTING_REASONS))
+
     resumed = F.col("opened_at") if "opened_at" in pings.columns else F.lit(None)
     pings = pings.withColumn("opened_at", F.coalesce(resumed, "timestamp"))
-    crowded = pings.groupBy(VEHICLE).count().where(F.col("count") > crowded_pings)
-    if rules.lease_decides and not crowded.isEmpty():
-        laned = _cut_at_renewals(pings, materialize(crowded), rules, order)
+    lane_pings = lane_pings or (LEASED_LANE_PINGS if rules.lease_s else UNLEASED_LANE_PINGS)
+    crowded = pings.groupBy(VEHICLE).count().where(F.col("count") > lane_pings)
+    if crowded.isEmpty():
+        judged = walk(pings.withColumn("lane", F.lit(0)))
+    elif rules.lease_s:
+        judged = walk(cut_at_renewals(pings, crowded, order, rules.lease_s))
+        judged = judged.withColumn("reason", F.expr("if(lane > 0 AND reason = 'first', 'lease', reason)"))
     else:
-        laned = pings.withColumn("lane", F.lit(0))
-    inputs = ["timestamp", "opened_at", "lat", "lon"]
-    outputs = "reason string, track_start bigint, distance_m double"
-    return (
-        fold_groups(laned, [*VEHICLE, "lane"], order, rules.judge, inputs, outputs)
-        .withColumn("reason", F.expr("if(lane > 0 AND reason = 'first', 'lease', reason)"))
-        .withColumn("accepted", F.col("reason").isin(*ACCEPTING_REASONS))
-        .drop("lane", "opened_at")
-    )
+        judged = walk(cut_with_handovers(pings, crowded, order, lane_pings, walk)).where("handover IS NULL")
+    return judged.drop("lane", "handover", "opened_at")
 
 
 def track_points(pings: DataFrame, rules: TrackRules = LIVE_RULES) -> DataFrame:
@@ -176,34 +177,3 @@ def pair_coordinates(samples: DataFrame) -> DataFrame:
 
 def _newest(value: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), F.col("timestamp")))
-
-
-def _cut_at_renewals(
-    pings: DataFrame, crowded: DataFrame, rules: TrackRules, order: Sequence[str]
-) -> DataFrame:
-    """Add ``lane``, which cuts the pings of crowded vehicles where a new track begins.
-
-    Nothing carries over a lease renewal, so each lane can be judged on its own. Renewals depend
-    only on where each second first occurs. Finding them walks at most one row per second and
-    block, however many units share the vehicle id.
-    """
-    placed = pings.withColumns(
-        {
-            "place": F.struct(*order),
-            "block": floor_to(F.col(order[0]).cast("bigint"), rules.lease_s),
-        }
-    )
-    seconds = (
-        placed.join(crowded, VEHICLE, "left_semi")
-        .groupBy(*VEHICLE, "block", "opened_at")
-        .agg(F.min("place").alias("place"))
-    )
-    earlier = Window.partitionBy(VEHICLE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    cuts = materialize(
-        fold_groups(seconds, VEHICLE, ["place"], rules.renew, ["opened_at"], "renews boolean")
-        .groupBy(*VEHICLE, "block")
-        .agg(F.min(F.when(F.col("renews"), F.col("place"))).alias("cut"))
-        .withColumn("earlier_cuts", F.count("cut").over(earlier))
-    )
-    lane = "zeroifnull(earlier_cuts) + if(place >= cut, 1, 0) AS lane"
-    return placed.join(cuts, [*VEHICLE, "block"], "left").selectExpr(*pings.columns, lane)

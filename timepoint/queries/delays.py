@@ -73,7 +73,8 @@ def arrival_dataset_export(
 ) -> DataFrame:
     """Export every arrival with readable labels, and return the rows read back from the files."""
     data, out = Inputs(spark, data_dir), new_folder(spark, "export")
-    labelled = exports.label_arrivals(data.arrivals(), data["stops"], data["routes"], data["trips"])
+    arrivals = data.arrivals(time_texts=True)
+    labelled = exports.label_arrivals(arrivals, data["stops"], data["routes"], data["trips"])
     exports.export_arrivals(labelled, out, file_format)
     return exports.read_exported_arrivals(spark, out, file_format)
 

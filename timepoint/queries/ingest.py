@@ -1,30 +1,31 @@
 """Queries about the feeds, the position log and the offsets into it."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.jobs.delays import commit_offsets, ledger_table
 from timepoint.jobs.ingest import publish_feeds, quarantine_messages
-from timepoint.operators.partitioning import spread
 from timepoint.plans import feeds, offsets, pings
 from timepoint.queries.inputs import LOG_END, Inputs
 from timepoint.schemas import MESSAGE
 from timepoint.sources.messages import PING_COLUMNS
 from timepoint.workspace import materialize, new_folder
 
+logger = logging.getLogger(__name__)
+
 
 def feed_to_position_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the raw feed polls and publish each vehicle position on its agency's topic."""
     data, out = Inputs(spark, data_dir), new_folder(spark, "published")
-    snapshots = spread(data["feed_snapshots"], "snapshot_id")
-    messages = publish_feeds(snapshots, data["agencies"], f"{out}/log", f"{out}/undecodable")
+    messages = publish_feeds(data.snapshots(), data["agencies"], f"{out}/log", f"{out}/undecodable")
     return messages.selectExpr("snapshot_id", "entity_no", "topic", *PING_COLUMNS, "value")
 
 
 def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each feed by failed polls, frozen payloads and the age of its reports."""
-    return feeds.feed_health(spread(Inputs(spark, data_dir)["feed_snapshots"], "snapshot_id"))
+    return feeds.feed_health(Inputs(spark, data_dir).snapshots())
 
 
 def ping_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,10 @@ def late_ping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the hourly job resumes in each partition, and how many messages wait there."""
     data = Inputs(spark, data_dir)
-    return offsets.resume_plan(data["position_log"], data["offset_ledger"], data["agencies"])
+    plan = materialize(offsets.resume_plan(data["position_log"], data["offset_ledger"], data["agencies"]))
+    for topic, start in offsets.starting_offsets(plan).items():
+        logger.info("%s resumes at %s", topic, start)
+    return plan
 
 
 def offset_commit(spark: SparkSession, data_dir: str, now: datetime = LOG_END) -> DataFrame:

@@ -47,11 +47,20 @@ class Inputs(Dataset):
 
     def archived_facts(self) -> DataFrame:
         """The fact archive, repeats included."""
-        return spread(self["delay_archive"], *TRIP)
+        return spread(self["delay_archive"], *TRIP, "day")
 
-    def arrivals(self) -> DataFrame:
-        """The fact archive with one row per arrival."""
-        return delays.settle_arrivals(self.archived_facts())
+    def arrivals(self, time_texts: bool = False) -> DataFrame:
+        """The fact archive with one row per arrival, without the times as text unless asked for."""
+        facts = self.archived_facts()
+        return delays.settle_arrivals(facts if time_texts else facts.drop(*delays.TIME_TEXTS))
+
+    def release_files(self) -> DataFrame:
+        """The raw timetable files, ready to be parsed on all cores."""
+        return spread(self["schedule_files"], "file_id")
+
+    def snapshots(self) -> DataFrame:
+        """The raw feed polls, ready to be decoded on all cores."""
+        return spread(self["feed_snapshots"], "snapshot_id")
 
     def labelled_trips(self) -> DataFrame:
         """The trips of known routes with their labels."""

@@ -22,13 +22,13 @@ _LISTED = {
 
 def timetable_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw stop-time files into a typed timetable."""
-    files = Inputs(spark, data_dir)["schedule_files"]
+    files = Inputs(spark, data_dir).release_files()
     return jobs.load_timetable(files, new_folder(spark, "timetable")).read().drop("published_at")
 
 
 def network_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw trip, route, stop and shape files into four tables, and list all their rows."""
-    tables = jobs.load_network(Inputs(spark, data_dir)["schedule_files"], new_folder(spark, "network"))
+    tables = jobs.load_network(Inputs(spark, data_dir).release_files(), new_folder(spark, "network"))
     listings = (
         table.read().selectExpr("agency", "release_id", f"'{name}.txt' AS file_name", *_LISTED[name])
         for name, table in tables.items()
@@ -39,7 +39,7 @@ def network_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def timetable_release_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newer releases into the timetable, trip by trip, and show what changed."""
     data, out = Inputs(spark, data_dir), new_folder(spark, "merged")
-    files = data["schedule_files"]
+    files = data.release_files()
     return jobs.merge_releases(data["stop_times"], files, f"{out}/stop_times", f"{out}/keyless")
 
 

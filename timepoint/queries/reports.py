@@ -1,4 +1,8 @@
-"""The dashboard's weekly reports for all agencies, computed from the fact archive."""
+"""The dashboard's weekly reports.
+
+Given ``summaries``, the store of the nightly job, a report reads just its week from there. Without
+it, the week's daily rows are computed from the fact archive.
+"""
 
 from datetime import date, datetime
 
@@ -7,62 +11,105 @@ from pyspark.sql import DataFrame, SparkSession
 from timepoint.plans import reports, rollups
 from timepoint.plans.delays import dated_facts
 from timepoint.queries.inputs import REPORT_TIME, WEEK_END, Inputs
+from timepoint.schemas import STOP
+from timepoint.sources.summaries import (
+    AGENCY_LEVEL,
+    ROUTE_LEVEL,
+    STOP_LEVEL,
+    Level,
+    SummaryStore,
+    open_summaries,
+)
+
+Summaries = str | SummaryStore | None
+
+_ROLLUPS = {"stop": rollups.stop_days, "route": rollups.route_days, "agency": rollups.agency_days}
 
 
 def stop_delay_heatmap(
-    spark: SparkSession, data_dir: str, end_date: date = WEEK_END, city: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    end_date: date = WEEK_END,
+    city: str | None = None,
+    summaries: Summaries = None,
 ) -> DataFrame:
     """Each stop's seven-day delay without outliers, located and scaled from 0 to 1."""
-    data = Inputs(spark, data_dir)
-    days = rollups.stop_days(data.arrivals())
-    return reports.stop_heatmap(days, data["agencies"], data["stops"], end_date, city)
+    return reports.stop_heatmap(_typical_stops(Inputs(spark, data_dir), end_date, city, summaries))
 
 
 def stop_delay_ranking(
-    spark: SparkSession, data_dir: str, end_date: date = WEEK_END, city: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    end_date: date = WEEK_END,
+    city: str | None = None,
+    summaries: Summaries = None,
 ) -> DataFrame:
     """Each agency's five latest and five earliest stops of the week, without outliers."""
-    return reports.stop_ranking(_typical_stops(Inputs(spark, data_dir), end_date, city))
-
-
-def stop_delay_outliers(spark: SparkSession, data_dir: str, end_date: date = WEEK_END) -> DataFrame:
-    """Each agency's outlier fences, and which stops the heatmap hides because of them."""
-    days = rollups.stop_days(Inputs(spark, data_dir).arrivals())
-    weekly = reports.weekly_means(days, ["agency", "stop_id"], end_date)
-    return reports.judge_outliers(weekly.drop("total_trips"))
+    return reports.stop_ranking(_typical_stops(Inputs(spark, data_dir), end_date, city, summaries))
 
 
 def delay_hotspot_clusters(
-    spark: SparkSession, data_dir: str, end_date: date = WEEK_END, city: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    end_date: date = WEEK_END,
+    city: str | None = None,
+    summaries: Summaries = None,
 ) -> DataFrame:
     """The heatmap's late stops, grouped into hotspots of near neighbours."""
-    return reports.delay_hotspots(_typical_stops(Inputs(spark, data_dir), end_date, city))
+    return reports.delay_hotspots(_typical_stops(Inputs(spark, data_dir), end_date, city, summaries))
+
+
+def stop_delay_outliers(
+    spark: SparkSession, data_dir: str, end_date: date = WEEK_END, summaries: Summaries = None
+) -> DataFrame:
+    """Each agency's outlier fences, and which stops the heatmap hides because of them."""
+    days = _daily_rows(Inputs(spark, data_dir), STOP_LEVEL, summaries)
+    return reports.judge_outliers(reports.weekly_means(days, STOP, end_date).drop("total_trips"))
 
 
 def route_delay_ranking(
-    spark: SparkSession, data_dir: str, end_date: date = WEEK_END, city: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    end_date: date = WEEK_END,
+    city: str | None = None,
+    summaries: Summaries = None,
 ) -> DataFrame:
     """Each agency's five latest and five earliest routes, with labels, colour and geometry."""
     data = Inputs(spark, data_dir)
-    days, trips = rollups.route_days(data.arrivals()), data.labelled_trips()
+    days, trips = _daily_rows(data, ROUTE_LEVEL, summaries), data.labelled_trips()
     return reports.route_ranking(days, data["agencies"], trips, data["shapes"], end_date, city)
 
 
 def agency_week_history(
-    spark: SparkSession, data_dir: str, end_date: date = WEEK_END, agency: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    end_date: date = WEEK_END,
+    agency: str | None = None,
+    summaries: Summaries = None,
 ) -> DataFrame:
     """Each agency's daily punctuality over the trailing week."""
-    days = rollups.agency_days(Inputs(spark, data_dir).arrivals())
+    days = _daily_rows(Inputs(spark, data_dir), AGENCY_LEVEL, summaries)
     return reports.agency_history(days, end_date, agency)
 
 
-def report_date_range(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
+def report_date_range(
+    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME, summaries: Summaries = None
+) -> DataFrame:
     """The oldest and newest dates for which each agency's reports can be asked."""
     data = Inputs(spark, data_dir)
-    days = dated_facts(data["delay_archive"]).selectExpr("agency", "day AS date")
+    if summaries is None:
+        days = dated_facts(data["delay_archive"]).selectExpr("agency", "day AS date")
+    else:
+        days = open_summaries(spark, summaries).read(AGENCY_LEVEL)
     return reports.available_dates(days, data["agencies"], now)
 
 
-def _typical_stops(data: Inputs, end_date: date, city: str | None) -> DataFrame:
-    days = rollups.stop_days(data.arrivals())
+def _daily_rows(data: Inputs, level: Level, summaries: Summaries) -> DataFrame:
+    if summaries is None:
+        return _ROLLUPS[level.name](data.arrivals())
+    return open_summaries(data.spark, summaries).read(level)
+
+
+def _typical_stops(data: Inputs, end_date: date, city: str | None, summaries: Summaries) -> DataFrame:
+    days = _daily_rows(data, STOP_LEVEL, summaries)
     return reports.typical_stops(days, data["agencies"], data["stops"], end_date, city)

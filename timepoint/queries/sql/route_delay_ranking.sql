@@ -1,7 +1,8 @@
 -- uses: route_days, trip_dimension_build
 WITH weeks AS (
     SELECT agency, route_id, avg(mean_delay) AS mean_delay, sum(total_trips)::BIGINT AS total_trips
-    FROM route_days WHERE date BETWEEN DATE '2024-03-02' AND DATE '2024-03-08'
+    FROM route_days JOIN agencies USING (agency)
+    WHERE date BETWEEN DATE '2024-03-02' AND DATE '2024-03-08'
     GROUP BY agency, route_id
 ), drawn AS (
     SELECT * FROM trip_dimension_build

@@ -9,6 +9,7 @@ from timepoint.queries.inputs import LOG_MIDDLE, Inputs
 from timepoint.streaming.activity import RouteActivity, StallAlerts, VehicleSessions
 from timepoint.streaming.dedup import PingDeduplicator
 from timepoint.streaming.delays import AgencySummaryStream, DelayBoard, DelayFactStream
+from timepoint.streaming.lag import FeedLagMonitor
 from timepoint.streaming.tracker import LiveTracker
 from timepoint.workspace import new_folder
 
@@ -65,6 +66,11 @@ def stalled_vehicle_alerts_stream(spark: SparkSession, data_dir: str) -> DataFra
     return StallAlerts(spark, **_following_log(Inputs(spark, data_dir))).catch_up()
 
 
+def feed_lag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old and how usable each agency's messages are on reaching the log, per five minutes."""
+    return FeedLagMonitor(spark, **_following_log(Inputs(spark, data_dir))).catch_up()
+
+
 def agency_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily agency summary, kept current as fact files land."""
     archive = Inputs(spark, data_dir).path("delay_archive")

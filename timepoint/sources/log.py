@@ -2,7 +2,7 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -129,14 +129,14 @@ def open_log(spark: SparkSession, log: str | PositionLog) -> PositionLog:
 
 
 def list_partitions(ranges: DataFrame) -> list[Row]:
-    """Fetch a table that has one row per log partition."""
+    """Fetch a table that has one row per log partition, sorted."""
     partitions = few_rows(ranges, _MAX_PARTITIONS)
     if partitions is None:
         raise ValueError(f"cannot list more than {_MAX_PARTITIONS} log partitions")
     return partitions
 
 
-def offsets_json(partitions: Sequence[Row], column: str) -> str:
+def offsets_json(partitions: Iterable[Row], column: str) -> str:
     """Offsets as JSON from topic to partition to offset, the form that Kafka readers take."""
     offsets = defaultdict(dict)
     for row in partitions:

@@ -1,5 +1,6 @@
 """The JSON message of the position log, and the flat ping columns that it carries."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,17 @@ def parse_messages(messages: DataFrame, columns: Sequence[str] = PING_COLUMNS) -
     )
 
 
+def may_contain(column: str, texts: Sequence[str]) -> Column:
+    """A cheap test on the raw ``value`` that every message passes whose column has one of the texts.
+
+    It spares most other messages the parser. One that writes ASCII as escapes always passes.
+    """
+    text = F.col("value").cast("string")
+    name = MESSAGE_FIELDS[column][0].rpartition(".")[2]
+    wanted = "|".join(map(re.escape, texts))
+    return text.rlike(rf'"{name}"\s*:\s*"?({wanted})') | text.rlike(r"\\u00[2-7]")
+
+
 def message_json() -> Column:
     """The message for a row's ping columns, each with the type it has. Nulls are written out."""
     return F.to_json(_struct_value(_nest(PING_COLUMNS)), {"ignoreNullFields": "false"})

@@ -1,11 +1,11 @@
 """The three daily summary tables, in Parquet or in a relational database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from timepoint.operators.partitioning import restrict_to
 from timepoint.schemas import Columns
 from timepoint.sources.tables import ParquetTable
+from timepoint.workspace import concurrently
 
 
 @dataclass(frozen=True)
@@ -108,21 +109,21 @@ class ParquetSummaries(SummaryStore):
         return ParquetTable(self.spark, path, level.columns, list(level.key), ["date"])
 
     def create(self) -> None:
-        for level in LEVELS:
-            self.table(level).create()
+        self._on_all_levels(lambda level: self.table(level).create())
 
     def add_missing(self, summaries: DataFrame) -> None:
-        for level in LEVELS:
-            self.table(level).insert_missing(level.pick(summaries))
+        self._on_all_levels(lambda level: self.table(level).insert_missing(level.pick(summaries)))
 
     def replace_days(self, summaries: DataFrame) -> None:
         days = AGENCY_LEVEL.pick(summaries).select("agency", "date")
-        for level in LEVELS:
-            self.table(level).replace(days, level.pick(summaries))
+        self._on_all_levels(lambda level: self.table(level).replace(days, level.pick(summaries)))
 
     def scan(self, level: Level) -> DataFrame:
         return self.table(level).read()
 
+    def _on_all_levels(self, action: Callable[[Level], None]) -> None:
+        concurrently(self.spark, *(partial(action, level) for level in LEVELS))
+
 
 _SQL_TYPES = {
     "string": "VARCHAR(512)",

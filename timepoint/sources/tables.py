@@ -15,7 +15,7 @@ from timepoint.workspace import exists
 class ParquetTable:
     """A plain Parquet folder with declared columns, key and partitioning, for one writer at a time.
 
-    Key columns are never null and determine a row's partition. The methods that look at stored
+    Key and partition columns are never null, and a key always falls into the same partition. The methods that look at stored
     rows read only the partitions that their argument touches; they evaluate it more than once, so
     materialize it first if it is costly.
     """
@@ -39,7 +39,8 @@ class ParquetTable:
         """All rows; none if the table has not been written yet."""
         if not self.exists():
             return self._no_rows()
-        return read_parquet(self.spark, self.path, self.columns).selectExpr(*self.columns)
+        stored = read_parquet(self.spark, self.path, self.columns)
+        return restore_empty_partitions(stored, self.partition_by).selectExpr(*self.columns)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which ``rows`` fall."""
@@ -121,6 +122,11 @@ def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFram
     return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
 
 
+def restore_empty_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Undo Spark's habit of reading a partition of empty text back as null."""
+    return rows.fillna("", list(partition_by))
+
+
 def table_for(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> ParquetTable:
     """A table with the columns of ``rows``."""
     return ParquetTable(rows.sparkSession, path, dict(rows.dtypes), partition_by=partition_by)

@@ -63,8 +63,8 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a micro-batch every ``interval``, such as ``"10 seconds"``, or just until caught up."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = self.source().writeStream.foreachBatch(self.deliver).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        writer = self.source().writeStream.outputMode("update").foreachBatch(self.deliver)
+        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self) -> DataFrame:
         """Process all input that the checkpoint has not seen, and return the result."""

@@ -4,21 +4,25 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
-
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar, copy_context
+from functools import cache
+
+from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder that lasts as long as the
-    process. On a cluster, a folder on one machine is of no use, so the setting is required.
+    A local session without that setting gets a temporary folder that lasts as long as the process.
+    On a cluster, a folder on one machine is of no use, so the setting is required.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -33,8 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused location in the shared folder, which lasts until this process ends."""
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -52,14 +56,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a Parquet copy in the shared folder.
 
-    This cuts lineage like a checkpoint, and also gives later steps column pruning and the true
-    size, from which Spark decides whether a side is small enough to broadcast.
+    This cuts lineage like a checkpoint, and also gives later steps column pruning and the true size,
+    from which Spark decides whether a side is small enough to broadcast.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    if (cleanup := _cleanup.get()) is not None:
-        file_system, path = _resolve(spark, folder)
-        cleanup.callback(file_system.delete, path, True)
+    if (scope := _scope.get()) is not None:
+        scope.callback(_discard, *_resolve(spark, folder))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -73,12 +76,34 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the copies that ``materialize`` made inside the block once the block ends."""
-    with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+    """Remove the copies that ``materialize`` made inside the block as soon as the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
 
 
-def _resolve(spark: SparkSession, location: str):
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions side by side, so that a small one leaves no executor idle."""
+    # Each thread needs its own copy of the job properties, so each action is wrapped anew.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        futures = [pool.submit(copy_context().run, target) for target in targets]
+        return [future.result() for future in futures]
+
+
+@cache
+def _own_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark)}/timepoint-{uuid.uuid4().hex}"
+    atexit.register(_discard, *_resolve(spark, folder))
+    return folder
+
+
+def _discard(file_system, own_folder) -> None:
+    """Remove a folder that this process created. At exit the JVM may already be gone."""
+    with suppress(Py4JError, OSError):
+        file_system.delete(own_folder, True)
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
