@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
         # A zone with clock changes, and tiny Arrow batches, expose code that relies on either.
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",

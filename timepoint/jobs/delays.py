@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from timepoint import schemas
 from timepoint.plans import offsets
-from timepoint.plans.delays import delay_facts, settle_and_count
+from timepoint.plans.delays import PING_PRECEDENCE, delay_facts, settle_and_count
 from timepoint.schemas import ARRIVAL, FACTS
 from timepoint.sources.dataset import read_parquet
 from timepoint.sources.log import PositionLog, open_log
@@ -100,7 +100,8 @@ class HourlyDelayJob:
         return ranges
 
     def _run_table(self, path: str, partition_by: list[str]) -> ParquetTable:
-        return ParquetTable(self.spark, path, {**FACTS, "run": "int"}, [*ARRIVAL, "run"], partition_by)
+        key = [*ARRIVAL, *PING_PRECEDENCE, "arrival_time", "run"]
+        return ParquetTable(self.spark, path, {**FACTS, "run": "int"}, key, partition_by)
 
 
 def arrivals_across_runs(facts: DataFrame) -> DataFrame:

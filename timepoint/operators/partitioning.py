@@ -65,9 +65,7 @@ def salted_join(
     dealt = left.join(parts, keys).withColumn("_part", F.pmod(F.xxhash64(*left.columns), "_parts"))
     copied = right.join(parts, keys).withColumn("_part", F.expr("explode(sequence(0, _parts - 1))"))
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        dealt.drop("_parts")
-        .repartition(tasks, *keys, "_part")
-        .join(copied.drop("_parts"), [*keys, "_part"])
-        .drop("_part")
-    )
+    on = [*keys, "_part"]
+    # With a stated number of tasks, the parts stay apart even if their bytes would fit into one.
+    dealt, copied = (side.drop("_parts").repartition(tasks, *on) for side in (dealt, copied))
+    return dealt.join(copied, on).drop("_part")

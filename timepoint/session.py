@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
 
 # On one machine the data is small, and fixed costs decide how long a job takes.
 LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:InitialRAMPercentage=20"
+        " -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

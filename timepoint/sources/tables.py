@@ -15,7 +15,7 @@ from timepoint.workspace import exists
 class ParquetTable:
     """A plain Parquet folder with declared columns, key and partitioning, for one writer at a time.
 
-    Key and partition columns are never null, and a key always falls into the same partition. The methods that look at stored
+    Partition columns are never null, and a key always falls into the same partition. The methods that look at stored
     rows read only the partitions that their argument touches; they evaluate it more than once, so
     materialize it first if it is costly.
     """
@@ -68,11 +68,11 @@ class ParquetTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet."""
-        self.append(rows.join(self.read_partitions_of(rows), list(self.key), "left_anti"))
+        self.append(_without(rows, self.read_partitions_of(rows), self.key))
 
     def upsert(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Store rows in place of those with the same ``key``, by default the table's."""
-        kept = self.read_partitions_of(rows).join(rows, list(key or self.key), "left_anti")
+        kept = _without(self.read_partitions_of(rows), rows, key or self.key)
         self.overwrite_partitions(kept.unionByName(self._conform(rows)))
 
     def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> None:
@@ -90,7 +90,7 @@ class ParquetTable:
             self.overwrite_partitions(rows)
             return
         stored = self.read_partitions_of(scope)
-        result = stored.join(scope, scope.columns, "left_anti").unionByName(self._conform(rows))
+        result = _without(stored, scope, scope.columns).unionByName(self._conform(rows))
         # A dynamic overwrite passes over partitions for which it has no row.
         emptied = stored.select(*self.partition_by).subtract(result.select(*self.partition_by))
         folders = [
@@ -137,3 +137,8 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     table = table_for(rows, path, partition_by)
     table.overwrite(rows)
     return table
+
+
+def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    same_key = " AND ".join(f"own.{name} <=> other.{name}" for name in key)
+    return rows.alias("own").join(others.alias("other"), F.expr(same_key), "left_anti")
