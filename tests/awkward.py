@@ -27,6 +27,7 @@ _VEHICLES = ["0000", "0000", "0000", "1", "01", "", "ü", None]
 _SHAPES = ["p", "P", "dot", "gone", None]
 _TIMES = ["02:30:00", "2:00:00", " 26:45:00 ", "00:00:00", "23:59:59", "100:10:00", "09:55:00", "7:00:00"]
 _TIMES += ["07:30:00", "08:15:30", "", " ", None, "7:60:00", "bad", "07:00:00\n"]
+_BOUNDARY_DELAYS = [-61.0, -60.0, 120.0, 180.0, 300.0, 301.0]
 _BROKEN_MESSAGES = [
     None,
     b"",
@@ -134,7 +135,7 @@ def _archive(rng: random.Random) -> list[tuple]:
     for _ in range(3_000):
         day = date(2024, 2, 24) + timedelta(pick([0, 1, 2, 3, 5, 6, 7, 8, 9, 10, 12, 13, 14, 15]))
         slot = pick([0, 0, 0, 21_600, 43_200, 84_000]) + 60 * rng.randrange(45) + pick([0] * 5 + [1])
-        delay = pick([-61.0, -60.0, 120.0, 180.0, 300.0, 301.0, None, *(rng.gauss(200, 300) for _ in range(9))])
+        delay = pick([*_BOUNDARY_DELAYS, None, *(rng.gauss(200, 300) for _ in range(9))])
         rows.append(
             (
                 pick(_NAMES),

@@ -10,8 +10,8 @@ from timepoint import cli
 
 def poll(number: int, stop: str, sequence: int, timestamp: int, lat: float) -> tuple:
     """A made-up poll in which one vehicle stands at a stop."""
-    trip, position = wire((1, "t"), (5, "r")), wire((1, lat), (2, -112.0))
-    report = wire((1, trip), (2, position), (3, sequence), (4, 1), (5, timestamp), (7, stop), (8, wire((1, "v"))))
+    trip, position, vehicle = wire((1, "t"), (5, "r")), wire((1, lat), (2, -112.0)), wire((1, "v"))
+    report = wire((1, trip), (2, position), (3, sequence), (4, 1), (5, timestamp), (7, stop), (8, vehicle))
     return number, "A", "main", moment(timestamp + 2), wire((2, wire((1, "e"), (4, report))))
 
 
@@ -30,8 +30,8 @@ def run(spark, tmp_path, monkeypatch):
 
     def run_command(*command: str) -> list[dict]:
         report = tmp_path / "reports" / command[0]
-        locations = {"--data": data_dir, "--root": tmp_path / "root", "--log": tmp_path / "log", "--json": report}
-        cli.main([*(f"{name}={location}" for name, location in locations.items()), *command])
+        locations = {"data": data_dir, "root": tmp_path / "root", "log": tmp_path / "log", "json": report}
+        cli.main([*(f"--{name}={location}" for name, location in locations.items()), *command])
         return [json.loads(line) for part in report.glob("*.json") for line in part.read_text().splitlines()]
 
     return run_command
@@ -57,7 +57,8 @@ def test_from_polls_to_reports(run, spark, tmp_path):
 
     run("stream", "tracker")
     (vehicle,) = run("positions", "--now", soon)
-    assert (vehicle["trip_headsign"], vehicle["last_timestamp"], len(vehicle["trail"])) == ("Downtown", "8:02 AM", 2)
+    assert (vehicle["trip_headsign"], vehicle["last_timestamp"]) == ("Downtown", "8:02 AM")
+    assert len(vehicle["trail"]) == 2
 
     run("stream", "agency-summary")
     run("export-arrivals")

@@ -40,15 +40,18 @@ def sighting(vehicle: str, timestamp: int) -> tuple:
 
 
 def polls(*payloads, agency="A", feed="main", first_id=0, every_s=10) -> list[tuple]:
-    numbered = enumerate(payloads)
-    return [(first_id + no, agency, feed, moment(MORNING + no * every_s + 0.9), data) for no, data in numbered]
+    return [
+        (first_id + no, agency, feed, moment(MORNING + no * every_s + 0.9), payload)
+        for no, payload in enumerate(payloads)
+    ]
 
 
 def test_positions_are_decoded_without_defaults(spark, tmp_path):
     alert = (2, wire((1, "alert"), (5, wire((1, 1)))))
     oversized = entity(wire((3, 2**32 - 1), (5, 2**64 - 1)), "big")
     payload = wire(HEADER, alert, entity(FULL_REPORT), (2, wire((4, b""))), oversized)
-    snapshots = polls(payload, None, b"", payload[:-3], b"<html>") + polls(payload, agency="Other", first_id=9)
+    snapshots = polls(payload, None, b"", payload[:-3], b"<html>")
+    snapshots += polls(payload, agency="Other", first_id=9)
     rows = ingest.feed_to_position_log(spark, write_dataset(tmp_path, feed_snapshots=snapshots))
     full, bare, big = sorted(rows.collect())
 
@@ -111,7 +114,8 @@ def test_feed_health_agrees_with_pandas_on_the_sample(spark, sample_dir):
         feed = decoded[(decoded.agency == row.agency) & (decoded.feed == row.feed)]
         reports = feed.explode("positions").dropna(subset="positions")
         ages = reports.fetched - reports.positions.str.get("timestamp").astype(float)
-        assert (row.polls, row.failed, row.positions) == (len(feed), feed.positions.isna().sum(), len(reports))
+        assert (row.polls, row.positions) == (len(feed), len(reports))
+        assert row.failed == feed.positions.isna().sum()
         assert row.frozen == (feed.positions.notna() & (feed.raw == feed.raw.shift())).sum()
         assert row.vehicles == reports.positions.str.get("vehicle_id").nunique()
         assert row.median_age_seconds == pytest.approx(ages.median())

@@ -75,7 +75,8 @@ def test_schedule_times_are_timed_blank_or_malformed(spark):
 def test_texts_do_not_depend_on_the_session_zone(spark):
     # 02:30 on this day does not exist in the session's zone.
     seconds = [1710037800, 1710028800, 1710072240, None]
-    assert evaluate(spark, "s bigint", seconds, clock.clock_label) == ["2:30 AM", "12:00 AM", "12:04 PM", None]
+    clocks = evaluate(spark, "s bigint", seconds, clock.clock_label)
+    assert clocks == ["2:30 AM", "12:00 AM", "12:04 PM", None]
     assert evaluate(spark, "s bigint", seconds, clock.utc_text)[0] == "2024-03-10T02:30:00Z"
     assert evaluate(spark, "s bigint", [90_600], clock.time_text) == ["01:10:00"]
     assert evaluate(spark, "d date", [date(2024, 3, 5)], clock.day_label) == ["05 Mar"]

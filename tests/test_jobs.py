@@ -28,12 +28,15 @@ class TestHourlyJob:
     def job(self, spark, tmp_path):
         data = Dataset(spark, write_dataset(tmp_path / "data", stop_times=STOP_TIMES))
         log, ledger, output = (str(tmp_path / name) for name in ("log", "ledger", "facts"))
-        job = delays.HourlyDelayJob(spark, log, data.path("agencies"), data.path("stop_times"), ledger, output)
-        self.append(job, 0, stopped_json(MORNING + 90), stopped_json(MORNING + 30), stopped_json(MORNING, "s2", 2))
+        agencies, stop_times = data.path("agencies"), data.path("stop_times")
+        job = delays.HourlyDelayJob(spark, log, agencies, stop_times, ledger, output)
+        at_first_stop = stopped_json(MORNING + 90), stopped_json(MORNING + 30)
+        self.append(job, 0, *at_first_stop, stopped_json(MORNING, "s2", 2))
         return job
 
     def append(self, job, first_offset, *values):
-        frame(job.spark, schemas.POSITION_LOG, log_rows(values, first_offset)).write.parquet(job.log, "append")
+        messages = frame(job.spark, schemas.POSITION_LOG, log_rows(values, first_offset))
+        messages.write.parquet(job.log, "append")
 
     def saved_offsets(self, job):
         return [row.next_offset for row in delays.ledger_table(job.spark, job.ledger).read().collect()]
@@ -81,12 +84,14 @@ class TestHourlyJob:
 
 def test_backfill_replaces_only_the_days_it_rebuilds(spark, tmp_path):
     output, earlier = str(tmp_path / "facts"), DAY - timedelta(1)
-    delays.fact_table(spark, output).append(frame(spark, schemas.FACTS, [fact(day=earlier), fact(stop="stale")]))
+    old_facts = frame(spark, schemas.FACTS, [fact(day=earlier), fact(stop="stale")])
+    delays.fact_table(spark, output).append(old_facts)
     messages = frame(spark, schemas.POSITION_LOG, log_rows([stopped_json(MORNING + 30)]))
     static = frame(spark, schemas.AGENCIES, [AGENCY]), frame(spark, schemas.STOP_TIMES, STOP_TIMES)
+    expected = [(earlier, "s1", 0.0), (DAY, "s1", 30.0)]
     for _ in range(2):
         stored = delays.backfill_delays(messages, *static, output).read()
-        assert_rows(stored.select("day", "stop_id", "delay_seconds"), [(earlier, "s1", 0.0), (DAY, "s1", 30.0)])
+        assert_rows(stored.select("day", "stop_id", "delay_seconds"), expected)
 
 
 def test_compacting_again_drops_nothing(spark, awkward_dir, tmp_path):
@@ -119,7 +124,8 @@ def test_applying_the_same_releases_again_changes_nothing(spark, awkward_dir, tm
 
 
 def test_a_csv_export_keeps_quotes_padding_and_empty_text(spark, awkward_dir):
-    assert_matches_sql(arrival_dataset_export(spark, awkward_dir, "csv"), "arrival_dataset_export", awkward_dir)
+    read_back = arrival_dataset_export(spark, awkward_dir, "csv")
+    assert_matches_sql(read_back, "arrival_dataset_export", awkward_dir)
 
 
 def test_a_new_export_replaces_the_old_one(spark, tmp_path):
@@ -131,4 +137,5 @@ def test_a_new_export_replaces_the_old_one(spark, tmp_path):
 def test_an_unpaired_sample_shows_as_a_null_coordinate(spark):
     samples = [("A", "v", "lat", 1, 3.0), ("A", "v", "lon", 1, 4.0), ("A", "v", "lat", 2, 5.0)]
     columns = "agency string, vehicle_id string, metric string, timestamp bigint, value double"
-    assert_rows(pair_coordinates(frame(spark, columns, samples)), [("A", "v", 1, 3.0, 4.0), ("A", "v", 2, 5.0, None)])
+    points = pair_coordinates(frame(spark, columns, samples))
+    assert_rows(points, [("A", "v", 1, 3.0, 4.0), ("A", "v", 2, 5.0, None)])

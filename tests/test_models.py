@@ -6,9 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, MORNING, fact, frame, log_rows, stopped_json, write_dataset
+from tests.builders import DAY, MORNING, fact, log_rows, stopped_json, write_dataset
 from tests.comparison import assert_rows, run_sql
-from timepoint import schemas
 from timepoint.models import clusters, delays
 from timepoint.models.shape_inference import TRACE_COLUMNS, infer_paths
 from timepoint.models.trip_matching import MATCHING_COLUMNS, match_trips
@@ -148,7 +147,11 @@ def test_a_trip_that_another_vehicle_serves_is_not_matched(spark, tmp_path):
     found = models.unassigned_trip_matching(spark, data_dir)
     assert_rows(
         found.select("vehicle_id", "matched_trip_id", "method", "delay_seconds"),
-        [("known", "taken", "neighbour", 30.0), ("extra", "free", "timetable", 120.0), ("lost", None, "none", None)],
+        [
+            ("known", "taken", "neighbour", 30.0),
+            ("extra", "free", "timetable", 120.0),
+            ("lost", None, "none", None),
+        ],
     )
 
 

@@ -41,7 +41,9 @@ def tens():
     return F.floor(F.col("time") / 10)
 
 
-@pytest.mark.parametrize(("operator", "shift"), [(sequences.with_previous, F.lag), (sequences.with_next, F.lead)])
+@pytest.mark.parametrize(
+    ("operator", "shift"), [(sequences.with_previous, F.lag), (sequences.with_next, F.lead)]
+)
 def test_neighbours_within_a_horizon(rows, operator, shift):
     neighbour = shift(F.struct("time", "value")).over(plain_window())
     expected = rows.withColumn("n", F.when(F.abs(neighbour["time"] - F.col("time")) <= 4, neighbour))
@@ -79,7 +81,8 @@ def test_runs_are_stitched_across_blocks(rows, series, gap):
     def continues(before, after):
         return after["time"] - before["time"] <= gap
 
-    runs = sequences.consecutive_runs(rows, ["key"], tens(), ["time"], [], continues, {"n": (F.sum, F.lit(1))})
+    totals = {"n": (F.sum, F.lit(1))}
+    runs = sequences.consecutive_runs(rows, ["key"], tens(), ["time"], [], continues, totals)
     assert_rows(runs.select("key", "first.time", "last.time", "following.time", "n"), expected)
 
 
@@ -106,7 +109,10 @@ def test_exact_quantiles(spark, samples):
     values = [(key, value) for key, group in samples.items() for value in [*group, None]]
     table = frame(spark, "key string, value double", [*values, ("nothing", None)])
     fractions = {"low": 0, "q1": 0.25, "p90": 0.9, "high": 1}
-    expected = [(key, len(v), *map(float, np.quantile(v, list(fractions.values())))) for key, v in samples.items()]
+    expected = [
+        (key, len(group), *np.quantile(group, list(fractions.values())).tolist())
+        for key, group in samples.items()
+    ]
     assert_rows(ranking.exact_quantiles(table, ["key"], "value", fractions), expected)
 
 
@@ -156,8 +162,13 @@ def places():
     return {f"p{at}": place for at, place in enumerate(found + found[:3])}
 
 
+def place_table(spark, places):
+    rows = [(0, name, *place) for name, place in places.items()]
+    return frame(spark, "key int, id string, lat double, lon double", rows)
+
+
 def test_within_distance_finds_every_pair_once(spark, places):
-    table = frame(spark, "key int, id string, lat double, lon double", [(0, n, *p) for n, p in places.items()])
+    table = place_table(spark, places)
     targets = table.toDF("key", "other", "to_lat", "to_lon")
     pairs = [(a, b, metres_between(*places[a], *places[b])) for a in places for b in places]
     found = proximity.within_distance(table, targets, ["key"], 400).select("id", "other", "distance_m")
@@ -165,7 +176,7 @@ def test_within_distance_finds_every_pair_once(spark, places):
 
 
 def test_chain_clusters(spark, places):
-    table = frame(spark, "key int, id string, lat double, lon double", [(0, n, *p) for n, p in places.items()])
+    table = place_table(spark, places)
     near = [(a, b) for a in places for b in places if metres_between(*places[a], *places[b]) <= 450]
     expected = least_in_reach(places, near)
     assert 10 < len(set(expected.values())) < 80

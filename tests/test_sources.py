@@ -42,7 +42,8 @@ def test_no_spelling_of_stopped_is_lost_before_parsing(spark):
     stopped = [b'"currentStatus"\n :\t"1"', b'"currentStatus":"STOPPED_\\u0041T"', b'"current\\u0053tatus":1']
     moving = [b'"currentStatus": 10', b'"currentStatus": "stopped_at"', b'"currentStatus": null']
     values = [plain.replace(b'"currentStatus": 1', spelling) for spelling in stopped + moving]
-    messages, agencies = frame(spark, schemas.POSITION_LOG, log_rows(values)), frame(spark, schemas.AGENCIES, [AGENCY])
+    messages = frame(spark, schemas.POSITION_LOG, log_rows(values))
+    agencies = frame(spark, schemas.AGENCIES, [AGENCY])
     assert_rows(stopped_pings(messages, agencies).select("offset"), [(0,), (1,), (2,)])
 
 

@@ -11,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import AGENCY, MORNING, arrow_table, frame, log_rows, ping_json, stopped_json
 from tests.comparison import assert_matches_sql, assert_rows
 from timepoint import schemas
+from timepoint.plans.live import live_snapshot
+from timepoint.queries.inputs import LOG_END, Inputs
 from timepoint.sources.dataset import Dataset
 from timepoint.sources.log import ParquetLog
 from timepoint.sources.tables import ParquetTable
@@ -69,9 +71,10 @@ def fail_after(owner, method: str, job: StreamJob) -> None:
         original(*arguments, **options)
         raise OSError("lost the machine")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the machine"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, method, failing)
-        job.catch_up()
+        with pytest.raises(StreamingQueryException, match="lost the machine"):
+            job.catch_up()
 
 
 def run_in_three_batches(job: StreamJob, inbox: Inbox, rows: pa.Table):
@@ -98,10 +101,19 @@ def test_log_jobs_survive_a_repeated_micro_batch(spark, awkward_dir, inbox, tmp_
     log = pq.read_table(data.path("position_log")).sort_by([(c, "ascending") for c in schemas.LOG_ORDER])
     assert assert_matches_sql(run_in_three_batches(job, inbox, log), name, awkward_dir) > 0
     if kind is LiveTracker:
-        history = job.history.read().drop("logged_at", "logged_hour")
+        history = job.history.read().drop("logged_at", "track_hour")
         assert_matches_sql(history, "live_tracker_restart", awkward_dir)
 
 
+def test_the_live_map_from_stored_state_equals_a_replay(spark, sample_dir, inbox, tmp_path):
+    data = Inputs(spark, sample_dir)
+    inbox.land(pq.read_table(data.path("position_log"), filters=[("logged_at", "<=", LOG_END)]))
+    tracker = inbox.job(LiveTracker, spark, agencies=data["agencies"], tracks=str(tmp_path / "tracks"))
+    tracker.catch_up()
+    snapshot = live_snapshot(tracker.vehicles(LOG_END), data["agencies"], data.labelled_trips())
+    assert assert_matches_sql(snapshot, "live_vehicle_snapshot", sample_dir) > 0
+
+
 def test_the_agency_summary_counts_no_file_twice(spark, awkward_dir, inbox):
     job = AgencySummaryStream(spark, archive=str(inbox.folder), files_per_batch=1, **inbox.locations)
     archive = pq.read_table(Dataset(spark, awkward_dir).path("delay_archive"))

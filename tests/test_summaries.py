@@ -54,7 +54,8 @@ def test_unmeasured_trips_stay_in_the_denominator(spark):
 def test_the_week_is_seven_days_and_unweighted(spark):
     days = [("s", DAY - timedelta(back), trips, mean) for back, trips, mean in [(0, 1, 100.0), (6, 9, 200.0)]]
     outside = [("s", DAY - timedelta(back), 5, 9_000.0) for back in (-1, 7)]
-    assert_rows(reports.weekly_means(stop_days(spark, days + outside), schemas.STOP, DAY), [("A", "s", 150.0, 10)])
+    week = reports.weekly_means(stop_days(spark, days + outside), schemas.STOP, DAY)
+    assert_rows(week, [("A", "s", 150.0, 10)])
 
 
 @pytest.mark.parametrize(
@@ -76,7 +77,7 @@ def test_rolling_up_a_day_again_replaces_only_that_day(spark, store):
     agencies = frame(spark, schemas.AGENCIES, [AGENCY])
     others = [fact(day=DAY - timedelta(1), delay=1.0), fact(agency="B", delay=2.0)]
     jobs.backfill_summaries(frame(spark, schemas.FACTS, others), store)
-    jobs.roll_up_day(frame(spark, schemas.FACTS, [fact(stop="old", delay=3.0)]), agencies, store, NEXT_MORNING)
+    jobs.roll_up_day(frame(spark, schemas.FACTS, [fact(stop="old")]), agencies, store, NEXT_MORNING)
 
     corrected = fact(delay=4.0, route_id=None)
     unrelated = fact(day=DAY + timedelta(1))

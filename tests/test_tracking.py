@@ -74,7 +74,7 @@ def test_lanes_break_up_a_crowded_vehicle(shared_id_pings):
 
 
 def test_the_snapshot_shows_the_fleet_as_it_was_known_then(spark, tmp_path):
-    moves = [ping_json(MORNING + step, lat=33.4 + step / 1000, trip="t" if step < 2 else "") for step in range(9)]
+    moves = [ping_json(MORNING + no, lat=33.4 + no / 1000, trip="t" if no < 2 else "") for no in range(9)]
     expired = ping_json(MORNING - 293, "expired", trip="t")
     data_dir = write_dataset(
         tmp_path,

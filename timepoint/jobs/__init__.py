@@ -1 +1 @@
-"""Batch jobs that store their results. Each of them is safe to run again."""
+"""Batch jobs, which run the logic in ``plans`` and store its results."""

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from timepoint.schemas import ARRIVAL, FACTS
 from timepoint.sources.dataset import read_parquet
 from timepoint.sources.log import PositionLog, open_log
 from timepoint.sources.tables import ParquetTable
-from timepoint.workspace import materialize_counting, scratch_scope
+from timepoint.workspace import concurrently, materialize_counting, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -93,10 +94,11 @@ class HourlyDelayJob:
         facts = delay_facts(messages, agencies, stop_times, one_per_arrival=False)
         no_delay = F.isnull("delay_seconds")
         facts, nulls = materialize_counting(facts.withColumn("run", F.lit(number)), no_delay)
+        writes = [partial(self.facts.insert_missing, facts)]
         if nulls:
             logger.warning("%d facts have no delay; they are listed in %s", nulls, self.null_delays.path)
-            self.null_delays.insert_missing(facts.where(no_delay))
-        self.facts.insert_missing(facts)
+            writes.append(partial(self.null_delays.insert_missing, facts.where(no_delay)))
+        concurrently(self.spark, *writes)
         return ranges
 
     def _run_table(self, path: str, partition_by: list[str]) -> ParquetTable:

@@ -22,9 +22,11 @@ def load_timetable(files: DataFrame, output: str) -> ParquetTable:
 
 def load_network(files: DataFrame, output: str) -> dict[str, ParquetTable]:
     """Store the typed rows of the trip, route, stop and shape files as four tables in ``output``."""
-    loads = [
-        partial(replace_table, parse_release_files(files, name), f"{output}/{name}") for name in NETWORK_TABLES
-    ]
+
+    def load(name: str) -> ParquetTable:
+        return replace_table(parse_release_files(files, name), f"{output}/{name}")
+
+    loads = (partial(load, name) for name in NETWORK_TABLES)
     return dict(zip(NETWORK_TABLES, concurrently(files.sparkSession, *loads), strict=True))
 
 

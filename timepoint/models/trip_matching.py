@@ -151,7 +151,9 @@ def _unclaimed_calls(
     wall = clock.wall_seconds(F.col("timestamp"), F.col("timezone"))
     midnight = clock.floor_to(wall, clock.DAY)
     nearby = F.explode(F.array(midnight - clock.DAY, midnight, midnight + clock.DAY))
-    days = unassigned.select("agency", "timezone", nearby.alias("midnight")).distinct()
+    # Each day brings in the whole timetable, so a day that only a faulty clock names is left out.
+    plausible = unassigned.where(F.abs(F.unix_seconds("logged_at") - F.col("timestamp")) <= clock.DAY)
+    days = plausible.select("agency", "timezone", nearby.alias("midnight")).distinct()
     service_midnight = clock.floor_to(wall - F.floor("midway") + clock.DAY // 2, clock.DAY)
     claimed = assigned.select(*TRIP, service_midnight.alias("midnight")).distinct()
     due = clock.instant_of(F.col("midnight") + F.col("arrival_seconds"), F.col("timezone"))

@@ -9,6 +9,9 @@ from timepoint.operators.sequences import with_sum_before
 
 _BANDS_PER_E_FOLD = 32
 
+# Equal means can differ in their last bits with the order of summing, which must not decide a rank.
+_TIE_DIGITS = 9
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep each key's first row. Columns given by name sort ascending, nulls last.
@@ -26,7 +29,7 @@ def extremes(rows: DataFrame, keys: Sequence[str], value: str, tie: str, count:
 
     ``rank`` runs from 1 to ``count``; equal values go by ascending ``tie``. Nulls are not ranked.
     """
-    score = F.when(F.col("side") == "top", -F.col(value)).otherwise(F.col(value))
+    score = F.when(F.col("side") == "top", -1).otherwise(1) * F.round(value, _TIE_DIGITS)
     return (
         rows.where(F.col(value).isNotNull())
         .withColumn("side", F.explode(F.array(F.lit("top"), F.lit("bottom"))))
@@ -37,7 +40,7 @@ def extremes(rows: DataFrame, keys: Sequence[str], value: str, tie: str, count:
 
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str, tie: str) -> DataFrame:
     """Add ``rank``, from 1 for each group's largest value, without sorting a group in one task."""
-    score = -F.col(value)
+    score = -F.round(value, _TIE_DIGITS)
     ranked = with_sum_before(rows, keys, _band(score), [score, tie], F.lit(1), "rank")
     return ranked.withColumn("rank", F.col("rank") + 1)
 

@@ -4,13 +4,14 @@ A *fact* records one observed arrival against the timetable. Hourly runs can rec
 arrival more than once; the *arrivals* are the facts with those repeats settled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions import clock
 from timepoint.operators.ranking import first_per_key
+from timepoint.operators.sequences import with_previous
 from timepoint.plans.pings import STOPPED_STATUSES, decode_pings, is_stopped
-from timepoint.schemas import ARRIVAL, CALL, FACTS, MESSAGE, TRIP
+from timepoint.schemas import ARRIVAL, CALL, FACTS, MESSAGE, REPORT, TRIP, VEHICLE
 from timepoint.sources.messages import may_contain
 
 # The earliest record of an arrival wins. The other columns make the choice repeatable.
@@ -126,6 +127,33 @@ def unmatched_pings(stopped: DataFrame, stop_times: DataFrame) -> DataFrame:
     return unmatched.select(*MESSAGE, *ARRIVAL, reason.otherwise("untimed").alias("reason"))
 
 
+def inferred_passages(reports: DataFrame, calls: DataFrame, max_step_s: int = 120) -> DataFrame:
+    """The delays at calls that a vehicle drove past between two reports, which give no fact.
+
+    A report names the call that its vehicle stands at or is heading for. When that moves on, the calls
+    left behind are spaced evenly over the ``window_seconds`` between the two reports.
+    """
+    progress = reports.where("trip_id IS NOT NULL AND current_stop_sequence IS NOT NULL").withColumn(
+        "still_ahead", F.col("current_stop_sequence").cast("bigint") + is_stopped().cast("int")
+    )
+    steps = with_previous(progress, [*VEHICLE, "trip_id"], ["timestamp"], ["still_ahead"], max_step_s)
+    step = Window.partitionBy(REPORT)
+    window = F.expr("timestamp - previous.timestamp")
+    elapsed = window * F.row_number().over(step.orderBy("stop_sequence")) / (F.count("*").over(step) + 1)
+    passed, zone = F.col("timestamp"), F.col("timezone")
+    passages = (
+        steps.where("previous.still_ahead < current_stop_sequence")
+        .join(calls, TRIP)
+        .where("stop_sequence >= previous.still_ahead AND stop_sequence < current_stop_sequence")
+        .withColumns({"window_seconds": window, "timestamp": F.col("previous.timestamp") + F.floor(elapsed)})
+        .withColumn("day", clock.local_date(passed, zone))
+    )
+    details = ["vehicle_id", "timestamp", "window_seconds"]
+    delay = clock.arrival_delay(passed, F.col("day"), F.col("arrival_seconds"), zone)
+    earliest = first_per_key(passages, ARRIVAL, ["timestamp", "vehicle_id", "window_seconds"])
+    return earliest.select(*ARRIVAL, *details, delay.alias("delay_seconds"))
+
+
 def downstream_estimates(
     facts: DataFrame, calls: DataFrame, as_of: int, lookback_s: int = 900
 ) -> DataFrame:

@@ -47,8 +47,9 @@ def feed_health(snapshots: DataFrame) -> DataFrame:
 
     hour = floor_to(F.unix_seconds("fetched_at"), HOUR)
     poll = F.struct(*_POLL_ORDER, "digest")
+    sized = polls.withColumn("size", F.array_size("reports"))
     outcomes = (
-        with_max_before(polls.withColumn("size", F.array_size("reports")), FEED, hour, _POLL_ORDER, poll, "previous")
+        with_max_before(sized, FEED, hour, _POLL_ORDER, poll, "previous")
         .groupBy(FEED)
         .agg(
             F.count("*").alias("polls"),

@@ -1,8 +1,12 @@
-"""The live map. It is drawn from track points: the tracker's stored history, or a batch replay."""
+"""The live map.
+
+It is drawn from *vehicles*: each vehicle's state, whether it is ``active`` because its newest track's
+lease still runs, and if so the ``trail`` of that track's newest points.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions import clock
@@ -15,35 +19,27 @@ from timepoint.schemas import TRIP, VEHICLE
 TRAIL_POINTS = 5
 
 
-def vehicles_as_of(
-    points: DataFrame,
-    as_of: datetime,
-    lease_s: int = LIVE_RULES.lease_s,
-    trail_points: int = TRAIL_POINTS,
-) -> DataFrame:
-    """Every vehicle's state from the points logged up to ``as_of``.
-
-    A vehicle is ``active`` while its newest track's lease runs, and then has a ``trail`` of that
-    track's newest points. A track has at most one point per second of its lease.
-    """
-    active = F.col("track_start") > clock.epoch_seconds(as_of) - lease_s
-    recent = F.collect_list(F.when(active, F.struct("timestamp", "lat", "lon")))
-    trail = F.slice(F.sort_array(recent, asc=False), 1, trail_points).alias("trail")
-    states = vehicle_states(points.where(F.col("logged_at") <= as_of), trail)
+def vehicles_as_of(points: DataFrame, as_of: datetime, lease_s: int = LIVE_RULES.lease_s) -> DataFrame:
+    """The vehicles at any time, past or present, from all track points logged until then."""
+    active = _is_active(as_of, lease_s)
+    states = vehicle_states(points.where(F.col("logged_at") <= as_of), _trail(active))
     return states.withColumn("active", active)
 
 
+def current_vehicles(states: DataFrame, points: DataFrame, now: datetime, lease_s: int) -> DataFrame:
+    """The vehicles right now, from their stored states and only the points of running tracks."""
+    active, track = _is_active(now, lease_s), [*VEHICLE, "track_start"]
+    trails = points.where(active).groupBy(track).agg(_trail(active))
+    return states.join(trails, track, "left").withColumn("active", active)
+
+
 def live_snapshot(
-    points: DataFrame,
-    agencies: DataFrame,
-    labelled_trips: DataFrame,
-    as_of: datetime,
-    city: str | None = None,
+    vehicles: DataFrame, agencies: DataFrame, labelled_trips: DataFrame, city: str | None = None
 ) -> DataFrame:
     """The active vehicles on known trips, with position, ``[lat, lon]`` trail, heading and labels."""
     last_seen = clock.wall_seconds(F.col("timestamp"), F.col("timezone"))
     return (
-        _on_map(vehicles_as_of(points, as_of), labelled_trips)
+        _on_map(vehicles, labelled_trips)
         .join(select_city(agencies, city), "agency")
         .fillna("", ["trip_headsign", "route_short_name"])
         .select(
@@ -63,13 +59,13 @@ def live_snapshot(
     )
 
 
-def trail_layer(points: DataFrame, labelled_trips: DataFrame, as_of: datetime) -> DataFrame:
+def trail_layer(vehicles: DataFrame, labelled_trips: DataFrame) -> DataFrame:
     """The fully labelled vehicles for an animated layer: ``[lon, lat, time]`` paths, RGB colours.
 
     The route is the one that the feed reports, which can differ from the trip's.
     """
     return (
-        _on_map(vehicles_as_of(points, as_of), labelled_trips)
+        _on_map(vehicles, labelled_trips)
         .where("trip_headsign IS NOT NULL AND route_short_name IS NOT NULL")
         .select(
             *VEHICLE,
@@ -84,13 +80,10 @@ def trail_layer(points: DataFrame, labelled_trips: DataFrame, as_of: datetime) -
     )
 
 
-def vehicle_counts(
-    points: DataFrame, agencies: DataFrame, labelled_trips: DataFrame, as_of: datetime
-) -> DataFrame:
+def vehicle_counts(vehicles: DataFrame, agencies: DataFrame, labelled_trips: DataFrame) -> DataFrame:
     """Per agency, the vehicles ever tracked, those active now and those that the map shows."""
     counts = (
-        vehicles_as_of(points, as_of)
-        .join(labelled_trips.selectExpr(*TRIP, "true AS on_known_trip"), TRIP, "left")
+        vehicles.join(labelled_trips.selectExpr(*TRIP, "true AS on_known_trip"), TRIP, "left")
         .groupBy("agency")
         .agg(
             F.count("*").alias("known_vehicles"),
@@ -101,6 +94,16 @@ def vehicle_counts(
     return agencies.select("agency", "city").join(counts, "agency", "left").fillna(0)
 
 
+def _is_active(moment: datetime, lease_s: int) -> Column:
+    return F.col("track_start") > clock.epoch_seconds(moment) - lease_s
+
+
+def _trail(wanted: Column) -> Column:
+    """An aggregate over one track, which has at most one point for each second of its lease."""
+    points = F.collect_list(F.when(wanted, F.struct("timestamp", "lat", "lon")))
+    return F.slice(F.sort_array(points, asc=False), 1, TRAIL_POINTS).alias("trail")
+
+
 def _on_map(vehicles: DataFrame, labelled_trips: DataFrame) -> DataFrame:
     """Active vehicles with their trip's labels and the bearing by which their marker is turned."""
     return (

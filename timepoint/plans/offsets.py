@@ -16,7 +16,7 @@ HOURLY_JOB = "batch_job"
 
 LEDGER_KEY = ["topic", "job_type", "partition"]
 
-_OFFSETS_PER_BLOCK = 10_000
+_OFFSETS_PER_BLOCK = 2**17
 
 
 class UnknownTopicError(KeyError):
@@ -113,17 +113,17 @@ def lost_ranges(messages: DataFrame, ledger: DataFrame, job_type: str = HOURLY_J
     a partition before the job read it. ``unread`` says that the job has yet to pass the range.
     """
     stretches = consecutive_runs(
-        messages,
+        _retained_spans(messages),
         LOG_PARTITION,
-        block=F.floor(F.col("offset") / _OFFSETS_PER_BLOCK),
-        order=["offset"],
-        carry=[],
-        continues=lambda before, after: after["offset"] == before["offset"] + 1,
+        block=F.floor(F.col("low") / _OFFSETS_PER_BLOCK),
+        order=["low"],
+        carry=["high"],
+        continues=lambda before, after: after["low"] == before["high"] + 1,
         totals={},
     )
     saved = saved_offsets(ledger, job_type)
     holes = stretches.join(saved, LOG_PARTITION, "left").selectExpr(
-        *saved.columns, "last.offset + 1 AS first_missing", "following.offset AS resumes", "'hole' AS kind"
+        *saved.columns, "last.high + 1 AS first_missing", "following.low AS resumes", "'hole' AS kind"
     )
     oldest = messages.groupBy(LOG_PARTITION).agg(F.min("offset").alias("resumes"))
     expired = oldest.join(saved, LOG_PARTITION).selectExpr(
@@ -141,3 +141,17 @@ def lost_ranges(messages: DataFrame, ledger: DataFrame, job_type: str = HOURLY_J
             "next_offset IS NULL OR resumes > next_offset AS unread",
         )
     )
+
+
+def _retained_spans(messages: DataFrame) -> DataFrame:
+    """The offsets present, as spans from ``low`` to ``high``.
+
+    They are packed into 64-bit masks before the shuffle, and only masks with a gap are unpacked.
+    """
+    present = "filter(sequence(0, 63), place -> getbit(mask, place) = 1)"
+    return (
+        messages.groupBy(*LOG_PARTITION, F.expr("offset - (offset & 63) AS base"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(offset & 63))) AS mask"))
+        .selectExpr("*", f"explode(if(mask = -1, array(0), {present})) AS place")
+        .selectExpr(*LOG_PARTITION, "base + place AS low", "base + if(mask = -1, 63, place) AS high")
+    )

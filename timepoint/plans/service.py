@@ -1,8 +1,9 @@
 """Service quality from the order of arrivals: runs, segments, headways and transfers."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import HOUR, floor_to
@@ -95,14 +96,15 @@ def knock_on(runs: DataFrame, max_layover_s: int = 1_800) -> DataFrame:
     )
 
 
-def headways(arrivals: DataFrame) -> DataFrame:
+def headways(arrivals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """The gaps between a route's vehicles at each stop, and the wait of a rider who just turns up."""
+    keys = [*PLATFORM, *also_by]
     directed = arrivals.where("route_id IS NOT NULL AND direction_id IS NOT NULL")
     return (
-        with_previous(directed, PLATFORM, ["timestamp"], [], SERVICE_BREAK_S)
-        .selectExpr(*PLATFORM, "timestamp - previous.timestamp AS gap")
+        with_previous(directed, keys, ["timestamp"], [], SERVICE_BREAK_S)
+        .selectExpr(*keys, "timestamp - previous.timestamp AS gap")
         .where("gap IS NOT NULL")
-        .groupBy(PLATFORM)
+        .groupBy(keys)
         .agg(
             F.count("*").alias("headways"),
             F.avg("gap").alias("mean_headway"),
@@ -119,7 +121,7 @@ def bunched_arrivals(arrivals: DataFrame, share: float = 0.25) -> DataFrame:
     ).selectExpr("*", "timestamp - delay_seconds AS due")
     order = ["timestamp", "trip_id", "stop_sequence", "day"]
     return (
-        with_previous(planned, PLATFORM, order, ["trip_id", "due"], SERVICE_BREAK_S)
+        with_previous(planned, PLATFORM, order, ["trip_id", "due"], math.ceil(share * SERVICE_BREAK_S))
         .selectExpr(
             *ARRIVAL,
             "route_id",
@@ -222,5 +224,5 @@ def hourly_peaks(runs: DataFrame) -> DataFrame:
     )
 
 
-def _transfer_slot(instant: str):
+def _transfer_slot(instant: str) -> Column:
     return F.floor(F.col(instant) / _TRANSFER_SLOT_S)

@@ -30,7 +30,8 @@ def trip_calls(stop_times: DataFrame) -> DataFrame:
 def filled_calls(stop_times: DataFrame) -> DataFrame:
     """``trip_calls``, numbered, with the untimed ones spaced evenly between their timed neighbours.
 
-    ``source`` is ``timed``, ``filled``, or ``open`` for a call that lacks a timed one on a side.
+    ``source`` is ``timed``, ``filled``, or ``open`` for a call that lacks a timed one on a side. The
+    windows see one row per sequence, so they stay small however often a trip's rows are repeated.
     """
     along = Window.partitionBy(TRIP).orderBy("stop_sequence")
     back = Window.partitionBy(TRIP).orderBy(F.desc("stop_sequence"))
@@ -66,8 +67,8 @@ def release_changes(stop_times: DataFrame, released: DataFrame) -> DataFrame:
     Gives every call of either version with its ``change``: added, removed, retimed or same.
     """
     released = released.where(has_call_key())
-    newest = released.groupBy(TRIP).agg(F.max(F.struct("published_at", "release_id")).alias("of"))
-    newest = newest.select(*TRIP, "of.*")
+    recency = F.struct("published_at", "release_id")
+    newest = released.groupBy(TRIP).agg(F.max_by("release_id", recency).alias("release_id"))
 
     def times(rows: DataFrame, side: str) -> DataFrame:
         time = F.min(non_empty(F.trim("arrival_time"))).alias(f"{side}_time")

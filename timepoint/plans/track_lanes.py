@@ -6,7 +6,7 @@ log. Both ways of cutting it give exactly the decisions of one uninterrupted wal
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import floor_to
@@ -69,7 +69,8 @@ def cut_with_handovers(
     laned = placed.join(cuts, [*VEHICLE, "block"], "left").select(*pings.columns, "lane").fillna({"lane": 0})
 
     def with_handovers(rows: DataFrame, lanes: DataFrame) -> DataFrame:
-        handovers = lanes.where("entry IS NOT NULL").selectExpr(*LANE, "entry.*", "opened_at", "true AS handover")
+        resumed = lanes.where("entry IS NOT NULL")
+        handovers = resumed.selectExpr(*LANE, "entry.*", "opened_at", "true AS handover")
         return rows.unionByName(handovers, allowMissingColumns=True)
 
     point = F.struct("timestamp", "lat", "lon")
@@ -108,5 +109,5 @@ def _block(order: Sequence[str], seconds: int) -> Column:
     return floor_to(F.col(order[0]).cast("bigint"), seconds)
 
 
-def _earlier(column: str):
+def _earlier(column: str) -> WindowSpec:
     return Window.partitionBy(VEHICLE).orderBy(column).rowsBetween(Window.unboundedPreceding, -1)

@@ -59,6 +59,13 @@ def unmatched_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.unmatched_pings(stopped, data["stop_times"])
 
 
+def inferred_stop_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated times and delays at the stops that vehicles passed without reporting a halt."""
+    data = Inputs(spark, data_dir)
+    reports = data.reports(["trip_id", "current_stop_sequence", "current_status"])
+    return delays.inferred_passages(reports, filled_calls(data["stop_times"]))
+
+
 def downstream_arrival_estimates(
     spark: SparkSession, data_dir: str, as_of: datetime = LOG_END
 ) -> DataFrame:

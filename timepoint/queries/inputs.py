@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from timepoint.operators.partitioning import spread
-from timepoint.plans import delays, network, pings, tracking
+from timepoint.plans import delays, live, network, pings, tracking
 from timepoint.schemas import MESSAGE, TRIP
 from timepoint.sources.dataset import Dataset
 
@@ -37,9 +38,10 @@ class Inputs(Dataset):
         """All pings with the columns of the movement filter."""
         return tracking.tracking_pings(self.messages(), self["agencies"])
 
-    def track_points(self) -> DataFrame:
-        """The pings that the live tracker accepts."""
-        return tracking.track_points(self.tracking_pings())
+    def vehicles(self, as_of: datetime) -> DataFrame:
+        """Every vehicle's state and trail, from a replay of the messages logged up to ``as_of``."""
+        logged = self.tracking_pings().where(F.col("logged_at") <= as_of)
+        return live.vehicles_as_of(tracking.track_points(logged), as_of)
 
     def logged_facts(self) -> DataFrame:
         """One delay fact per arrival in the log."""

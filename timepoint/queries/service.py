@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.plans import service
+from timepoint.plans import planning, service
 from timepoint.plans.delays import dated_facts
 from timepoint.plans.network import trip_entries
 from timepoint.queries.inputs import Inputs
@@ -33,6 +33,16 @@ def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.headways(Inputs(spark, data_dir).arrivals())
 
 
+def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wait that uneven running adds for riders, per route, direction and stop."""
+    return planning.excess_waits(Inputs(spark, data_dir).arrivals())
+
+
+def running_time_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the timetable allows too little or too much time between two stops of a route."""
+    return planning.running_times(Inputs(spark, data_dir).arrivals())
+
+
 def vehicle_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals that followed the vehicle ahead far more closely than scheduled."""
     return service.bunched_arrivals(Inputs(spark, data_dir).arrivals())

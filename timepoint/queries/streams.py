@@ -31,7 +31,7 @@ def live_tracker_restart(spark: SparkSession, data_dir: str, stop_at: datetime =
         data["position_log"].where(arrived).write.parquet(arguments["log"], "append")
         tracker = LiveTracker(spark, **arguments)
         tracker.catch_up()
-    return tracker.history.read().drop("logged_at", "logged_hour")
+    return tracker.history.read().drop("logged_at", "track_hour")
 
 
 def ping_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that fill and refresh the daily summary tables."""
+"""Queries that fill and refresh the daily summary tables, in a fresh Parquet store unless given one."""
 
 from datetime import date, datetime
 
@@ -8,34 +8,43 @@ from pyspark.sql import functions as F
 from timepoint.jobs import summaries as jobs
 from timepoint.plans import rollups
 from timepoint.queries.inputs import MONTH_START, ROLLUP_TIME, Inputs
-from timepoint.sources.summaries import ParquetSummaries
+from timepoint.sources.summaries import ParquetSummaries, SummaryStore
 from timepoint.workspace import materialize, new_folder
 
 
 def daily_rollup_job(
-    spark: SparkSession, data_dir: str, now: datetime = ROLLUP_TIME, lag_days: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = ROLLUP_TIME,
+    lag_days: int = 1,
+    store: SummaryStore | None = None,
 ) -> DataFrame:
-    """Run the nightly job, and return the stop, route and agency rows that it stored."""
-    data, store = Inputs(spark, data_dir), _new_store(spark)
+    """Run the nightly job, and return the stop, route and agency rows in its store."""
+    data, store = Inputs(spark, data_dir), store or _new_store(spark)
     jobs.roll_up_day(data["delay_archive"], data["agencies"], store, now, lag_days)
     return store.read_all()
 
 
 def summary_backfill(
-    spark: SparkSession, data_dir: str, first_load_before: date = MONTH_START
+    spark: SparkSession,
+    data_dir: str,
+    first_load_before: date = MONTH_START,
+    store: SummaryStore | None = None,
 ) -> DataFrame:
     """Load the older days and then all days, so that the second load must skip what is stored."""
-    store = _new_store(spark)
+    data, store = Inputs(spark, data_dir), store or _new_store(spark)
     store.create()
-    summaries = jobs.summarise(Inputs(spark, data_dir).archived_facts())
+    summaries = jobs.summarise(data.archived_facts())
     store.add_missing(summaries.where(F.col("date") < first_load_before))
     store.add_missing(summaries)
     return store.read_all()
 
 
-def summary_refresh_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_refresh_upsert(
+    spark: SparkSession, data_dir: str, store: SummaryStore | None = None
+) -> DataFrame:
     """Summarise the archive, then refresh only the days that the log's facts touch."""
-    data, store = Inputs(spark, data_dir), _new_store(spark)
+    data, store = Inputs(spark, data_dir), store or _new_store(spark)
     jobs.backfill_summaries(data.archived_facts(), store)
     actions = jobs.refresh_summaries(data["delay_archive"], materialize(data.logged_facts()), store)
     return store.read_all().join(actions, rollups.SUMMARY_KEY, "left").fillna({"action": "kept"})

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.jobs.exports import store_metric_series
-from timepoint.plans import fleet, live, network, spatial, tracking
+from timepoint.plans import audits, fleet, live, network, spatial, tracking
 from timepoint.queries.inputs import LOG_END, Inputs
 from timepoint.schemas import EVENT_ORDER, MESSAGE, REPORT
 from timepoint.workspace import materialize, new_folder
@@ -16,19 +16,19 @@ def live_vehicle_snapshot(
 ) -> DataFrame:
     """The live map: each active vehicle's position, trail, heading and trip labels."""
     data = Inputs(spark, data_dir)
-    return live.live_snapshot(data.track_points(), data["agencies"], data.labelled_trips(), as_of, city)
+    return live.live_snapshot(data.vehicles(as_of), data["agencies"], data.labelled_trips(), city)
 
 
 def live_trail_layer(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
     """The animated map layer: labelled vehicles with timed trails and RGB colours."""
     data = Inputs(spark, data_dir)
-    return live.trail_layer(data.track_points(), data.labelled_trips(), as_of)
+    return live.trail_layer(data.vehicles(as_of), data.labelled_trips())
 
 
 def tracked_vehicle_count(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
     """Per city, the vehicles ever tracked, active now and shown on the live map."""
     data = Inputs(spark, data_dir)
-    return live.vehicle_counts(data.track_points(), data["agencies"], data.labelled_trips(), as_of)
+    return live.vehicle_counts(data.vehicles(as_of), data["agencies"], data.labelled_trips())
 
 
 def movement_filter_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def track_gap_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned tracks as latitude, longitude, speed and bearing series."""
-    points = Inputs(spark, data_dir).track_points()
+    points = tracking.track_points(Inputs(spark, data_dir).tracking_pings())
     return store_metric_series(points, new_folder(spark, "series")).read()
 
 
@@ -89,3 +89,15 @@ def nearest_stop_match(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     reports = data.reports(["lat", "lon", "stop_id", "current_status"])
     return spatial.check_reported_stops(reports, network.located_stops(data["stops"]))
+
+
+def stop_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where vehicles really stand at each stop, to correct or supply its listed position."""
+    data = Inputs(spark, data_dir)
+    reports = data.reports(["lat", "lon", "stop_id", "current_status"])
+    return audits.observed_stop_positions(reports, network.located_stops(data["stops"]))
+
+
+def vehicle_fault_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the vehicle ids that several units share, and the clocks that run ahead."""
+    return audits.vehicle_faults(Inputs(spark, data_dir).reports(["trip_id"]))

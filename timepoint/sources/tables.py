@@ -16,9 +16,9 @@ from timepoint.workspace import exists
 class ParquetTable:
     """A plain Parquet folder with declared columns, key and partitioning, for one writer at a time.
 
-    Partition columns are never null, and a key always falls into the same partition. The methods that look at stored
-    rows read only the partitions that their argument touches; they evaluate it more than once, so
-    materialize it first if it is costly.
+    Partition columns are never null, and a key always falls into the same partition. The methods that look
+    at stored rows read only the partitions that their argument touches; they evaluate it more than once,
+    so materialize it first if it is costly.
     """
 
     spark: SparkSession
@@ -92,7 +92,7 @@ class ParquetTable:
             return
         stored = self.read_partitions_of(scope)
         result = _without(stored, scope, scope.columns).unionByName(self._conform(rows))
-        # A dynamic overwrite passes over partitions for which it has no row.
+        # A dynamic overwrite passes over partitions for which it has no row, so those are listed first.
         emptied = stored.select(*self.partition_by).subtract(result.select(*self.partition_by))
         folders = [
             "/".join(f"{name}={value}" for name, value in partition.asDict().items())

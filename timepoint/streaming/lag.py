@@ -66,4 +66,5 @@ class FeedLagMonitor(StreamJob):
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
         start = F.unix_seconds("window.start")
-        self.windows.upsert(materialize(rows.withColumns({"window_start": start, "utc_date": date_of(start)})))
+        changed = rows.withColumns({"window_start": start, "utc_date": date_of(start)})
+        self.windows.upsert(materialize(changed))

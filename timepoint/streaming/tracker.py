@@ -2,12 +2,13 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.clock import HOUR, floor_to
-from timepoint.plans import tracking
+from timepoint.functions.clock import HOUR, epoch_seconds, floor_to
+from timepoint.plans import live, tracking
 from timepoint.schemas import REPORT, VEHICLE
 from timepoint.sources.tables import ParquetTable
 from timepoint.streaming.runner import Journal, LogStreamJob
@@ -38,7 +39,7 @@ TRACK_POINTS = {
     "track_start": "bigint",
     **_READINGS,
     "logged_at": "timestamp",
-    "logged_hour": "bigint",
+    "track_hour": "bigint",
 }
 
 
@@ -48,8 +49,8 @@ class LiveTracker(LogStreamJob):
 
     Each micro-batch resumes the tracks of its vehicles from that table. Running the batch filter
     this way, rather than a state function per key, means that a vehicle id shared by many units is
-    split over many tasks. With ``tracks`` set, every accepted point is stored there too; the live
-    map is drawn from that history.
+    split over many tasks. With ``tracks`` set, every accepted point is stored there too, for the trails of
+    the live map.
     """
 
     tracks: str | None = None
@@ -62,19 +63,27 @@ class LiveTracker(LogStreamJob):
 
     @property
     def history(self) -> ParquetTable:
-        """Every accepted point, once."""
+        """Every accepted point once, partitioned by the hour in which its track began."""
         if self.tracks is None:
             raise ValueError("this tracker was given no location for its tracks")
-        return ParquetTable(self.spark, self.tracks, TRACK_POINTS, REPORT, ["logged_hour"])
+        return ParquetTable(self.spark, self.tracks, TRACK_POINTS, REPORT, ["track_hour"])
 
     def result(self) -> DataFrame:
         return self.states.read()
 
+    def vehicles(self, now: datetime) -> DataFrame:
+        """The vehicles for the live map, at the cost of the state table and the last hour of history."""
+        lease_s = self.rules.lease_s
+        if lease_s is None:
+            raise ValueError("without a lease, no vehicle ever leaves the live map")
+        recent = self.history.read().where(F.col("track_hour") > epoch_seconds(now) - lease_s - HOUR)
+        return live.current_vehicles(self.states.read(), recent, now, lease_s)
+
     def process(self, rows: DataFrame, journal: Journal) -> None:
         points = journal.record(rows, self._accepted_points)
         if self.tracks is not None:
-            hour = floor_to(F.unix_seconds("logged_at"), HOUR)
-            self.history.insert_missing(points.where("NOT resumed").withColumn("logged_hour", hour))
+            hour = floor_to(F.col("track_start"), HOUR)
+            self.history.insert_missing(points.where("NOT resumed").withColumn("track_hour", hour))
         self.states.upsert(tracking.vehicle_states(points))
 
     def _accepted_points(self, messages: DataFrame) -> DataFrame:
@@ -82,8 +91,7 @@ class LiveTracker(LogStreamJob):
         trackable = tracking.is_trackable()
         pings = tracking.tracking_pings(messages, self.agencies).drop("topic")
         pings, skipped = materialize_counting(pings, ~trackable)
-        if skipped:
-            logger.warning("skipped %d pings without a vehicle, timestamp or position", skipped)
+        logger.info("skipped %d pings without a vehicle, timestamp or position", skipped)
         pings = pings.where(trackable).withColumns({"points": F.lit(1), "resumed": F.lit(False)})
         past = (
             self.states.read()

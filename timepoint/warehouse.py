@@ -95,9 +95,9 @@ class Warehouse:
         self.stream_job(name).start(interval).awaitTermination()
 
     def positions(self, now: datetime, city: str | None = None) -> DataFrame:
-        """The live map, from the tracker's stored history."""
-        points = self.stream_job("tracker").history.read()
-        return live.live_snapshot(points, self.data["agencies"], self._labelled_trips(), now, city)
+        """The live map, from what the tracker stream has stored."""
+        vehicles = self.stream_job("tracker").vehicles(now)
+        return live.live_snapshot(vehicles, self.data["agencies"], self._labelled_trips(), city)
 
     def stop_heatmap(self, end_date: date, city: str | None = None) -> DataFrame:
         """Each stop's delay over the week, on a colour scale."""

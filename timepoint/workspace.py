@@ -11,7 +11,7 @@ from contextvars import ContextVar, copy_context
 from functools import cache
 
 from py4j.protocol import Py4JError
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,18 +38,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location in the shared folder, which lasts until this process ends."""
-    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether anything is stored at a location, on any file system that Spark can read."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = _resolve(spark.sparkContext, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a location is a single file rather than a folder."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = _resolve(spark.sparkContext, location)
     return file_system.isFile(path)
 
 
@@ -62,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     if (scope := _scope.get()) is not None:
-        scope.callback(_discard, *_resolve(spark, folder))
+        scope.callback(_discard, *_resolve(spark.sparkContext, folder))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -92,9 +92,9 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
 
 
 @cache
-def _own_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/timepoint-{uuid.uuid4().hex}"
-    atexit.register(_discard, *_resolve(spark, folder))
+def _own_folder(context: SparkContext, shared: str) -> str:
+    folder = f"{shared}/timepoint-{uuid.uuid4().hex}"
+    atexit.register(_discard, *_resolve(context, folder))
     return folder
 
 
@@ -104,6 +104,6 @@ def _discard(file_system, own_folder) -> None:
         file_system.delete(own_folder, True)
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def _resolve(context: SparkContext, location: str) -> tuple:
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
