@@ -35,6 +35,7 @@ _BROKEN_MESSAGES = [
     b"[]",
     b"{}",
     b'{"id": "only"}',
+    b'{"id": "not UTF-8 \xff"}',
     b'{"id": "e"} trailing',
     b'{"id": "e", "vehicle": {"stopId": "a", "timestamp": "17',
     b'{"id": "e", "vehicle": {"position": {"latitude": tru}, "stopId": "a"}}',

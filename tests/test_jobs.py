@@ -94,12 +94,12 @@ def test_backfill_replaces_only_the_days_it_rebuilds(spark, tmp_path):
         assert_rows(stored.select("day", "stop_id", "delay_seconds"), expected)
 
 
-def test_compacting_again_drops_nothing(spark, awkward_dir, tmp_path):
-    archive = Dataset(spark, awkward_dir)["delay_archive"]
-    delays.compact_archive(archive, str(tmp_path / "once"))
-    once = delays.compact_archive(archive, str(tmp_path / "once")).read()
-    twice = delays.compact_archive(once, str(tmp_path / "twice")).read()
-    assert_rows(twice, once.withColumn("copies", F.lit(1)))
+def test_compacting_again_neither_doubles_nor_drops_rows(spark, awkward_dir, tmp_path):
+    archive, output = Dataset(spark, awkward_dir)["delay_archive"], str(tmp_path / "compacted")
+    delays.compact_archive(archive, output)
+    once = delays.compact_archive(archive, output).read()
+    expected = once.withColumn("copies", F.lit(1)).collect()
+    assert_rows(delays.compact_archive(once, output).read(), expected)
 
 
 def test_clean_and_quarantined_messages_make_up_the_log(spark, awkward_dir, tmp_path):

@@ -16,11 +16,13 @@ from timepoint.queries.inputs import LOG_END, Inputs
 from timepoint.sources.dataset import Dataset
 from timepoint.sources.log import ParquetLog
 from timepoint.sources.tables import ParquetTable
-from timepoint.streaming.activity import RouteActivity, StallAlerts, VehicleSessions
+from timepoint.streaming.activity import RouteActivity
 from timepoint.streaming.dedup import PingDeduplicator
 from timepoint.streaming.delays import AgencySummaryStream, DelayBoard, DelayFactStream
 from timepoint.streaming.lag import FeedLagMonitor
 from timepoint.streaming.runner import StreamJob
+from timepoint.streaming.sessions import VehicleSessions
+from timepoint.streaming.stalls import StallAlerts
 from timepoint.streaming.tracker import LiveTracker
 
 LOG_JOBS = {

@@ -127,8 +127,11 @@ def backfill_delays(
 
 
 def compact_archive(facts: DataFrame, output: str) -> ParquetTable:
-    """Write a copy of the facts with one row per arrival and its number of ``copies``."""
+    """Store one row per arrival with its number of ``copies``, in place of those agency days in ``output``.
+
+    ``output`` may be the table that ``facts`` reads.
+    """
     columns = {**FACTS, "copies": "bigint"}
     table = ParquetTable(facts.sparkSession, output, columns, ARRIVAL, BY_AGENCY_DAY)
-    table.overwrite(settle_and_count(facts))
+    table.overwrite_partitions(settle_and_count(facts))
     return table

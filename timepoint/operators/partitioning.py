@@ -5,12 +5,17 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MAX_LITERALS = 400
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks into which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Give every core a share of a scan that is too small to have a split for each.
 
@@ -64,7 +69,7 @@ def salted_join(
     parts = left.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
     dealt = left.join(parts, keys).withColumn("_part", F.pmod(F.xxhash64(*left.columns), "_parts"))
     copied = right.join(parts, keys).withColumn("_part", F.expr("explode(sequence(0, _parts - 1))"))
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(left.sparkSession)
     on = [*keys, "_part"]
     # With a stated number of tasks, the parts stay apart even if their bytes would fit into one.
     dealt, copied = (side.drop("_parts").repartition(tasks, *on) for side in (dealt, copied))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.geo import metres_between
 from timepoint.functions.labels import non_empty
 from timepoint.operators.fold import fold_groups
+from timepoint.operators.partitioning import shuffle_tasks
 from timepoint.plans.pings import decode_pings
 from timepoint.plans.track_lanes import LANE, cut_at_renewals, cut_with_handovers
 from timepoint.schemas import LOG_ORDER, REPORT, VEHICLE
@@ -24,10 +25,10 @@ ASSIGNMENT = ["trip_id", "route_id"]
 OPENING_REASONS = ("first", "lease", "gap")
 ACCEPTING_REASONS = (*OPENING_REASONS, "moved")
 
-# The most pings of one vehicle that a single task walks. Lanes without a lease may have to be walked
-# again, which pays only for larger ones.
-LEASED_LANE_PINGS = 50_000
-UNLEASED_LANE_PINGS = 250_000
+# Vehicles with fewer pings are not worth cutting up. Lanes without a lease may have to be walked again,
+# which pays only for larger ones.
+MIN_LEASED_LANE = 20_000
+MIN_UNLEASED_LANE = 100_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class TrackRules:
         if self.lease_s is not None and not 0 < self.lease_s <= self.gap_s:
             raise ValueError("a lease must be positive and no longer than gap_s")
 
-    def judge(self, track: tuple | None, timestamp: int, opened_at: int, lat: float, lon: float):
+    def judge(self, track: tuple | None, timestamp: int, opened_at: int, lat: float, lon: float) -> tuple:
         """The track after one ping, and the ping's reason, track start and distance."""
         if track is None:
             return (opened_at, timestamp, lat, lon), ("first", opened_at, None)
@@ -86,9 +87,9 @@ def judge_pings(
 ) -> DataFrame:
     """Add ``reason``, ``accepted``, ``track_start`` and ``distance_m`` to trackable pings.
 
-    ``order`` is ``LOG_ORDER`` or ``EVENT_ORDER``. A vehicle with more than ``lane_pings`` pings is shared
-    among tasks. To resume a track, put its last point first and its start in a column ``opened_at``.
-    Reads ``pings`` more than once.
+    ``order`` is ``LOG_ORDER`` or ``EVENT_ORDER``. A vehicle with more than ``lane_pings`` pings, by default
+    one task's fair share, is shared among tasks. To resume a track, put its last point first and its start
+    in a column ``opened_at``. Reads ``pings`` more than once.
     """
 
     def walk(laned: DataFrame) -> DataFrame:
@@ -99,9 +100,12 @@ def judge_pings(
 
     resumed = F.col("opened_at") if "opened_at" in pings.columns else F.lit(None)
     pings = pings.withColumn("opened_at", F.coalesce(resumed, "timestamp"))
-    lane_pings = lane_pings or (LEASED_LANE_PINGS if rules.lease_s else UNLEASED_LANE_PINGS)
-    crowded = pings.groupBy(VEHICLE).count().where(F.col("count") > lane_pings)
-    if crowded.isEmpty():
+    sizes = pings.groupBy(VEHICLE).count()
+    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    least = MIN_LEASED_LANE if rules.lease_s else MIN_UNLEASED_LANE
+    lane_pings = lane_pings or max(least, total // shuffle_tasks(pings.sparkSession))
+    crowded = sizes.where(F.col("count") > lane_pings)
+    if largest <= lane_pings:
         judged = walk(pings.withColumn("lane", F.lit(0)))
     elif rules.lease_s:
         judged = walk(cut_at_renewals(pings, crowded, order, rules.lease_s))

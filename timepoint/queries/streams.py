@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.queries.inputs import LOG_MIDDLE, Inputs
-from timepoint.streaming.activity import RouteActivity, StallAlerts, VehicleSessions
+from timepoint.streaming.activity import RouteActivity
 from timepoint.streaming.dedup import PingDeduplicator
 from timepoint.streaming.delays import AgencySummaryStream, DelayBoard, DelayFactStream
 from timepoint.streaming.lag import FeedLagMonitor
+from timepoint.streaming.sessions import VehicleSessions
+from timepoint.streaming.stalls import StallAlerts
 from timepoint.streaming.tracker import LiveTracker
 from timepoint.workspace import new_folder
 

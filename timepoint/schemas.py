@@ -19,6 +19,7 @@ SHAPE = ["agency", "shape_id"]
 REPORT = ["agency", "vehicle_id", "timestamp"]
 CALL = ["agency", "trip_id", "stop_id", "stop_sequence"]
 ARRIVAL = ["agency", "day", "trip_id", "stop_id", "stop_sequence"]
+ROUTE_WINDOW = ["agency", "route_id", "window_start"]
 
 LOG_PARTITION = ["topic", "partition"]
 MESSAGE = ["topic", "partition", "offset"]

@@ -41,7 +41,8 @@ def parse_messages(messages: DataFrame, columns: Sequence[str] = PING_COLUMNS) -
     """
     # The parser stops reading after the first value, and salvages fields from broken text. So the
     # message is wrapped, to make it read to the end, and the rare flawed one has its syntax checked.
-    wrapped = F.concat(F.lit('{"message":'), F.col("value").cast("string"), F.lit(',"whole":true}'))
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    wrapped = F.concat(F.lit('{"message":'), text, F.lit(',"whole":true}'))
     schema = f"message {_struct_type(_nest(columns))}, whole boolean, flawed string"
     parsed = F.from_json(wrapped, schema, _STRICT_JSON)
     well_formed = "_json.whole AND (_json.flawed IS NULL OR try_parse_json(_json.flawed) IS NOT NULL)"

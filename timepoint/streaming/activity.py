@@ -1,22 +1,17 @@
-"""Monitors of what the fleet reports: route activity, spells of service and stalled vehicles."""
+"""How many vehicles and messages each route reports."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import date_of, floor_to
-from timepoint.functions.geo import is_valid_position, metres_between
-from timepoint.operators.fold import fold_groups
-from timepoint.operators.partitioning import any_of, few_rows
-from timepoint.operators.ranking import first_per_key
-from timepoint.plans.pings import decode_pings, first_reports, identified_pings, is_stopped
-from timepoint.schemas import LOG_ORDER, ROUTE, VEHICLE
+from timepoint.plans.pings import decode_pings, is_stopped
+from timepoint.schemas import ROUTE_WINDOW
 from timepoint.sources.tables import ParquetTable
 from timepoint.streaming.runner import Journal, LogStreamJob
 from timepoint.workspace import materialize
 
-_WINDOW_KEY = [*ROUTE, "window_start"]
 _WINDOW_COUNTS = {
     "agency": "string",
     "route_id": "string",
@@ -25,26 +20,6 @@ _WINDOW_COUNTS = {
     "messages": "bigint",
     "stopped_messages": "bigint",
 }
-SESSIONS = {
-    "agency": "string",
-    "vehicle_id": "string",
-    "session_start": "bigint",
-    "session_end": "bigint",
-    "messages": "bigint",
-    "max_speed": "double",
-    "start_date": "date",
-    "end_date": "date",
-}
-STAYS = {
-    "agency": "string",
-    "vehicle_id": "string",
-    "stalled_from": "bigint",
-    "stalled_to": "bigint",
-    "lat": "double",
-    "lon": "double",
-    "trip_id": "string",
-    "pings": "bigint",
-}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -57,25 +32,25 @@ class RouteActivity(LogStreamJob):
     def windows(self) -> ParquetTable:
         """The counts, partitioned by the UTC date on which a window starts."""
         columns = {**_WINDOW_COUNTS, "vehicles": "bigint"}
-        return ParquetTable(self.spark, self.output, columns, _WINDOW_KEY, ["utc_date"])
+        return ParquetTable(self.spark, self.output, columns, ROUTE_WINDOW, ["utc_date"])
 
     @property
     def tallies(self) -> ParquetTable:
         """The counts per vehicle, from which distinct vehicles are counted without holding a set."""
         columns = {**_WINDOW_COUNTS, "vehicle_id": "string"}
-        return self.state_table("tallies", columns, (), ["utc_date"])
+        return self.state_table("tallies", columns, [*ROUTE_WINDOW, "vehicle_id"], ["utc_date"])
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("utc_date")
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
         tallies = journal.record(rows, self._tallies_of_changed_windows)
-        self.tallies.upsert(tallies, key=_WINDOW_KEY)
+        self.tallies.upsert(tallies)
         vehicles = F.count("vehicle_id").alias("vehicles")
-        self.windows.upsert(tallies.groupBy(*_WINDOW_KEY, "utc_date").agg(*_summed_counts(), vehicles))
+        self.windows.upsert(tallies.groupBy(*ROUTE_WINDOW, "utc_date").agg(*_summed_counts(), vehicles))
 
     def _tallies_of_changed_windows(self, messages: DataFrame) -> DataFrame:
-        per_vehicle = [*_WINDOW_KEY, "utc_date", "vehicle_id"]
+        per_vehicle = [*ROUTE_WINDOW, "utc_date", "vehicle_id"]
         counted = {
             "window_start": floor_to(F.col("timestamp"), self.window_s),
             "messages": F.lit(1),
@@ -89,162 +64,10 @@ class RouteActivity(LogStreamJob):
             .groupBy(per_vehicle)
             .agg(*_summed_counts())
         )
-        changed = new.select(_WINDOW_KEY).distinct()
-        earlier = self.tallies.read_partitions_of(new).join(changed, _WINDOW_KEY, "left_semi")
+        changed = new.select(ROUTE_WINDOW).distinct()
+        earlier = self.tallies.read_partitions_of(new).join(changed, ROUTE_WINDOW, "left_semi")
         return new.unionByName(earlier).groupBy(per_vehicle).agg(*_summed_counts())
 
 
-@dataclass(frozen=True, kw_only=True)
-class VehicleSessions(LogStreamJob):
-    """Splits each vehicle's pings into sessions, ended by more than ``silence_s`` without one.
-
-    A late ping can bridge two stored sessions, and the merged one then replaces both.
-    """
-
-    silence_s: int = 600
-
-    @property
-    def sessions(self) -> ParquetTable:
-        """The sessions, partitioned by the UTC dates on which they start and end."""
-        key = [*VEHICLE, "session_start"]
-        return ParquetTable(self.spark, self.output, SESSIONS, key, ["start_date", "end_date"])
-
-    def result(self) -> DataFrame:
-        return self.sessions.read().drop(*self.sessions.partition_by)
-
-    def process(self, rows: DataFrame, journal: Journal) -> None:
-        pieces = journal.record(rows, self._new_and_nearby_pieces)
-        merged = _with_dates(self._merge(pieces))
-        scope = _with_dates(pieces).unionByName(merged)
-        self.sessions.replace(scope.select(*self.sessions.key, *self.sessions.partition_by), merged)
-
-    def _new_and_nearby_pieces(self, messages: DataFrame) -> DataFrame:
-        # Pings within one slot of this length always share a session, so they are summed up before
-        # the shuffle, and a vehicle is left with at most one piece per slot.
-        slot = floor_to(F.col("timestamp"), self.silence_s).alias("slot")
-        new = materialize(
-            identified_pings(messages, self.agencies, ["speed"])
-            .groupBy(*VEHICLE, slot)
-            .agg(
-                F.min("timestamp").alias("session_start"),
-                F.max("timestamp").alias("session_end"),
-                F.count("*").alias("messages"),
-                F.max("speed").alias("max_speed"),
-            )
-            .drop("slot")
-        )
-        if not self.sessions.exists():
-            return new
-        stored = self.sessions.read()
-        reach = [F.col("session_start") - self.silence_s, F.col("session_end") + self.silence_s]
-        dates = few_rows(new.select(F.explode(F.sequence(*map(date_of, reach)))).distinct())
-        if dates is not None:
-            spans = [F.lit(day).between(F.col("start_date"), F.col("end_date")) for (day,) in dates]
-            stored = stored.where(any_of(spans))
-        nearby = stored.join(new.select(VEHICLE).distinct(), VEHICLE, "left_semi")
-        return new.unionByName(nearby.select(new.columns))
-
-    def _merge(self, pieces: DataFrame) -> DataFrame:
-        by_start = Window.partitionBy(VEHICLE).orderBy("session_start")
-        covered_until = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            pieces.withColumn("opens", F.col("session_start") - covered_until > self.silence_s)
-            .withColumn("session", F.count_if("opens").over(by_start))
-            .groupBy(*VEHICLE, "session")
-            .agg(
-                F.min("session_start").alias("session_start"),
-                F.max("session_end").alias("session_end"),
-                F.sum("messages").alias("messages"),
-                F.max("max_speed").alias("max_speed"),
-            )
-            .drop("session")
-        )
-
-
-@dataclass(frozen=True)
-class StayRules:
-    """A *stay* lasts while a vehicle keeps reporting from within ``radius_m`` of where it began."""
-
-    radius_m: float = 30
-    max_silence_s: int = 120
-    alert_after_s: int = 300
-
-    def follow(self, stay: tuple | None, timestamp: int, opened_at: int, lat: float, lon: float):
-        """The open stay after one ping, and the start of the ping's stay; none if it is skipped."""
-        if stay is not None:
-            since, last_time, *anchor = stay
-            if timestamp <= last_time:
-                return stay, (None,)
-            in_time = timestamp - last_time <= self.max_silence_s
-            if in_time and metres_between(*anchor, lat, lon) <= self.radius_m:
-                return (since, timestamp, *anchor), (since,)
-        return (opened_at, timestamp, lat, lon), (opened_at,)
-
-
-@dataclass(frozen=True, kw_only=True)
-class StallAlerts(LogStreamJob):
-    """Writes one alert per stay that lasts long enough, and updates it while the stay grows."""
-
-    rules: StayRules = StayRules()
-
-    @property
-    def alerts(self) -> ParquetTable:
-        """The alerts, partitioned by the UTC date on which their stay began."""
-        columns, key = {**STAYS, "utc_date": "date"}, [*VEHICLE, "stalled_from"]
-        return ParquetTable(self.spark, self.output, columns, key, ["utc_date"])
-
-    @property
-    def open_stays(self) -> ParquetTable:
-        """Each vehicle's newest stay, however short."""
-        return self.state_table("open_stays", STAYS, VEHICLE, ["agency"])
-
-    def result(self) -> DataFrame:
-        return self.alerts.read().drop("utc_date")
-
-    def process(self, rows: DataFrame, journal: Journal) -> None:
-        stays = journal.record(rows, self._stays)
-        long_enough = stays.where(F.expr("stalled_to - stalled_from") >= self.rules.alert_after_s)
-        self.alerts.upsert(long_enough.withColumn("utc_date", date_of(F.col("stalled_from"))))
-        self.open_stays.overwrite_partitions(first_per_key(stays, VEHICLE, [F.desc("stalled_from")]))
-
-    def _stays(self, messages: DataFrame) -> DataFrame:
-        """The stays that were open and those that the messages begin.
-
-        Only the first ping of each second can be used. Dropping the others beforehand bounds the
-        walk through a vehicle's pings by the clock instead of by the number of messages.
-        """
-        pings = identified_pings(messages, self.agencies, ["lat", "lon", "trip_id"])
-        place = [*VEHICLE, "lat", "lon", "trip_id"]
-        reports = first_reports(pings.where(is_valid_position())).selectExpr(
-            *place, *LOG_ORDER, "timestamp", "timestamp AS opened_at", "1L AS pings"
-        )
-        resumed = self.open_stays.read().selectExpr(
-            *place, "stalled_to AS timestamp", "stalled_from AS opened_at", "pings"
-        )
-        followed = fold_groups(
-            reports.unionByName(resumed, allowMissingColumns=True),
-            VEHICLE,
-            LOG_ORDER,
-            self.rules.follow,
-            inputs=["timestamp", "opened_at", "lat", "lon"],
-            outputs="stalled_from bigint",
-        )
-        return (
-            followed.where("stalled_from IS NOT NULL")
-            .groupBy(*VEHICLE, "stalled_from")
-            .agg(
-                F.max("timestamp").alias("stalled_to"),
-                *(F.min_by(name, "timestamp").alias(name) for name in ("lat", "lon", "trip_id")),
-                F.sum("pings").alias("pings"),
-            )
-        )
-
-
-def _summed_counts() -> list:
+def _summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("messages", "stopped_messages")]
-
-
-def _with_dates(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumns(
-        {"start_date": date_of(F.col("session_start")), "end_date": date_of(F.col("session_end"))}
-    )

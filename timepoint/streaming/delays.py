@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from timepoint.functions.clock import date_of, floor_to, local_date
 from timepoint.jobs.delays import BY_AGENCY_DAY, fact_table
 from timepoint.operators.partitioning import restrict_to, spread
-from timepoint.plans.delays import dated_facts, delay_facts, settle_arrivals
+from timepoint.plans.delays import TIME_TEXTS, dated_facts, delay_facts, settle_arrivals
 from timepoint.plans.rollups import agency_days
 from timepoint.plans.trends import LATE_S, measured_on_routes
-from timepoint.schemas import ARRIVAL, FACTS, ROUTE
+from timepoint.schemas import ARRIVAL, FACTS, ROUTE_WINDOW
 from timepoint.sources.dataset import stream_parquet
 from timepoint.sources.summaries import AGENCY_LEVEL
 from timepoint.sources.tables import ParquetTable
 from timepoint.streaming.runner import Journal, LogStreamJob, StreamJob
 from timepoint.workspace import materialize
 
-ROUTE_WINDOW = [*ROUTE, "window_start"]
-
 DELAY_WINDOWS = {
     "agency": "string",
     "route_id": "string",
@@ -32,6 +30,8 @@ DELAY_WINDOWS = {
 }
 AGENCY_DAYS = {**AGENCY_LEVEL.key, "arrivals": "bigint", **AGENCY_LEVEL.measures}
 
+_COUNTED_FACTS = {name: kind for name, kind in FACTS.items() if name not in TIME_TEXTS}
+
 
 @dataclass(frozen=True, kw_only=True)
 class DelayFactStream(LogStreamJob):
@@ -127,13 +127,13 @@ class AgencySummaryStream(StreamJob):
         return ParquetTable(self.spark, self.output, AGENCY_DAYS, list(AGENCY_LEVEL.key), ["agency"])
 
     def source(self) -> DataFrame:
-        return stream_parquet(self.spark, self.archive, FACTS, self.files_per_batch)
+        return stream_parquet(self.spark, self.archive, _COUNTED_FACTS, self.files_per_batch)
 
     def result(self) -> DataFrame:
         return self.summary.read()
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
-        arrivals = self.state_table("arrivals", FACTS, ARRIVAL, ["day"])
+        arrivals = self.state_table("arrivals", _COUNTED_FACTS, ARRIVAL, ["day"])
         arrivals.merge(dated_facts(spread(rows, *ARRIVAL)), settle_arrivals)
         touched = restrict_to(arrivals.read(), dated_facts(rows).select("day", "agency"))
         self.summary.upsert(materialize(agency_days(touched)))

@@ -80,14 +80,20 @@ class LiveTracker(LogStreamJob):
         return live.current_vehicles(self.states.read(), recent, now, lease_s)
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
-        points = journal.record(rows, self._accepted_points)
-        if self.tracks is not None:
+        if self.tracks is None:
+            states = journal.record(rows, lambda new: tracking.vehicle_states(self._accepted_points(new)))
+        else:
+            points = journal.record(rows, self._accepted_points)
             hour = floor_to(F.col("track_start"), HOUR)
             self.history.insert_missing(points.where("NOT resumed").withColumn("track_hour", hour))
-        self.states.upsert(tracking.vehicle_states(points))
+            states = tracking.vehicle_states(points)
+        self.states.upsert(states)
 
     def _accepted_points(self, messages: DataFrame) -> DataFrame:
-        """The accepted pings, after a ``resumed`` row that stands for each vehicle's past."""
+        """The accepted pings, after a ``resumed`` row that stands for each vehicle's past.
+
+        That row has no place in the log, and so sorts first.
+        """
         trackable = tracking.is_trackable()
         pings = tracking.tracking_pings(messages, self.agencies).drop("topic")
         pings, skipped = materialize_counting(pings, ~trackable)

@@ -13,11 +13,13 @@ from timepoint.schemas import STOP_TIMES
 from timepoint.sources.dataset import Dataset, read_parquet
 from timepoint.sources.log import PositionLog
 from timepoint.sources.summaries import AGENCY_LEVEL, ROUTE_LEVEL, STOP_LEVEL, SummaryStore
-from timepoint.streaming.activity import RouteActivity, StallAlerts, VehicleSessions
+from timepoint.streaming.activity import RouteActivity
 from timepoint.streaming.dedup import PingDeduplicator
 from timepoint.streaming.delays import AgencySummaryStream, DelayBoard, DelayFactStream
 from timepoint.streaming.lag import FeedLagMonitor
 from timepoint.streaming.runner import StreamJob
+from timepoint.streaming.sessions import VehicleSessions
+from timepoint.streaming.stalls import StallAlerts
 from timepoint.streaming.tracker import LiveTracker
 from timepoint.workspace import exists, scratch_scope
 
