@@ -13,6 +13,7 @@ from timepoint.functions.geo import distance_m, is_valid_position
 from timepoint.operators.ranking import first_per_key
 from timepoint.plans.network import path_length_m, shape_points
 from timepoint.plans.pings import is_stopped
+from timepoint.plans.tracking import LIVE_RULES
 from timepoint.schemas import SHAPE, TRIP
 from timepoint.workspace import materialize
 
@@ -51,10 +52,7 @@ def infer_paths(
         .select(*_LEG, "pattern", is_stopped().alias("standing"), F.array("lat", "lon").alias("at"))
     )
 
-    standing = F.when(F.col("standing"), F.col("at"))
-    ends = materialize(
-        traces.groupBy(_LEG).agg(F.coalesce(_median(standing), _median(F.col("at"))).alias("end"))
-    )
+    ends = materialize(_leg_ends(traces))
     ring = F.when(F.col("standing"), 0).otherwise(F.round(_metres("at", "end") / ring_m))
     points = (
         traces.join(ends, _LEG)
@@ -89,6 +87,15 @@ def infer_paths(
     )
 
 
+def _leg_ends(traces: DataFrame) -> DataFrame:
+    """Where each leg's stop is: where vehicles stood, unless those few pings are a jump away from the rest."""
+    medians = traces.groupBy(_LEG).agg(
+        _median(F.when(F.col("standing"), F.col("at"))).alias("stood"), _median(F.col("at")).alias("middle")
+    )
+    credible = _metres("stood", "middle") <= LIVE_RULES.max_move_m
+    return medians.select(*_LEG, F.when(credible, F.col("stood")).otherwise(F.col("middle")).alias("end"))
+
+
 def _median(point: Column) -> Column:
     lat, lon = (F.percentile_approx(point[axis], 0.5, 1_000) for axis in (0, 1))
     return F.when(lat.isNotNull(), F.array(lat, lon))

@@ -25,7 +25,6 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.ui.explainMode": "simple",
 }
 
