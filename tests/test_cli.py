@@ -40,6 +40,7 @@ def run(spark, tmp_path, monkeypatch):
 def test_from_polls_to_reports(run, spark, tmp_path):
     soon, tomorrow = moment(MORNING + 200).isoformat(), "2024-01-11T12:00:00"
     run("publish-feeds")
+    run("publish-feeds")
     run("merge-releases")
     run("hourly-delays", "--now", soon)
     run("daily-rollup", "--now", tomorrow)
@@ -65,3 +66,7 @@ def test_from_polls_to_reports(run, spark, tmp_path):
     run("quarantine")
     stored = {"streams/agency-summary": 1, "export": 2, "clean_pings": 2}
     assert {name: spark.read.parquet(str(tmp_path / "root" / name)).count() for name in stored} == stored
+
+
+def test_any_query_can_be_run_by_name(run):
+    assert [row["polls"] for row in run("query", "feed_health_report")] == [2]

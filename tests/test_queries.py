@@ -1,35 +1,42 @@
 """Every exactly defined query returns what its plain SQL returns."""
 
-import importlib
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import assert_matches_sql
-from timepoint import queries
+from tests.comparison import assert_rows, run_sql
 from timepoint.queries import sql
+from timepoint.queries.catalog import QUERIES
 
-MODULES = [
-    importlib.import_module(f"{queries.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(queries.__path__)
-]
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "SinglePartition")
 
 
-def run_query(name, spark, data_dir):
-    (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
-    return query(spark, data_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql_on_the_sample(spark, sample_dir, name):
-    result = run_query(name, spark, sample_dir)
-    assert assert_matches_sql(result, name, sample_dir) > 0
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run a few at a time because one alone leaves most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.collect()
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = {test.callspec.params["name"] for test in tests}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in sorted(selected)}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql_on_awkward_rows(spark, awkward_dir, name, capsys):
-    result = run_query(name, spark, awkward_dir)
+def test_query_matches_its_sql(results, data_dir, sample_dir, name, capsys):
+    result, rows = results[name].result()
+    assert_rows(rows, run_sql(name, data_dir, result.columns))
+    assert rows or data_dir != sample_dir
+
     result.explain()
     plan = capsys.readouterr().out
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "SinglePartition"))
-    assert_matches_sql(result, name, awkward_dir)
+    assert not any(step in plan for step in UNSCALABLE_STEPS)

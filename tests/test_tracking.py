@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import MORNING, frame, log_rows, moment, ping_json, write_dataset
 from tests.comparison import assert_rows
 from timepoint.plans.track_lanes import cut_at_renewals
-from timepoint.plans.tracking import TrackRules, judge_pings
+from timepoint.plans.tracking import TrackRules, classify_pings
 from timepoint.queries import vehicles
 from timepoint.schemas import EVENT_ORDER, LOG_ORDER, VEHICLE
 
@@ -21,7 +21,7 @@ PINGS = (
 def reasons(rules, *pings):
     track, found = None, []
     for timestamp, lat in pings:
-        track, (reason, *_) = rules.judge(track, timestamp, timestamp, lat, -112.0)
+        track, (reason, *_) = rules.decide(track, timestamp, timestamp, lat, -112.0)
         found.append(reason)
     return found
 
@@ -61,10 +61,10 @@ def shared_id_pings(spark):
 
 @pytest.mark.parametrize("order", [LOG_ORDER, EVENT_ORDER], ids=["log order", "event order"])
 @pytest.mark.parametrize("rules", [TrackRules(), TrackRules(lease_s=None, gap_s=500)], ids=["lease", "gap"])
-def test_a_crowded_vehicle_is_judged_as_in_one_walk(shared_id_pings, rules, order):
-    whole = judge_pings(shared_id_pings, rules, order)
+def test_a_crowded_vehicle_is_decided_as_in_one_walk(shared_id_pings, rules, order):
+    whole = classify_pings(shared_id_pings, rules, order)
     assert len({row.reason for row in whole.collect()}) == 6
-    assert_rows(judge_pings(shared_id_pings, rules, order, lane_pings=500).select(whole.columns), whole)
+    assert_rows(classify_pings(shared_id_pings, rules, order, lane_pings=500).select(whole.columns), whole)
 
 
 def test_lanes_break_up_a_crowded_vehicle(shared_id_pings):

@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from timepoint.jobs.exports import FORMAT_OPTIONS
+from timepoint.queries.catalog import QUERIES
 from timepoint.session import build_session
 from timepoint.sources.dataset import Dataset
 from timepoint.sources.log import KafkaLog, ParquetLog
@@ -16,7 +17,7 @@ from timepoint.warehouse import STREAM_JOBS, Warehouse
 
 # Each command is the warehouse method of the same name, with these of the options below.
 _COMMANDS = {
-    Warehouse.publish_feeds: [],
+    Warehouse.publish_feeds: ["--interval"],
     Warehouse.quarantine: [],
     Warehouse.merge_releases: [],
     Warehouse.hourly_delays: ["--now"],
@@ -30,6 +31,7 @@ _COMMANDS = {
     Warehouse.route_ranking: ["end_date", "--city"],
     Warehouse.agency_history: ["end_date", "--agency"],
     Warehouse.available_dates: ["--now"],
+    Warehouse.query: ["query"],
 }
 
 
@@ -80,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
         "--city": {"help": "only this city"},
         "--agency": {"help": "only this agency"},
         "name": {"choices": list(STREAM_JOBS)},
+        "query": {"choices": list(QUERIES), "metavar": "QUERY"},
         "end_date": {"type": date.fromisoformat, "help": "last day of the week, as YYYY-MM-DD"},
     }
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -88,7 +88,7 @@ def infer_paths(
 
 
 def _leg_ends(traces: DataFrame) -> DataFrame:
-    """Where each leg's stop is: where vehicles stood, unless those few pings are a jump away from the rest."""
+    """Each leg's stop is where vehicles stood, unless those few pings are a jump away from the rest."""
     medians = traces.groupBy(_LEG).agg(
         _median(F.when(F.col("standing"), F.col("at"))).alias("stood"), _median(F.col("at")).alias("middle")
     )

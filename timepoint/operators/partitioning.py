@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-MAX_LITERALS = 400
+MAX_LITERALS = 5_000
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -33,7 +33,11 @@ def few_rows(rows: DataFrame, limit: int = MAX_LITERALS) -> list[Row] | None:
 
 def any_of(conditions: Sequence[Column]) -> Column:
     """Whether at least one of the conditions holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    # A balanced tree, because Spark walks expressions by recursion.
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
 
 
 def restrict_to(rows: DataFrame, wanted: DataFrame, limit: int = MAX_LITERALS) -> DataFrame:
@@ -45,16 +49,16 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, limit: int = MAX_LITERALS) -
     combinations = few_rows(wanted.distinct(), limit)
     if combinations is None:
         return rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
-    first, *others = wanted.columns
+    *fixed, varying = sorted(wanted.columns, key=lambda name: len({row[name] for row in combinations}))
     listed = defaultdict(list)
-    for value, *rest in combinations:
-        listed[tuple(rest)].append(value)
+    for row in combinations:
+        listed[tuple(row[name] for name in fixed)].append(row[varying])
 
-    def matches(rest: tuple, values: list) -> Column:
-        equal = [F.col(name) == value for name, value in zip(others, rest, strict=True)]
-        return reduce(operator.and_, equal, F.col(first).isin(values))
+    def matches(values: tuple, choices: list) -> Column:
+        equal = [F.col(name) == value for name, value in zip(fixed, values, strict=True)]
+        return reduce(operator.and_, equal, F.col(varying).isin(choices))
 
-    return rows.where(any_of([matches(rest, values) for rest, values in listed.items()]))
+    return rows.where(any_of([matches(values, choices) for values, choices in listed.items()]))
 
 
 def salted_join(

@@ -39,7 +39,7 @@ def weekly_means(days: DataFrame, keys: list[str], end_date: date) -> DataFrame:
     )
 
 
-def judge_outliers(means: DataFrame) -> DataFrame:
+def classify_outliers(means: DataFrame) -> DataFrame:
     """Add each agency's quartiles and fences, and a ``verdict``: early, inside or late."""
     # A mean that was summed twice could differ in its last bit and fall off its own fence.
     means = materialize(means)
@@ -66,7 +66,7 @@ def typical_stops(
     cities = network.select_city(agencies, city).select("agency", "city")
     weekly = weekly_means(stop_days.join(cities, "agency"), ["city", *STOP], end_date)
     return (
-        judge_outliers(weekly)
+        classify_outliers(weekly)
         .where("verdict = 'inside'")
         .join(network.stop_entries(stops), STOP, "left")
         .select("city", "agency", *_STOP_DETAILS)

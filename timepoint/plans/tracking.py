@@ -21,6 +21,7 @@ from timepoint.workspace import materialize
 
 METRICS = ["lat", "lon", "speed", "bearing"]
 ASSIGNMENT = ["trip_id", "route_id"]
+EXTRAS = ("speed", "bearing", *ASSIGNMENT)
 
 OPENING_REASONS = ("first", "lease", "gap")
 ACCEPTING_REASONS = (*OPENING_REASONS, "moved")
@@ -49,7 +50,7 @@ class TrackRules:
         if self.lease_s is not None and not 0 < self.lease_s <= self.gap_s:
             raise ValueError("a lease must be positive and no longer than gap_s")
 
-    def judge(self, track: tuple | None, timestamp: int, opened_at: int, lat: float, lon: float) -> tuple:
+    def decide(self, track: tuple | None, timestamp: int, opened_at: int, lat: float, lon: float) -> tuple:
         """The track after one ping, and the ping's reason, track start and distance."""
         if track is None:
             return (opened_at, timestamp, lat, lon), ("first", opened_at, None)
@@ -68,9 +69,9 @@ class TrackRules:
 LIVE_RULES = TrackRules()
 
 
-def tracking_pings(messages: DataFrame, agencies: DataFrame) -> DataFrame:
-    """All pings, usable or not, with just the columns that tracking needs."""
-    columns = ["vehicle_id", "timestamp", *METRICS, *ASSIGNMENT]
+def tracking_pings(messages: DataFrame, agencies: DataFrame, extras: Sequence[str] = EXTRAS) -> DataFrame:
+    """All pings, usable or not, with the columns that the filter needs and ``extras`` to carry along."""
+    columns = ["vehicle_id", "timestamp", "lat", "lon", *extras]
     return decode_pings(messages, agencies, columns).drop("timezone")
 
 
@@ -79,7 +80,7 @@ def is_trackable() -> Column:
     return F.expr(" AND ".join(f"{c} IS NOT NULL" for c in ("vehicle_id", "timestamp", "lat", "lon")))
 
 
-def judge_pings(
+def classify_pings(
     pings: DataFrame,
     rules: TrackRules = LIVE_RULES,
     order: Sequence[str] = LOG_ORDER,
@@ -95,8 +96,8 @@ def judge_pings(
     def walk(laned: DataFrame) -> DataFrame:
         inputs = ["timestamp", "opened_at", "lat", "lon"]
         outputs = "reason string, track_start bigint, distance_m double"
-        judged = fold_groups(laned, LANE, order, rules.judge, inputs, outputs)
-        return judged.withColumn("accepted", F.col("reason").isin(*ACCEPTING_REASONS))
+        decided = fold_groups(laned, LANE, order, rules.decide, inputs, outputs)
+        return decided.withColumn("accepted", F.col("reason").isin(*ACCEPTING_REASONS))
 
     resumed = F.col("opened_at") if "opened_at" in pings.columns else F.lit(None)
     pings = pings.withColumn("opened_at", F.coalesce(resumed, "timestamp"))
@@ -106,19 +107,20 @@ def judge_pings(
     lane_pings = lane_pings or max(least, total // shuffle_tasks(pings.sparkSession))
     crowded = sizes.where(F.col("count") > lane_pings)
     if largest <= lane_pings:
-        judged = walk(pings.withColumn("lane", F.lit(0)))
+        decided = walk(pings.withColumn("lane", F.lit(0)))
     elif rules.lease_s:
-        judged = walk(cut_at_renewals(pings, crowded, order, rules.lease_s))
-        judged = judged.withColumn("reason", F.expr("if(lane > 0 AND reason = 'first', 'lease', reason)"))
+        decided = walk(cut_at_renewals(pings, crowded, order, rules.lease_s))
+        decided = decided.withColumn("reason", F.expr("if(lane > 0 AND reason = 'first', 'lease', reason)"))
     else:
-        judged = walk(cut_with_handovers(pings, crowded, order, lane_pings, walk)).where("handover IS NULL")
-    return judged.drop("lane", "handover", "opened_at")
+        decided = walk(cut_with_handovers(pings, crowded, order, lane_pings, walk))
+        decided = decided.where("handover IS NULL")
+    return decided.drop("lane", "handover", "opened_at")
 
 
 def track_points(pings: DataFrame, rules: TrackRules = LIVE_RULES) -> DataFrame:
     """The pings that the filter accepts in log order, as the streaming tracker would store them."""
     trackable = materialize(pings.where(is_trackable()).drop("topic"))
-    return judge_pings(trackable, rules).where("accepted").drop("accepted", "distance_m")
+    return classify_pings(trackable, rules).where("accepted").drop("accepted", "distance_m")
 
 
 def vehicle_states(points: DataFrame, *of_track: Column) -> DataFrame:

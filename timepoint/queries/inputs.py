@@ -34,9 +34,9 @@ class Inputs(Dataset):
         """One ping per vehicle and second, with the given further ping columns."""
         return pings.first_reports(pings.identified_pings(self.messages(), self["agencies"], columns))
 
-    def tracking_pings(self) -> DataFrame:
-        """All pings with the columns of the movement filter."""
-        return tracking.tracking_pings(self.messages(), self["agencies"])
+    def tracking_pings(self, extras: Sequence[str] = tracking.EXTRAS) -> DataFrame:
+        """All pings with the columns of the movement filter and any ``extras``."""
+        return tracking.tracking_pings(self.messages(), self["agencies"], extras)
 
     def vehicles(self, as_of: datetime) -> DataFrame:
         """Every vehicle's state and trail, from a replay of the messages logged up to ``as_of``."""

@@ -64,7 +64,7 @@ def stop_delay_outliers(
 ) -> DataFrame:
     """Each agency's outlier fences, and which stops the heatmap hides because of them."""
     days = _daily_rows(Inputs(spark, data_dir), STOP_LEVEL, summaries)
-    return reports.judge_outliers(reports.weekly_means(days, STOP, end_date).drop("total_trips"))
+    return reports.classify_outliers(reports.weekly_means(days, STOP, end_date).drop("total_trips"))
 
 
 def route_delay_ranking(

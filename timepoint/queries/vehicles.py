@@ -33,22 +33,21 @@ def tracked_vehicle_count(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def movement_filter_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the movement filter in event-time order and explain its decision on every ping."""
-    pings = Inputs(spark, data_dir).tracking_pings().where(tracking.is_trackable())
-    pings = materialize(pings.select(*MESSAGE, *REPORT, "lat", "lon"))
-    judged = tracking.judge_pings(pings, order=EVENT_ORDER)
-    return judged.select(*MESSAGE, *REPORT, "reason", "accepted", "track_start", "distance_m")
+    pings = Inputs(spark, data_dir).tracking_pings(extras=[]).where(tracking.is_trackable())
+    decided = tracking.classify_pings(materialize(pings.drop("logged_at")), order=EVENT_ORDER)
+    return decided.select(*MESSAGE, *REPORT, "reason", "accepted", "track_start", "distance_m")
 
 
 def track_gap_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points still held if only long silences end tracks and old samples age out."""
     rules = tracking.TrackRules(lease_s=None)
-    points = tracking.track_points(Inputs(spark, data_dir).tracking_pings(), rules)
+    points = tracking.track_points(Inputs(spark, data_dir).tracking_pings(extras=[]), rules)
     return tracking.retained_points(materialize(points.select(*REPORT, "lat", "lon", "reason")))
 
 
 def vehicle_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned tracks as latitude, longitude, speed and bearing series."""
-    points = tracking.track_points(Inputs(spark, data_dir).tracking_pings())
+    points = tracking.track_points(Inputs(spark, data_dir).tracking_pings(extras=["speed", "bearing"]))
     return store_metric_series(points, new_folder(spark, "series")).read()
 
 

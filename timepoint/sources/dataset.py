@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint import schemas
-from timepoint.workspace import is_file
+from timepoint.workspace import exists, is_file
 
 TABLES = {
     "agencies": schemas.AGENCIES,
@@ -33,6 +33,10 @@ class Dataset:
         """The table's location, a single file or a folder of files."""
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        """Whether the folder holds the table."""
+        return exists(self.spark, self.path(table))
+
     def __getitem__(self, table: str) -> DataFrame:
         return read_parquet(self.spark, self.path(table), TABLES[table])
 

@@ -52,7 +52,7 @@ class ParquetLog:
         return stream_parquet(self.spark, self.path, POSITION_LOG, self.files_per_batch)
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Append ``topic``, ``logged_at`` and ``value``, in a folder per topic.
+        """Append ``topic``, ``logged_at`` and ``value``, to a log that is new or has a folder per topic.
 
         The messages have no key, so they are dealt out over the topic's partitions. Their offsets
         continue after the stored ones, by ``logged_at`` and then by ``order``.

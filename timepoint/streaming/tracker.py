@@ -47,10 +47,9 @@ TRACK_POINTS = {
 class LiveTracker(LogStreamJob):
     """Drops repeats, jitter and GPS jumps, and keeps one row of state per vehicle in ``output``.
 
-    Each micro-batch resumes the tracks of its vehicles from that table. Running the batch filter
-    this way, rather than a state function per key, means that a vehicle id shared by many units is
-    split over many tasks. With ``tracks`` set, every accepted point is stored there too, for the trails of
-    the live map.
+    Each micro-batch resumes the tracks of its vehicles from that table. Running the batch filter this way,
+    rather than a state function per key, means that a vehicle id shared by many units is split over many
+    tasks. With ``tracks`` set, every accepted point is stored there too, for the trails of the live map.
     """
 
     tracks: str | None = None
@@ -105,5 +104,5 @@ class LiveTracker(LogStreamJob):
             .withColumnRenamed("track_start", "opened_at")
             .withColumn("resumed", F.lit(True))
         )
-        judged = tracking.judge_pings(pings.unionByName(past, allowMissingColumns=True), self.rules)
-        return judged.where("accepted").select(*VEHICLE_STATE, "logged_at", "resumed")
+        decided = tracking.classify_pings(pings.unionByName(past, allowMissingColumns=True), self.rules)
+        return decided.where("accepted").select(*VEHICLE_STATE, "logged_at", "resumed")

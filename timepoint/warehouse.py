@@ -9,6 +9,7 @@ from timepoint.functions.clock import HOUR, epoch_seconds
 from timepoint.jobs import delays, exports, ingest, summaries, timetable
 from timepoint.plans import live, network, reports
 from timepoint.plans.delays import settle_arrivals
+from timepoint.queries.catalog import QUERIES
 from timepoint.schemas import STOP_TIMES
 from timepoint.sources.dataset import Dataset, read_parquet
 from timepoint.sources.log import PositionLog
@@ -17,6 +18,7 @@ from timepoint.streaming.activity import RouteActivity
 from timepoint.streaming.dedup import PingDeduplicator
 from timepoint.streaming.delays import AgencySummaryStream, DelayBoard, DelayFactStream
 from timepoint.streaming.lag import FeedLagMonitor
+from timepoint.streaming.publisher import FeedPublisher
 from timepoint.streaming.runner import StreamJob
 from timepoint.streaming.sessions import VehicleSessions
 from timepoint.streaming.stalls import StallAlerts
@@ -38,18 +40,27 @@ STREAM_JOBS = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A deployment: static tables in ``data``, a log, a summary store, and all else under ``root``."""
+    """A deployment: input tables in ``data``, a log, a summary store, and all else under ``root``.
+
+    If the dataset has an offset ledger and a delay archive, the warehouse carries on from them.
+    """
 
     data: Dataset
     root: str
     log: PositionLog
     store: SummaryStore
 
-    @scratch_scope()
-    def publish_feeds(self) -> None:
-        """Decode the dataset's feed polls into the log."""
-        undecodable = f"{self.root}/undecodable_snapshots"
-        ingest.publish_feeds(self.data["feed_snapshots"], self.data["agencies"], self.log, undecodable)
+    def publish_feeds(self, interval: str | None = None) -> None:
+        """Decode the dataset's new feed polls into the log, once or at an interval."""
+        publisher = FeedPublisher(
+            self.data.spark,
+            snapshots=self.data.path("feed_snapshots"),
+            agencies=self.data["agencies"],
+            output=self.log,
+            undecodable=f"{self.root}/undecodable_snapshots",
+            checkpoint=f"{self.root}/checkpoints/publisher",
+        )
+        publisher.start(interval).awaitTermination()
 
     def quarantine(self) -> None:
         """Split the log into clean pings and unusable messages."""
@@ -64,7 +75,11 @@ class Warehouse:
 
     def hourly_delays(self, now: datetime) -> None:
         """Turn the unread messages into facts. Runs are numbered by their hour."""
-        self._hourly_job().run(epoch_seconds(now) // HOUR, now)
+        job = self._hourly_job()
+        ledger = delays.ledger_table(self.data.spark, job.ledger)
+        if not ledger.exists() and self.data.has("offset_ledger"):
+            ledger.append(self.data["offset_ledger"])
+        job.run(epoch_seconds(now) // HOUR, now)
 
     def daily_rollup(self, now: datetime, lag_days: int = 1) -> None:
         """Summarise each agency's yesterday, or an earlier day."""
@@ -122,6 +137,10 @@ class Warehouse:
         """The dates for which reports can be asked."""
         return reports.available_dates(self.store.read(AGENCY_LEVEL), self.data["agencies"], now)
 
+    def query(self, query: str) -> DataFrame:
+        """Any of the library's named queries, on the dataset and with its default dates."""
+        return QUERIES[query](self.data.spark, self.data.folder)
+
     def _timetable_path(self) -> str:
         merged = f"{self.root}/timetable"
         return merged if exists(self.data.spark, merged) else self.data.path("stop_times")
@@ -137,7 +156,8 @@ class Warehouse:
         )
 
     def _facts(self) -> DataFrame:
-        return self._hourly_job().facts.read().drop("run")
+        facts = self._hourly_job().facts.read().drop("run")
+        return facts.unionByName(self.data["delay_archive"]) if self.data.has("delay_archive") else facts
 
     def _labelled_trips(self) -> DataFrame:
         return network.labelled_trips(self.data["trips"], self.data["routes"])
