@@ -5,7 +5,7 @@ import pytest
 from tests.builders import AGENCY, MORNING, fact, frame, moment
 from timepoint import schemas
 from timepoint.jobs.delays import fact_table
-from timepoint.operators.partitioning import restrict_to
+from timepoint.operators.partitioning import broadcast_if_small, restrict_to
 from timepoint.plans import delays, reports, rollups
 from timepoint.sources.dataset import Dataset
 from timepoint.sources.log import ParquetLog
@@ -35,6 +35,13 @@ def test_delay_facts_parse_each_message_once_and_stay_in_the_jvm(data, plan_of):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(2, True), (1, False)])
+def test_a_lookup_of_unknown_size_is_broadcast_only_if_it_is_small(spark, plan_of, limit, broadcast):
+    large = spark.range(10**9).selectExpr("string(id) AS topic")
+    lookup = spark.createDataFrame([("east",), ("sud",)], "topic string")
+    assert ("Broadcast" in plan_of(large.join(broadcast_if_small(lookup, limit), "topic"))) == broadcast
+
+
 def test_copies_of_an_arrival_are_dropped_before_the_shuffle(data, plan_of):
     assert "Partial" in lines_with("Arguments", plan_of(delays.settle_arrivals(data["delay_archive"])))
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MAX_LITERALS = 5_000
+MAX_BROADCAST_ROWS = 20_000
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -25,6 +26,15 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(cores, *columns) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def broadcast_if_small(lookup: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow lookup table for broadcast if it has at most ``limit`` rows.
+
+    This is for keys with few values, such as topics, by which a large table must not be shuffled just
+    because Spark cannot tell the lookup's size. A larger lookup is left to an ordinary join.
+    """
+    return F.broadcast(lookup) if len(lookup.select().take(limit + 1)) <= limit else lookup
+
+
 def few_rows(rows: DataFrame, limit: int = MAX_LITERALS) -> list[Row] | None:
     """All rows as a sorted list, or ``None`` if there are more than ``limit``."""
     fetched = rows.orderBy(*rows.columns).take(limit + 1)

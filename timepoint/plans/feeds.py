@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import HOUR, floor_to
+from timepoint.operators.partitioning import broadcast_if_small
 from timepoint.operators.ranking import exact_quantiles
 from timepoint.operators.sequences import with_max_before
 from timepoint.sources.feed import decode_snapshots
@@ -21,7 +22,7 @@ def position_messages(decoded: DataFrame, agencies: DataFrame) -> DataFrame:
     A wire number too large for its ping column is null there and stays whole in the message.
     """
     return (
-        decoded.join(agencies.select("agency", "topic"), "agency")
+        decoded.join(broadcast_if_small(agencies.select("agency", "topic")), "agency")
         .select("snapshot_id", "topic", F.col("fetched_at").alias("logged_at"), F.inline("positions"))
         .withColumn("value", message_json())
         .withColumns(

@@ -7,6 +7,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.operators.partitioning import broadcast_if_small
 from timepoint.operators.sequences import consecutive_runs
 from timepoint.schemas import LOG_PARTITION
 from timepoint.sources.log import EARLIEST, list_partitions, offsets_json
@@ -50,14 +51,14 @@ def unread_ranges(
     if logged_before is not None:
         messages = messages.where(F.col("logged_at") < logged_before)
     return (
-        messages.join(agencies, "topic", "left_semi")
-        .join(saved_offsets(ledger, job_type), LOG_PARTITION, "left")
+        messages.join(broadcast_if_small(saved_offsets(ledger, job_type)), LOG_PARTITION, "left")
         .withColumn("start_offset", F.coalesce("next_offset", F.lit(EARLIEST)))
         .groupBy(*LOG_PARTITION, "start_offset")
         .agg(
             (F.max("offset") + 1).alias("end_offset"),
             F.count_if(F.expr("offset >= start_offset")).alias("pending"),
         )
+        .join(agencies.select("topic"), "topic")
     )
 
 

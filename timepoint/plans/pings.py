@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import floor_to
+from timepoint.operators.partitioning import broadcast_if_small
 from timepoint.operators.ranking import first_per_key
 from timepoint.operators.sequences import with_max_before
 from timepoint.schemas import LOG_ORDER, MESSAGE, REPORT, VEHICLE
@@ -27,7 +28,7 @@ def decode_pings(
     messages: DataFrame, agencies: DataFrame, columns: Sequence[str] = PING_COLUMNS
 ) -> DataFrame:
     """The messages of registered topics with their agency, its time zone and the ping columns."""
-    registered = messages.join(agencies.select("topic", "agency", "timezone"), "topic")
+    registered = messages.join(broadcast_if_small(agencies.select("topic", "agency", "timezone")), "topic")
     return parse_messages(registered, columns).drop("value")
 
 
@@ -50,7 +51,8 @@ def first_reports(pings: DataFrame) -> DataFrame:
 
 def screen_messages(messages: DataFrame, agencies: DataFrame) -> DataFrame:
     """Decode every message and add the ``reason`` why tracking cannot use it, null if it can."""
-    parsed = parse_messages(messages.join(agencies.select("topic", "agency"), "topic", "left"))
+    topics = broadcast_if_small(agencies.select("topic", "agency"))
+    parsed = parse_messages(messages.join(topics, "topic", "left"))
     unreadable = " AND ".join(f"{column} IS NULL" for column in PING_COLUMNS)
     reason = (
         F.when(F.isnull("agency"), "unknown_topic")

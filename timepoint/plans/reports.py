@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from timepoint.functions import clock
 from timepoint.functions.geo import is_valid_position
 from timepoint.functions.labels import css_color
+from timepoint.operators.partitioning import broadcast_if_small
 from timepoint.operators.proximity import chain_clusters
 from timepoint.operators.ranking import exact_quantiles, extremes
 from timepoint.plans import network
@@ -63,8 +64,7 @@ def typical_stops(
     city: str | None = None,
 ) -> DataFrame:
     """The week's stops without the outliers, with names and coordinates where they are known."""
-    cities = network.select_city(agencies, city).select("agency", "city")
-    weekly = weekly_means(stop_days.join(cities, "agency"), ["city", *STOP], end_date)
+    weekly = weekly_means(_of_city(stop_days, agencies, city), ["city", *STOP], end_date)
     return (
         classify_outliers(weekly)
         .where("verdict = 'inside'")
@@ -119,8 +119,8 @@ def route_ranking(
 
     Paths are assembled last, and only for the shapes of the ranked routes.
     """
-    chosen = route_days.join(network.select_city(agencies, city), "agency", "left_semi")
-    ranked = extremes(weekly_means(chosen, ROUTE, end_date), ["agency"], "mean_delay", "route_id", size)
+    weekly = weekly_means(_of_city(route_days, agencies, city), ROUTE, end_date)
+    ranked = extremes(weekly, ["agency"], "mean_delay", "route_id", size)
     ranked = materialize(ranked.join(network.representative_trips(labelled_trips), ROUTE, "left"))
     paths = network.route_paths(shapes.join(ranked, SHAPE, "left_semi"))
     return ranked.join(paths, SHAPE, "left").select(
@@ -165,3 +165,8 @@ def available_dates(agency_days: DataFrame, agencies: DataFrame, now: datetime)
     return agencies.join(stored, "agency", "left").select(
         "agency", "oldest_date", F.zeroifnull("days").alias("days"), newest.alias("newest_date")
     )
+
+
+def _of_city(days: DataFrame, agencies: DataFrame, city: str | None) -> DataFrame:
+    cities = network.select_city(agencies, city).select("agency", "city")
+    return days.join(broadcast_if_small(cities), "agency")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import HOUR, floor_to
@@ -21,7 +21,8 @@ SERVICE_BREAK_S = HOUR
 PLATFORM = ["agency", "route_id", "direction_id", "stop_id"]
 
 _RUN_ORDER = ["timestamp", "stop_sequence", "stop_id", "day"]
-_TRANSFER_SLOT_S = 600
+_FINE_SLOT_S = 30
+_COARSE_SLOT_S = 900
 
 
 def trip_runs(arrivals: DataFrame) -> DataFrame:
@@ -162,28 +163,31 @@ def route_coverage(facts: DataFrame, trips: DataFrame) -> DataFrame:
 def transfers(arrivals: DataFrame, min_wait_s: int = 60, max_wait_s: int = 1_800) -> DataFrame:
     """For two routes at one stop, how often riders of the first catch the second, and their wait.
 
-    Each arrival is the next connection for riders who come in during a span of time before it.
-    A route's spans never overlap, so a rider matches at most one per route, and a join on short
-    time slots finds it without pairing all the arrivals of a stop.
+    Each arrival is the next connection for riders who come in during a span of time before it. A route's
+    spans never overlap, so a join on time slots finds a rider's one span among a few. Where vehicles come
+    so often that spans are short, the slots are too.
     """
-    at_stop = [*STOP, "route_id"]
-    seconds = materialize(arrivals.where("route_id IS NOT NULL").groupBy(*at_stop, "timestamp").count())
+    seconds = arrivals.where("route_id IS NOT NULL").groupBy(*STOP, "route_id", "timestamp").count()
+    incoming = materialize(seconds.withColumnRenamed("route_id", "from_route_id"))
+    outgoing = incoming.withColumnRenamed("from_route_id", "to_route_id")
+    short = F.expr("closes - opens") < _FINE_SLOT_S
     spans = (
-        with_previous(seconds, at_stop, ["timestamp"], [], max_wait_s)
+        with_previous(outgoing, [*STOP, "to_route_id"], ["timestamp"], [], max_wait_s)
         .selectExpr(
             *STOP,
-            "route_id AS to_route_id",
+            "to_route_id",
             "timestamp AS leaves",
             f"greatest(timestamp - {max_wait_s}, previous.timestamp - {min_wait_s} + 1) AS opens",
             f"timestamp - {min_wait_s} AS closes",
         )
-        .withColumn("slot", F.explode(F.sequence(_transfer_slot("opens"), _transfer_slot("closes"))))
+        .withColumn("slot_s", F.when(short, _FINE_SLOT_S).otherwise(_COARSE_SLOT_S))
+        .withColumn("slot", F.expr("explode(sequence(floor(opens / slot_s), floor(closes / slot_s)))"))
     )
     pair = [*STOP, "from_route_id", "to_route_id"]
-    incoming = seconds.withColumnRenamed("route_id", "from_route_id")
     connected = (
-        incoming.withColumn("slot", _transfer_slot("timestamp"))
-        .join(spans, [*STOP, "slot"])
+        incoming.withColumn("slot_s", F.explode(F.lit([_FINE_SLOT_S, _COARSE_SLOT_S])))
+        .withColumn("slot", F.expr("floor(timestamp / slot_s)"))
+        .join(spans, [*STOP, "slot_s", "slot"])
         .where("from_route_id <> to_route_id AND timestamp BETWEEN opens AND closes")
         .groupBy(pair)
         .agg(
@@ -222,7 +226,3 @@ def hourly_peaks(runs: DataFrame) -> DataFrame:
             F.expr("min_by(second, struct(-under_way, second))").alias("peak_at"),
         )
     )
-
-
-def _transfer_slot(instant: str) -> Column:
-    return F.floor(F.col(instant) / _TRANSFER_SLOT_S)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions import clock
+from timepoint.operators.partitioning import broadcast_if_small
 from timepoint.operators.ranking import exact_quantiles, with_rank
 from timepoint.plans.delays import dated_facts
 from timepoint.plans.reports import WEEK_DAYS
@@ -54,7 +55,7 @@ def hourly_percentiles(arrivals: DataFrame, agencies: DataFrame) -> DataFrame:
     wall = F.col("wall")
     delays = materialize(
         measured_on_routes(arrivals)
-        .join(agencies.select("agency", "timezone"), "agency")
+        .join(broadcast_if_small(agencies.select("agency", "timezone")), "agency")
         .withColumn("wall", clock.wall_seconds(F.col("timestamp"), F.col("timezone")))
         .select(
             *ROUTE,

@@ -4,6 +4,8 @@ import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +39,13 @@ class ParquetLog:
     def read_ranges(self, ranges: DataFrame) -> DataFrame:
         """The retained messages from each partition's ``start_offset`` up to its ``end_offset``."""
         messages = spread(self.read(), *MESSAGE)
-        floors = few_rows(ranges.groupBy("topic").agg(F.min("start_offset")))
-        if floors is not None:
+        partitions = few_rows(ranges.select("topic", "start_offset"))
+        if partitions is not None:
+            # Few enough to broadcast. A literal floor per topic also lets the scan skip what has been read.
+            floors = (next(starts) for _, starts in groupby(partitions, key=itemgetter("topic")))
             topic, offset = F.col("topic"), F.col("offset")
-            messages = messages.where(any_of([(topic == t) & (offset >= low) for t, low in floors]))
+            messages = messages.where(any_of([(topic == name) & (offset >= low) for name, low in floors]))
+            ranges = F.broadcast(ranges)
         return (
             messages.join(ranges, LOG_PARTITION)
             .where("offset >= start_offset AND offset < end_offset")
