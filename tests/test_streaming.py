@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import AGENCY, MORNING, arrow_table, frame, log_rows, ping_json, stopped_json
 from tests.comparison import assert_matches_sql, assert_rows
 from timepoint import schemas
+from timepoint.plans import tracking
 from timepoint.plans.live import live_snapshot
 from timepoint.queries.inputs import LOG_END, Inputs
 from timepoint.sources.dataset import Dataset
@@ -90,21 +91,29 @@ def run_in_three_batches(job: StreamJob, inbox: Inbox, rows: pa.Table):
     return job.catch_up()
 
 
+@pytest.fixture(scope="module")
+def awkward_log(awkward_dir):
+    log = pq.read_table(Path(awkward_dir, "position_log.parquet"))
+    return log.sort_by([(column, "ascending") for column in schemas.LOG_ORDER])
+
+
 @pytest.mark.parametrize("name", LOG_JOBS)
-def test_log_jobs_survive_a_repeated_micro_batch(spark, awkward_dir, inbox, tmp_path, name):
+def test_log_jobs_survive_a_repeated_micro_batch(spark, awkward_dir, awkward_log, inbox, name):
     data, kind = Dataset(spark, awkward_dir), LOG_JOBS[name]
-    arguments = {"agencies": data["agencies"]}
-    if kind in (DelayFactStream, DelayBoard):
-        arguments["stop_times"] = data["stop_times"]
-    if kind is LiveTracker:
-        arguments["tracks"] = str(tmp_path / "tracks")
-    job = inbox.job(kind, spark, **arguments)
-
-    log = pq.read_table(data.path("position_log")).sort_by([(c, "ascending") for c in schemas.LOG_ORDER])
-    assert assert_matches_sql(run_in_three_batches(job, inbox, log), name, awkward_dir) > 0
-    if kind is LiveTracker:
-        history = job.history.read().drop("logged_at", "track_hour")
-        assert_matches_sql(history, "live_tracker_restart", awkward_dir)
+    timetable = {"stop_times": data["stop_times"]} if kind in (DelayFactStream, DelayBoard) else {}
+    job = inbox.job(kind, spark, agencies=data["agencies"], **timetable)
+    assert assert_matches_sql(run_in_three_batches(job, inbox, awkward_log), name, awkward_dir) > 0
+
+
+def test_crowded_vehicles_resume_and_store_each_point_once(
+    spark, awkward_dir, awkward_log, inbox, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tracking, "MIN_LEASED_LANE", 1)
+    agencies = Dataset(spark, awkward_dir)["agencies"]
+    job = inbox.job(LiveTracker, spark, agencies=agencies, tracks=str(tmp_path / "tracks"))
+    assert_matches_sql(run_in_three_batches(job, inbox, awkward_log), "live_tracker_stream", awkward_dir)
+    history = job.history.read().drop("logged_at", "track_hour")
+    assert_matches_sql(history, "live_tracker_restart", awkward_dir)
 
 
 def test_the_live_map_from_stored_state_equals_a_replay(spark, sample_dir, inbox, tmp_path):
