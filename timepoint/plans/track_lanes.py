@@ -55,7 +55,8 @@ def cut_with_handovers(
 
     Such a track offers no safe place to cut, so lanes of about ``lane_pings`` are walked on a guess, and
     walked again whenever the last point of the lane before them turns out to differ. Two walks agree
-    from the first ping that both accept, so a few passes usually do; each settles at least one lane.
+    from the first ping that both accept, so units that work in one area need only a few passes. If walks
+    never meet, each pass still settles one more lane.
     """
     placed = pings.withColumn("block", _block(order, 60))
     share = F.floor(F.zeroifnull(F.sum("count").over(_earlier("block"))) / lane_pings)

@@ -26,10 +26,11 @@ EXTRAS = ("speed", "bearing", *ASSIGNMENT)
 OPENING_REASONS = ("first", "lease", "gap")
 ACCEPTING_REASONS = (*OPENING_REASONS, "moved")
 
-# Vehicles with fewer pings are not worth cutting up. Lanes without a lease may have to be walked again,
-# which pays only for larger ones.
+# Smaller lanes are not worth the cutting. Without a lease, lanes are walked several times, which pays only
+# if they are large and many.
 MIN_LEASED_LANE = 20_000
-MIN_UNLEASED_LANE = 100_000
+MIN_UNLEASED_LANE = 250_000
+MIN_UNLEASED_LANES = 8
 
 
 @dataclass(frozen=True)
@@ -88,9 +89,9 @@ def classify_pings(
 ) -> DataFrame:
     """Add ``reason``, ``accepted``, ``track_start`` and ``distance_m`` to trackable pings.
 
-    ``order`` is ``LOG_ORDER`` or ``EVENT_ORDER``. A vehicle with more than ``lane_pings`` pings, by default
-    one task's fair share, is shared among tasks. To resume a track, put its last point first and its start
-    in a column ``opened_at``. Reads ``pings`` more than once.
+    ``order`` is ``LOG_ORDER`` or ``EVENT_ORDER``. A vehicle with more than ``lane_pings`` pings is shared
+    among tasks; by default that limit is chosen from the data. To resume a track, put its last point first
+    and its start in a column ``opened_at``. Reads ``pings`` more than once.
     """
 
     def walk(laned: DataFrame) -> DataFrame:
@@ -102,13 +103,12 @@ def classify_pings(
     resumed = F.col("opened_at") if "opened_at" in pings.columns else F.lit(None)
     pings = pings.withColumn("opened_at", F.coalesce(resumed, "timestamp"))
     sizes = pings.groupBy(VEHICLE).count()
-    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
-    least = MIN_LEASED_LANE if rules.lease_s else MIN_UNLEASED_LANE
-    lane_pings = lane_pings or max(least, total // shuffle_tasks(pings.sparkSession))
+    lane_pings = lane_pings or _worthwhile_lane(sizes, rules)
+    if lane_pings is None:
+        return walk(pings.withColumn("lane", F.lit(0))).drop("lane", "opened_at")
+
     crowded = sizes.where(F.col("count") > lane_pings)
-    if largest <= lane_pings:
-        decided = walk(pings.withColumn("lane", F.lit(0)))
-    elif rules.lease_s:
+    if rules.lease_s:
         decided = walk(cut_at_renewals(pings, crowded, order, rules.lease_s))
         decided = decided.withColumn("reason", F.expr("if(lane > 0 AND reason = 'first', 'lease', reason)"))
     else:
@@ -181,5 +181,13 @@ def pair_coordinates(samples: DataFrame) -> DataFrame:
     )
 
 
+def _worthwhile_lane(sizes: DataFrame, rules: TrackRules) -> int | None:
+    """One task's fair share of the pings, or ``None`` if no vehicle has enough to gain from being cut."""
+    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    least, lanes = (MIN_LEASED_LANE, 1) if rules.lease_s else (MIN_UNLEASED_LANE, MIN_UNLEASED_LANES)
+    share = max(least, total // shuffle_tasks(sizes.sparkSession))
+    return share if largest > lanes * share else None
+
+
 def _newest(value: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), F.col("timestamp")))
