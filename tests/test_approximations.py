@@ -18,6 +18,7 @@ from timepoint.jobs.summaries import store_daily_sketches
 from timepoint.plans.spatial import douglas_peucker
 from timepoint.plans.trends import distinct_between
 from timepoint.queries import network, trends
+from timepoint.sources.dataset import Dataset
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -40,7 +41,7 @@ def test_sketched_quantiles_are_real_delays_near_their_rank(spark, data_dir):
 
 
 def test_weekly_distinct_counts_are_close(spark, data_dir):
-    facts = trends.Inputs(spark, data_dir)["delay_archive"].dropna(subset=["day", "timestamp"]).collect()
+    facts = Dataset(spark, data_dir)["delay_archive"].dropna(subset=["day", "timestamp"]).collect()
     rows = trends.approx_weekly_distinct_counts(spark, data_dir).collect()
     by_day = defaultdict(list)
     for row in facts:

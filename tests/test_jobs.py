@@ -12,6 +12,7 @@ from timepoint import schemas
 from timepoint.jobs import delays, exports, ingest, timetable
 from timepoint.plans.tracking import pair_coordinates
 from timepoint.queries.delays import arrival_dataset_export
+from timepoint.queries.inputs import LOG_END, LOG_MIDDLE
 from timepoint.sources.dataset import Dataset
 from timepoint.sources.tables import ParquetTable
 
@@ -82,6 +83,17 @@ class TestHourlyJob:
         assert self.saved_offsets(job) == []
 
 
+def test_successive_runs_end_at_the_offsets_of_one_full_run(spark, awkward_dir, tmp_path):
+    data = Dataset(spark, awkward_dir)
+    ledger = delays.ledger_table(spark, str(tmp_path / "ledger"))
+    ledger.append(data["offset_ledger"])
+    inputs = (data.path(name) for name in ("position_log", "agencies", "stop_times"))
+    job = delays.HourlyDelayJob(spark, *inputs, ledger.path, str(tmp_path / "facts"))
+    job.run(1, LOG_MIDDLE, logged_before=LOG_MIDDLE)
+    job.run(2, LOG_END)
+    assert_matches_sql(ledger.read(), "offset_commit", awkward_dir)
+
+
 def test_backfill_replaces_only_the_days_it_rebuilds(spark, tmp_path):
     output, earlier = str(tmp_path / "facts"), DAY - timedelta(1)
     old_facts = frame(spark, schemas.FACTS, [fact(day=earlier), fact(stop="stale")])

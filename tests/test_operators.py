@@ -2,7 +2,6 @@
 
 import itertools
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -215,6 +214,4 @@ def test_page_rank_with_and_without_dead_ends(spark):
     nodes = frame(spark, "key string, node string", [row[:2] for row in expected])
     links = [(key, *link, weight) for key, (_, weights) in graphs.items() for link, weight in weights.items()]
     links = frame(spark, "key string, node string, other string, weight int", links)
-    found = graph.page_rank(nodes, links, ["key"], 7, 0.85).collect()
-    assert_rows(found, expected)
-    assert Counter(row.key for row in found) == {key: len(nodes) for key, (nodes, _) in graphs.items()}
+    assert_rows(graph.page_rank(nodes, links, ["key"], 7, 0.85), expected)

@@ -36,44 +36,47 @@ def page_rank(
     their score among all. Reads both inputs several times.
     """
     keys = list(keys)
+    flows = materialize(_score_flows(nodes, links, keys)).alias("flow")
+    scores = flows.where("sender IS NULL").selectExpr(*keys, "receiver AS node", "share AS score")
+    sends = F.expr(" AND ".join([*(f"flow.{key} = held.{key}" for key in keys), "sender <=> node"]))
+    receiver = [*(F.col(f"flow.{key}") for key in keys), F.col("receiver").alias("node")]
+    jump = F.when(F.col("sender").isNull(), 1 - damping).otherwise(0.0)
+    received = F.sum(F.col("share") * (damping * F.col("score") + jump)).alias("score")
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_STAGE == 0:
+            scores = materialize(scores)
+        scores = flows.join(scores.alias("held"), sends).groupBy(*receiver).agg(received)
+    return scores.where("node IS NOT NULL")
+
+
+def _score_flows(nodes: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``share`` of its score that each ``sender`` passes to each ``receiver``.
+
+    A null node per graph receives whatever the dead ends do, so its score is their sum. It hands that out
+    evenly, along with the random jump. An iteration is then one join and one sum, with no separate total.
+    """
     outgoing = links.groupBy(*keys, "node").agg(F.sum("weight").alias("total"))
     nodes = materialize(
         nodes.join(outgoing, [*keys, "node"], "left")
         .join(nodes.groupBy(keys).count(), keys)
         .selectExpr(*keys, "node", "total", "1 / count AS even_share")
     )
-
-    # A null node per graph mirrors the summed score of the dead ends, and hands it out together
-    # with the random jump. An iteration is then a single join and sum, with no separate total.
     receivers = nodes.selectExpr(
         *keys,
         "node AS other",
         "even_share",
         "explode(if(total IS NULL, array(node, NULL), array(node))) AS receiver",
     )
-    mirrors = nodes.select(keys).distinct().withColumn("share", F.lit(0.0))
-    handouts = receivers.selectExpr(*keys, "receiver", "even_share AS share").unionByName(
-        mirrors, allowMissingColumns=True
-    )
-    flows = materialize(
+    along_links = (
         links.join(nodes, [*keys, "node"])
         .join(receivers, [*keys, "other"])
         .selectExpr(*keys, "node AS sender", "receiver", "weight / total AS share")
-        .unionByName(handouts, allowMissingColumns=True)
-        .groupBy(*keys, "sender", "receiver")
-        .agg(F.sum("share").alias("share"))
-    ).alias("flow")
-
-    scores = flows.where("sender IS NULL").selectExpr(*keys, "receiver AS node", "share AS score")
-    sends = F.expr(" AND ".join([*(f"flow.{key} = held.{key}" for key in keys), "sender <=> node"]))
-    receiver = [*(F.col(f"flow.{key}") for key in keys), F.col("receiver").alias("node")]
-    jump = F.when(F.col("sender").isNull(), 1 - damping).otherwise(0.0)
-    received = F.sum(F.col("share") * (damping * F.col("score") + jump)).alias("score")
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_STAGE == 0:
-            scores = materialize(scores)
-        scores = flows.join(scores.alias("held"), sends).groupBy(*receiver).agg(received)
-    return scores.where("node IS NOT NULL")
+    )
+    handed_out = receivers.selectExpr(*keys, "NULL", "receiver", "even_share")
+    # Without this empty flow, the null node of a graph without dead ends would drop out of the join.
+    to_itself = nodes.select(keys).distinct().selectExpr(*keys, "NULL", "NULL", "0D")
+    flows = along_links.union(handed_out).union(to_itself)
+    return flows.groupBy(*keys, "sender", "receiver").agg(F.sum("share").alias("share"))
 
 
 def _downward(links: DataFrame, keys: list[str], one: str, another: str) -> DataFrame:

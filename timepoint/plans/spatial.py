@@ -20,6 +20,7 @@ _SPOT = ["agency", "lat", "lon"]
 _CELL = ["cell_lat", "cell_lon"]
 _CELL_DEGREES = 0.005
 _MAX_CELLS_ACROSS = 8
+_SEQUENCES_PER_BLOCK = 50
 
 
 def walkable_pairs(stops: DataFrame, radius_m: float = 400) -> DataFrame:
@@ -65,7 +66,7 @@ def shape_segments(shapes: DataFrame) -> DataFrame:
     """The straight pieces of every shape, from ``start`` to ``end``; a first point is its own piece."""
     order = ["sequence", "lat", "lon"]
     points = network.shape_points(shapes).withColumn("end", F.struct(*order))
-    block = F.floor(F.col("sequence") / 10_000)
+    block = F.floor(F.col("sequence") / _SEQUENCES_PER_BLOCK)
     linked = with_max_before(points, SHAPE, block, order, F.col("end"), "start")
     return linked.select(*SHAPE, F.coalesce("start", "end").alias("start"), "end").distinct()
 

@@ -69,41 +69,46 @@ def cut_with_handovers(
     )
     laned = placed.join(cuts, [*VEHICLE, "block"], "left").select(*pings.columns, "lane").fillna({"lane": 0})
 
-    def with_handovers(rows: DataFrame, lanes: DataFrame) -> DataFrame:
-        resumed = lanes.where("entry IS NOT NULL")
-        handovers = resumed.selectExpr(*LANE, "entry.*", "opened_at", "true AS handover")
-        return rows.unionByName(handovers, allowMissingColumns=True)
-
-    point = F.struct("timestamp", "lat", "lon")
-    opens_track = F.expr("reason <> 'moved' AND handover IS NULL")
-    lanes = cuts.select(LANE).distinct().selectExpr(
-        "*",
+    unwalked = [
         "true AS stale",
-        "bigint(NULL) AS opened_at",
         "CAST(NULL AS struct<timestamp: bigint, lat: double, lon: double>) AS entry",
-    )
-    unsettled = True
+        "bigint(NULL) AS opened_at",
+    ]
+    lanes, unsettled = cuts.select(LANE).distinct().selectExpr(*LANE, *unwalked), True
     while unsettled:
         stale = lanes.where("stale")
-        walked = (
-            walk(with_handovers(laned.join(stale, LANE, "left_semi"), stale))
-            .where("accepted")
-            .groupBy(LANE)
-            .agg(
-                F.max(F.when(F.col("handover"), point)).alias("entry"),
-                F.max(point).alias("exit"),
-                F.max(F.when(opens_track, F.col("track_start"))).alias("last_opened"),
-            )
-        )
-        entry = F.lag("exit").over(Window.partitionBy(VEHICLE).orderBy("lane"))
-        passed_on = {
-            "stale": ~entry.eqNullSafe(F.col("entry")),
-            "entry": entry,
-            "opened_at": F.last("last_opened", ignorenulls=True).over(_earlier("lane")),
-        }
-        lanes = lanes.where("NOT stale").unionByName(walked, allowMissingColumns=True).withColumns(passed_on)
+        walked = _lane_ends(walk(_with_handovers(laned.join(stale, LANE, "left_semi"), stale)))
+        lanes = _pass_on(lanes.where("NOT stale").unionByName(walked, allowMissingColumns=True))
         lanes, unsettled = materialize_counting(lanes, F.col("stale"))
-    return with_handovers(laned, lanes)
+    return _with_handovers(laned, lanes)
+
+
+def _with_handovers(pings: DataFrame, lanes: DataFrame) -> DataFrame:
+    handovers = lanes.where("entry IS NOT NULL").selectExpr(*LANE, "entry.*", "opened_at", "true AS handover")
+    return pings.unionByName(handovers, allowMissingColumns=True)
+
+
+def _lane_ends(decided: DataFrame) -> DataFrame:
+    """The point with which each lane was entered, the one it ends on, and when it last began a track."""
+    point = F.struct("timestamp", "lat", "lon")
+    opens_track = F.expr("reason <> 'moved' AND handover IS NULL")
+    return (
+        decided.where("accepted")
+        .groupBy(LANE)
+        .agg(
+            F.max(F.when(F.col("handover"), point)).alias("entry"),
+            F.max(point).alias("exit"),
+            F.max(F.when(opens_track, F.col("track_start"))).alias("last_opened"),
+        )
+    )
+
+
+def _pass_on(lanes: DataFrame) -> DataFrame:
+    """Make each lane's exit the next one's entry. A lane that was entered differently is ``stale``."""
+    entry = F.lag("exit").over(Window.partitionBy(VEHICLE).orderBy("lane"))
+    opened_at = F.last("last_opened", ignorenulls=True).over(_earlier("lane"))
+    stale = ~entry.eqNullSafe(F.col("entry"))
+    return lanes.withColumns({"stale": stale, "entry": entry, "opened_at": opened_at})
 
 
 def _block(order: Sequence[str], seconds: int) -> Column:

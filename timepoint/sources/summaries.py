@@ -137,12 +137,15 @@ _SQL_TYPES = {
 class JdbcSummaries(SummaryStore):
     """The tables in a database with primary keys, for dashboards that query it directly.
 
-    ``properties`` holds the credentials and any of Spark's JDBC options.
+    ``properties`` holds the credentials and any of Spark's JDBC options. Reads and writes are shared among
+    at most ``connections`` tasks. Replacing a day deletes it before it is inserted; if that is
+    interrupted, running the job again completes it.
     """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
 
     def create(self) -> None:
         with self._transaction() as connection:
@@ -160,7 +163,7 @@ class JdbcSummaries(SummaryStore):
             rows = level.pick(summaries)
             stored = restrict_to(self.scan(level), rows.select("date"))
             missing = rows.join(stored, list(level.key), "left_anti")
-            missing.write.jdbc(self.url, level.table, "append", dict(self.properties))
+            missing.write.jdbc(self.url, level.table, "append", self._options())
 
     def replace_days(self, summaries: DataFrame) -> None:
         self.create()
@@ -180,7 +183,14 @@ class JdbcSummaries(SummaryStore):
         self.add_missing(summaries)
 
     def scan(self, level: Level) -> DataFrame:
-        return self.spark.read.jdbc(self.url, level.table, properties=dict(self.properties))
+        span = f'(SELECT MIN("date") AS oldest, MAX("date") AS newest FROM {level.table}) dates'
+        oldest, newest = self.spark.read.jdbc(self.url, span, properties=dict(self.properties)).first()
+        by_date = {"partitionColumn": "date", "lowerBound": str(oldest), "upperBound": str(newest)}
+        options = self._options() | (by_date if oldest != newest else {})
+        return self.spark.read.jdbc(self.url, level.table, properties=options)
+
+    def _options(self) -> dict[str, str]:
+        return {"numPartitions": str(self.connections), **self.properties}
 
     @contextmanager
     def _transaction(self) -> Iterator:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.clock import date_of, floor_to
+from timepoint.functions.clock import HOUR, date_of, floor_to
 from timepoint.plans.pings import decode_pings, is_stopped
 from timepoint.schemas import ROUTE_WINDOW
 from timepoint.sources.tables import ParquetTable
@@ -16,7 +16,6 @@ _WINDOW_COUNTS = {
     "agency": "string",
     "route_id": "string",
     "window_start": "bigint",
-    "utc_date": "date",
     "messages": "bigint",
     "stopped_messages": "bigint",
 }
@@ -31,14 +30,14 @@ class RouteActivity(LogStreamJob):
     @property
     def windows(self) -> ParquetTable:
         """The counts, partitioned by the UTC date on which a window starts."""
-        columns = {**_WINDOW_COUNTS, "vehicles": "bigint"}
+        columns = {**_WINDOW_COUNTS, "vehicles": "bigint", "utc_date": "date"}
         return ParquetTable(self.spark, self.output, columns, ROUTE_WINDOW, ["utc_date"])
 
     @property
     def tallies(self) -> ParquetTable:
         """The counts per vehicle, from which distinct vehicles are counted without holding a set."""
-        columns = {**_WINDOW_COUNTS, "vehicle_id": "string"}
-        return self.state_table("tallies", columns, [*ROUTE_WINDOW, "vehicle_id"], ["utc_date"])
+        columns = {**_WINDOW_COUNTS, "vehicle_id": "string", "hour_start": "bigint"}
+        return self.state_table("tallies", columns, [*ROUTE_WINDOW, "vehicle_id"], ["hour_start"])
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("utc_date")
@@ -47,12 +46,15 @@ class RouteActivity(LogStreamJob):
         tallies = journal.record(rows, self._tallies_of_changed_windows)
         self.tallies.upsert(tallies)
         vehicles = F.count("vehicle_id").alias("vehicles")
-        self.windows.upsert(tallies.groupBy(*ROUTE_WINDOW, "utc_date").agg(*_summed_counts(), vehicles))
+        counts = tallies.groupBy(ROUTE_WINDOW).agg(*_summed_counts(), vehicles)
+        self.windows.upsert(counts.withColumn("utc_date", date_of(F.col("window_start"))))
 
     def _tallies_of_changed_windows(self, messages: DataFrame) -> DataFrame:
-        per_vehicle = [*ROUTE_WINDOW, "utc_date", "vehicle_id"]
+        per_vehicle = [*ROUTE_WINDOW, "hour_start", "vehicle_id"]
+        window_start = floor_to(F.col("timestamp"), self.window_s)
         counted = {
-            "window_start": floor_to(F.col("timestamp"), self.window_s),
+            "window_start": window_start,
+            "hour_start": floor_to(window_start, HOUR),
             "messages": F.lit(1),
             "stopped_messages": is_stopped().cast("int"),
         }
@@ -60,7 +62,6 @@ class RouteActivity(LogStreamJob):
             decode_pings(messages, self.agencies, ["route_id", "timestamp", "current_status", "vehicle_id"])
             .where("timestamp IS NOT NULL AND route_id <> ''")
             .withColumns(counted)
-            .withColumn("utc_date", date_of(F.col("window_start")))
             .groupBy(per_vehicle)
             .agg(*_summed_counts())
         )
