@@ -21,7 +21,7 @@ from timepoint.streaming.activity import RouteActivity
 from timepoint.streaming.dedup import PingDeduplicator
 from timepoint.streaming.delays import AgencySummaryStream, DelayBoard, DelayFactStream
 from timepoint.streaming.lag import FeedLagMonitor
-from timepoint.streaming.runner import StreamJob
+from timepoint.streaming.runner import Journal, StreamJob
 from timepoint.streaming.sessions import VehicleSessions
 from timepoint.streaming.stalls import StallAlerts
 from timepoint.streaming.tracker import LiveTracker
@@ -151,6 +151,16 @@ def test_a_restart_reads_only_new_messages(spark, inbox):
     assert_rows(job.result(), [("A", "v", MORNING, 2, MORNING + 10, 33.401, -112.0, 3.0, None, "t", None)])
 
 
+def test_state_that_is_lost_while_being_replaced_comes_back_from_the_checkpoint(spark, inbox):
+    job = inbox.job(LiveTracker, spark)
+    inbox.land_messages(0, ping_json(MORNING, "moving"), ping_json(MORNING, "silent"))
+    job.catch_up()
+    inbox.land_messages(2, ping_json(MORNING + 10, "moving", lat=33.401))
+    fail_after(Journal, "record", job)
+    job.states.overwrite(job.states.read().limit(0))
+    assert_rows(job.catch_up().select("vehicle_id", "points"), [("moving", 2), ("silent", 1)])
+
+
 def test_a_late_ping_merges_sessions_across_midnight(spark, inbox):
     midnight = 1_704_931_200
     job = inbox.job(VehicleSessions, spark)

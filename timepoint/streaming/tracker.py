@@ -91,7 +91,8 @@ class LiveTracker(LogStreamJob):
     def _accepted_points(self, messages: DataFrame) -> DataFrame:
         """The accepted pings, after a ``resumed`` row that stands for each vehicle's past.
 
-        That row has no place in the log, and so sorts first.
+        That row has no place in the log, and so sorts first. An agency's silent vehicles get one too, so
+        that the checkpoint can restore its whole state if the job dies while replacing it.
         """
         trackable = tracking.is_trackable()
         pings = tracking.tracking_pings(messages, self.agencies).drop("topic")
@@ -99,8 +100,7 @@ class LiveTracker(LogStreamJob):
         logger.info("skipped %d pings without a vehicle, timestamp or position", skipped)
         pings = pings.where(trackable).withColumns({"points": F.lit(1), "resumed": F.lit(False)})
         past = (
-            self.states.read()
-            .join(pings.select(VEHICLE).distinct(), VEHICLE, "left_semi")
+            self.states.read_partitions_of(pings)
             .withColumnRenamed("track_start", "opened_at")
             .withColumn("resumed", F.lit(True))
         )
