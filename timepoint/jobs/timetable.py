@@ -53,4 +53,5 @@ def build_trip_dimension(
     trips: DataFrame, routes: DataFrame, shapes: DataFrame, output: str
 ) -> ParquetTable:
     """Store the trips with their route labels and paths, in place of the earlier table."""
-    return replace_table(network.trip_dimension(trips, routes, network.route_paths(shapes)), output)
+    dimension = network.trip_dimension(network.labelled_trips(trips, routes), network.route_paths(shapes))
+    return replace_table(dimension, output)

@@ -40,24 +40,30 @@ ROUTE_DAY_MEAN = (
 _RESIDUAL_STEPS = 100
 
 
+def segment_examples(arrivals: DataFrame) -> DataFrame:
+    """Each traversal with the keys of ``SEGMENT_GAIN``, and its outcome ``gain``.
+
+    Of the stop ahead, the keys use only its id and its scheduled time.
+    """
+    return traversals(arrivals, carry=["route_id", "day"]).select(
+        *ARRIVAL,
+        "previous.route_id",
+        F.col("previous.stop_id").alias("from_stop_id"),
+        is_weekend(F.col("previous.day")).alias("weekend"),
+        F.substring("arrival_time", 1, 2).alias("scheduled_hour"),
+        F.floor(F.col("previous.delay_seconds") / 60).alias("minutes_late"),
+        F.col("previous.delay_seconds").alias("previous_delay"),
+        F.col("delay_seconds").alias("actual_delay"),
+        F.expr("delay_seconds - previous.delay_seconds AS gain"),
+    )
+
+
 def predict_next_stop(arrivals: DataFrame, test_from: date, model_path: str) -> Evaluation:
     """Predict the delay at a run's next observed stop, against assuming that it stays the same.
 
-    Of that stop, only its id and scheduled time are used. The loss is the absolute error.
+    The loss is the absolute error.
     """
-    examples = materialize(
-        traversals(arrivals, carry=["route_id", "day"]).select(
-            *ARRIVAL,
-            "previous.route_id",
-            F.col("previous.stop_id").alias("from_stop_id"),
-            is_weekend(F.col("previous.day")).alias("weekend"),
-            F.substring("arrival_time", 1, 2).alias("scheduled_hour"),
-            F.floor(F.col("previous.delay_seconds") / 60).alias("minutes_late"),
-            F.col("previous.delay_seconds").alias("previous_delay"),
-            F.col("delay_seconds").alias("actual_delay"),
-            F.expr("delay_seconds - previous.delay_seconds AS gain"),
-        )
-    )
+    examples = materialize(segment_examples(arrivals))
     model = MedianEffects(model_path, SEGMENT_GAIN)
     model.fit(examples.where(F.col("day") < test_from), "gain")
     scored = model.predict(examples.where(F.col("day") >= test_from), "expected_gain")

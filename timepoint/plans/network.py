@@ -79,13 +79,9 @@ def path_length_m(path: Column) -> Column:
     return F.aggregate(lengths, F.lit(0.0), lambda total, length: total + length)
 
 
-def trip_dimension(trips: DataFrame, routes: DataFrame, paths: DataFrame) -> DataFrame:
+def trip_dimension(labelled: DataFrame, paths: DataFrame) -> DataFrame:
     """The lookup table of the maps: labelled trips with their path, null if there is none."""
-    return (
-        labelled_trips(trips, routes)
-        .join(paths, SHAPE, "left")
-        .select(*TRIP, *TRIP_ATTRIBUTES, "route_path")
-    )
+    return labelled.join(paths, SHAPE, "left").select(*TRIP, *TRIP_ATTRIBUTES, "route_path")
 
 
 def null_profile(rows: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from timepoint.functions.clock import epoch_seconds
 from timepoint.jobs import delays as jobs
 from timepoint.jobs import exports
 from timepoint.plans import delays
-from timepoint.plans.timetable import filled_calls
+from timepoint.plans.timetable import filled_calls, has_call_key
 from timepoint.queries.inputs import LOG_END, LOG_LAST_NIGHT, LOG_MIDDLE, Inputs
+from timepoint.schemas import ARRIVAL
 from timepoint.workspace import new_folder
 
 
@@ -41,6 +42,13 @@ def delay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.backfill_delays(data.messages(), data["agencies"], data["stop_times"], out).read()
 
 
+def first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each trip was first seen at each stop, including extra trips that no timetable lists."""
+    data = Inputs(spark, data_dir)
+    stopped = delays.stopped_pings(data.messages(), data["agencies"]).where(has_call_key())
+    return delays.first_arrivals(stopped).select(*ARRIVAL, *delays.PING_PRECEDENCE)
+
+
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the archive with each arrival's earliest record only."""
     facts = Inputs(spark, data_dir).archived_facts()

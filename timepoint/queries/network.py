@@ -66,7 +66,14 @@ def trip_dimension_null_profile(spark: SparkSession, data_dir: str) -> DataFrame
     data = Inputs(spark, data_dir)
     # Whether a path is null can be told without assembling it.
     paths = network.shape_points(data["shapes"]).selectExpr(*SHAPE, "true AS route_path").distinct()
-    return network.null_profile(network.trip_dimension(data["trips"], data["routes"], paths))
+    return network.null_profile(network.trip_dimension(data.labelled_trips(), paths))
+
+
+def representative_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One labelled trip with its path for every route, enough to draw the whole network."""
+    data = Inputs(spark, data_dir)
+    trips = network.representative_trips(data.labelled_trips())
+    return network.trip_dimension(trips, network.route_paths(data["shapes"]))
 
 
 def shape_paths(spark: SparkSession, data_dir: str) -> DataFrame:

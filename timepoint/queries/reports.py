@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from timepoint.plans import reports, rollups
 from timepoint.plans.delays import dated_facts
 from timepoint.queries.inputs import REPORT_TIME, WEEK_END, Inputs
-from timepoint.schemas import STOP
+from timepoint.schemas import ROUTE, STOP
 from timepoint.sources.summaries import (
     AGENCY_LEVEL,
     ROUTE_LEVEL,
@@ -67,6 +67,13 @@ def stop_delay_outliers(
     return reports.classify_outliers(reports.weekly_means(days, STOP, end_date).drop("total_trips"))
 
 
+def route_week(
+    spark: SparkSession, data_dir: str, end_date: date = WEEK_END, summaries: Summaries = None
+) -> DataFrame:
+    """The seven-day delay of every route, not only of those at either end of the ranking."""
+    return reports.weekly_means(_daily_rows(Inputs(spark, data_dir), ROUTE_LEVEL, summaries), ROUTE, end_date)
+
+
 def route_delay_ranking(
     spark: SparkSession,
     data_dir: str,

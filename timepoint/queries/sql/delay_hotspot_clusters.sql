@@ -14,6 +14,7 @@ WITH RECURSIVE late AS (
     UNION
     SELECT agency, stop_id, there FROM reach JOIN near USING (agency, here)
 )
-SELECT agency, stop_id, hotspot, count(*) OVER spot AS hotspot_stops, avg(mean_delay) OVER spot AS hotspot_delay
+SELECT agency, stop_id, hotspot, count(*) OVER spot AS hotspot_stops,
+       avg(mean_delay) OVER spot AS hotspot_delay
 FROM late JOIN (SELECT agency, stop_id, min(here) AS hotspot FROM reach GROUP BY ALL) USING (agency, stop_id)
 WINDOW spot AS (PARTITION BY agency, hotspot)

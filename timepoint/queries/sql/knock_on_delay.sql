@@ -3,7 +3,8 @@ SELECT agency, route_id, count(*) AS turns, avg(x) AS mean_inherited, avg(y) AS
        if(min(x) < max(x), regr_slope(y, x), NULL) AS slope,
        if(min(x) < max(x), regr_intercept(y, x), NULL) AS intercept
 FROM (
-    SELECT *, lag(last_delay) OVER along AS x, first_delay AS y, run_start - lag(run_end) OVER along AS layover
+    SELECT *, lag(last_delay) OVER along AS x, first_delay AS y,
+           run_start - lag(run_end) OVER along AS layover
     FROM trip_run_profiles WHERE vehicle_id IS NOT NULL
     WINDOW along AS (PARTITION BY agency, vehicle_id ORDER BY run_start, trip_id)
 )

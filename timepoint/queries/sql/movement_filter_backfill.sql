@@ -12,11 +12,13 @@ WITH RECURSIVE walk AS (
                2 * 6371000 * asin(sqrt(least(1, abs(pow(sin(radians(lat - last_lat) / 2), 2)
                    + cos(radians(last_lat)) * cos(radians(lat))
                    * pow(sin(radians(lon - last_lon) / 2), 2))))) AS metres,
-               CASE WHEN "timestamp" = last_time THEN 'dup' WHEN "timestamp" - track_start >= 300 THEN 'lease'
+               CASE WHEN "timestamp" = last_time THEN 'dup'
+                    WHEN "timestamp" - track_start >= 300 THEN 'lease'
                     WHEN metres < 5 THEN 'still' WHEN metres > 1000 THEN 'jump' ELSE 'moved' END AS why,
                why IN ('lease', 'moved') AS taken
         FROM walk w
-        JOIN trackable p ON p.agency = w.agency AND p.vehicle_id = w.vehicle_id AND p.event_no = w.event_no + 1
+        JOIN trackable p
+            ON p.agency = w.agency AND p.vehicle_id = w.vehicle_id AND p.event_no = w.event_no + 1
     )
 )
 SELECT topic, "partition", "offset", agency, vehicle_id, "timestamp", reason, accepted, track_start, distance_m

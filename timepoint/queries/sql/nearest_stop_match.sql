@@ -8,7 +8,8 @@ WITH standing AS (
                * pow(sin(radians(stop_lon - lon) / 2), 2))))) AS distance_m
     FROM standing JOIN stop_entries s USING (agency)
     WHERE s.located AND distance_m <= 100
-    QUALIFY row_number() OVER (PARTITION BY agency, vehicle_id, "timestamp" ORDER BY distance_m, s.stop_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY agency, vehicle_id, "timestamp" ORDER BY distance_m, s.stop_id) = 1
 )
 SELECT agency, vehicle_id, "timestamp", stop_id AS reported_stop_id, nearest_stop_id, distance_m,
        CASE WHEN nearest_stop_id IS NULL THEN 'none' WHEN stop_id IS NULL THEN 'filled'

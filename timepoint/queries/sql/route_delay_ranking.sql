@@ -1,19 +1,10 @@
--- uses: route_days, trip_dimension_build
-WITH weeks AS (
-    SELECT agency, route_id, avg(mean_delay) AS mean_delay, sum(total_trips)::BIGINT AS total_trips
-    FROM route_days JOIN agencies USING (agency)
-    WHERE date BETWEEN DATE '2024-03-02' AND DATE '2024-03-08'
-    GROUP BY agency, route_id
-), drawn AS (
-    SELECT * FROM trip_dimension_build
-    QUALIFY row_number() OVER (PARTITION BY agency, route_id ORDER BY trip_id) = 1
-)
+-- uses: route_week, representative_trip
 SELECT agency, side,
        (row_number() OVER (
            PARTITION BY agency, side ORDER BY if(side = 'top', -mean_delay, mean_delay), route_id
        ))::INT AS rank,
        route_id, mean_delay, total_trips, trip_id, trip_headsign, shape_id, route_short_name,
        '#' || nullif(route_color, '') AS route_color, route_path
-FROM (SELECT *, unnest(['top', 'bottom']) AS side FROM weeks WHERE mean_delay IS NOT NULL)
-LEFT JOIN drawn USING (agency, route_id)
+FROM (SELECT *, unnest(['top', 'bottom']) AS side FROM route_week JOIN agencies USING (agency))
+LEFT JOIN representative_trip USING (agency, route_id)
 QUALIFY rank <= 5

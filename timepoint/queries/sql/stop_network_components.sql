@@ -7,6 +7,7 @@ WITH RECURSIVE links AS (
     UNION
     SELECT agency, stop_id, there FROM reach JOIN links USING (agency, here)
 )
-SELECT agency, stop_id, min(here) AS component, count(*) OVER (PARTITION BY agency, min(here)) AS component_stops
+SELECT agency, stop_id, min(here) AS component,
+       count(*) OVER (PARTITION BY agency, min(here)) AS component_stops
 FROM reach
 GROUP BY agency, stop_id

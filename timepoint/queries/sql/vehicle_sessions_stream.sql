@@ -1,6 +1,7 @@
 -- uses: pings
 WITH gaps AS (
-    SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY agency, vehicle_id ORDER BY "timestamp") AS gap
+    SELECT *, "timestamp" - lag("timestamp") OVER (
+        PARTITION BY agency, vehicle_id ORDER BY "timestamp") AS gap
     FROM pings WHERE vehicle_id IS NOT NULL AND "timestamp" IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (gap > 600) OVER (PARTITION BY agency, vehicle_id ORDER BY "timestamp") AS spell

@@ -25,6 +25,12 @@ def live_trail_layer(spark: SparkSession, data_dir: str, as_of: datetime = LOG_E
     return live.trail_layer(data.vehicles(as_of), data.labelled_trips())
 
 
+def active_vehicles(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+    """Every active vehicle's position and assignment, including those the map hides for an unknown trip."""
+    active = Inputs(spark, data_dir).vehicles(as_of).where("active")
+    return active.select(*REPORT, "lat", "lon", *tracking.ASSIGNMENT)
+
+
 def tracked_vehicle_count(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
     """Per city, the vehicles ever tracked, active now and shown on the live map."""
     data = Inputs(spark, data_dir)
