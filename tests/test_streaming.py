@@ -48,9 +48,10 @@ class Inbox:
 
     def land(self, rows: pa.Table) -> None:
         number = len(list(self.folder.iterdir()))
-        path = self.folder / f"{number}.parquet"
-        pq.write_table(rows, path)
-        os.utime(path, (MORNING + number, MORNING + number))
+        draft = self.folder.with_name("draft")
+        pq.write_table(rows, draft)
+        os.utime(draft, (MORNING + number, MORNING + number))
+        draft.rename(self.folder / f"{number}.parquet")
 
     def land_messages(self, first_offset: int, *values: bytes) -> None:
         self.land(arrow_table(schemas.POSITION_LOG, log_rows(values, first_offset)))
@@ -100,7 +101,7 @@ def awkward_log(awkward_dir):
 @pytest.mark.parametrize("name", LOG_JOBS)
 def test_log_jobs_survive_a_repeated_micro_batch(spark, awkward_dir, awkward_log, inbox, name):
     data, kind = Dataset(spark, awkward_dir), LOG_JOBS[name]
-    timetable = {"stop_times": data["stop_times"]} if kind in (DelayFactStream, DelayBoard) else {}
+    timetable = {"timetable": data.path("stop_times")} if kind in (DelayFactStream, DelayBoard) else {}
     job = inbox.job(kind, spark, agencies=data["agencies"], **timetable)
     assert assert_matches_sql(run_in_three_batches(job, inbox, awkward_log), name, awkward_dir) > 0
 
@@ -170,9 +171,27 @@ def test_a_late_ping_merges_sessions_across_midnight(spark, inbox):
     assert_rows(job.catch_up(), [("A", "v", midnight - 600, midnight + 600, 3, 2.0)])
 
 
-def test_a_corrected_arrival_leaves_its_old_windows(spark, inbox):
-    stop_times = frame(spark, schemas.STOP_TIMES, [("A", "t", "s1", 1, "08:00:00")])
-    job = inbox.job(DelayBoard, spark, stop_times=stop_times)
+def write_timetable(folder: Path, time: str) -> str:
+    pq.write_table(arrow_table(schemas.STOP_TIMES, [("A", "t", "s1", 1, time)]), folder / "timetable.parquet")
+    return str(folder / "timetable.parquet")
+
+
+def test_a_running_stream_picks_up_a_new_timetable(spark, inbox, tmp_path):
+    job = inbox.job(DelayFactStream, spark, timetable=write_timetable(tmp_path, "08:00:00"))
+    inbox.land_messages(0, stopped_json(MORNING + 60))
+    query = job.start("1 second")
+    try:
+        query.processAllAvailable()
+        write_timetable(tmp_path, "08:01:00")
+        inbox.land_messages(1, stopped_json(MORNING + 86_400 + 60))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result().select("arrival_time", "delay_seconds"), [("08:00:00", 60.0), ("08:01:00", 0.0)])
+
+
+def test_a_corrected_arrival_leaves_its_old_windows(spark, inbox, tmp_path):
+    job = inbox.job(DelayBoard, spark, timetable=write_timetable(tmp_path, "08:00:00"))
     inbox.land_messages(0, stopped_json(MORNING + 36_000))
     assert job.catch_up().count() == 3
     inbox.land_messages(1, stopped_json(MORNING + 30, route="other"))

@@ -44,13 +44,13 @@ def ping_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delays computed continuously, and corrected when an earlier ping comes late."""
     data = Inputs(spark, data_dir)
-    return DelayFactStream(spark, stop_times=data["stop_times"], **_following_log(data)).catch_up()
+    return DelayFactStream(spark, timetable=data.path("stop_times"), **_following_log(data)).catch_up()
 
 
 def route_delay_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each route's delay over a quarter of an hour, for every five minutes."""
     data = Inputs(spark, data_dir)
-    return DelayBoard(spark, stop_times=data["stop_times"], **_following_log(data)).catch_up()
+    return DelayBoard(spark, timetable=data.path("stop_times"), **_following_log(data)).catch_up()
 
 
 def route_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from timepoint.operators.partitioning import restrict_to, spread
 from timepoint.plans.delays import TIME_TEXTS, dated_facts, delay_facts, settle_arrivals
 from timepoint.plans.rollups import agency_days
 from timepoint.plans.trends import LATE_S, measured_on_routes
-from timepoint.schemas import ARRIVAL, FACTS, ROUTE_WINDOW
-from timepoint.sources.dataset import stream_parquet
+from timepoint.schemas import ARRIVAL, FACTS, ROUTE_WINDOW, STOP_TIMES
+from timepoint.sources.dataset import read_parquet, stream_parquet
 from timepoint.sources.summaries import AGENCY_LEVEL
 from timepoint.sources.tables import ParquetTable
 from timepoint.streaming.runner import Journal, LogStreamJob, StreamJob
@@ -34,31 +34,42 @@ _COUNTED_FACTS = {name: kind for name, kind in FACTS.items() if name not in TIME
 
 
 @dataclass(frozen=True, kw_only=True)
-class DelayFactStream(LogStreamJob):
+class TimetableStreamJob(LogStreamJob):
+    """A job that matches pings to the stop times at ``timetable``.
+
+    They are read anew for each micro-batch, so a new release takes effect without a restart.
+    """
+
+    timetable: str
+
+    def facts_of(self, messages: DataFrame) -> DataFrame:
+        """One materialized fact per arrival among the messages."""
+        stop_times = read_parquet(self.spark, self.timetable, STOP_TIMES)
+        return materialize(delay_facts(messages, self.agencies, stop_times))
+
+
+@dataclass(frozen=True, kw_only=True)
+class DelayFactStream(TimetableStreamJob):
     """Keeps one fact per arrival, and corrects it when an earlier ping comes late.
 
     Keeping the earliest record gives the same table however often a micro-batch is merged.
     """
 
-    stop_times: DataFrame
-
     def result(self) -> DataFrame:
         return fact_table(self.spark, self.output).read()
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
-        facts = materialize(delay_facts(rows, self.agencies, self.stop_times))
-        fact_table(self.spark, self.output).merge(facts, settle_arrivals)
+        fact_table(self.spark, self.output).merge(self.facts_of(rows), settle_arrivals)
 
 
 @dataclass(frozen=True, kw_only=True)
-class DelayBoard(LogStreamJob):
+class DelayBoard(TimetableStreamJob):
     """Keeps each route's delay over sliding windows, counting every arrival once.
 
     A corrected arrival can move to other windows, which a streaming aggregate could not take back.
     So the windows of both its old and its new record are computed again from the stored facts.
     """
 
-    stop_times: DataFrame
     window_s: int = 900
     slide_s: int = 300
 
@@ -93,7 +104,7 @@ class DelayBoard(LogStreamJob):
         self.windows.replace(changed, board)
 
     def _new_and_rival_facts(self, messages: DataFrame) -> DataFrame:
-        new = materialize(delay_facts(messages, self.agencies, self.stop_times))
+        new = self.facts_of(messages)
         return new.unionByName(self.facts.read_partitions_of(new).join(new, ARRIVAL, "left_semi"))
 
     def _into_windows(self, facts: DataFrame) -> DataFrame:

@@ -10,13 +10,12 @@ from timepoint.jobs import delays, exports, ingest, summaries, timetable
 from timepoint.plans import live, network, reports
 from timepoint.plans.delays import settle_arrivals
 from timepoint.queries.catalog import QUERIES
-from timepoint.schemas import STOP_TIMES
-from timepoint.sources.dataset import Dataset, read_parquet
+from timepoint.sources.dataset import Dataset
 from timepoint.sources.log import PositionLog
 from timepoint.sources.summaries import AGENCY_LEVEL, ROUTE_LEVEL, STOP_LEVEL, SummaryStore
 from timepoint.streaming.activity import RouteActivity
 from timepoint.streaming.dedup import PingDeduplicator
-from timepoint.streaming.delays import AgencySummaryStream, DelayBoard, DelayFactStream
+from timepoint.streaming.delays import AgencySummaryStream, DelayBoard, DelayFactStream, TimetableStreamJob
 from timepoint.streaming.lag import FeedLagMonitor
 from timepoint.streaming.publisher import FeedPublisher
 from timepoint.streaming.runner import StreamJob
@@ -103,8 +102,8 @@ class Warehouse:
             return kind(self.data.spark, archive=self._hourly_job().output, **arguments)
         if kind is LiveTracker:
             arguments["tracks"] = f"{self.root}/streams/tracks"
-        if kind in (DelayFactStream, DelayBoard):
-            arguments["stop_times"] = read_parquet(self.data.spark, self._timetable_path(), STOP_TIMES)
+        if issubclass(kind, TimetableStreamJob):
+            arguments["timetable"] = self._timetable_path()
         return kind(self.data.spark, log=self.log, agencies=self.data["agencies"], **arguments)
 
     def stream(self, name: str, interval: str | None = None) -> None:
