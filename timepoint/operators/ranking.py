@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.operators.sequences import with_sum_before
+from timepoint.workspace import materialize
 
 _BANDS_PER_E_FOLD = 32
 
@@ -50,19 +51,22 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles of each group's non-null values, and their number ``values``.
 
-    Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here a
-    histogram of narrow bands shows where the wanted places lie, and only those bands are sorted.
-    ``rows`` is read twice and must give the same values both times.
+    Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here equal values are
+    counted first, a histogram of narrow bands shows where the wanted places lie, and only those bands are
+    sorted. Rows with a null key are left out.
     """
-    valued = rows.where(F.col(value).isNotNull()).select(
-        *keys, F.col(value).cast("double").alias("_value"), _band(F.col(value)).alias("_band")
+    counts = materialize(
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*keys, F.col(value).cast("double").alias("_value"))
+        .count()
+        .withColumn("_band", _band(F.col("_value")))
     )
     group = Window.partitionBy(*keys)
     places = {name: F.lit(float(p)) * (F.col("values") - 1) for name, p in fractions.items()}
     wanted = F.array(*(bound(at) for at in places.values() for bound in (F.floor, F.ceil)))
     bands = (
-        valued.groupBy(*keys, "_band")
-        .count()
+        counts.groupBy(*keys, "_band")
+        .agg(F.sum("count").alias("count"))
         .withColumns(
             {
                 "values": F.sum("count").over(group),
@@ -73,12 +77,8 @@ def exact_quantiles(
         .drop("count")
     )
     in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
-    placed = (
-        valued.join(bands, [*keys, "_band"])
-        .groupBy(*keys, "_band", "_value", "_below", "values")
-        .count()
-        .withColumn("_through", F.col("_below") + F.sum("count").over(in_band))
-    )
+    through = F.col("_below") + F.sum("count").over(in_band)
+    placed = counts.join(bands, [*keys, "_band"]).withColumn("_through", through)
 
     def interpolate(place: Column) -> Column:
         low, high = (

@@ -8,7 +8,6 @@ from timepoint.operators.ranking import exact_quantiles
 from timepoint.operators.sequences import with_previous
 from timepoint.plans.pings import is_stopped
 from timepoint.schemas import STOP, VEHICLE
-from timepoint.workspace import materialize
 
 
 def vehicle_faults(
@@ -46,7 +45,7 @@ def observed_stop_positions(reports: DataFrame, stops: DataFrame, tolerance_m: f
     The ``verdict`` is ``confirmed``, ``misplaced``, or ``unlocated`` for a stop without a listed position.
     """
     standing = reports.where(is_stopped() & is_valid_position() & F.isnotnull("stop_id"))
-    coordinates = materialize(standing.unpivot(STOP, ["lat", "lon"], "axis", "degrees"))
+    coordinates = standing.unpivot(STOP, ["lat", "lon"], "axis", "degrees")
     observed = (
         exact_quantiles(coordinates, [*STOP, "axis"], "degrees", {"median": 0.5})
         .groupBy(*STOP, F.col("values").alias("pings"))

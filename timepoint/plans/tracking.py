@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.geo import metres_between
 from timepoint.functions.labels import non_empty
 from timepoint.operators.fold import fold_groups
-from timepoint.operators.partitioning import shuffle_tasks
+from timepoint.operators.partitioning import broadcast_if_small, shuffle_tasks
 from timepoint.plans.pings import decode_pings
 from timepoint.plans.track_lanes import LANE, cut_at_renewals, cut_with_handovers
 from timepoint.schemas import LOG_ORDER, REPORT, VEHICLE
@@ -107,7 +107,8 @@ def classify_pings(
     if lane_pings is None:
         return walk(pings.withColumn("lane", F.lit(0))).drop("lane", "opened_at")
 
-    crowded = sizes.where(F.col("count") > lane_pings)
+    # Picking these vehicles' pings by a shuffle would send each of them to one task after all.
+    crowded = broadcast_if_small(materialize(sizes.where(F.col("count") > lane_pings)))
     if rules.lease_s:
         decided = walk(cut_at_renewals(pings, crowded, order, rules.lease_s))
         decided = decided.withColumn("reason", F.expr("if(lane > 0 AND reason = 'first', 'lease', reason)"))

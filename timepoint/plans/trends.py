@@ -53,7 +53,7 @@ def on_time_shares(arrivals: DataFrame) -> DataFrame:
 def hourly_percentiles(arrivals: DataFrame, agencies: DataFrame) -> DataFrame:
     """Each route's exact median and tail delays by local hour, for weekdays and weekends."""
     wall = F.col("wall")
-    delays = materialize(
+    delays = (
         measured_on_routes(arrivals)
         .join(broadcast_if_small(agencies.select("agency", "timezone")), "agency")
         .withColumn("wall", clock.wall_seconds(F.col("timestamp"), F.col("timezone")))
