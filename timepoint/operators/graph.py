@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.workspace import materialize
+from timepoint.workspace import materialize, supersede
 
 _LOCAL_NODE_LIMIT = 1_000_000
 _ITERATIONS_PER_STAGE = 5
@@ -23,7 +23,8 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     edges = _downward(links, keys, "node", "other")
     edges = materialize(edges.mapInArrow(_contract, edges.schema.toNullable()))
     while not _is_star_forest(edges, keys):
-        edges = materialize(_small_star(materialize(_large_star(edges, keys)), keys))
+        for step in (_large_star, _small_star):
+            edges = supersede(edges, step(edges, keys))
     return edges.withColumnRenamed("other", "component")
 
 

@@ -3,19 +3,27 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar, copy_context
-from functools import cache
+from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_cleaning_writes: Counter[SparkSession] = Counter()
+_cleaning_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,10 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    temporary = tempfile.mkdtemp(prefix="timepoint-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    return _temporary_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -57,14 +62,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a Parquet copy in the shared folder.
 
     This cuts lineage like a checkpoint, and also gives later steps column pruning and the true size,
-    from which Spark decides whether a side is small enough to broadcast.
+    from which Spark decides whether a side is small enough to broadcast. The shuffle files behind the
+    copy are freed at once.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
+    remove = partial(_discard, *_resolve(spark.sparkContext, folder))
     if (scope := _scope.get()) is not None:
-        scope.callback(_discard, *_resolve(spark.sparkContext, folder))
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        scope.callback(remove)
+    with _shuffle_cleanup(spark):
+        rows.write.parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _removers[stored] = remove
+    return stored
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that ``materialize`` returned and that nothing reads any more. Others are ignored."""
+    for copy in copies:
+        if remove := _removers.pop(copy, None):
+            remove()
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Materialize the next pass of an iteration, and then release the pass before it."""
+    stored = materialize(new)
+    release(old)
+    return stored
 
 
 def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -91,6 +115,35 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
         return [future.result() for future in futures]
 
 
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a finished action's shuffle files, which otherwise wait for garbage collection.
+
+    The setting is put back when the last of several overlapping blocks ends.
+    """
+    with _cleaning_lock:
+        switched = _cleaning_writes[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        if switched:
+            _cleaning_writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        with _cleaning_lock:
+            if switched:
+                _cleaning_writes[spark] -= 1
+                if not _cleaning_writes[spark]:
+                    del _cleaning_writes[spark]
+                    spark.conf.set(_SHUFFLE_CLEANUP, False)
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="timepoint-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
 @cache
 def _own_folder(context: SparkContext, shared: str) -> str:
     folder = f"{shared}/timepoint-{uuid.uuid4().hex}"
