@@ -47,7 +47,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    pieces = _plan_pieces(docs, min_bytes, part_bytes=max(shard_bytes // 4, 1))
+    pieces = plan_pieces(docs, min_bytes, part_bytes=max(shard_bytes // 4, 1))
     findings = supersede(
         pieces,
         _cut_pieces(docs, pieces, min_bytes)
@@ -101,7 +101,7 @@ class AnchorFinder:
         return np.column_stack([anchors[firsts], offset + firsts, offset + lasts, sites])
 
 
-def _plan_pieces(docs: DataFrame, min_bytes: int, part_bytes: int) -> DataFrame:
+def plan_pieces(docs: DataFrame, min_bytes: int, part_bytes: int) -> DataFrame:
     """The stretches of windows that may repeat, each with the ``part`` in which it meets its equals."""
     runs = materialize(_anchor_runs(docs, min_bytes))
     block = F.floor(F.col("first") / _BLOCK_WINDOWS)
