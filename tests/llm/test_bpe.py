@@ -67,7 +67,9 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
 
 def test_broken_id_lists_are_decoded_as_far_as_they_go(spark, vocabulary, library):
     cut_short = library.encode("a😀").ids[:-1]
-    lists = spark.createDataFrame([(None,), ([64, None, -1, 10**6, 65],), (cut_short,)], "token_ids array<int>")
+    lists = spark.createDataFrame(
+        [(None,), ([64, None, -1, 10**6, 65],), (cut_short,)], "token_ids array<int>"
+    )
     decoded = [row.decoded for row in bpe.decode_documents(lists, vocabulary).collect()]
     assert decoded == ["", "ab", library.decode(cut_short)]
 

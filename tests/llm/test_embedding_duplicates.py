@@ -20,10 +20,14 @@ def clusters(sizes_and_noise, dimensions=32):
 def search(spark, vectors, *options):
     """The groups found, the rows that all pairs give, and the rows found."""
     vectors = vectors.astype(np.float32).astype(float)
-    groups = group_similar_embeddings(spark.createDataFrame(enumerate(vectors.tolist()), EMBEDDINGS), *options)
+    groups = group_similar_embeddings(
+        spark.createDataFrame(enumerate(vectors.tolist()), EMBEDDINGS), *options
+    )
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = units @ units.T >= 0.9
-    true = np.column_stack([near.sum(axis=1) - 1, least_in_reach(range(len(near)), np.argwhere(near).tolist())])
+    true = np.column_stack(
+        [near.sum(axis=1) - 1, least_in_reach(range(len(near)), np.argwhere(near).tolist())]
+    )
     return groups, true, np.array(groups.rows.orderBy("vec_id").select("n_links", "component_id").collect())
 
 

@@ -2,18 +2,29 @@
 
 import pytest
 
-from tests.llm.corpus import SYLLABLES, assert_passed_through, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    SYLLABLES,
+    assert_passed_through,
+    documents,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 from timepoint.llm import queries
 from timepoint.llm.language import fit_language_model, gram_counts, identify_languages
 
 
 def test_small_languages_hold_their_own_against_a_dominant_one(spark):
     langs = ["aa"] * 200 + ["bb", "cc"] * 3
-    training = [(n, prose(n, 50, lang), lang) for n, lang in enumerate(langs)] + [(500, None, "aa"), *odd_rows()]
+    training = [
+        (n, prose(n, 50, lang), lang) for n, lang in enumerate(langs)
+    ] + [(500, None, "aa"), *odd_rows()]
     model = fit_language_model(with_clashing_columns(documents(spark, training)))
     unseen = [(n, prose(1_000 + n, 6, lang).upper(), lang) for n in range(10) for lang in SYLLABLES]
     letterless = [(1, None, "und"), (2, "", "und"), (3, "12 + 3 = 15 😀", "und")]
-    rows = identify_languages(with_clashing_columns(documents(spark, unseen + letterless + odd_rows())), model)
+    rows = identify_languages(
+        with_clashing_columns(documents(spark, unseen + letterless + odd_rows())), model
+    )
     rows = rows.collect()
     assert all(row.lang_pred == row.lang for row in rows if row.lang)
     assert all(row.score == 0 if row.lang_pred == "und" else 1 / 3 <= row.score <= 1 for row in rows)

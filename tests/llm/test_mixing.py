@@ -47,7 +47,9 @@ def test_quotas_are_filled_by_whole_passes_and_then_part_of_one(spark):
         passes = source.quota // source.tokens
         assert {times[row[0]] for row in ROWS if row[3] == source.source} == {passes, passes + 1}
         offsets = [round(row.position * source.quota) for row in own]
-        assert offsets == [0] + [offset + row.n_tokens for offset, row in zip(offsets, own[:-1], strict=False)]
+        assert offsets == [0] + [
+            offset + row.n_tokens for offset, row in zip(offsets, own[:-1], strict=False)
+        ]
 
 
 def test_the_seed_alone_decides_the_draw(spark):

@@ -53,7 +53,9 @@ def test_families_with_strays_and_a_shared_passage_in_small_cells(spark):
     family = [edited(base, n, 1 + n % 6) for n in range(250)]
     sharing = [f"{passage} {prose(100 + n, 10 + n % 60)}" for n in range(200)]
     loose = [edited(prose(3 + n % 10, 100), n, 2) for n in range(200)]
-    assert_like_all_pairs(spark, list(enumerate(family + sharing + loose + [family[5]] * 300)), cell_shingles=4_000)
+    assert_like_all_pairs(
+        spark, list(enumerate(family + sharing + loose + [family[5]] * 300)), cell_shingles=4_000
+    )
 
 
 def test_half_keys_agree_as_often_as_the_theory_says():
@@ -67,7 +69,9 @@ def test_half_keys_agree_as_often_as_the_theory_says():
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
-    rows = [(None, text), (5, text, "bb"), (5, text, "aa"), (5, text + " more"), (6, text), (7, ""), (8, None)]
+    rows = [
+        (None, text), (5, text, "bb"), (5, text, "aa"), (5, text + " more"), (6, text), (7, ""), (8, None)
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

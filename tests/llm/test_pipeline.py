@@ -28,7 +28,10 @@ def test_the_stages_on_the_sample(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("rows", "ids"),
-    [([], set()), ([(1, prose(1, 50) + " token=Zq81-made-up"), *odd_rows()], {1, None, *range(9_003, 9_008)})],
+    [
+        ([], set()),
+        ([(1, prose(1, 50) + " token=Zq81-made-up"), *odd_rows()], {1, None, *range(9_003, 9_008)}),
+    ],
     ids=["empty", "odd"],
 )
 def test_a_whole_run_without_labels(spark, tmp_path, rows, ids):

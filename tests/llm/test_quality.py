@@ -23,7 +23,9 @@ def test_the_solver_finds_the_widest_margin():
 
 @pytest.mark.parametrize("shard_features", [10_000, 10**7])
 def test_junk_is_told_from_prose_with_one_shard_or_many(spark, shard_features):
-    labels = [(n, int(n % 4 > 0), None) for n in range(300)] + [(1, 1, 0), (2, None, 0), (None, 0, 0), (9_000, 0, 0)]
+    labels = [(n, int(n % 4 > 0), None) for n in range(300)] + [
+        (1, 1, 0), (2, None, 0), (None, 0, 0), (9_000, 0, 0)
+    ]
     docs = with_clashing_columns(documents(spark, [*map(page, range(400)), *odd_rows()]))
     model = fit_quality_model(docs, spark.createDataFrame(labels, LABELS), shard_features=shard_features)
     scored = score_quality(docs, model).collect()

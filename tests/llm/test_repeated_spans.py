@@ -29,11 +29,15 @@ def plain_removal(rows, min_bytes):
         for at, window in enumerate(windows(data)):
             if counts[window] > 1:
                 stays[at : at + min_bytes] = False
-        yield row[0], sum(not kept for kept, _ in groupby(stays.tolist())), bytes(compress(data, stays.tolist()))
+        yield row[0], sum(
+            not kept for kept, _ in groupby(stays.tolist())
+        ), bytes(compress(data, stays.tolist()))
 
 
 def assert_like_plain_removal(spark, rows, min_bytes, **options):
-    result = remove_repeated_spans(with_clashing_columns(documents(spark, rows)), min_bytes, **options).collect()
+    result = remove_repeated_spans(
+        with_clashing_columns(documents(spark, rows)), min_bytes, **options
+    ).collect()
     found = Counter((row.doc_id, len(row.removed_spans), bytes(row.kept_bytes)) for row in result)
     assert found == Counter(plain_removal(rows, min_bytes))
     assert_passed_through(result)
@@ -95,5 +99,7 @@ def test_the_query_on_the_sample(spark, sample_dir):
     rows = queries.read_table(spark, sample_dir, "documents").collect()
     found = queries.repeated_span_removal(spark, sample_dir).collect()
     assert {(row.doc_id, row.n_spans, row.n_bytes - row.n_removed, row.kept_sha256) for row in found} == {
-        (doc_id, spans, len(kept), sha256(kept).hexdigest()) for doc_id, spans, kept in plain_removal(rows, 400)
+        (
+            doc_id, spans, len(kept), sha256(kept).hexdigest()
+        ) for doc_id, spans, kept in plain_removal(rows, 400)
     }

@@ -12,7 +12,12 @@ from timepoint.llm import queries
 from timepoint.llm.secret_scan import Ownership, redact_secrets, scan_secrets
 
 PLAIN_PATTERNS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -33,7 +38,9 @@ def test_spans_equal_those_of_a_plain_scan(spark):
     draw = random.Random(1)
     parts = ["token", "API_KEY", "paſsword", "=", ": ", '"', "AKIA", "Q7" * 8, HEX, "abc", "é😀", " ", "\n"]
     rows = [(number, "".join(draw.choices(parts, k=40))) for number in range(300)]
-    rows += [(300, "token=token: abcdefg"), (301, f"é {HEX} " * 20_000), rows[0], (None, rows[1][1]), *odd_rows()]
+    rows += [
+        (300, "token=token: abcdefg"), (301, f"é {HEX} " * 20_000), rows[0], (None, rows[1][1]), *odd_rows()
+    ]
     scanned = scan_secrets(with_clashing_columns(documents(spark, rows))).collect()
     found = Counter((row.doc_id, tuple(secret[:3] for secret in row.secrets)) for row in scanned)
     assert found == Counter((row[0], plain_spans(row[1])) for row in rows)
@@ -65,7 +72,9 @@ def test_only_live_credentials_are_masked(spark):
     rows += [(5, f'é token="X{HEX}Y" and {HEX[::-1]}'), (6, f"{HEX}AKIA{'Q7' * 8} ü"), *odd_rows()]
     masked = redact_secrets(with_clashing_columns(documents(spark, rows))).collect()
     changed = {5: 'é token="<SECRET>" and <SECRET>', 6: "<SECRET><SECRET> ü"}
-    assert Counter(row[:2] for row in masked) == Counter((row[0], changed.get(row[0], row[1])) for row in rows)
+    assert Counter(row[:2] for row in masked) == Counter(
+        (row[0], changed.get(row[0], row[1])) for row in rows
+    )
     assert_passed_through(masked)
 
 

@@ -4,6 +4,7 @@ import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,9 +55,9 @@ def group_similar_embeddings(
     """
     single = embeddings.select("embedding").schema[0].dataType.elementType == FloatType()
     vector = F.col("embedding").cast("array<float>" if single else "array<double>")
-    usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
+    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     points = materialize(
-        embeddings.where(usable)
+        embeddings.where(finite & F.exists(vector, lambda value: value != 0))
         .groupBy(vector.alias("vector"))
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -81,7 +82,8 @@ def group_similar_embeddings(
         embeddings.withColumn(key, vector)
         .drop("n_links", "component_id")
         .join(results, key, "left")
-        .withColumns({"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", "vec_id")})
+        .withColumn("n_links", F.zeroifnull("n_links"))
+        .withColumn("component_id", F.coalesce("component_id", "vec_id"))
     )
     return EmbeddingGroups(rows.drop(key), recall)
 
@@ -106,7 +108,8 @@ def _count_links(points: DataFrame, links: DataFrame, rule: DescentRule) -> Data
     if not crowded:
         return linked
     counted = linked.join(_count_in_crowds(linked, rule.threshold), "node", "left")
-    return supersede(linked, counted.withColumn("links", F.coalesce(F.expr("near - copies"), "links")).drop("near"))
+    recounted = counted.withColumn("links", F.expr("coalesce(near - copies, links)"))
+    return supersede(linked, recounted.drop("near"))
 
 
 def _count_in_crowds(linked: DataFrame, threshold: float) -> DataFrame:
@@ -126,13 +129,12 @@ def _count_in_crowds(linked: DataFrame, threshold: float) -> DataFrame:
     cores = members.where("core")
     core_sizes = materialize(cores.groupBy("component").agg(F.sum("copies").alias("near")))
     blocks = members.select("component", "crowded", "core", "block").distinct()
-    asking, answering = blocks.where("crowded"), blocks.withColumnRenamed("block", "other_block")
-    tiles = (
-        asking.where("NOT core")
-        .join(answering.select("component", "other_block"), "component")
-        .union(asking.where("core").join(answering.where("NOT core").select("component", "other_block"), "component"))
-        .select(F.array("block", "other_block").alias("tile"))
-    )
+
+    def paired(asking: str, answering: str) -> DataFrame:
+        others = blocks.where(answering).selectExpr("component", "block AS other")
+        return blocks.where(asking).join(others, "component").selectExpr("array(block, other) AS tile")
+
+    tiles = paired("crowded AND NOT core", "true").union(paired("core", "NOT core"))
     compared = (
         tiles.select("tile", F.posexplode("tile").alias("side", "block"))
         .join(members.select("block", "node", "vector", "copies"), "block")
@@ -158,7 +160,7 @@ def _crowd_members(linked: DataFrame, threshold: float) -> DataFrame:
     @F.arrow_udf("boolean")
     def is_central(vectors: pa.Array, own_centres: pa.Array) -> pa.Array:
         (own, offsets), (central, _) = scaled_vectors(vectors), scaled_vectors(own_centres)
-        product, *squares = np.add.reduceat([own * central, own * own, central * central], offsets[:-1], axis=1)
+        product, *squares = np.add.reduceat([own * central, own**2, central**2], offsets[:-1], axis=1)
         return pa.array(product > np.sqrt(((1 + threshold) / 2 + _CORE_MARGIN) * squares[0] * squares[1]))
 
     members = supersede(
@@ -185,12 +187,12 @@ def _audited_recall(linked: DataFrame, threshold: float, queries: int) -> float:
 
     def count_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = np.zeros(size, np.int64)
-        blocks = (batch.slice(at, _BLOCK_ROWS) for batch in batches for at in range(0, len(batch), _BLOCK_ROWS))
-        for block in blocks:
+        for block in chain.from_iterable(pa.table(batch).to_batches(_BLOCK_ROWS) for batch in batches):
+            copies = block["copies"].to_numpy()
             for length, (rows, matrix) in by_dimension(block["vector"]).items():
                 if length in asked:
                     numbers, questions = asked[length]
-                    near[numbers] += (cosines(questions, matrix) >= threshold) @ block["copies"].to_numpy()[rows]
+                    near[numbers] += (cosines(questions, matrix) >= threshold) @ copies[rows]
         yield pa.record_batch({"query": np.flatnonzero(near), "near": near[near > 0]})
 
     counts = linked.select("vector", "copies").mapInArrow(count_near, "query bigint, near bigint")

@@ -64,8 +64,8 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.01, max_languages:
     counts = np.zeros((len(sizes), _SLOTS), np.float32)
     counts.flat[cells["cell"].to_numpy()] = cells["grams"].to_numpy()
     counts *= (1 - smoothing) / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    documents = np.array(list(sizes.values()), float)
-    return LanguageModel(list(sizes), np.log(documents / documents.sum()), np.log(counts + smoothing / _SLOTS))
+    priors = np.array(list(sizes.values())) / sum(sizes.values())
+    return LanguageModel(list(sizes), np.log(priors), np.log(counts + smoothing / _SLOTS))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

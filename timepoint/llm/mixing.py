@@ -62,7 +62,8 @@ def mix_sources(
     out. A null source is a source of its own, and repeated rows are separate documents. A budget of more
     than ``max_epochs`` times the corpus is an error.
     """
-    size = (F.regexp_count(whole_text(), F.lit(r"\S+")) if tokens is None else tokens).cast("long")
+    tokens = F.regexp_count(whole_text(), F.lit(r"\S+")) if tokens is None else tokens
+    size = F.greatest(tokens.cast("long"), F.lit(0))
     source_key, draw = F.xxhash64("source"), F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = materialize(docs.select("source", draw.alias("draw"), size.alias("tokens")))
     counted = sized.where("tokens > 0")
@@ -79,17 +80,17 @@ def mix_sources(
     schedule = materialize(_schedule(blocks, sources.withColumn("key", source_key), seed))
     release(sized, blocks)
 
-    working = key, block, order, own, before, turns = unused_names(docs, *"key block order own before turns".split())
-    inside = Window.partitionBy(key, block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    turn = F.col(turns)
-    offset = turn["offset"] + F.col(before)
-    annotations = {"epoch": turn["epoch"], "n_tokens": F.col(own), "position": offset / turn["quota"]}
+    working = unused_names(docs, "key", "block", "order", "own", "before", "turn")
+    key, block, order, own, before, turn = working
+    earlier = Window.partitionBy(key, block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    offset, quota = F.col(turn)["offset"] + F.col(before), F.col(turn)["quota"]
+    annotations = {"epoch": F.col(turn)["epoch"], "n_tokens": F.col(own), "position": offset / quota}
     documents = (
         docs.withColumns({key: source_key, block: F.pmod(draw, F.lit(n_blocks)), order: draw, own: size})
-        .join(schedule.toDF(key, block, turns), [key, block])
-        .withColumn(before, F.when(F.col(own) > 0, F.zeroifnull(F.sum(F.greatest(own, F.lit(0))).over(inside))))
-        .withColumn(turns, F.explode(turns))
-        .where(offset < turn["quota"])
+        .join(schedule.toDF(key, block, turn), [key, block])
+        .withColumn(before, F.zeroifnull(F.sum(own).over(earlier)))
+        .withColumn(turn, F.explode(turn))
+        .where((F.col(own) > 0) & (offset < quota))
         .withColumns(annotations if annotate else {})
         .drop(*working)
     )
@@ -147,9 +148,9 @@ def _schedule(blocks: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
         .withColumn("epoch", F.explode(epochs))
         .withColumn("rank", F.xxhash64(F.lit(seed), "key", "epoch", "block"))
     )
-    stretch = F.shiftright("rank", 64 - _STRETCH_BITS)
+    stretch, size = F.shiftright("rank", 64 - _STRETCH_BITS), F.col("block_tokens")
     return (
-        with_sum_before(permuted, ["key", "epoch"], stretch, ["rank", "block"], F.col("block_tokens"), "before")
+        with_sum_before(permuted, ["key", "epoch"], stretch, ["rank", "block"], size, "before")
         .withColumn("offset", F.expr("epoch * tokens + before"))
         .where("offset < quota")
         .groupBy("key", "block")

@@ -145,8 +145,10 @@ def _verified_pivots(candidates: DataFrame, rule: MinHashRule) -> DataFrame:
     def verify_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot_shingles = lru_cache(1)(rule.shingles)
         for batch in batches:
-            texts = zip(batch["text"], batch["pivot_text"], strict=True)
-            linked = [rule.links(rule.shingles(own.as_py()), pivot_shingles(its.as_py())) for own, its in texts]
+            linked = [
+                rule.links(rule.shingles(text.as_py()), pivot_shingles(pivot_text.as_py()))
+                for text, pivot_text in zip(batch["text"], batch["pivot_text"], strict=True)
+            ]
             yield batch.select(["node", "other"]).filter(pa.array(linked, pa.bool_()))
 
     texts = candidates.select("node", "text")
@@ -158,11 +160,9 @@ def _unsettled(candidates: DataFrame, components: DataFrame, rule: MinHashRule)
     """The nodes of open buckets that share enough shingles with other groups to link with one of them."""
     grouped = _with_component(candidates.select("node", "n_shingles", "halves"), components)
     members = _members(grouped, "component", "n_shingles")
-    open_buckets = materialize(
-        members.groupBy("bucket")
-        .agg(F.min("n_shingles").alias("smallest"), (F.min("component") < F.max("component")).alias("open"))
-        .where("open")
-    )
+    mixed = (F.min("component") < F.max("component")).alias("mixed")
+    smallest = F.min("n_shingles").alias("smallest")
+    open_buckets = materialize(members.groupBy("bucket").agg(smallest, mixed).where("mixed"))
     suspects = supersede(
         open_buckets,
         members.join(open_buckets, "bucket")
@@ -176,12 +176,10 @@ def _unsettled(candidates: DataFrame, components: DataFrame, rule: MinHashRule)
 
     shingle = F.explode(text_udf(shingle_hashes, "array<bigint>")("text")).alias("shingle")
     shingles = suspects.select("node", "component", shingle)
-    crossing = materialize(
-        shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses")).where("crosses")
-    )
+    crossing = materialize(shingles.groupBy("shingle").agg(mixed).where("mixed"))
     # Linked sets share at least t / (1 + t) of their summed sizes, where t is the threshold.
     numerator, denominator = rule.threshold.as_integer_ratio()
-    enough = F.col("count") * (numerator + denominator) >= numerator * (F.col("n_shingles") + F.col("smallest"))
+    enough = F.col("count") * (numerator + denominator) >= numerator * F.expr("n_shingles + smallest")
     unsettled = materialize(
         suspects.join(shingles.join(crossing, "shingle").groupBy("node").count(), "node")
         .where(enough)
@@ -225,7 +223,7 @@ def _tiles(unsettled: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFra
     tiles are dense with candidates, and the cells of a huge group are not compared with each other.
     """
     sizes = materialize(unsettled.groupBy("component").count())
-    sized = unsettled.drop("text").join(sizes, "component").withColumn("group", F.struct("count", "component"))
+    sized = unsettled.join(sizes, "component").withColumn("group", F.struct("count", "component"))
     members = _members(sized, "group", "n_shingles")
     mains = materialize(
         members.groupBy("bucket")
@@ -238,13 +236,12 @@ def _tiles(unsettled: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFra
         .agg(F.max("main").alias("main"))
         .select("node", "n_shingles", F.xxhash64("main", F.col("main") == F.col("group")).alias("pack"))
     )
-    parts = materialize(packed.groupBy("pack").agg(F.ceil(F.sum("n_shingles") / cell_shingles).alias("parts")))
+    needed = F.ceil(F.sum("n_shingles") / cell_shingles).alias("parts")
+    parts = materialize(packed.groupBy("pack").agg(needed))
     cell = F.xxhash64("pack", F.pmod(F.xxhash64("node"), "parts")).alias("cell")
     cells = materialize(packed.join(parts, "pack").select("node", cell))
-    present = supersede(
-        members,
-        members.join(cells, "node").groupBy("bucket", "cell").agg(F.bool_or(F.expr("group != main")).alias("stray")),
-    )
+    stray = F.bool_or(F.col("group") != F.col("main")).alias("stray")
+    present = supersede(members, members.join(cells, "node").groupBy("bucket", "cell").agg(stray))
     strays = present.where("stray").select("bucket", F.col("cell").alias("stray_cell"))
     tiles = strays.join(present, "bucket").select(F.sort_array(F.array("stray_cell", "cell")).alias("tile"))
     return cells, tiles.distinct()

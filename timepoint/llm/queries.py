@@ -45,7 +45,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = [secret_scan.LIVE, secret_scan.EXAMPLE, secret_scan.PLACEHOLDER]
 
     def counted(field: str, name: str) -> Column:
-        return F.size(F.filter("secrets", lambda secret: secret[field] == name)).cast("long").alias(f"n_{name}")
+        matching = F.filter("secrets", lambda secret: secret[field] == name)
+        return F.size(matching).cast("long").alias(f"n_{name}")
 
     def spans(field: str) -> Column:
         def sortable(secret: Column) -> Column:

@@ -162,7 +162,7 @@ def _cut_pieces(docs: DataFrame, pieces: DataFrame, min_bytes: int) -> DataFrame
 
 
 class _Shard:
-    """Pieces to be searched together. Two copies of a piece prove as much as a million, so no more are kept."""
+    """Pieces to be searched together. Of equal ones only two are sorted, which prove as much as all."""
 
     def __init__(self):
         self.size = 0

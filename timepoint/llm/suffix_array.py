@@ -61,7 +61,9 @@ def _classify(symbols: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(rising, np.diff(run_ends, prepend=-1)), True)
 
 
-def _induce(symbols: np.ndarray, smaller: np.ndarray, bucket_sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+def _induce(
+    symbols: np.ndarray, smaller: np.ndarray, bucket_sizes: np.ndarray, seeds: np.ndarray
+) -> np.ndarray:
     """From the leftmost smaller suffixes, induce the larger ones forwards and the smaller ones backwards."""
     larger_sizes = np.bincount(symbols[~smaller], minlength=len(bucket_sizes))
     bucket_ends = np.cumsum(bucket_sizes)
@@ -104,7 +106,9 @@ def _scan(order: np.ndarray, buckets_before: np.ndarray, heads: np.ndarray) -> N
         at += ready
 
 
-def _append_to_buckets(order: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray, heads: np.ndarray) -> None:
+def _append_to_buckets(
+    order: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray, heads: np.ndarray
+) -> None:
     by_bucket = buckets.argsort(kind="stable")
     buckets = buckets[by_bucket]
     targets = heads[buckets] + np.arange(len(buckets)) - buckets.searchsorted(buckets)
