@@ -26,8 +26,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep all documents, mask the credentials that few sources hold, and recount ``n_chars``."""
-    masked = secret_scan.redact_secrets(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
+    recounted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return secret_scan.redact_secrets(docs).withColumns(recounted)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
