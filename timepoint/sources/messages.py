@@ -1,6 +1,7 @@
 """The JSON message of the position log, and the flat ping columns that it carries."""
 
 import re
+import secrets
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,9 @@ MESSAGE_FIELDS = {
 }
 PING_COLUMNS = tuple(MESSAGE_FIELDS)
 
+# A key that no message can guess, and so none can imitate the object that it is wrapped in.
+_WRAPPER = f"w{secrets.token_hex(8)}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -39,13 +43,15 @@ def parse_messages(messages: DataFrame, columns: Sequence[str] = PING_COLUMNS) -
     A field of the wrong type is null on its own; a message that is not one well-formed JSON object
     has only nulls. A timestamp counts if it has one to ten digits, which rules out milliseconds.
     """
-    # The parser stops reading after the first value, and salvages fields from broken text. So the
-    # message is wrapped, to make it read to the end, and the rare flawed one has its syntax checked.
+    # The parser stops reading after the first value, and salvages fields from broken text. So the message
+    # goes into a list before an end mark, and the rare flawed one is read again for its syntax alone.
     text = F.try_validate_utf8(F.col("value").cast("string"))
-    wrapped = F.concat(F.lit('{"message":'), text, F.lit(',"whole":true}'))
-    schema = f"message {_struct_type(_nest(columns))}, whole boolean, flawed string"
-    parsed = F.from_json(wrapped, schema, _STRICT_JSON)
-    well_formed = "_json.whole AND (_json.flawed IS NULL OR try_parse_json(_json.flawed) IS NOT NULL)"
+    wrapped = F.concat(F.lit(f'{{"{_WRAPPER}":['), text, F.lit(f',{{"{_WRAPPER}":true}}]}}'))
+    item = f"{_struct_type(_nest(columns)).removesuffix('>')}, {_WRAPPER}: boolean>"
+    parsed = F.from_json(wrapped, f"{_WRAPPER} array<{item}>, flawed string", _STRICT_JSON)
+    items = F.col("_json")[_WRAPPER]
+    sound_syntax = F.isnull(F.from_json("_json.flawed", "unused int, flawed string", _STRICT_JSON)["flawed"])
+    message = F.when(F.get(items, 1)[_WRAPPER] & sound_syntax, F.get(items, 0))
 
     def field(name: str) -> str:
         path = f"_message.{MESSAGE_FIELDS[name][0]}"
@@ -56,7 +62,7 @@ def parse_messages(messages: DataFrame, columns: Sequence[str] = PING_COLUMNS) -
     # Filters cannot move below a generator. Below a plain projection, each would parse once more.
     return (
         messages.withColumn("_json", F.explode(F.array(parsed)))
-        .selectExpr("*", f"if({well_formed}, _json.message, NULL) AS _message")
+        .withColumn("_message", F.explode(F.array(message)))
         .selectExpr(*messages.columns, *map(field, columns))
     )
 
