@@ -1,48 +1,61 @@
 """Faults that bend the delay figures without breaking any job: shared ids, bad clocks, misplaced stops."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.geo import distance_m, is_valid_position
+from timepoint.functions.labels import non_empty
 from timepoint.operators.ranking import exact_quantiles
 from timepoint.operators.sequences import with_previous
 from timepoint.plans.pings import is_stopped
-from timepoint.schemas import STOP, VEHICLE
+from timepoint.plans.tracking import LIVE_RULES
+from timepoint.schemas import LOG_ORDER, REPORT, STOP, VEHICLE
 
 
 def vehicle_faults(
-    reports: DataFrame, clock_tolerance_s: int = 60, max_step_s: int = 300, suspect_share: float = 0.25
+    pings: DataFrame, clock_tolerance_s: int = 60, max_step_s: int = 300, suspect_share: float = 0.25
 ) -> DataFrame:
-    """Per vehicle id, the signs that several units share it or that its clock runs ahead.
+    """Per vehicle id among the identified pings, whether units share it and whether its clock runs ahead.
 
-    One vehicle changes its trip once per run, so an id is ``shared`` if more than ``suspect_share`` of its
-    steps from one report to the next change the trip. A report cannot be logged before it is made, so a
-    clock is ``ahead`` if that share of its reports is; each of its delays then reads too late.
+    One vehicle changes its trip once per run, and is in one place at a time. So an id is ``shared`` if more
+    than ``suspect_share`` of its steps from one reported second to the next change the trip, or of those
+    seconds are ``conflicts``, with two trips or two far-apart positions. A report cannot be logged before
+    it is made, so a clock is ``ahead`` if that share of its reports is; its delays then read too late.
     """
-    ahead = F.col("timestamp") - F.unix_seconds("logged_at") > clock_tolerance_s
-    switches = F.expr("trip_id <> previous.trip_id AND '' NOT IN (trip_id, previous.trip_id)")
-    verdict = (
-        F.when(F.col("trip_switches") > suspect_share * F.col("steps"), "shared")
-        .when(F.col("reports_ahead") > suspect_share * F.col("reports"), "ahead")
-        .otherwise("sound")
+    trip, first = non_empty(F.col("trip_id")), F.struct(*LOG_ORDER)
+    lat, lon = (F.when(is_valid_position(), F.col(axis)) for axis in ("lat", "lon"))
+    apart = distance_m(F.min(lat), F.min(lon), F.max(lat), F.max(lon)) > LIVE_RULES.max_move_m
+    reports = pings.groupBy(REPORT).agg(
+        F.min_by(trip, first).alias("trip_id"),
+        ((F.min(trip) < F.max(trip)) | apart).alias("conflict"),
+        (F.col("timestamp") - F.min(F.unix_seconds("logged_at")) > clock_tolerance_s).alias("early"),
     )
+
+    def frequent(signs: str, among: str) -> Column:
+        return F.col(signs) > suspect_share * F.col(among)
+
     return (
-        with_previous(reports.withColumn("ahead", ahead), VEHICLE, ["timestamp"], ["trip_id"], max_step_s)
+        with_previous(reports, VEHICLE, ["timestamp"], ["trip_id"], max_step_s)
         .groupBy(VEHICLE)
         .agg(
             F.count("*").alias("reports"),
             F.count("previous").alias("steps"),
-            F.count_if(switches).alias("trip_switches"),
-            F.count_if("ahead").alias("reports_ahead"),
+            F.count_if(F.expr("trip_id <> previous.trip_id")).alias("trip_switches"),
+            F.count_if("conflict").alias("conflicts"),
+            F.count_if("early").alias("reports_ahead"),
         )
-        .withColumn("verdict", verdict)
+        .withColumn("shared", frequent("trip_switches", "steps") | frequent("conflicts", "reports"))
+        .withColumn("ahead", frequent("reports_ahead", "reports"))
     )
 
 
-def observed_stop_positions(reports: DataFrame, stops: DataFrame, tolerance_m: float = 50) -> DataFrame:
+def observed_stop_positions(
+    reports: DataFrame, stops: DataFrame, tolerance_m: float = 50, min_pings: int = 3
+) -> DataFrame:
     """Where vehicles really stand when they name a stop, as their median position, against located stops.
 
     The ``verdict`` is ``confirmed``, ``misplaced``, or ``unlocated`` for a stop without a listed position.
+    A GPS jump can decide the median of fewer than ``min_pings``, so then a disagreement is only ``unknown``.
     """
     standing = reports.where(is_stopped() & is_valid_position() & F.isnotnull("stop_id"))
     coordinates = standing.unpivot(STOP, ["lat", "lon"], "axis", "degrees")
@@ -54,8 +67,9 @@ def observed_stop_positions(reports: DataFrame, stops: DataFrame, tolerance_m: f
     offset = distance_m(F.col("lat"), F.col("lon"), F.col("seen_lat"), F.col("seen_lon"))
     verdict = (
         F.when(F.isnull("offset_m"), "unlocated")
-        .when(F.col("offset_m") > tolerance_m, "misplaced")
-        .otherwise("confirmed")
+        .when(F.col("offset_m") <= tolerance_m, "confirmed")
+        .when(F.col("pings") < min_pings, "unknown")
+        .otherwise("misplaced")
     )
     compared = observed.join(stops, STOP, "left").select(*observed.columns, offset.alias("offset_m"))
     return compared.withColumn("verdict", verdict)

@@ -8,6 +8,6 @@ SELECT observed.*,
        2 * 6371000 * asin(sqrt(pow(sin(radians(seen_lat - stop_lat) / 2), 2)
            + cos(radians(stop_lat)) * cos(radians(seen_lat))
            * pow(sin(radians(seen_lon - stop_lon) / 2), 2))) AS offset_m,
-       CASE WHEN offset_m IS NULL THEN 'unlocated' WHEN offset_m > 50 THEN 'misplaced'
-            ELSE 'confirmed' END AS verdict
+       CASE WHEN offset_m IS NULL THEN 'unlocated' WHEN offset_m <= 50 THEN 'confirmed'
+            WHEN pings < 3 THEN 'unknown' ELSE 'misplaced' END AS verdict
 FROM observed LEFT JOIN (SELECT * FROM stop_entries WHERE located) USING (agency, stop_id)
