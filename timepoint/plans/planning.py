@@ -3,28 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.plans.service import PLATFORM, headways, traversals
-from timepoint.schemas import ROUTE
+from timepoint.functions.clock import DAY
+from timepoint.plans.service import PLATFORM, SERVICE_BREAK_S, headways, traversals
+from timepoint.schemas import ROUTE, TRIP
 
-_DUE = "bigint(timestamp - delay_seconds)"
 
+def excess_waits(arrivals: DataFrame, calls: DataFrame, trips: DataFrame) -> DataFrame:
+    """How much longer a rider who just turns up waits than the timetable promises.
 
-def excess_waits(arrivals: DataFrame) -> DataFrame:
-    """How much longer a rider who just turns up waits than if every vehicle had been on time.
-
-    On a frequent route this says more than mean delay: vehicles that are all equally late cost nothing.
+    Takes filled calls and trip entries. On a frequent route this says more than mean delay: vehicles that
+    are all equally late cost nothing, while a cancelled trip costs a lot.
     """
-    timings = arrivals.where("delay_seconds IS NOT NULL").selectExpr(
-        *PLATFORM, f"stack(2, 'actual', timestamp, 'scheduled', {_DUE}) AS (timing, timestamp)"
-    )
-    waits = (
-        F.max(F.when(F.col("timing") == timing, F.col("expected_wait"))).alias(f"{timing}_wait")
-        for timing in ("actual", "scheduled")
+    # Every trip runs daily, so the evening's last calls also come before those just after midnight.
+    planned = (
+        calls.join(trips, TRIP)
+        .withColumn("shift", F.explode(F.lit([0, DAY])))
+        .withColumn("timestamp", F.expr(f"bigint(arrival_seconds) % {DAY} - shift"))
+        .where(F.col("timestamp") >= -SERVICE_BREAK_S)
     )
+    scheduled = headways(planned, "shift = 0").selectExpr(*PLATFORM, "expected_wait AS scheduled_wait")
     return (
-        headways(timings, also_by=["timing"])
-        .groupBy(PLATFORM)
-        .agg(*waits)
+        headways(arrivals)
+        .selectExpr(*PLATFORM, "expected_wait AS actual_wait")
+        .join(scheduled, PLATFORM)
         .withColumn("excess_wait", F.expr("actual_wait - scheduled_wait"))
         .where("excess_wait IS NOT NULL")
     )

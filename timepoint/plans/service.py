@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import HOUR, floor_to
@@ -97,15 +97,18 @@ def knock_on(runs: DataFrame, max_layover_s: int = 1_800) -> DataFrame:
     )
 
 
-def headways(arrivals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """The gaps between a route's vehicles at each stop, and the wait of a rider who just turns up."""
-    keys = [*PLATFORM, *also_by]
+def headways(arrivals: DataFrame, counts: Column | str = "true") -> DataFrame:
+    """The gaps between a route's vehicles at each stop, and the wait of a rider who just turns up.
+
+    ``counts`` picks the arrivals whose gap to the one before is measured.
+    """
     directed = arrivals.where("route_id IS NOT NULL AND direction_id IS NOT NULL")
     return (
-        with_previous(directed, keys, ["timestamp"], [], SERVICE_BREAK_S)
-        .selectExpr(*keys, "timestamp - previous.timestamp AS gap")
+        with_previous(directed, PLATFORM, ["timestamp"], [], SERVICE_BREAK_S)
+        .where(counts)
+        .selectExpr(*PLATFORM, "timestamp - previous.timestamp AS gap")
         .where("gap IS NOT NULL")
-        .groupBy(keys)
+        .groupBy(PLATFORM)
         .agg(
             F.count("*").alias("headways"),
             F.avg("gap").alias("mean_headway"),

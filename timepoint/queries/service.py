@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from timepoint.plans import planning, service
 from timepoint.plans.delays import dated_facts
 from timepoint.plans.network import trip_entries
+from timepoint.plans.timetable import filled_calls
 from timepoint.queries.inputs import Inputs
 
 
@@ -34,8 +35,10 @@ def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wait that uneven running adds for riders, per route, direction and stop."""
-    return planning.excess_waits(Inputs(spark, data_dir).arrivals())
+    """The wait that uneven running and missing trips add for riders, per route, direction and stop."""
+    data = Inputs(spark, data_dir)
+    calls, trips = filled_calls(data["stop_times"]), trip_entries(data["trips"])
+    return planning.excess_waits(data.arrivals(), calls, trips)
 
 
 def running_time_advice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,16 @@
--- uses: archive_compaction
-WITH gaps AS (
+-- uses: headway_regularity, timetable_time_fill, trip_entries
+WITH planned AS (
     SELECT agency, route_id, direction_id, stop_id,
-           "timestamp" - lag("timestamp") OVER (platform ORDER BY "timestamp") AS seen,
-           due - lag(due) OVER (platform ORDER BY due) AS planned
-    FROM (SELECT *, trunc("timestamp" - delay_seconds)::BIGINT AS due FROM archive_compaction)
-    WHERE route_id IS NOT NULL AND direction_id IS NOT NULL AND due IS NOT NULL
+           due - coalesce(lag(due) OVER (platform ORDER BY due), max(due) OVER platform - 86400) AS gap
+    FROM (SELECT *, arrival_seconds::BIGINT % 86400 AS due FROM timetable_time_fill)
+    JOIN trip_entries USING (agency, trip_id)
+    WHERE due IS NOT NULL
     WINDOW platform AS (PARTITION BY agency, route_id, direction_id, stop_id)
 )
-SELECT agency, route_id, direction_id, stop_id,
-       sum(seen * seen) FILTER (seen <= 3600)
-           / nullif(2 * sum(seen) FILTER (seen <= 3600), 0) AS actual_wait,
-       sum(planned * planned) FILTER (planned <= 3600)
-           / nullif(2 * sum(planned) FILTER (planned <= 3600), 0) AS scheduled_wait,
-       actual_wait - scheduled_wait AS excess_wait
-FROM gaps
-GROUP BY agency, route_id, direction_id, stop_id
+SELECT agency, route_id, direction_id, stop_id, expected_wait AS actual_wait,
+       sum(gap * gap) / nullif(2 * sum(gap), 0) AS scheduled_wait,
+       expected_wait - scheduled_wait AS excess_wait
+FROM planned JOIN headway_regularity USING (agency, route_id, direction_id, stop_id)
+WHERE gap <= 3600
+GROUP BY agency, route_id, direction_id, stop_id, expected_wait
 HAVING excess_wait IS NOT NULL
