@@ -5,7 +5,7 @@ Each function trains on the days before ``test_from`` and is evaluated on the re
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import is_weekend
@@ -38,6 +38,7 @@ ROUTE_DAY_MEAN = (
 )
 
 _RESIDUAL_STEPS = 100
+_HELD_BACK_SHARE = 0.3
 
 
 def segment_examples(arrivals: DataFrame) -> DataFrame:
@@ -81,8 +82,9 @@ def predict_late_finish(
 ) -> Evaluation:
     """Estimate from a run's first arrival the chance that it ends late, against the usual share.
 
-    The chance is the share of training errors that would push the expected final delay over the
-    limit. The loss is the squared error of the probability, the Brier score.
+    The chance is the share of errors that would push the expected final delay over the limit. The errors
+    are those of a first fit on the last training days, which it has not seen. Those days also show how far
+    to trust this chance over the usual share. The loss is the probability's squared error, the Brier score.
     """
     examples = materialize(
         runs.where(F.col("arrivals") >= min_arrivals).withColumns(
@@ -94,19 +96,17 @@ def predict_late_finish(
         )
     )
     training = examples.where(F.col("day") < test_from)
+    outcome = F.col("finished_late").cast("double")
+    held_back_from, late_share = training.agg(
+        F.percentile_approx("day", 1 - _HELD_BACK_SHARE), F.coalesce(F.avg(outcome), F.lit(0.5))
+    ).first()
+    held_back = F.col("day") >= held_back_from
     model = MedianEffects(model_path, RUN_GAIN)
-    model.fit(training, "gain")
+    model.fit(training.where(~held_back), "gain")
+    unseen = materialize(model.predict(training.where(held_back), "expected_gain"))
+    chance = _calibrated_chance(unseen, late_share)
 
-    outcome = F.col("finished_late").cast("double")
-    steps = [(step + 0.5) / _RESIDUAL_STEPS for step in range(_RESIDUAL_STEPS)]
-    errors, late_share = (
-        model.predict(training, "expected_gain")
-        .agg(F.percentile_approx(F.expr("gain - expected_gain"), steps), F.avg(outcome))
-        .first()
-    )
-    errors = F.lit(errors or [0.0])
-    slack = LATE_S - F.expr("first_delay + expected_gain")
-    chance = (F.size(F.filter(errors, lambda error: error > slack)) + 0.5) / (F.size(errors) + 1)
+    model.fit(training, "gain")
     scored = model.predict(examples.where(F.col("day") >= test_from), "expected_gain")
     return evaluate(
         "late finish, Brier score",
@@ -146,3 +146,15 @@ def forecast_routes(
         model_loss=F.expr("abs(forecast_delay - actual_delay)"),
         baseline_loss=F.expr("abs(agency_mean - actual_delay)"),
     )
+
+
+def _calibrated_chance(unseen: DataFrame, late_share: float) -> Column:
+    """The chance of a late finish, drawn towards the usual share by the weight that fits unseen runs best."""
+    steps = [(step + 0.5) / _RESIDUAL_STEPS for step in range(_RESIDUAL_STEPS)]
+    errors = F.lit(unseen.agg(F.percentile_approx(F.expr("gain - expected_gain"), steps)).first()[0] or [0.0])
+    slack = LATE_S - F.expr("first_delay + expected_gain")
+    lead = (F.size(F.filter(errors, lambda error: error > slack)) + 0.5) / (F.size(errors) + 1) - late_share
+    surprise = F.col("finished_late").cast("double") - late_share
+    # Least squares, with a ridge that leaves little weight where there are few runs to go by.
+    (weight,) = unseen.agg(F.zeroifnull(F.sum(lead * surprise) / (F.sum(lead * lead) + 1))).first()
+    return late_share + min(max(weight, 0.0), 1.0) * lead
