@@ -4,12 +4,17 @@ A ping names the stop that its vehicle stands at or is heading for, which cuts e
 *legs*. A leg's pings from all vehicles are sorted into rings by their distance from the stop, and
 each ring's median position becomes a point. Medians shrug off jitter, jumps and the odd detour,
 and they are aggregates, so no trace is ever gathered in one place.
+
+Pings that name no stop are put in order by time instead. The longest of their runs gives an outline,
+and each of its points then moves to the median of all the pings around it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.functions.geo import distance_m, is_valid_position
+from timepoint.functions.clock import DAY, floor_to
+from timepoint.functions.geo import METRES_PER_DEGREE, distance_m, is_valid_position
+from timepoint.operators.proximity import within_distance
 from timepoint.operators.ranking import first_per_key
 from timepoint.plans.network import path_length_m, shape_points
 from timepoint.plans.pings import is_stopped
@@ -23,6 +28,8 @@ TRACE_COLUMNS = ["trip_id", "stop_id", "current_status", "current_stop_sequence"
 _LINE = ["agency", "line"]
 _LEG = [*_LINE, "sequence", "stop_id"]
 _PATTERN = [*_LINE, "pattern"]
+_RUN = [*_PATTERN, "trip_id", "vehicle_id"]
+_RUN_SILENCE_S = 1_800
 
 
 def infer_paths(
@@ -32,10 +39,11 @@ def infer_paths(
     ring_m: float = 60,
     max_winding: float = 1.4,
 ) -> DataFrame:
-    """One row per traced trip entry whose shape is missing, with its inferred ``route_path``.
+    """One row per trip entry whose shape is missing, with its inferred ``route_path``.
 
-    Trips that name the same missing shape share one path. A point is dropped as noise if going
-    through it makes its leg more than ``max_winding`` times as long as the straight line.
+    Trips that name the same missing shape share one path. Its ``status`` says whether it was drawn from
+    ``legs`` or from an ``outline``, whichever rests on more pings; without any it is ``untraced`` and empty.
+    A point is dropped as noise if it makes its leg more than ``max_winding`` times the straight line.
     """
     trips = trips.withColumns(
         {
@@ -44,14 +52,35 @@ def infer_paths(
         }
     )
     shapeless = materialize(trips.join(shape_points(shapes).select(SHAPE).distinct(), SHAPE, "left_anti"))
+    patterns = materialize(shapeless.select(_PATTERN).distinct())
     traces = materialize(
         reports.where(is_valid_position())
         .withColumnRenamed("current_stop_sequence", "sequence")
-        .where("stop_id IS NOT NULL AND sequence IS NOT NULL")
-        .join(trips.join(shapeless.select(_LINE).distinct(), _LINE), TRIP)
-        .select(*_LEG, "pattern", is_stopped().alias("standing"), F.array("lat", "lon").alias("at"))
+        .join(trips.join(patterns, _LINE, "left_semi"), TRIP)
+        .withColumns({"standing": is_stopped(), "at": F.array("lat", "lon")})
+        .select(*_RUN, "sequence", "stop_id", "timestamp", "standing", "at")
+    )
+    on_leg = F.expr("stop_id IS NOT NULL AND sequence IS NOT NULL")
+    drawn = _paths_from_legs(traces.where(on_leg), patterns, ring_m, max_winding).unionByName(
+        _paths_from_outlines(traces.where(~on_leg).join(patterns, _PATTERN), ring_m)
+    )
+    best = first_per_key(drawn, _PATTERN, [F.desc("pings"), "status"])
+    best = best.withColumn("route_path", _without_jumps("route_path"))
+    path = F.coalesce("route_path", F.array())
+    return shapeless.join(best, _PATTERN, "left").select(
+        *TRIP,
+        "route_id",
+        "direction_id",
+        "shape_id",
+        F.coalesce("status", F.lit("untraced")).alias("status"),
+        F.zeroifnull("pings").alias("pings"),
+        F.size(path).alias("points"),
+        F.when(F.size(path) > 0, path_length_m(path)).alias("length_m"),
+        path.alias("route_path"),
     )
 
+
+def _paths_from_legs(traces: DataFrame, patterns: DataFrame, ring_m: float, max_winding: float) -> DataFrame:
     ends = materialize(_leg_ends(traces))
     ring = F.when(F.col("standing"), 0).otherwise(F.round(_metres("at", "end") / ring_m))
     points = (
@@ -60,7 +89,7 @@ def infer_paths(
         .agg(_median(F.col("at")).alias("at"), F.count("*").alias("pings"))
     )
 
-    served = traces.join(shapeless.select(_PATTERN).distinct(), _PATTERN).groupBy(*_LEG, "pattern").count()
+    served = traces.join(patterns, _PATTERN).groupBy(*_LEG, "pattern").count()
     legs = (
         first_per_key(served, [*_PATTERN, "sequence"], [F.desc("count"), "stop_id"])
         .join(ends, _LEG)
@@ -69,24 +98,60 @@ def infer_paths(
     direct, remaining = _metres("start", "end"), _metres("at", "end")
     on_the_way = (remaining < direct) & (_metres("start", "at") + remaining <= max_winding * direct)
     path = "transform(sort_array(collect_list(struct(sequence, -ring, at))), point -> point.at)"
-    paths = (
+    return (
         legs.join(points, _LEG)
         .where((F.col("ring") == 0) | on_the_way)
         .groupBy(_PATTERN)
-        .agg(F.expr(path).alias("route_path"), F.sum("pings").alias("pings"))
+        .agg(F.expr(path).alias("route_path"), F.sum("pings").alias("pings"), F.lit("legs").alias("status"))
     )
-    return shapeless.join(paths, _PATTERN).select(
-        *TRIP,
-        "route_id",
-        "direction_id",
-        "shape_id",
-        "pings",
-        F.size("route_path").alias("points"),
-        path_length_m(F.col("route_path")).alias("length_m"),
-        "route_path",
+
+
+def _paths_from_outlines(traces: DataFrame, spacing_m: float) -> DataFrame:
+    # A vehicle has one report per second at most, so ending runs at the turn of a week bounds their size.
+    run = F.session_window(F.timestamp_seconds("timestamp"), f"{_RUN_SILENCE_S} seconds")
+    runs = (
+        traces.groupBy(*_RUN, floor_to(F.col("timestamp"), 7 * DAY), run)
+        .agg(F.sort_array(F.collect_list(F.struct("timestamp", "at")))["at"].alias("path"))
+        .select(*_PATTERN, _without_jumps("path").alias("path"))
+    )
+
+    def cell_of(point: Column) -> Column:
+        return F.array(*(F.floor(point[axis] * METRES_PER_DEGREE / spacing_m) for axis in (0, 1)))
+
+    cells, cell = F.array_distinct(F.transform("path", cell_of)), cell_of(F.col("col"))
+    along = Window.partitionBy(_PATTERN).orderBy("pos")
+    outlines = materialize(
+        first_per_key(runs, _PATTERN, [F.size(cells).desc(), "path"])
+        .select(*_PATTERN, F.posexplode("path"))
+        .withColumn("stands_still", cell.eqNullSafe(F.lag(cell).over(along)))
+        .where("NOT stands_still")
+        .selectExpr(*_PATTERN, "pos", "col[0] AS to_lat", "col[1] AS to_lon")
+    )
+    places = traces.selectExpr(*_PATTERN, "at", "at[0] AS lat", "at[1] AS lon")
+    return (
+        within_distance(places, outlines, _PATTERN, spacing_m / 2)
+        .groupBy(*_PATTERN, "pos")
+        .agg(_median(F.col("at")).alias("at"))
+        .groupBy(_PATTERN)
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "at")))["at"].alias("route_path"))
+        .join(traces.groupBy(_PATTERN).agg(F.count("*").alias("pings")), _PATTERN)
+        .withColumn("status", F.lit("outline"))
     )
 
 
+def _without_jumps(path: str) -> Column:
+    """Drop each point that is a GPS jump away from two neighbours that are much closer to each other."""
+    last = F.size(path) - 1
+
+    def is_credible(point: Column, index: Column) -> Column:
+        one = F.get(path, F.when(index == 0, 2).otherwise(index - 1))
+        another = F.get(path, F.when(index == last, last - 2).otherwise(index + 1))
+        away = F.least(_between(point, one), _between(point, another))
+        return (last < 2) | (away <= F.greatest(F.lit(LIVE_RULES.max_move_m), 3 * _between(one, another)))
+
+    return F.filter(path, is_credible)
+
+
 def _leg_ends(traces: DataFrame) -> DataFrame:
     """Each leg's stop is where vehicles stood, unless those few pings are a jump away from the rest."""
     medians = traces.groupBy(_LEG).agg(
@@ -102,4 +167,8 @@ def _median(point: Column) -> Column:
 
 
 def _metres(one: str, another: str) -> Column:
-    return distance_m(F.col(one)[0], F.col(one)[1], F.col(another)[0], F.col(another)[1])
+    return _between(F.col(one), F.col(another))
+
+
+def _between(one: Column, another: Column) -> Column:
+    return distance_m(one[0], one[1], another[0], another[1])
