@@ -10,6 +10,8 @@ from timepoint.sources.summaries import AGENCY_LEVEL, ROUTE_LEVEL, STOP_LEVEL, L
 
 SUMMARY_KEY = ["level", "agency", "item_id", "date"]
 
+_ROUTE_STOP_DAY = ["agency", "day", "route_id", "stop_id"]
+
 
 def days_to_roll_up(agencies: DataFrame, now: datetime, lag_days: int = 1) -> DataFrame:
     """Each agency's ``day`` that lies ``lag_days`` before its own local today."""
@@ -28,12 +30,12 @@ def delay_statistics() -> list[Column]:
 
 def route_stop_days(arrivals: DataFrame) -> DataFrame:
     """``delay_statistics`` per day for each route at each stop."""
-    return arrivals.groupBy("agency", "day", "route_id", "stop_id").agg(*delay_statistics())
+    return arrivals.groupBy(_ROUTE_STOP_DAY).agg(*delay_statistics())
 
 
 def stop_days(arrivals: DataFrame) -> DataFrame:
     """Per stop and date, the means of its routes weighted by their distinct trips."""
-    return STOP_LEVEL.pick(_trip_weighted(arrivals, STOP_LEVEL))
+    return STOP_LEVEL.pick(_trip_weighted(route_stop_days(arrivals), _items(STOP_LEVEL)))
 
 
 def route_days(arrivals: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def route_days(arrivals: DataFrame) -> DataFrame:
 
     ``total_trips`` therefore counts a trip once for every stop that it served.
     """
-    return ROUTE_LEVEL.pick(_trip_weighted(arrivals, ROUTE_LEVEL))
+    return ROUTE_LEVEL.pick(_trip_weighted(route_stop_days(arrivals), _items(ROUTE_LEVEL)))
 
 
 def agency_days(arrivals: DataFrame) -> DataFrame:
@@ -52,24 +54,31 @@ def agency_days(arrivals: DataFrame) -> DataFrame:
 
 
 def daily_summaries(arrivals: DataFrame) -> DataFrame:
-    """The stop, route and agency rows of every day together, told apart by ``level``."""
-    weighted = _trip_weighted(arrivals, STOP_LEVEL, ROUTE_LEVEL)
-    return weighted.unionByName(AGENCY_LEVEL.label(agency_days(arrivals)), allowMissingColumns=True)
+    """The stop, route and agency rows of every day, told apart by ``level``, from one pass over arrivals."""
+    days = arrivals.groupingSets([_ROUTE_STOP_DAY, ["agency", "day"]], *_ROUTE_STOP_DAY).agg(
+        *delay_statistics(), (F.grouping("stop_id") == 1).alias("whole_agency")
+    )
+    whole = F.col("whole_agency")
+    items = F.when(whole, _items(AGENCY_LEVEL)).otherwise(_items(STOP_LEVEL, ROUTE_LEVEL))
+    return _trip_weighted(days, items, F.max(F.when(whole, F.col("std_delay"))).alias("std_delay"))
+
+
+def _items(*levels: Level) -> Column:
+    return F.create_map(*(part for level in levels for part in (F.lit(level.name), level.item)))
 
 
-def _trip_weighted(arrivals: DataFrame, *levels: Level) -> DataFrame:
-    """Roll route-stop days up to one or more levels in a single shuffle.
+def _trip_weighted(days: DataFrame, items: Column, *further: Column) -> DataFrame:
+    """Roll daily statistics up to the item that they belong to on each level, in a single shuffle.
 
     Trips without a measured delay stay in the denominator, and so pull the mean towards zero.
     """
-    items = ", ".join(f"'{level.name}', {level.item}" for level in levels)
     return (
-        route_stop_days(arrivals)
-        .selectExpr("*", "day AS date", f"explode(map({items})) AS (level, item_id)")
+        days.select("*", F.col("day").alias("date"), F.explode(items).alias("level", "item_id"))
         .where("item_id IS NOT NULL")
         .groupBy(SUMMARY_KEY)
         .agg(
             F.sum("total_trips").alias("total_trips"),
             F.expr("sum(mean_delay * total_trips) / sum(total_trips)").alias("mean_delay"),
+            *further,
         )
     )
