@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, MORNING, fact, log_rows, stopped_json, write_dataset
+from tests.builders import DAY, MORNING, fact, log_rows, moment, ping_json, stopped_json, write_dataset
 from tests.comparison import assert_rows, run_sql
 from timepoint.models import clusters, delays
 from timepoint.models.shape_inference import TRACE_COLUMNS, infer_paths
@@ -36,6 +36,22 @@ def test_the_late_finish_model_beats_the_usual_share(sample, tmp_path):
     assert result.rows > 500 and result.model_loss < 0.6 * result.baseline_loss
 
 
+@pytest.mark.parametrize(("carried_over", "margin"), [(0.0, 0.002), (0.3, 0.0)])
+def test_noisy_delays_do_not_make_the_late_finish_model_overconfident(spark, tmp_path, carried_over, margin):
+    draw = np.random.default_rng(1).normal
+    runs = [
+        ("A", f"t{trip}", "r", DAY + timedelta(day), day, 3, first, 300 + carried_over * first + draw(0, 200))
+        for trip in range(100)
+        for day in range(18)
+        for first in [draw(0, 200)]
+    ]
+    columns = "agency trip_id route_id day run_start arrivals first_delay last_delay".split()
+    result = delays.predict_late_finish(
+        spark.createDataFrame(runs, columns), DAY + timedelta(12), str(tmp_path)
+    )
+    assert result.rows == 600 and result.model_loss < result.baseline_loss + margin
+
+
 def test_the_route_forecast_beats_the_agency_mean(sample, tmp_path):
     result = delays.forecast_routes(rollups.route_days(sample.arrivals()), WEEK_START, str(tmp_path))
     assert result.rows > 150 and result.model_loss < 0.9 * result.baseline_loss
@@ -122,7 +138,7 @@ def test_hidden_trip_ids_are_recovered(sample, also_hidden, accuracy):
     whole_trips = F.pmod(F.xxhash64(*TRIP), F.lit(10)) == 0
     hidden = whole_trips | (F.pmod(F.xxhash64(*REPORT), F.lit(50)) == 0)
     blinded = reports.withColumns({name: F.when(~hidden, F.col(name)) for name in ["trip_id", *also_hidden]})
-    static = network.trip_entries(sample["trips"]), network.located_stops(sample["stops"])
+    static = network.trip_entries(sample["trips"]), network.located_stops(sample["stops"]), sample["shapes"]
 
     truth = reports.where(hidden).join(calls, TRIP, "left_semi").select(*REPORT, "trip_id")
     found = truth.join(match_trips(blinded, calls, *static), REPORT, "left").toPandas()
@@ -155,9 +171,36 @@ def test_a_trip_that_another_vehicle_serves_is_not_matched(spark, tmp_path):
     )
 
 
+def test_a_ping_logged_a_day_late_and_pings_between_stops_are_matched(spark, tmp_path):
+    late = ("a", 1, 0, moment(MORNING + 25 * 3_600), stopped_json(MORNING + 630, vehicle="late", trip=None))
+    between = [ping_json(MORNING + 100 * step, "between", 33.4 + 0.005 * step) for step in (1, 2)]
+    times = {"first": ("08:00:00", "08:05:00"), "second": ("08:10:00", "08:15:00")}
+    data_dir = write_dataset(
+        tmp_path,
+        position_log=[late, *log_rows(between)],
+        stop_times=[("A", trip, f"s{n + 1}", n + 1, due[n]) for trip, due in times.items() for n in (0, 1)],
+        trips=[("A", "r", trip, None, "0", "north") for trip in times],
+        stops=[("A", "s1", None, 33.4, -112.0), ("A", "s2", None, 33.415, -112.0)],
+        shapes=[("A", "north", 1, 33.4, -112.0), ("A", "north", 2, 33.415, -112.0)],
+    )
+    found = models.unassigned_trip_matching(spark, data_dir).select("vehicle_id", "matched_trip_id")
+    assert_rows(found, [("late", "second"), ("between", "first"), ("between", "first")])
+
+
+def test_plain_gps_traces_give_a_path_and_every_shapeless_trip_a_row(spark, tmp_path):
+    lats = [33.4 + step / 1000 for step in range(50)]
+    # The twentieth ping is a made-up GPS jump.
+    trace = [ping_json(MORNING + 20 * n, lat=lat + (n == 20), trip="traced") for n, lat in enumerate(lats)]
+    trips = [("A", "r", trip, None, "0", None) for trip in ("traced", "unseen")]
+    data_dir = write_dataset(tmp_path, position_log=log_rows(trace[::-1]), trips=trips)
+    traced, unseen = sorted(models.shape_inference_from_traces(spark, data_dir).collect())
+    assert (traced.status, traced.route_path) == ("outline", [[lat, -112.0] for lat in lats[:20] + lats[21:]])
+    assert (unseen.status, unseen.route_path, unseen.length_m) == ("untraced", [], None)
+
+
 def test_hidden_shapes_are_redrawn_closely(sample):
     trips, shapes = network.trip_entries(sample["trips"]), sample["shapes"]
-    inferred = infer_paths(sample.reports(TRACE_COLUMNS), trips, shapes.limit(0))
+    inferred = infer_paths(sample.reports(TRACE_COLUMNS), trips, shapes.limit(0)).where("points > 0")
     true_lengths = network.route_paths(shapes).select(
         *SHAPE, network.path_length_m(F.col("route_path")).alias("true_length")
     )

@@ -5,7 +5,8 @@ Two kinds of evidence are used in turn:
 1. A feed often drops the trip id for a ping or two. Such a ping takes the id of the vehicle's
    neighbouring ping, provided that route, direction and stop sequence fit.
 2. The other pings form *spells*, each one run of one vehicle. Every stop seen in a spell votes for
-   the trip due there nearest in time, among the trips that no vehicle has claimed that day.
+   the trip due there nearest in time, among the trips that no vehicle has claimed that day. A ping
+   that names no stop and stands at none is placed on the shapes, which show the stop that comes next.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from timepoint.functions import clock
 from timepoint.functions.geo import is_valid_position
 from timepoint.functions.labels import non_empty
+from timepoint.models.waypoints import waypoints
+from timepoint.operators.proximity import within_distance
 from timepoint.operators.sequences import consecutive_runs, with_surrounding
 from timepoint.plans.pings import is_stopped
 from timepoint.plans.spatial import with_nearest_stop
@@ -44,7 +47,9 @@ _SPELL = [*_UNIT, "spell_start"]
 _ANY_LINE = "*"
 
 
-def match_trips(reports: DataFrame, calls: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
+def match_trips(
+    reports: DataFrame, calls: DataFrame, trips: DataFrame, stops: DataFrame, shapes: DataFrame
+) -> DataFrame:
     """One row per report without a scheduled trip, with the trip that it most likely serves.
 
     Takes filled calls, trip entries and located stops. ``method`` is ``neighbour``, ``timetable``
@@ -67,8 +72,8 @@ def match_trips(reports: DataFrame, calls: DataFrame, trips: DataFrame, stops: D
     bridged = unassigned.where("scheduled").selectExpr("*", "'neighbour' AS method", "1D AS confidence")
 
     in_spells = materialize(_with_spell(unassigned.where("scheduled IS NULL")))
-    sightings = materialize(_sightings(in_spells, stops))
-    free_calls = _unclaimed_calls(calls, trips, reports.join(timetable, TRIP), in_spells)
+    sightings = materialize(_sightings(in_spells, stops, waypoints(calls, trips, stops, shapes)))
+    free_calls = _unclaimed_calls(calls, trips, reports.join(timetable, TRIP), sightings)
     voted = (
         in_spells.drop("trip_id")
         .join(_elect_trips(sightings, free_calls), _SPELL, "left")
@@ -106,6 +111,11 @@ def _line() -> Column:
     return F.coalesce(F.concat("direction_id", F.lit("/"), "route_id"), F.lit(_ANY_LINE))
 
 
+def _lines() -> Column:
+    """A row for the reports that name a trip's line, and one for those that name none."""
+    return F.explode(F.array_distinct(F.array(_line(), F.lit(_ANY_LINE))))
+
+
 def _with_neighbours_trip(nameless: DataFrame, reports: DataFrame) -> DataFrame:
     progress = ["timestamp", "route_id", "direction_id", "stop_sequence"]
     named = reports.where("trip_id IS NOT NULL").select(*VEHICLE, *progress, "trip_id")
@@ -131,41 +141,55 @@ def _with_spell(reports: DataFrame) -> DataFrame:
     )
 
 
-def _sightings(reports: DataFrame, stops: DataFrame) -> DataFrame:
-    """When each spell reached each stop: its first ping there, or else its last one on the way."""
-    unnamed = reports.where(F.isnull("stop_id") & is_valid_position())
-    placed = with_nearest_stop(unnamed, stops, AT_STOP_M).withColumn("stop_id", F.col("nearest_stop_id"))
-    reached = F.coalesce(F.min(F.when(F.col("standing"), F.col("timestamp"))), F.max("timestamp"))
+def _sightings(reports: DataFrame, stops: DataFrame, marks: DataFrame) -> DataFrame:
+    """When each spell reached each stop: its first ping there, or else as its last one on the way shows."""
+    reports = reports.withColumn("line", _line())
+    placed = with_nearest_stop(reports.where(F.isnull("stop_id") & is_valid_position()), stops, AT_STOP_M)
+    placed = materialize(placed.withColumn("stop_id", F.col("nearest_stop_id")).select(reports.columns))
+    marks = marks.select(*STOP, _lines().alias("line"), "to_lat", "to_lon", "seconds_to_stop")
+    between_stops = placed.where("stop_id IS NULL").drop("stop_id")
+    on_shapes = within_distance(between_stops, marks, ["agency", "line"], AT_STOP_M)
+
+    timestamp, at_stop = F.col("timestamp"), F.isnull("seconds_to_stop")
+    reached = F.coalesce(
+        F.min(F.when(at_stop & F.col("standing"), timestamp)),
+        F.max(F.when(at_stop, timestamp)),
+        F.expr("max(struct(timestamp, -distance_m, timestamp + seconds_to_stop AS due)).due"),
+    )
     return (
-        reports.unionByName(placed.select(reports.columns))
+        reports.unionByName(placed)
+        .unionByName(on_shapes, allowMissingColumns=True)
         .where("stop_id IS NOT NULL")
-        .groupBy(*_SPELL, "stop_id")
-        .agg(reached.alias("timestamp"), F.max(_line()).alias("line"))
+        .groupBy(*_SPELL, "timezone", "stop_id")
+        .agg(reached.alias("timestamp"), F.max("line").alias("line"))
     )
 
 
 def _unclaimed_calls(
-    calls: DataFrame, trips: DataFrame, assigned: DataFrame, unassigned: DataFrame
+    calls: DataFrame, trips: DataFrame, assigned: DataFrame, sightings: DataFrame
 ) -> DataFrame:
-    """The calls, as instants, of the trips that no report names on a service day of interest."""
-    wall = clock.wall_seconds(F.col("timestamp"), F.col("timezone"))
-    midnight = clock.floor_to(wall, clock.DAY)
-    nearby = F.explode(F.array(midnight - clock.DAY, midnight, midnight + clock.DAY))
-    # Each day brings in the whole timetable, so a day that only a faulty clock names is left out.
-    plausible = unassigned.where(F.abs(F.unix_seconds("logged_at") - F.col("timestamp")) <= clock.DAY)
-    days = plausible.select("agency", "timezone", nearby.alias("midnight")).distinct()
+    """The calls near any sighting, as instants, of the trips that no report names on their service day.
+
+    Calls are looked up by stop and hour of the day, so only those that can get a vote are ever dated.
+    """
+    seen, zone = F.col("timestamp"), F.col("timezone")
+    wall = clock.wall_seconds(seen, zone)
+    ends = (clock.wall_seconds(seen + side * MAX_DEVIATION_S, zone) for side in (-1, 1))
+    hours = F.explode(F.sequence(*(F.floor(end / clock.HOUR) for end in ends))).alias("hour")
+    wanted = materialize(sightings.select(*STOP, "line", "timezone", hours).distinct())
+
     service_midnight = clock.floor_to(wall - F.floor("midway") + clock.DAY // 2, clock.DAY)
     claimed = assigned.select(*TRIP, service_midnight.alias("midnight")).distinct()
-    due = clock.instant_of(F.col("midnight") + F.col("arrival_seconds"), F.col("timezone"))
-    lines = F.explode(F.array_distinct(F.array(_line(), F.lit(_ANY_LINE))))
+    service_hour = F.floor(F.col("arrival_seconds") / clock.HOUR)
+    due = clock.instant_of(F.col("midnight") + F.col("arrival_seconds"), zone)
     return (
-        calls.select(TRIP)
-        .distinct()
-        .join(days, "agency")
+        calls.join(trips, TRIP, "left")
+        .withColumn("line", _lines())
+        .withColumn("of_day", service_hour % 24)
+        .join(wanted.selectExpr("*", "pmod(hour, 24) AS of_day"), [*STOP, "line", "of_day"])
+        .withColumn("midnight", (F.col("hour") - service_hour) * clock.HOUR)
         .join(claimed, [*TRIP, "midnight"], "left_anti")
-        .join(trips, TRIP, "left")
-        .join(calls.where("arrival_seconds IS NOT NULL"), TRIP)
-        .select(*STOP, lines.alias("line"), due.alias("timestamp"), "trip_id")
+        .select(*STOP, "line", due.alias("timestamp"), "trip_id")
     )
 
 

@@ -43,6 +43,7 @@ def unassigned_trip_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         timetable.filled_calls(data["stop_times"]),
         network.trip_entries(data["trips"]),
         network.located_stops(data["stops"]),
+        data["shapes"],
     )
 
 
