@@ -19,10 +19,15 @@ from timepoint.warehouse import STREAM_JOBS, Warehouse
 _COMMANDS = {
     Warehouse.publish_feeds: ["--interval"],
     Warehouse.quarantine: [],
+    Warehouse.load_gtfs: ["folder", "of_agency", "--now"],
     Warehouse.merge_releases: [],
     Warehouse.hourly_delays: ["--now"],
     Warehouse.daily_rollup: ["--now", "--lag-days"],
     Warehouse.backfill_summaries: [],
+    Warehouse.refresh_summaries: ["since"],
+    Warehouse.backfill_delays: [],
+    Warehouse.compact_facts: [],
+    Warehouse.restate_delays: [],
     Warehouse.export_arrivals: ["--file-format"],
     Warehouse.stream: ["name", "--interval"],
     Warehouse.positions: ["--now", "--city"],
@@ -81,6 +86,9 @@ def _parser() -> argparse.ArgumentParser:
         "--interval": {"help": 'time between micro-batches, such as "10 seconds"'},
         "--city": {"help": "only this city"},
         "--agency": {"help": "only this agency"},
+        "folder": {"help": "folder of .txt files"},
+        "of_agency": {"metavar": "agency", "help": "the agency whose feed it is"},
+        "since": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
         "name": {"choices": list(STREAM_JOBS)},
         "query": {"choices": list(QUERIES), "metavar": "QUERY"},
         "end_date": {"type": date.fromisoformat, "help": "last day of the week, as YYYY-MM-DD"},

@@ -14,6 +14,7 @@ from timepoint.plans.delays import PING_PRECEDENCE, delay_facts, settle_and_coun
 from timepoint.schemas import ARRIVAL, FACTS
 from timepoint.sources.dataset import read_parquet
 from timepoint.sources.log import PositionLog, open_log
+from timepoint.sources.network_store import NetworkStore, read_timetable
 from timepoint.sources.tables import ParquetTable
 from timepoint.workspace import concurrently, materialize_counting, scratch_scope
 
@@ -55,7 +56,7 @@ class HourlyDelayJob:
     spark: SparkSession
     log: str | PositionLog
     agencies: str
-    timetable: str
+    timetable: str | NetworkStore
     ledger: str
     output: str
 
@@ -79,10 +80,12 @@ class HourlyDelayJob:
         """The first half of ``run``. Returns the offset ranges that it covered."""
         log = open_log(self.spark, self.log)
         agencies = read_parquet(self.spark, self.agencies, schemas.AGENCIES)
+        stop_times = read_timetable(self.spark, self.timetable)
         saved = ledger_table(self.spark, self.ledger).read()
+        unread = log.read_from(offsets.saved_offsets(saved).withColumnRenamed("next_offset", "start_offset"))
         # Storing the ranges fixes their ends: messages that arrive from now on wait for the next run.
         ranges, waiting = materialize_counting(
-            offsets.unread_ranges(log.read(), saved, agencies, logged_before=logged_before),
+            offsets.unread_ranges(unread, saved, agencies, logged_before=logged_before),
             F.col("pending") > 0,
         )
         if not waiting:
@@ -90,7 +93,6 @@ class HourlyDelayJob:
             return ranges
 
         messages = log.read_ranges(ranges.where("pending > 0"))
-        stop_times = read_parquet(self.spark, self.timetable, schemas.STOP_TIMES)
         facts = delay_facts(messages, agencies, stop_times, one_per_arrival=False)
         no_delay = F.isnull("delay_seconds")
         facts, nulls = materialize_counting(facts.withColumn("run", F.lit(number)), no_delay)

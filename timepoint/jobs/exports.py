@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import utc_text
+from timepoint.operators.partitioning import lookup
 from timepoint.plans import network
 from timepoint.plans.tracking import metric_samples, pair_coordinates
 from timepoint.schemas import ROUTE, STOP, TRIP, ddl
@@ -51,9 +52,9 @@ def label_arrivals(
 ) -> DataFrame:
     """Arrivals with readable stop, route and trip labels, null where an id is unknown."""
     return (
-        arrivals.join(network.stop_entries(stops), STOP, "left")
-        .join(network.route_entries(routes), ROUTE, "left")
-        .join(network.trip_entries(trips).select(*TRIP, "trip_headsign"), TRIP, "left")
+        arrivals.join(lookup(network.stop_entries(stops)), STOP, "left")
+        .join(lookup(network.route_entries(routes)), ROUTE, "left")
+        .join(lookup(network.trip_entries(trips).select(*TRIP, "trip_headsign")), TRIP, "left")
         .withColumn("observed_utc", utc_text(F.col("timestamp")))
         .selectExpr(*ARRIVAL_DATASET)
     )

@@ -11,7 +11,7 @@ from timepoint.schemas import MESSAGE
 from timepoint.sources.feed import decode_snapshots
 from timepoint.sources.log import PositionLog, open_log
 from timepoint.sources.tables import ParquetTable, table_for
-from timepoint.workspace import materialize_counting, scratch_scope
+from timepoint.workspace import materialize, materialize_counting, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -23,16 +23,29 @@ def publish_feeds(
 
     Polls that do not decode are added to the table at ``undecodable`` and do not stop the job.
     """
+    log = open_log(snapshots.sparkSession, log)
+    messages = decode_polls(snapshots, agencies, undecodable)
+    with scratch_scope():
+        log.publish(materialize(address_messages(messages, log)))
+    return messages
+
+
+def decode_polls(snapshots: DataFrame, agencies: DataFrame, undecodable: str) -> DataFrame:
+    """The polls' messages. Polls that do not decode are listed at ``undecodable``, each once."""
     failed = F.isnull("positions")
     decoded, failures = materialize_counting(decode_snapshots(snapshots), failed)
     if failures:
         logger.warning("%d snapshots did not decode; they are listed in %s", failures, undecodable)
         listing = decoded.where(failed).drop("positions")
-        table_for(listing, undecodable).append(listing)
-    messages = position_messages(decoded, agencies)
+        table = table_for(listing, undecodable)
+        table.append(listing.join(table.read(), "snapshot_id", "left_anti"))
+    return position_messages(decoded, agencies)
+
+
+def address_messages(messages: DataFrame, log: PositionLog) -> DataFrame:
+    """The messages of ``decode_polls`` as the log will hold them, in the order of polls and entities."""
     encoded = messages.withColumn("value", F.col("value").cast("binary"))
-    open_log(snapshots.sparkSession, log).publish(encoded, order=["snapshot_id", "entity_no"])
-    return messages
+    return log.address(encoded, order=["snapshot_id", "entity_no"])
 
 
 @scratch_scope()

@@ -5,10 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.jobs.delays import fact_table
 from timepoint.operators.partitioning import restrict_to
 from timepoint.plans.delays import TIME_TEXTS, settle_arrivals
+from timepoint.plans.releases import restate_arrivals
 from timepoint.plans.rollups import SUMMARY_KEY, daily_summaries, days_to_roll_up
 from timepoint.plans.trends import daily_sketches
+from timepoint.schemas import ARRIVAL
 from timepoint.sources.summaries import SummaryStore
 from timepoint.sources.tables import ParquetTable, table_for
 from timepoint.workspace import materialize, scratch_scope
@@ -52,6 +55,24 @@ def refresh_summaries(facts: DataFrame, new_facts: DataFrame, store: SummaryStor
     return actions
 
 
+def restate_archive(
+    facts: DataFrame, released: DataFrame, agencies: DataFrame, output: str, store: SummaryStore
+) -> DataFrame:
+    """Write a copy of the facts corrected by the released stop times, and return every arrival's fate.
+
+    Withdrawn arrivals are left out of the copy. Only the agency days that a release touches have their
+    summaries replaced, and a day that loses all its arrivals loses them.
+    """
+    judged = materialize(restate_arrivals(settle_arrivals(facts), released, agencies))
+    corrected = judged.where("action <> 'withdrawn'")
+    fact_table(facts.sparkSession, output).overwrite(corrected)
+    touched = materialize(judged.where("action <> 'kept'").select("agency", "day").distinct())
+    summaries = materialize(daily_summaries(restrict_to(corrected, touched)))
+    store.replace(touched.toDF("agency", "date"), summaries)
+    fate = ["release_id", "action", "old_delay", "arrival_time", "delay_seconds"]
+    return judged.select(*ARRIVAL, "timestamp", *fate)
+
+
 @scratch_scope()
 def store_daily_sketches(facts: DataFrame, output: str) -> ParquetTable:
     """Upsert the distinct-count sketches of the agency days among the facts."""

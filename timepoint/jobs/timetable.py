@@ -1,13 +1,17 @@
 """Loading timetable releases and building the lookup table of the maps."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from timepoint.plans import network
+from timepoint.plans.releases import apply_releases
 from timepoint.plans.timetable import has_call_key, release_changes
 from timepoint.schemas import CALL, STOP_TIMES
-from timepoint.sources.gtfs import parse_release_files
+from timepoint.sources.dataset import TABLES, read_parquet
+from timepoint.sources.gtfs import FILE_COLUMNS, RELEASE, parse_release_files, read_release_folders
+from timepoint.sources.network_store import NetworkStore
 from timepoint.sources.tables import ParquetTable, replace_table, table_for
 from timepoint.workspace import concurrently, materialize
 
@@ -33,8 +37,8 @@ def load_network(files: DataFrame, output: str) -> dict[str, ParquetTable]:
 def merge_releases(stop_times: DataFrame, files: DataFrame, output: str, keyless: str) -> DataFrame:
     """Apply releases to the timetable, store the result and return what changed.
 
-    ``output`` may be the table that ``stop_times`` reads. Rows that lack a trip, stop or sequence
-    are set aside at ``keyless``, by their ``origin``.
+    ``output`` is replaced in place; to change a timetable that running jobs read, use ``roll_out``. Rows
+    that lack a trip, stop or sequence are set aside at ``keyless``, by their ``origin``.
     """
     released = materialize(parse_release_files(files, "stop_times"))
     changes = materialize(release_changes(stop_times, released))
@@ -49,6 +53,31 @@ def merge_releases(stop_times: DataFrame, files: DataFrame, output: str, keyless
     return changes
 
 
+def roll_out_folders(releases: DataFrame, root: str, store: NetworkStore) -> dict[str, DataFrame]:
+    """``roll_out`` the unpacked feeds under ``root`` that ``releases`` lists by their ``folder`` name."""
+    return roll_out(partial(read_release_folders, releases, root), store)
+
+
+def roll_out(released: Callable[[str], DataFrame], store: NetworkStore) -> dict[str, DataFrame]:
+    """Put releases into service as a new version of all five static tables and of the trip lookup table.
+
+    ``released`` gives a table's released rows. Returns the merged tables with each row's ``action``. The
+    stored rows remember their release, so releases may come in any order, and any number of times.
+    """
+    old = store.current()
+    with store.new_version() as new:
+
+        def merge(table: str) -> DataFrame:
+            stored = read_parquet(old.spark, old.path(table), {**TABLES[table], **RELEASE})
+            merged = materialize(apply_releases(stored, materialize(released(table)), table))
+            merged.drop("action").write.parquet(new.path(table))
+            return merged
+
+        tables = concurrently(old.spark, *(partial(merge, table) for table in FILE_COLUMNS))
+        build_trip_dimension(new["trips"], new["routes"], new["shapes"], new.path("trip_lookup"))
+    return dict(zip(FILE_COLUMNS, tables, strict=True))
+
+
 def build_trip_dimension(
     trips: DataFrame, routes: DataFrame, shapes: DataFrame, output: str
 ) -> ParquetTable:

@@ -1,16 +1,18 @@
 """Spreading work evenly and reading no more than is needed."""
 
 import operator
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_LITERALS = 5_000
+from timepoint.workspace import materialize
+
 MAX_BROADCAST_ROWS = 20_000
 
+_PRUNING_SLOTS = 1 << 16
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks into which the session divides a shuffle."""
@@ -35,40 +37,33 @@ def broadcast_if_small(lookup: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Da
     return F.broadcast(lookup) if len(lookup.select().take(limit + 1)) <= limit else lookup
 
 
-def few_rows(rows: DataFrame, limit: int = MAX_LITERALS) -> list[Row] | None:
-    """All rows as a sorted list, or ``None`` if there are more than ``limit``."""
-    fetched = rows.orderBy(*rows.columns).take(limit + 1)
-    return fetched if len(fetched) <= limit else None
+def lookup(rows: DataFrame) -> DataFrame:
+    """Prepare the result of an aggregate or a window for a join in which the other side has hot keys.
 
-
-def any_of(conditions: Sequence[Column]) -> Column:
-    """Whether at least one of the conditions holds."""
-    if len(conditions) < 2:
-        return conditions[0] if conditions else F.lit(False)
-    # A balanced tree, because Spark walks expressions by recursion.
-    middle = len(conditions) // 2
-    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+    Spark splits a hot key only if both sides of the join come straight from a shuffle. A side that is still
+    partitioned by the key from its own work does not, so it is stored first.
+    """
+    return materialize(rows)
 
 
-def restrict_to(rows: DataFrame, wanted: DataFrame, limit: int = MAX_LITERALS) -> DataFrame:
-    """Keep the rows that equal some row of ``wanted`` in its columns.
+def prune_to(rows: DataFrame, wanted: DataFrame, slots: int = _PRUNING_SLOTS) -> DataFrame:
+    """Filter a scan down to the rows that equal some row of ``wanted`` in its columns, and few others.
 
-    Up to ``limit`` distinct combinations become a literal filter, with which the scan skips
-    partitions and row groups. More than that are matched by a semi join.
+    The filter holds each column's range and the hash slots of the wanted combinations. So its size is
+    bounded however many they are, and the scan skips partitions by both and row groups by the ranges.
     """
-    combinations = few_rows(wanted.distinct(), limit)
-    if combinations is None:
-        return rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
-    *fixed, varying = sorted(wanted.columns, key=lambda name: len({row[name] for row in combinations}))
-    listed = defaultdict(list)
-    for row in combinations:
-        listed[tuple(row[name] for name in fixed)].append(row[varying])
-
-    def matches(values: tuple, choices: list) -> Column:
-        equal = [F.col(name) == value for name, value in zip(fixed, values, strict=True)]
-        return reduce(operator.and_, equal, F.col(varying).isin(choices))
-
-    return rows.where(any_of([matches(values, choices) for values, choices in listed.items()]))
+    names = wanted.columns
+    slot = f"pmod(xxhash64({', '.join(f'string(`{name}`)' for name in names)}), {slots})"
+    ends = (F.array(F.min(name), F.max(name)) for name in names)
+    listed, *ranges = wanted.agg(F.expr(f"array_join(collect_set(string({slot})), ', ')"), *ends).collect()[0]
+    in_range = (F.col(name).between(*bounds) for name, bounds in zip(names, ranges, strict=True))
+    return rows.where(reduce(operator.and_, in_range, F.expr(f"{slot} IN ({listed or 'NULL'})")))
+
+
+def restrict_to(rows: DataFrame, wanted: DataFrame, slots: int = _PRUNING_SLOTS) -> DataFrame:
+    """Keep exactly the rows that equal some row of ``wanted`` in its columns, pruning the scan first."""
+    exact = broadcast_if_small(wanted.distinct())
+    return prune_to(rows, wanted, slots).join(exact, wanted.columns, "left_semi").select(rows.columns)
 
 
 def salted_join(

@@ -7,7 +7,7 @@ from timepoint.functions.clock import HOUR
 from timepoint.operators.graph import connected_components, page_rank
 from timepoint.operators.ranking import with_rank
 from timepoint.schemas import STOP, TRIP
-from timepoint.workspace import materialize, materialize_counting
+from timepoint.workspace import materialize, materialize_counting, release
 
 STOPS_PER_HUB = 100
 
@@ -93,8 +93,11 @@ def _search_from_hubs(
     best = stops_with_hubs(calls).select(
         *STOP, F.when(F.col("hub"), start).alias("cost"), F.col("hub").alias("improved")
     )
+    stored = best
     while True:
         best, frontier = materialize_counting(best, improved)
+        release(stored)
+        stored = best
         if not frontier:
             return best.drop("improved")
         boarded = (

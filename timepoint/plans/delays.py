@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions import clock
+from timepoint.operators.partitioning import lookup
 from timepoint.operators.ranking import first_per_key
 from timepoint.operators.sequences import with_previous
 from timepoint.plans.pings import STOPPED_STATUSES, decode_pings, is_stopped
@@ -46,6 +47,11 @@ def scheduled_times(stop_times: DataFrame) -> DataFrame:
 def delay_facts(
     messages: DataFrame, agencies: DataFrame, stop_times: DataFrame, one_per_arrival: bool = True
 ) -> DataFrame:
+    """The facts that ``measure_arrivals`` makes of the first arrivals among the messages."""
+    return measure_arrivals(first_arrivals(stopped_pings(messages, agencies)), stop_times, one_per_arrival)
+
+
+def measure_arrivals(arrivals: DataFrame, stop_times: DataFrame, one_per_arrival: bool = True) -> DataFrame:
     """Match each first arrival to the timetable and work out its delay; positive is late.
 
     Unscheduled arrivals drop out, and a malformed time gives a fact without a delay. Where the
@@ -56,8 +62,7 @@ def delay_facts(
         schedule = schedule.groupBy(CALL).agg(F.min("scheduled").alias("scheduled"))
     seen, zone, scheduled = F.col("timestamp"), F.col("timezone"), F.col("scheduled")
     return (
-        first_arrivals(stopped_pings(messages, agencies))
-        .join(schedule, CALL)
+        arrivals.join(schedule, CALL)
         .withColumns(
             {
                 "timestamp_ts": clock.datetime_text(clock.wall_seconds(seen, zone)),
@@ -99,7 +104,7 @@ def settle_and_count(facts: DataFrame) -> DataFrame:
 def null_delays(facts: DataFrame) -> DataFrame:
     """The facts without a delay, each with its ``reason`` and its agency day's count of them."""
     missing = facts.where("delay_seconds IS NULL")
-    counts = missing.groupBy("agency", "day").count().toDF("of_agency", "of_day", "day_nulls")
+    counts = lookup(missing.groupBy("agency", "day").count().toDF("of_agency", "of_day", "day_nulls"))
     text = F.col("arrival_time")
     reason = (
         F.when(F.isnull("timestamp"), "no_timestamp")
@@ -127,8 +132,10 @@ def unmatched_pings(stopped: DataFrame, stop_times: DataFrame) -> DataFrame:
     return unmatched.select(*MESSAGE, *ARRIVAL, reason.otherwise("untimed").alias("reason"))
 
 
-def inferred_passages(reports: DataFrame, calls: DataFrame, max_step_s: int = 120) -> DataFrame:
-    """The delays at calls that a vehicle drove past between two reports, which give no fact.
+def inferred_passages(
+    reports: DataFrame, stopped: DataFrame, calls: DataFrame, max_step_s: int = 120
+) -> DataFrame:
+    """The delays at calls that a vehicle drove past between two reports, and that no stopped ping records.
 
     A report names the call that its vehicle stands at or is heading for. When that moves on, the calls
     left behind are spaced evenly over the ``window_seconds`` between the two reports.
@@ -151,7 +158,8 @@ def inferred_passages(reports: DataFrame, calls: DataFrame, max_step_s: int = 12
     details = ["vehicle_id", "timestamp", "window_seconds"]
     delay = clock.arrival_delay(passed, F.col("day"), F.col("arrival_seconds"), zone)
     earliest = first_per_key(passages, ARRIVAL, ["timestamp", "vehicle_id", "window_seconds"])
-    return earliest.select(*ARRIVAL, *details, delay.alias("delay_seconds"))
+    unseen = earliest.join(stopped.select(ARRIVAL).distinct(), ARRIVAL, "left_anti")
+    return unseen.select(*ARRIVAL, *details, delay.alias("delay_seconds"))
 
 
 def downstream_estimates(

@@ -1,8 +1,6 @@
 """Where an incremental job resumes in the log, and what the log has lost."""
 
 from datetime import datetime
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from timepoint.operators.partitioning import broadcast_if_small
 from timepoint.operators.sequences import consecutive_runs
 from timepoint.schemas import LOG_PARTITION
-from timepoint.sources.log import EARLIEST, list_partitions, offsets_json
+from timepoint.sources.log import EARLIEST, offsets_json
 
 # The hourly delay job's name in the offset ledger.
 HOURLY_JOB = "batch_job"
@@ -24,13 +22,6 @@ class UnknownTopicError(KeyError):
     """A topic is not registered or has no partition in the log."""
 
 
-class TopicStarts(dict[str, str]):
-    """Each topic's start as a value for Kafka's ``startingOffsets`` option."""
-
-    def __missing__(self, topic: str) -> str:
-        raise UnknownTopicError(topic)
-
-
 def saved_offsets(ledger: DataFrame, job_type: str = HOURLY_JOB) -> DataFrame:
     """One job's ``next_offset`` per partition."""
     return ledger.where(F.col("job_type") == job_type).select(*LOG_PARTITION, "next_offset")
@@ -75,13 +66,18 @@ def resume_plan(
     )
 
 
-def starting_offsets(plan: DataFrame) -> TopicStarts:
-    """The starts in a resume plan: ``earliest``, or JSON from topic to partition to offset."""
-    by_topic = groupby(list_partitions(plan), key=itemgetter("topic", "mode"))
-    return TopicStarts(
-        (topic, mode if mode == "earliest" else offsets_json(partitions, "start_offset"))
-        for (topic, mode), partitions in by_topic
-    )
+def starting_offsets(plan: DataFrame) -> DataFrame:
+    """Each topic's ``start`` in a resume plan: ``earliest``, or JSON from topic to partition to offset."""
+    start = F.when(F.col("mode") == "earliest", "earliest").otherwise(offsets_json("start_offset"))
+    return plan.groupBy("topic", "mode").agg(start.alias("start")).drop("mode")
+
+
+def topic_start(plan: DataFrame, topic: str) -> str:
+    """One topic's start as a value for Kafka's ``startingOffsets`` option."""
+    found = starting_offsets(plan.where(F.col("topic") == topic)).first()
+    if found is None:
+        raise UnknownTopicError(topic)
+    return found["start"]
 
 
 def ledger_updates(ranges: DataFrame, now: datetime, job_type: str = HOURLY_JOB) -> DataFrame:

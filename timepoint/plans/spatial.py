@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions import geo
+from timepoint.operators.partitioning import lookup
 from timepoint.operators.proximity import within_distance
 from timepoint.operators.ranking import first_per_key
 from timepoint.operators.sequences import with_max_before
@@ -44,7 +45,7 @@ def with_nearest_stop(places: DataFrame, stops: DataFrame, radius_m: float) -> D
     )
     candidates = within_distance(places.select(_SPOT).distinct(), targets, ["agency"], radius_m)
     nearest = first_per_key(candidates, _SPOT, ["distance_m", "nearest_stop_id"])
-    return places.join(nearest.drop("to_lat", "to_lon"), _SPOT, "left")
+    return places.join(lookup(nearest.drop("to_lat", "to_lon")), _SPOT, "left")
 
 
 def check_reported_stops(reports: DataFrame, stops: DataFrame, radius_m: float = 100) -> DataFrame:
@@ -83,7 +84,7 @@ def off_route(
     located = (
         reports.where(geo.is_valid_position())
         .select(*REPORT, "trip_id", "lat", "lon")
-        .join(trips.select(*TRIP, "shape_id"), TRIP)
+        .join(lookup(trips.select(*TRIP, "shape_id")), TRIP)
     )
     suspects = _without_near_segment(located, segments, tolerance_m)
     suspects = suspects.select(*REPORT, "trip_id", "shape_id", "lat", "lon")
@@ -158,7 +159,8 @@ def _with_offset(reports: DataFrame, segments: DataFrame) -> DataFrame:
     """Add the least distance to any segment of the report's shape, by branch and bound.
 
     Neighbouring segments form a patch. One point of each patch bounds the offset from above, and
-    only patches whose bounding box comes that close are measured segment by segment.
+    only patches whose bounding box comes that close are measured segment by segment. A shape's patches
+    travel as one list, so a report becomes several rows only for those few.
     """
     patched = segments.withColumns({f"cell_{a}": _cell(F.col(f"end.{a}")) for a in ("lat", "lon")})
     box = [
@@ -167,18 +169,24 @@ def _with_offset(reports: DataFrame, segments: DataFrame) -> DataFrame:
         for name, aggregate, bound in zip(("low", "high"), (F.min, F.max), _extent(axis), strict=True)
     ]
     patches = patched.groupBy(*SHAPE, *_CELL).agg(F.min("end").alias("point"), *box)
+    listed = F.collect_list(F.struct(*(name for name in patches.columns if name not in SHAPE)))
+    lat, lon = F.col("lat"), F.col("lon")
 
-    def flat_metres(north: str, east: str) -> Column:
-        east_scale = geo.metres_per_degree_east(F.col("lat"))
-        return F.hypot(F.expr(north) * geo.METRES_PER_DEGREE, F.expr(east) * east_scale)
+    def flat_metres(north: Column, east: Column) -> Column:
+        return F.hypot(north * geo.METRES_PER_DEGREE, east * geo.metres_per_degree_east(lat))
+
+    def to_point(patch: Column) -> Column:
+        return flat_metres(patch["point"]["lat"] - lat, patch["point"]["lon"] - lon)
+
+    def may_be_nearest(patch: Column) -> Column:
+        north = F.greatest(patch["low_lat"] - lat, lat - patch["high_lat"], F.lit(0))
+        east = F.greatest(patch["low_lon"] - lon, lon - patch["high_lon"], F.lit(0))
+        return flat_metres(north, east) <= F.col("at_most")
 
-    to_point = flat_metres("point.lat - lat", "point.lon - lon")
-    to_box = flat_metres(*(f"greatest(low_{a} - {a}, {a} - high_{a}, 0)" for a in ("lat", "lon")))
     return (
-        reports.join(patches, SHAPE)
-        .select(*reports.columns, *_CELL, to_box.alias("at_least"), to_point.alias("at_most"))
-        .withColumn("at_most", F.min("at_most").over(Window.partitionBy(REPORT)))
-        .where("at_least <= at_most")
+        reports.join(lookup(patches.groupBy(SHAPE).agg(listed.alias("patches"))), SHAPE)
+        .withColumn("at_most", F.array_min(F.transform("patches", to_point)))
+        .select(*reports.columns, F.inline_outer(F.filter("patches", may_be_nearest)))
         .join(patched, SHAPE + _CELL)
         .groupBy(reports.columns)
         .agg(F.min(_offset()).alias("offset_m"))

@@ -5,14 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.geo import is_valid_position, metres_between
+from timepoint.functions.clock import HOUR, floor_to
+from timepoint.functions.geo import distance_m, metres_between
 from timepoint.operators.fold import fold_groups
-from timepoint.plans.pings import first_reports
+from timepoint.operators.sequences import with_max_before
 from timepoint.schemas import LOG_ORDER, VEHICLE
+from timepoint.workspace import materialize
 
 # What a stay records of its first ping.
 ANCHOR = ["lat", "lon", "trip_id"]
 
+_ROUNDING_M = 0.01
+
 
 @dataclass(frozen=True)
 class StayRules:
@@ -22,24 +26,18 @@ class StayRules:
     max_silence_s: int = 120
 
     def follow(self, stay: tuple | None, timestamp: int, opened_at: int, lat: float, lon: float) -> tuple:
-        """The open stay after one ping, and the start of the ping's stay; none if the ping is not newer."""
+        """The open stay after a ping that is newer than all before it, and the start of that stay."""
         if stay is not None:
             since, last_time, *anchor = stay
-            if timestamp <= last_time:
-                return stay, (None,)
             in_time = timestamp - last_time <= self.max_silence_s
             if in_time and metres_between(*anchor, lat, lon) <= self.radius_m:
                 return (since, timestamp, *anchor), (since,)
         return (opened_at, timestamp, lat, lon), (opened_at,)
 
 
-def extend_stays(open_stays: DataFrame, pings: DataFrame, rules: StayRules) -> DataFrame:
-    """Continue each vehicle's open stay with its identified pings, and add the stays that those begin.
-
-    Only the first located ping of each second can count. Dropping the others before the shuffle bounds the
-    walk through a vehicle by the clock, at 86,400 rows a day, however many units share its id.
-    """
-    reports = first_reports(pings.where(is_valid_position())).selectExpr(
+def extend_stays(open_stays: DataFrame, reports: DataFrame, rules: StayRules) -> DataFrame:
+    """Continue each vehicle's open stay with its located reports, and add the stays that those begin."""
+    new = reports.selectExpr(
         *VEHICLE, *ANCHOR, *LOG_ORDER, "timestamp", "timestamp AS opened_at", "1L AS pings"
     )
     # An open stay has no place in the log, and so sorts before its vehicle's pings.
@@ -47,19 +45,37 @@ def extend_stays(open_stays: DataFrame, pings: DataFrame, rules: StayRules) -> D
         *VEHICLE, *ANCHOR, "stalled_to AS timestamp", "stalled_from AS opened_at", "pings"
     )
     followed = fold_groups(
-        reports.unionByName(resumed, allowMissingColumns=True),
-        VEHICLE,
-        LOG_ORDER,
+        cut_at_departures(new.unionByName(resumed, allowMissingColumns=True), rules),
+        [*VEHICLE, "lane"],
+        ["timestamp"],
         rules.follow,
         inputs=["timestamp", "opened_at", "lat", "lon"],
         outputs="stalled_from bigint",
     )
     return (
-        followed.where("stalled_from IS NOT NULL")
-        .groupBy(*VEHICLE, "stalled_from")
+        followed.groupBy(*VEHICLE, "stalled_from")
         .agg(
             F.max("timestamp").alias("stalled_to"),
             *(F.min_by(name, "timestamp").alias(name) for name in ANCHOR),
             F.sum("pings").alias("pings"),
         )
     )
+
+
+def cut_at_departures(reports: DataFrame, rules: StayRules) -> DataFrame:
+    """Keep the reports that are newer than all before them, and add a ``lane`` that no stay crosses.
+
+    A stay surely begins after a silence, or after a step that is longer than a stay is wide. The lanes
+    between such reports are walked in parallel, so a vehicle id that many units share is no bottleneck.
+    """
+    hour = F.coalesce(floor_to(F.unix_seconds("logged_at"), HOUR), F.lit(-(2**63)))
+    step_m = distance_m(F.col("lat"), F.col("lon"), F.col("previous.lat"), F.col("previous.lon"))
+    silence_s = F.expr("timestamp - previous.timestamp")
+    departs = (silence_s > rules.max_silence_s) | (step_m > 2 * rules.radius_m + _ROUNDING_M)
+    used = materialize(
+        with_max_before(reports, VEHICLE, hour, LOG_ORDER, F.struct("timestamp", "lat", "lon"), "previous")
+        .where("previous IS NULL OR timestamp > previous.timestamp")
+        .select(*reports.columns, F.when(departs, F.col("timestamp")).alias("departure"))
+    )
+    laned = with_max_before(used, VEHICLE, hour, ["timestamp"], F.col("departure"), "lane")
+    return laned.withColumn("lane", F.coalesce("departure", "lane", F.lit(-1))).drop("departure")

@@ -1,4 +1,4 @@
-"""Cutting the pings of a crowded vehicle id into *lanes* that the movement filter walks in parallel.
+"""Cutting each vehicle's pings into *lanes* that the movement filter walks in parallel.
 
 Units without an id of their own often share a default one, which can then hold a large part of the
 log. Both ways of cutting it give exactly the decisions of one uninterrupted walk.
@@ -11,75 +11,79 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.clock import floor_to
 from timepoint.operators.fold import fold_groups
+from timepoint.operators.partitioning import shuffle_tasks
 from timepoint.schemas import VEHICLE
-from timepoint.workspace import materialize, materialize_counting
+from timepoint.workspace import materialize, materialize_counting, release
 
 LANE = [*VEHICLE, "lane"]
+BLOCK = [*VEHICLE, "block"]
 
+_HANDOVER_BLOCK_S = 900
 
-def cut_at_renewals(pings: DataFrame, crowded: DataFrame, order: Sequence[str], lease_s: int) -> DataFrame:
-    """Add ``lane`` for tracks that end by lease: a new lane starts where a new track does.
 
-    Nothing carries over a renewal, and renewals depend only on where each second first occurs. Finding
-    them walks one row per second and block, however many units share the vehicle id.
+def cut_at_renewals(pings: DataFrame, order: Sequence[str], lease_s: int) -> DataFrame:
+    """Add ``lane`` for tracks that end by lease: a new lane starts with the first new track of each block.
+
+    Nothing carries over a renewal, and only a ping that is newer than all before it can be one. Finding
+    them walks one row per block, with those timestamps, however many units share the vehicle id.
     """
 
-    def renew(start: int | None, opened_at: int) -> tuple:
-        renews = start is not None and opened_at - start >= lease_s
-        return (opened_at if renews or start is None else start), (renews,)
+    def renew(state: tuple[int, int] | None, seconds: list[int]) -> tuple:
+        (start, cuts), cut = state or (seconds[0], 0), None
+        for second in seconds:
+            if second - start >= lease_s:
+                start, cut = second, second if cut is None else cut
+        return (start, cuts + (cut is not None)), (cuts, cut)
 
-    placed = pings.withColumns({"place": F.struct(*order), "block": _block(order, lease_s)})
-    seconds = (
-        placed.join(crowded, VEHICLE, "left_semi")
-        .groupBy(*VEHICLE, "block", "opened_at")
-        .agg(F.min("place").alias("place"))
-    )
-    cuts = materialize(
-        fold_groups(seconds, VEHICLE, ["place"], renew, ["opened_at"], "renews boolean")
-        .groupBy(*VEHICLE, "block")
-        .agg(F.min(F.when(F.col("renews"), F.col("place"))).alias("cut"))
-        .withColumn("earlier_cuts", F.count("cut").over(_earlier("block")))
-    )
-    lane = "zeroifnull(earlier_cuts) + if(place >= cut, 1, 0) AS lane"
-    return placed.join(cuts, [*VEHICLE, "block"], "left").selectExpr(*pings.columns, lane)
+    so_far = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = pings.withColumn("block", time_block(order, 3 * lease_s))
+    placed = placed.withColumn("newest", F.max("opened_at").over(so_far))
+    blocks = placed.groupBy(BLOCK).agg(F.sort_array(F.collect_set("newest")).alias("seconds"))
+    cuts = fold_groups(blocks, VEHICLE, ["block"], renew, ["seconds"], "earlier_cuts bigint, cut bigint")
+    lane = "earlier_cuts + if(newest >= cut, 1, 0) AS lane"
+    return placed.join(cuts, BLOCK).selectExpr(*pings.columns, lane)
 
 
 def cut_with_handovers(
-    pings: DataFrame,
-    crowded: DataFrame,
-    order: Sequence[str],
-    lane_pings: int,
-    walk: Callable[[DataFrame], DataFrame],
+    pings: DataFrame, order: Sequence[str], walk: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Add ``lane`` for tracks without a lease, and a ``handover`` row that resumes each later lane.
 
-    Such a track offers no safe place to cut, so lanes of about ``lane_pings`` are walked on a guess, and
-    walked again whenever the last point of the lane before them turns out to differ. Two walks agree
-    from the first ping that both accept, so units that work in one area need only a few passes. If walks
-    never meet, each pass still settles one more lane.
+    A lane is half a task's share of all pings, so most vehicles have one. Such a track offers no safe place
+    to cut, so further lanes are walked on a guess, and walked again whenever the last point of the lane
+    before them turns out to differ. Two walks agree from the first ping that both accept, so units that
+    work in one area need only a few passes. If walks never meet, each pass still settles one more lane.
     """
-    placed = pings.withColumn("block", _block(order, 60))
+    placed = pings.withColumn("block", time_block(order, _HANDOVER_BLOCK_S))
+    lane_pings = pings.count() // (2 * shuffle_tasks(pings.sparkSession)) + 1
     share = F.floor(F.zeroifnull(F.sum("count").over(_earlier("block"))) / lane_pings)
-    cuts = materialize(
-        placed.join(crowded, VEHICLE, "left_semi")
-        .groupBy(*VEHICLE, "block")
+    vehicle = Window.partitionBy(VEHICLE)
+    cuts, unsettled = materialize_counting(
+        placed.groupBy(BLOCK)
         .count()
         .withColumn("share", share)
-        .withColumn("lane", F.dense_rank().over(Window.partitionBy(VEHICLE).orderBy("share")) - 1)
+        .withColumn("lane", F.dense_rank().over(vehicle.orderBy("share")) - 1)
+        .withColumn("last_lane", F.max("lane").over(vehicle))
+        .where("last_lane > 0"),
+        F.col("lane") > 0,
     )
-    laned = placed.join(cuts, [*VEHICLE, "block"], "left").select(*pings.columns, "lane").fillna({"lane": 0})
+    laned = placed.join(cuts, BLOCK, "left").select(*pings.columns, "lane").fillna({"lane": 0})
 
     unwalked = [
         "true AS stale",
         "CAST(NULL AS struct<timestamp: bigint, lat: double, lon: double>) AS entry",
         "bigint(NULL) AS opened_at",
     ]
-    lanes, unsettled = cuts.select(LANE).distinct().selectExpr(*LANE, *unwalked), True
+    lanes = cuts.select(LANE).distinct().selectExpr(*LANE, *unwalked)
+    crowded = materialize(placed.join(cuts, BLOCK).select(laned.columns))
     while unsettled:
         stale = lanes.where("stale")
-        walked = _lane_ends(walk(_with_handovers(laned.join(stale, LANE, "left_semi"), stale)))
-        lanes = _pass_on(lanes.where("NOT stale").unionByName(walked, allowMissingColumns=True))
-        lanes, unsettled = materialize_counting(lanes, F.col("stale"))
+        walked = _lane_ends(walk(_with_handovers(crowded.join(stale, LANE, "left_semi"), stale)))
+        passed = _pass_on(lanes.where("NOT stale").unionByName(walked, allowMissingColumns=True))
+        passed, unsettled = materialize_counting(passed, F.col("stale"))
+        release(lanes)
+        lanes = passed
+    release(crowded)
     return _with_handovers(laned, lanes)
 
 
@@ -111,8 +115,9 @@ def _pass_on(lanes: DataFrame) -> DataFrame:
     return lanes.withColumns({"stale": stale, "entry": entry, "opened_at": opened_at})
 
 
-def _block(order: Sequence[str], seconds: int) -> Column:
-    return floor_to(F.col(order[0]).cast("bigint"), seconds)
+def time_block(order: Sequence[str], seconds: int) -> Column:
+    """The stretch of time that a ping lies in. A resumed point, which has no place in the log, is first."""
+    return F.coalesce(floor_to(F.col(order[0]).cast("bigint"), seconds), F.lit(-(2**63)))
 
 
 def _earlier(column: str) -> WindowSpec:

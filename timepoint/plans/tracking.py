@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from timepoint.functions.geo import metres_between
 from timepoint.functions.labels import non_empty
 from timepoint.operators.fold import fold_groups
-from timepoint.operators.partitioning import broadcast_if_small, shuffle_tasks
 from timepoint.plans.pings import decode_pings
 from timepoint.plans.track_lanes import LANE, cut_at_renewals, cut_with_handovers
 from timepoint.schemas import LOG_ORDER, REPORT, VEHICLE
@@ -26,12 +25,6 @@ EXTRAS = ("speed", "bearing", *ASSIGNMENT)
 OPENING_REASONS = ("first", "lease", "gap")
 ACCEPTING_REASONS = (*OPENING_REASONS, "moved")
 
-# Smaller lanes are not worth the cutting. Without a lease, lanes are walked several times, which pays only
-# if they are large and many.
-MIN_LEASED_LANE = 20_000
-MIN_UNLEASED_LANE = 250_000
-MIN_UNLEASED_LANES = 8
-
 
 @dataclass(frozen=True)
 class TrackRules:
@@ -82,16 +75,13 @@ def is_trackable() -> Column:
 
 
 def classify_pings(
-    pings: DataFrame,
-    rules: TrackRules = LIVE_RULES,
-    order: Sequence[str] = LOG_ORDER,
-    lane_pings: int | None = None,
+    pings: DataFrame, rules: TrackRules = LIVE_RULES, order: Sequence[str] = LOG_ORDER
 ) -> DataFrame:
     """Add ``reason``, ``accepted``, ``track_start`` and ``distance_m`` to trackable pings.
 
-    ``order`` is ``LOG_ORDER`` or ``EVENT_ORDER``. A vehicle with more than ``lane_pings`` pings is shared
-    among tasks; by default that limit is chosen from the data. To resume a track, put its last point first
-    and its start in a column ``opened_at``. Reads ``pings`` more than once.
+    ``order`` is ``LOG_ORDER`` or ``EVENT_ORDER``. Every vehicle is cut into lanes, which tasks walk side by
+    side. To resume a track, put its last point first and its start in a column ``opened_at``. Reads
+    ``pings`` more than once.
     """
 
     def walk(laned: DataFrame) -> DataFrame:
@@ -102,18 +92,11 @@ def classify_pings(
 
     resumed = F.col("opened_at") if "opened_at" in pings.columns else F.lit(None)
     pings = pings.withColumn("opened_at", F.coalesce(resumed, "timestamp"))
-    sizes = pings.groupBy(VEHICLE).count()
-    lane_pings = lane_pings or _worthwhile_lane(sizes, rules)
-    if lane_pings is None:
-        return walk(pings.withColumn("lane", F.lit(0))).drop("lane", "opened_at")
-
-    # Picking these vehicles' pings by a shuffle would send each of them to one task after all.
-    crowded = broadcast_if_small(materialize(sizes.where(F.col("count") > lane_pings)))
     if rules.lease_s:
-        decided = walk(cut_at_renewals(pings, crowded, order, rules.lease_s))
+        decided = walk(cut_at_renewals(pings, order, rules.lease_s))
         decided = decided.withColumn("reason", F.expr("if(lane > 0 AND reason = 'first', 'lease', reason)"))
     else:
-        decided = walk(cut_with_handovers(pings, crowded, order, lane_pings, walk))
+        decided = walk(cut_with_handovers(pings, order, walk))
         decided = decided.where("handover IS NULL")
     return decided.drop("lane", "handover", "opened_at")
 
@@ -182,13 +165,5 @@ def pair_coordinates(samples: DataFrame) -> DataFrame:
     )
 
 
-def _worthwhile_lane(sizes: DataFrame, rules: TrackRules) -> int | None:
-    """One task's fair share of the pings, or ``None`` if no vehicle has enough to gain from being cut."""
-    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
-    least, lanes = (MIN_LEASED_LANE, 1) if rules.lease_s else (MIN_UNLEASED_LANE, MIN_UNLEASED_LANES)
-    share = max(least, total // shuffle_tasks(sizes.sparkSession))
-    return share if largest > lanes * share else None
-
-
 def _newest(value: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), F.col("timestamp")))

@@ -1,4 +1,7 @@
-"""Queries that compute, repair and publish delay facts."""
+"""Queries that compute, repair and publish delay facts.
+
+What a query stores lasts until the process ends, unless it is given an ``output``.
+"""
 
 from datetime import datetime
 
@@ -7,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from timepoint.functions.clock import epoch_seconds
 from timepoint.jobs import delays as jobs
 from timepoint.jobs import exports
+from timepoint.jobs.summaries import restate_archive
 from timepoint.plans import delays
 from timepoint.plans.timetable import filled_calls, has_call_key
 from timepoint.queries.inputs import LOG_END, LOG_LAST_NIGHT, LOG_MIDDLE, Inputs
 from timepoint.schemas import ARRIVAL
+from timepoint.sources.gtfs import parse_release_files
+from timepoint.sources.summaries import ParquetSummaries
 from timepoint.workspace import new_folder
 
 
@@ -25,23 +31,35 @@ def delay_job_restart(
     spark: SparkSession,
     data_dir: str,
     run_times: tuple[datetime, datetime, datetime] = (LOG_MIDDLE, LOG_LAST_NIGHT, LOG_END),
+    output: str | None = None,
 ) -> DataFrame:
-    """A recovery drill of three runs; the second stops before saving offsets and is repeated."""
-    job = _job_on_ledger_copy(Inputs(spark, data_dir))
-    first, second, third = run_times
-    job.run(1, first, logged_before=first)
+    """A recovery drill of three runs; the second stops before saving offsets and is repeated.
+
+    All runs commit with the last of the times, so the ledger under ``output`` ends as after a single run.
+    """
+    job = _job_on_ledger_copy(Inputs(spark, data_dir), output)
+    first, second, end = run_times
+    job.run(1, end, logged_before=first)
     job.write_facts(2, logged_before=second)
-    job.run(2, second, logged_before=second)
-    job.run(3, third)
+    job.run(2, end, logged_before=second)
+    job.run(3, end)
     return jobs.arrivals_across_runs(job.facts.read())
 
 
-def delay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild one fact per arrival from the whole retained log."""
-    data, out = Inputs(spark, data_dir), new_folder(spark, "facts")
+    data, out = Inputs(spark, data_dir), output or new_folder(spark, "facts")
     return jobs.backfill_delays(data.messages(), data["agencies"], data["stop_times"], out).read()
 
 
+def delay_restatement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Judge each archived arrival anew by the release in force at the time, and store the corrections."""
+    data, out = Inputs(spark, data_dir), output or new_folder(spark, "restated")
+    released = parse_release_files(data.release_files(), "stop_times")
+    store = ParquetSummaries(spark, f"{out}/summaries")
+    return restate_archive(data.archived_facts(), released, data["agencies"], f"{out}/facts", store)
+
+
 def first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each trip was first seen at each stop, including extra trips that no timetable lists."""
     data = Inputs(spark, data_dir)
@@ -49,10 +67,10 @@ def first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.first_arrivals(stopped).select(*ARRIVAL, *delays.PING_PRECEDENCE)
 
 
-def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a copy of the archive with each arrival's earliest record only."""
     facts = Inputs(spark, data_dir).archived_facts()
-    return jobs.compact_archive(facts, new_folder(spark, "compacted")).read()
+    return jobs.compact_archive(facts, output or new_folder(spark, "compacted")).read()
 
 
 def null_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +89,8 @@ def inferred_stop_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated times and delays at the stops that vehicles passed without reporting a halt."""
     data = Inputs(spark, data_dir)
     reports = data.reports(["trip_id", "current_stop_sequence", "current_status"])
-    return delays.inferred_passages(reports, filled_calls(data["stop_times"]))
+    stopped = delays.stopped_pings(data.messages(), data["agencies"])
+    return delays.inferred_passages(reports, stopped, filled_calls(data["stop_times"]))
 
 
 def downstream_arrival_estimates(
@@ -94,8 +113,8 @@ def arrival_dataset_export(
     return exports.read_exported_arrivals(spark, out, file_format)
 
 
-def _job_on_ledger_copy(data: Inputs) -> jobs.HourlyDelayJob:
-    out = new_folder(data.spark, "hourly")
+def _job_on_ledger_copy(data: Inputs, output: str | None = None) -> jobs.HourlyDelayJob:
+    out = output or new_folder(data.spark, "hourly")
     jobs.ledger_table(data.spark, f"{out}/ledger").overwrite(data["offset_ledger"])
     return jobs.HourlyDelayJob(
         data.spark,

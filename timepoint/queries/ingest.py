@@ -1,6 +1,5 @@
 """Queries about the feeds, the position log and the offsets into it."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +10,9 @@ from timepoint.plans import feeds, offsets, pings
 from timepoint.queries.inputs import LOG_END, Inputs
 from timepoint.schemas import MESSAGE
 from timepoint.sources.messages import PING_COLUMNS
+from timepoint.sources.tables import replace_table
 from timepoint.workspace import materialize, new_folder
 
-logger = logging.getLogger(__name__)
-
 
 def feed_to_position_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the raw feed polls and publish each vehicle position on its agency's topic."""
@@ -48,12 +46,14 @@ def late_ping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pings.late_pings(pings.identified_pings(data.messages(), data["agencies"]))
 
 
-def offset_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the hourly job resumes in each partition, and how many messages wait there."""
+def offset_resume_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Where the hourly job resumes in each partition, and how many messages wait there.
+
+    Each topic's start, in the form that Kafka readers take, is stored at ``output``.
+    """
     data = Inputs(spark, data_dir)
     plan = materialize(offsets.resume_plan(data["position_log"], data["offset_ledger"], data["agencies"]))
-    for topic, start in offsets.starting_offsets(plan).items():
-        logger.info("%s resumes at %s", topic, start)
+    replace_table(offsets.starting_offsets(plan), output or new_folder(spark, "starts"))
     return plan
 
 

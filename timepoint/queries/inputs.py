@@ -10,6 +10,7 @@ from timepoint.operators.partitioning import spread
 from timepoint.plans import delays, live, network, pings, tracking
 from timepoint.schemas import MESSAGE, TRIP
 from timepoint.sources.dataset import Dataset
+from timepoint.streaming.tracker import LiveTracker
 
 # The defaults suit the sample dataset, whose archive ends on 2024-03-09 and whose log ends two
 # days later.
@@ -38,8 +39,10 @@ class Inputs(Dataset):
         """All pings with the columns of the movement filter and any ``extras``."""
         return tracking.tracking_pings(self.messages(), self["agencies"], extras)
 
-    def vehicles(self, as_of: datetime) -> DataFrame:
-        """Every vehicle's state and trail, from a replay of the messages logged up to ``as_of``."""
+    def vehicles(self, as_of: datetime, tracker: LiveTracker | None = None) -> DataFrame:
+        """Every vehicle's state and trail: a tracker's, or from a replay of the log up to ``as_of``."""
+        if tracker is not None:
+            return tracker.vehicles(as_of)
         logged = self.tracking_pings().where(F.col("logged_at") <= as_of)
         return live.vehicles_as_of(tracking.track_points(logged), as_of)
 

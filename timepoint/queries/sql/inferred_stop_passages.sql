@@ -1,4 +1,4 @@
--- uses: reports, timetable_time_fill
+-- uses: reports, timetable_time_fill, first_arrival
 WITH steps AS (
     SELECT agency, trip_id, vehicle_id, timezone, "timestamp" AS ended, current_stop_sequence AS reached,
            lag("timestamp") OVER along AS began, lag(current_stop_sequence) OVER along AS aimed,
@@ -24,7 +24,7 @@ WITH steps AS (
 SELECT agency, day, trip_id, stop_id, stop_sequence, vehicle_id, passed AS "timestamp",
        ended - began AS window_seconds,
        list_filter(delays, lambda d: abs(d) = list_min([abs(e) FOR e IN delays]))[1] AS delay_seconds
-FROM placed
+FROM placed ANTI JOIN first_arrival USING (agency, day, trip_id, stop_id, stop_sequence)
 QUALIFY row_number() OVER (
     PARTITION BY agency, day, trip_id, stop_id, stop_sequence
     ORDER BY passed, vehicle_id, window_seconds) = 1

@@ -1,19 +1,24 @@
 """Queries that run a streaming job until it has caught up, and return its table."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.queries.inputs import LOG_MIDDLE, Inputs
+from timepoint.plans.expiry import ExpiryRules
+from timepoint.plans.releases import apply_releases
+from timepoint.queries.inputs import LOG_END, LOG_MIDDLE, Inputs
+from timepoint.sources.gtfs import parse_release_files
 from timepoint.streaming.activity import RouteActivity
 from timepoint.streaming.dedup import PingDeduplicator
 from timepoint.streaming.delays import AgencySummaryStream, DelayBoard, DelayFactStream
+from timepoint.streaming.expiry import ExpiringTrackStore
 from timepoint.streaming.lag import FeedLagMonitor
+from timepoint.streaming.live_map import LiveMap
 from timepoint.streaming.sessions import VehicleSessions
 from timepoint.streaming.stalls import StallAlerts
 from timepoint.streaming.tracker import LiveTracker
-from timepoint.workspace import new_folder
+from timepoint.workspace import concurrently, new_folder
 
 
 def live_tracker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +41,30 @@ def live_tracker_restart(spark: SparkSession, data_dir: str, stop_at: datetime =
     return tracker.history.read().drop("logged_at", "track_hour")
 
 
+def live_store_expiry_stream(spark: SparkSession, data_dir: str, lifetime_s: int = 300) -> DataFrame:
+    """The points left in a store that deletes every track a fixed time after it was created."""
+    arguments = _following_log(Inputs(spark, data_dir))
+    return ExpiringTrackStore(spark, rules=ExpiryRules(lifetime_s), **arguments).catch_up()
+
+
+def feed_to_live_map(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
+    """The whole live path: new polls continue the log's tracks, and the map shows the released trips."""
+    data, out = Inputs(spark, data_dir), new_folder(spark, "live")
+    locations = {name: f"{out}/{name}" for name in ("log", "state", "checkpoint")}
+    service = LiveMap(data["agencies"], polls=data.path("feed_snapshots"), **locations)
+
+    def track() -> None:
+        service.take_over(data.path("position_log"))
+        service.catch_up()
+
+    def released(table: str) -> DataFrame:
+        return apply_releases(data[table], parse_release_files(data.release_files(), table), table)
+
+    concurrently(spark, track, lambda: service.store_labels(released("trips"), released("routes")))
+    (last_poll,) = data["feed_snapshots"].agg(F.max(F.unix_seconds("fetched_at"))).first()
+    return service.positions(LOG_END if last_poll is None else datetime.fromtimestamp(last_poll, UTC), city)
+
+
 def ping_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first report per vehicle and instant in the position stream."""
     return PingDeduplicator(spark, **_following_log(Inputs(spark, data_dir))).catch_up()

@@ -1,4 +1,7 @@
-"""Queries about where vehicles are and what they did, from a batch replay of the log."""
+"""Queries about where vehicles are and what they did, from a batch replay of the log.
+
+The four queries of the live map can be given a ``tracker`` instead. They then read only its stored state.
+"""
 
 from datetime import datetime
 
@@ -6,35 +9,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.jobs.exports import store_metric_series
 from timepoint.plans import audits, fleet, live, network, spatial, tracking
+from timepoint.plans.pings import identified_pings
 from timepoint.queries.inputs import LOG_END, Inputs
 from timepoint.schemas import EVENT_ORDER, MESSAGE, REPORT
+from timepoint.streaming.tracker import LiveTracker
 from timepoint.workspace import materialize, new_folder
 
 
 def live_vehicle_snapshot(
-    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END, city: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = LOG_END,
+    city: str | None = None,
+    tracker: LiveTracker | None = None,
 ) -> DataFrame:
     """The live map: each active vehicle's position, trail, heading and trip labels."""
     data = Inputs(spark, data_dir)
-    return live.live_snapshot(data.vehicles(as_of), data["agencies"], data.labelled_trips(), city)
+    return live.live_snapshot(data.vehicles(as_of, tracker), data["agencies"], data.labelled_trips(), city)
 
 
-def live_trail_layer(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+def live_trail_layer(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END, tracker: LiveTracker | None = None
+) -> DataFrame:
     """The animated map layer: labelled vehicles with timed trails and RGB colours."""
     data = Inputs(spark, data_dir)
-    return live.trail_layer(data.vehicles(as_of), data.labelled_trips())
+    return live.trail_layer(data.vehicles(as_of, tracker), data.labelled_trips())
 
 
-def active_vehicles(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+def active_vehicles(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END, tracker: LiveTracker | None = None
+) -> DataFrame:
     """Every active vehicle's position and assignment, including those the map hides for an unknown trip."""
-    active = Inputs(spark, data_dir).vehicles(as_of).where("active")
+    active = Inputs(spark, data_dir).vehicles(as_of, tracker).where("active")
     return active.select(*REPORT, "lat", "lon", *tracking.ASSIGNMENT)
 
 
-def tracked_vehicle_count(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+def tracked_vehicle_count(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END, tracker: LiveTracker | None = None
+) -> DataFrame:
     """Per city, the vehicles ever tracked, active now and shown on the live map."""
     data = Inputs(spark, data_dir)
-    return live.vehicle_counts(data.vehicles(as_of), data["agencies"], data.labelled_trips())
+    return live.vehicle_counts(data.vehicles(as_of, tracker), data["agencies"], data.labelled_trips())
 
 
 def movement_filter_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +120,6 @@ def stop_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_fault_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the vehicle ids that several units share, and the clocks that run ahead."""
-    return audits.vehicle_faults(Inputs(spark, data_dir).reports(["trip_id"]))
+    data = Inputs(spark, data_dir)
+    pings = identified_pings(data.messages(), data["agencies"], ["trip_id", "lat", "lon"])
+    return audits.vehicle_faults(pings)

@@ -4,13 +4,12 @@ Ids and colours stay text, so ``0072`` and ``001E50`` never turn into numbers. A
 empty cell and a bad number all give null, and the row stays.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint import schemas
 from timepoint.functions.labels import non_empty
+from timepoint.workspace import materialize
 
 FILE_COLUMNS = {
     table: {name: kind for name, kind in columns.items() if name != "agency"}
@@ -22,8 +21,8 @@ FILE_COLUMNS = {
         "shapes": schemas.SHAPES,
     }.items()
 }
+RELEASE = {"agency": "string", "release_id": "bigint", "published_at": "timestamp"}
 
-_RELEASE = ["agency", "release_id", "published_at"]
 _CELL_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _NUMBER = {
     "int": r"\A *[0-9]{1,9} *\z",
@@ -31,38 +30,61 @@ _NUMBER = {
 }
 
 
-def read_gtfs_file(spark: SparkSession, folder: str, table: str, agency: str) -> DataFrame:
-    """Read ``<table>.txt`` of an unpacked feed. Spark splits a large file over many tasks."""
-    cells = spark.read.csv(f"{folder}/{table}.txt", header=True, escape='"')
-    absent = F.lit(None).cast("string")
-    texts = {name: F.col(name) if name in cells.columns else absent for name in FILE_COLUMNS[table]}
-    return cells.select(F.lit(agency).alias("agency"), *_typed_columns(table, texts))
+def read_release_folders(releases: DataFrame, root: str, table: str) -> DataFrame:
+    """The typed rows of ``<table>.txt`` in unpacked feeds at or below ``root``. A feed may lack the file.
+
+    ``releases`` gives the ``agency``, ``release_id`` and ``published_at`` of each ``folder``, by its own
+    name. Spark splits a large file over many tasks, and each line then finds its file's header by a join.
+    """
+    reader = releases.sparkSession.read.options(pathGlobFilter=f"{table}.txt", recursiveFileLookup=True)
+    lines = materialize(
+        reader.text(root, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("no"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+    )
+    escaped_folder = F.replace(F.regexp_extract("file", "([^/]*)/[^/]*$", 1), F.lit("+"), F.lit("%2B"))
+    headers = materialize(
+        lines.groupBy("file")
+        .agg(F.min("no").alias("header_no"), F.min_by("line", "no").alias("content"))
+        .withColumn("folder", F.url_decode(escaped_folder))
+        .join(releases, "folder")
+        .transform(_with_places, table)
+        .select("file", "header_no", *RELEASE, "places")
+    )
+    return _typed_rows(lines.join(headers, "file").where("no > header_no"), table)
 
 
 def parse_release_files(files: DataFrame, table: str) -> DataFrame:
-    """The typed rows of every ``<table>.txt`` among files whose text is in ``content``.
+    """The typed rows of every ``<table>.txt`` among files whose text is in ``content``."""
+    lines = (
+        _with_places(files.where(F.col("file_name") == f"{table}.txt"), table)
+        .select(*RELEASE, "places", F.posexplode(F.split("content", "\r?\n")).alias("no", "line"))
+        .where("no > 0")
+    )
+    return _typed_rows(lines, table)
+
 
-    Column order differs from file to file, and Spark's CSV reader binds a schema by position. So
-    each file's header is looked up once, and its lines are then read by those places.
+def _with_places(files: DataFrame, table: str) -> DataFrame:
+    """Add the ``places`` of the table's columns in the header with which ``content`` starts.
+
+    Column order differs from file to file, and Spark's CSV reader binds a schema by position.
     """
-    names = list(FILE_COLUMNS[table])
     header = F.transform(_cells(F.regexp_extract("content", "\\A\ufeff?([^\r\n]*)", 1)), _unquote)
-    places = [F.nullifzero(F.array_position("header", name).cast("int")) for name in names]
-    lines = (
-        files.where(F.col("file_name") == f"{table}.txt")
-        .withColumn("header", header)
-        .withColumn("places", F.array(*places))
-        .select(*_RELEASE, "places", F.posexplode(F.split("content", "\r?\n")).alias("no", "line"))
-        .where("no > 0 AND line <> ''")
+    places = [F.nullifzero(F.array_position("header", name).cast("int")) for name in FILE_COLUMNS[table]]
+    return files.withColumn("header", header).withColumn("places", F.array(*places))
+
+
+def _typed_rows(lines: DataFrame, table: str) -> DataFrame:
+    columns, places = FILE_COLUMNS[table], F.col("places")
+    texts = {name: _unquote(F.try_element_at("cells", places[at])) for at, name in enumerate(columns)}
+    return (
+        lines.where("line <> ''")
         .withColumn("cells", _cells(F.col("line")))
+        .withColumns(texts)
+        .select(*RELEASE, *(_typed(F.col(name), kind).alias(name) for name, kind in columns.items()))
     )
-    picked = lines.withColumns(
-        {
-            name: _unquote(F.try_element_at("cells", F.col("places")[index]))
-            for index, name in enumerate(names)
-        }
-    )
-    return picked.select(*_RELEASE, *_typed_columns(table, {name: F.col(name) for name in names}))
 
 
 def _cells(line: Column) -> Column:
@@ -74,10 +96,6 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.like('"%"'), inner).otherwise(cell)
 
 
-def _typed_columns(table: str, texts: Mapping[str, Column]) -> list[Column]:
-    return [_typed(texts[name], kind).alias(name) for name, kind in FILE_COLUMNS[table].items()]
-
-
 def _typed(text: Column, kind: str) -> Column:
     if kind == "string":
         return non_empty(text)

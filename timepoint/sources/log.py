@@ -1,26 +1,25 @@
 """The position log, kept in Parquet files or in Kafka. Both give the columns of ``POSITION_LOG``."""
 
-import json
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import floor_to
-from timepoint.operators.partitioning import any_of, few_rows, spread
+from timepoint.operators.partitioning import broadcast_if_small, spread
 from timepoint.operators.sequences import with_sum_before
 from timepoint.schemas import LOG_PARTITION, MESSAGE, POSITION_LOG
 from timepoint.sources.dataset import read_parquet, stream_parquet
 from timepoint.sources.tables import ParquetTable
+from timepoint.workspace import exists, materialize, release
 
-# Kafka's code for "the oldest message that is still there".
-EARLIEST = -2
+# Kafka's codes for the oldest message that is still there, and for the end of a partition.
+EARLIEST, LATEST = -2, -1
 
-_MAX_PARTITIONS = 100_000
+_END_OFFSETS = {"topic": "string", "partition": "bigint", "end_offset": "bigint"}
+_SKIPPED_SPANS = 128
 
 
 @dataclass(frozen=True)
@@ -34,36 +33,31 @@ class ParquetLog:
 
     def read(self) -> DataFrame:
         """All retained messages."""
-        return read_parquet(self.spark, self.path, POSITION_LOG)
+        return read_parquet(self.spark, self.path, POSITION_LOG).select(*POSITION_LOG)
+
+    def read_from(self, starts: DataFrame) -> DataFrame:
+        """At least the messages from each partition's ``start_offset`` on, and all of other partitions."""
+        return self.read().where(_not_before(starts))
 
     def read_ranges(self, ranges: DataFrame) -> DataFrame:
         """The retained messages from each partition's ``start_offset`` up to its ``end_offset``."""
-        messages = spread(self.read(), *MESSAGE)
-        partitions = few_rows(ranges.select("topic", "start_offset"))
-        if partitions is not None:
-            # Few enough to broadcast. A literal floor per topic also lets the scan skip what has been read.
-            floors = (next(starts) for _, starts in groupby(partitions, key=itemgetter("topic")))
-            topic, offset = F.col("topic"), F.col("offset")
-            messages = messages.where(any_of([(topic == name) & (offset >= low) for name, low in floors]))
-            ranges = F.broadcast(ranges)
         return (
-            messages.join(ranges, LOG_PARTITION)
+            spread(self.read_from(ranges), *MESSAGE)
+            .join(broadcast_if_small(ranges), LOG_PARTITION)
             .where("offset >= start_offset AND offset < end_offset")
             .select(*POSITION_LOG)
         )
 
     def read_stream(self) -> DataFrame:
         """The messages as a stream, from the oldest or from where a checkpoint left off."""
-        return stream_parquet(self.spark, self.path, POSITION_LOG, self.files_per_batch)
+        return stream_parquet(self.spark, self.path, POSITION_LOG, self.files_per_batch).select(*POSITION_LOG)
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Append ``topic``, ``logged_at`` and ``value``, to a log that is new or has a folder per topic.
+    def address(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Give each ``topic``, ``logged_at`` and ``value`` its place in the log, ready for ``publish``.
 
         The messages have no key, so they are dealt out over the topic's partitions. Their offsets
         continue after the stored ones, by ``logged_at`` and then by ``order``.
         """
-        table = ParquetTable(self.spark, self.path, POSITION_LOG, MESSAGE, ["topic"])
-        ends = table.read().groupBy(LOG_PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
         partition = F.pmod(F.xxhash64(*order), F.lit(self.partitions_per_topic))
         minute = floor_to(F.unix_seconds("logged_at"), 60)
         numbered = with_sum_before(
@@ -75,7 +69,39 @@ class ParquetLog:
             "earlier",
         )
         offset = F.zeroifnull("end_offset") + F.col("earlier")
-        table.append(numbered.join(ends, LOG_PARTITION, "left").withColumn("offset", offset))
+        placed = numbered.join(self._end_offsets(), LOG_PARTITION, "left").withColumn("offset", offset)
+        return placed.select(*POSITION_LOG)
+
+    def publish(self, addressed: DataFrame, again: bool = False) -> None:
+        """Append stored, addressed messages; if this is tried ``again``, only those that are missing.
+
+        The new end offsets are saved first, so a failure can leave a hole but never reuses an offset.
+        """
+        ends = addressed.selectExpr(*LOG_PARTITION, "offset + 1 AS end_offset").union(self._end_offsets())
+        ends = ends.groupBy(LOG_PARTITION).agg(F.max("end_offset").alias("end_offset"))
+        if self._table.exists():
+            ends = materialize(ends)
+        ends.write.parquet(self._ends_path, "overwrite")
+        release(ends)
+        if again:
+            starts = addressed.groupBy(LOG_PARTITION).agg(F.min("offset").alias("start_offset"))
+            addressed = addressed.join(self.read_from(starts), MESSAGE, "left_anti")
+        self._table.append(addressed.withColumn("log", F.col("topic")))
+
+    @property
+    def _table(self) -> ParquetTable:
+        # The topic also stays inside the files, where a filter on topic and offset can skip row groups.
+        return ParquetTable(self.spark, self.path, {**POSITION_LOG, "log": "string"}, MESSAGE, ["log"])
+
+    @property
+    def _ends_path(self) -> str:
+        return f"{self.path}/_meta/end_offsets"
+
+    def _end_offsets(self) -> DataFrame:
+        """The saved ends. Only a log that has none, or lost them in a failure, is scanned for them."""
+        if exists(self.spark, f"{self._ends_path}/_SUCCESS"):
+            return read_parquet(self.spark, self._ends_path, _END_OFFSETS)
+        return self._table.read().groupBy(LOG_PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
 
 
 @dataclass(frozen=True)
@@ -92,6 +118,12 @@ class KafkaLog:
         """All retained messages."""
         return self._load(self.spark.read, {"subscribe": ",".join(self.topics)})
 
+    def read_from(self, starts: DataFrame) -> DataFrame:
+        """The messages from each partition's ``start_offset`` on, and all of other partitions."""
+        listed = self._partitions().join(starts.select(*LOG_PARTITION, "start_offset"), LOG_PARTITION, "left")
+        ranges = listed.fillna({"start_offset": EARLIEST}).withColumn("end_offset", F.lit(LATEST))
+        return self.read_ranges(ranges)
+
     def read_ranges(self, ranges: DataFrame) -> DataFrame:
         """The retained messages from each partition's ``start_offset`` up to its ``end_offset``."""
         return self._load(self.spark.read, kafka_range_options(ranges))
@@ -101,15 +133,25 @@ class KafkaLog:
         selection = {"subscribe": ",".join(self.topics), "startingOffsets": self.stream_from}
         return self._load(self.spark.readStream, selection)
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Send each ``value`` to its ``topic`` without a key."""
-        (
-            messages.sortWithinPartitions("logged_at", *order)
-            .select("topic", "value")
-            .write.format("kafka")
-            .options(**self._connection())
-            .save()
-        )
+    def address(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Put the messages in order. The brokers choose their partitions and offsets."""
+        return messages.sortWithinPartitions("logged_at", *order).select("topic", "value")
+
+    def publish(self, addressed: DataFrame, again: bool = False) -> None:
+        """Send each ``value`` to its ``topic`` without a key. If this is tried ``again``, some may repeat."""
+        addressed.write.format("kafka").options(**self._connection()).save()
+
+    def _partitions(self) -> DataFrame:
+        """The topics' current partitions, all of which a reader must name to give any an offset."""
+        settings = {name.removeprefix("kafka."): value for name, value in self._connection().items()}
+        admin = self.spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+        try:
+            topics = admin.describeTopics(list(self.topics)).allTopicNames().get()
+            counts = [(topic, topics[topic].partitions().size()) for topic in self.topics]
+        finally:
+            admin.close()
+        listed = self.spark.createDataFrame(counts, "topic string, count bigint")
+        return listed.selectExpr("topic", "explode(sequence(0, count - 1)) AS partition")
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -133,30 +175,42 @@ def open_log(spark: SparkSession, log: str | PositionLog) -> PositionLog:
     return ParquetLog(spark, log) if isinstance(log, str) else log
 
 
-def list_partitions(ranges: DataFrame) -> list[Row]:
-    """Fetch a table that has one row per log partition, sorted."""
-    partitions = few_rows(ranges, _MAX_PARTITIONS)
-    if partitions is None:
-        raise ValueError(f"cannot list more than {_MAX_PARTITIONS} log partitions")
-    return partitions
-
-
-def offsets_json(partitions: Iterable[Row], column: str) -> str:
-    """Offsets as JSON from topic to partition to offset, the form that Kafka readers take."""
-    offsets = defaultdict(dict)
-    for row in partitions:
-        offsets[row["topic"]][str(row["partition"])] = row[column]
-    return json.dumps(offsets)
+def offsets_json(column: str) -> Column:
+    """An aggregate over one topic: JSON from topic to partition to offset, as Kafka readers take it."""
+    offsets = F.map_from_entries(F.sort_array(F.collect_list(F.struct("partition", column))))
+    return F.to_json(F.create_map("topic", offsets))
 
 
 def kafka_range_options(ranges: DataFrame) -> dict[str, str]:
     """Reader options that select exactly the given offset ranges."""
-    partitions = list_partitions(ranges)
-    assigned = defaultdict(list)
-    for row in partitions:
-        assigned[row["topic"]].append(row["partition"])
-    return {
-        "assign": json.dumps(assigned),
-        "startingOffsets": offsets_json(partitions, "start_offset"),
-        "endingOffsets": offsets_json(partitions, "end_offset"),
-    }
+    per_topic = ranges.groupBy("topic").agg(
+        F.to_json(F.create_map("topic", F.sort_array(F.collect_list("partition")))).alias("assign"),
+        offsets_json("start_offset").alias("startingOffsets"),
+        offsets_json("end_offset").alias("endingOffsets"),
+    )
+    topics, options = per_topic.collect(), per_topic.columns[1:]
+    return {name: "{" + ",".join(topic[name][1:-1] for topic in topics) + "}" for name in options}
+
+
+def _not_before(starts: DataFrame) -> Column:
+    """A filter of bounded size with which a scan skips messages below their partition's start.
+
+    Neighbouring partitions share a clause, as many as it takes, with the least of their starts. A clause
+    never covers a partition without a start, and those that skip most come first.
+    """
+    starts = starts.where("start_offset > 0")
+    width = starts.count() // _SKIPPED_SPANS + 1
+    unbroken = F.col("partition") - F.row_number().over(Window.partitionBy("topic").orderBy("partition"))
+    spans = (
+        starts.withColumn("run", unbroken)
+        .groupBy("topic", "run", F.floor(F.col("partition") / width))
+        .agg(F.min("partition"), F.max("partition"), F.min("start_offset").alias("floor"))
+        .orderBy(F.desc("floor"))
+        .take(_SKIPPED_SPANS)
+    )
+    skipped = defaultdict(list)
+    for topic, _, _, first, last, floor in spans:
+        literal = f"string(X'{topic.encode().hex()}')"
+        skipped[literal].append(f"partition >= {first} AND partition <= {last} AND offset < {floor}")
+    clauses = (f"topic = {literal} AND ({' OR '.join(own)})" for literal, own in skipped.items())
+    return ~F.expr(" OR ".join(clauses) or "false")

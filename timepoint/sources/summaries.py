@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.operators.partitioning import restrict_to
+from timepoint.operators.partitioning import prune_to
 from timepoint.schemas import Columns
 from timepoint.sources.tables import ParquetTable
 from timepoint.workspace import concurrently
@@ -67,13 +67,17 @@ class SummaryStore(ABC):
         """Append the rows whose key is absent."""
 
     @abstractmethod
-    def replace_days(self, summaries: DataFrame) -> None:
-        """Replace every agency day that occurs in ``summaries``, and no other."""
+    def replace(self, days: DataFrame, summaries: DataFrame) -> None:
+        """Replace each ``agency`` and ``date`` by its summaries, which may be none."""
 
     @abstractmethod
     def scan(self, level: Level) -> DataFrame:
         """One table. Filters on it are evaluated by the storage."""
 
+    def replace_days(self, summaries: DataFrame) -> None:
+        """Replace every agency day that occurs in ``summaries``, and no other."""
+        self.replace(AGENCY_LEVEL.pick(summaries).select("agency", "date"), summaries)
+
     def read(
         self,
         level: Level,
@@ -114,8 +118,7 @@ class ParquetSummaries(SummaryStore):
     def add_missing(self, summaries: DataFrame) -> None:
         self._on_all_levels(lambda level: self.table(level).insert_missing(level.pick(summaries)))
 
-    def replace_days(self, summaries: DataFrame) -> None:
-        days = AGENCY_LEVEL.pick(summaries).select("agency", "date")
+    def replace(self, days: DataFrame, summaries: DataFrame) -> None:
         self._on_all_levels(lambda level: self.table(level).replace(days, level.pick(summaries)))
 
     def scan(self, level: Level) -> DataFrame:
@@ -161,13 +164,12 @@ class JdbcSummaries(SummaryStore):
         self.create()
         for level in LEVELS:
             rows = level.pick(summaries)
-            stored = restrict_to(self.scan(level), rows.select("date"))
+            stored = prune_to(self.scan(level), rows.select("date"))
             missing = rows.join(stored, list(level.key), "left_anti")
             missing.write.jdbc(self.url, level.table, "append", self._options())
 
-    def replace_days(self, summaries: DataFrame) -> None:
+    def replace(self, days: DataFrame, summaries: DataFrame) -> None:
         self.create()
-        days = AGENCY_LEVEL.pick(summaries).select("agency", "date")
         with self._transaction() as connection:
             deletes = [
                 connection.prepareStatement(
@@ -179,7 +181,9 @@ class JdbcSummaries(SummaryStore):
                 for delete in deletes:
                     delete.setString(1, agency)
                     delete.setDate(2, day)
-                    delete.executeUpdate()
+                    delete.addBatch()
+            for delete in deletes:
+                delete.executeBatch()
         self.add_missing(summaries)
 
     def scan(self, level: Level) -> DataFrame:

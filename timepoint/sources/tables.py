@@ -1,12 +1,12 @@
 """Appends, replacements and upserts on partitioned Parquet tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.operators.partitioning import restrict_to
+from timepoint.operators.partitioning import prune_to
 from timepoint.schemas import Columns
 from timepoint.sources.dataset import read_parquet
 from timepoint.workspace import exists
@@ -44,10 +44,10 @@ class ParquetTable:
         return restore_empty_partitions(stored, self.partition_by).selectExpr(*self.columns)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions into which ``rows`` fall."""
+        """The stored rows of the partitions into which ``rows`` fall, and now and then of another."""
         if not self.exists():
             return self._no_rows()
-        return restrict_to(self.read(), rows.select(*self.partition_by))
+        return prune_to(self.read(), rows.select(*self.partition_by))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, whatever is stored."""
@@ -76,11 +76,6 @@ class ParquetTable:
         kept = _without(self.read_partitions_of(rows), rows, key or self.key)
         self.overwrite_partitions(kept.unionByName(self._conform(rows)))
 
-    def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> None:
-        """Store what ``settle`` makes of the new rows together with the stored ones."""
-        both = self.read_partitions_of(rows).unionByName(self._conform(rows))
-        self.overwrite_partitions(settle(both))
-
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Store rows in place of all that match ``scope``, which may leave some with no successor.
 

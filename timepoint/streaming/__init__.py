@@ -2,6 +2,5 @@
 
 Pings can be hours late and vehicle clocks can be decades off, so an event-time watermark would
 lose data. These jobs keep what they must remember in partitioned tables instead of executor
-memory, and each micro-batch reads and rewrites only the partitions that it touches. The exception
-is the lag monitor: it goes by the log's own clock, which a watermark can trust.
+memory. Each micro-batch reads only the partitions that it touches, and appends only what changed.
 """

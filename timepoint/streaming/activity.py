@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.clock import HOUR, date_of, floor_to
 from timepoint.plans.pings import decode_pings, is_stopped
 from timepoint.schemas import ROUTE_WINDOW
-from timepoint.sources.tables import ParquetTable
-from timepoint.streaming.runner import Journal, LogStreamJob
+from timepoint.streaming.runner import Journal, LogStreamJob, SettledTable
 from timepoint.workspace import materialize
 
 _WINDOW_COUNTS = {
@@ -28,26 +27,28 @@ class RouteActivity(LogStreamJob):
     window_s: int = 300
 
     @property
-    def windows(self) -> ParquetTable:
+    def windows(self) -> SettledTable:
         """The counts, partitioned by the UTC date on which a window starts."""
         columns = {**_WINDOW_COUNTS, "vehicles": "bigint", "utc_date": "date"}
-        return ParquetTable(self.spark, self.output, columns, ROUTE_WINDOW, ["utc_date"])
+        return self.versioned_table(self.output, columns, ROUTE_WINDOW, ["utc_date"])
 
     @property
-    def tallies(self) -> ParquetTable:
+    def tallies(self) -> SettledTable:
         """The counts per vehicle, from which distinct vehicles are counted without holding a set."""
         columns = {**_WINDOW_COUNTS, "vehicle_id": "string", "hour_start": "bigint"}
-        return self.state_table("tallies", columns, [*ROUTE_WINDOW, "vehicle_id"], ["hour_start"])
+        key = [*ROUTE_WINDOW, "vehicle_id"]
+        return self.versioned_table(self.state_path("tallies"), columns, key, ["hour_start"])
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("utc_date")
+        return self.windows.read().drop("utc_date", "version")
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
         tallies = journal.record(rows, self._tallies_of_changed_windows)
-        self.tallies.upsert(tallies)
+        self.tallies.add(journal.stamp(tallies), journal)
         vehicles = F.count("vehicle_id").alias("vehicles")
         counts = tallies.groupBy(ROUTE_WINDOW).agg(*_summed_counts(), vehicles)
-        self.windows.upsert(counts.withColumn("utc_date", date_of(F.col("window_start"))))
+        dated = counts.withColumn("utc_date", date_of(F.col("window_start")))
+        self.windows.add(journal.stamp(dated), journal)
 
     def _tallies_of_changed_windows(self, messages: DataFrame) -> DataFrame:
         per_vehicle = [*ROUTE_WINDOW, "hour_start", "vehicle_id"]
@@ -65,8 +66,7 @@ class RouteActivity(LogStreamJob):
             .groupBy(per_vehicle)
             .agg(*_summed_counts())
         )
-        changed = new.select(ROUTE_WINDOW).distinct()
-        earlier = self.tallies.read_partitions_of(new).join(changed, ROUTE_WINDOW, "left_semi")
+        earlier = self.tallies.read_matching(new.select(*ROUTE_WINDOW, "hour_start")).drop("version")
         return new.unionByName(earlier).groupBy(per_vehicle).agg(*_summed_counts())
 
 

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.clock import date_of, floor_to, local_date
 from timepoint.jobs.delays import BY_AGENCY_DAY, fact_table
-from timepoint.operators.partitioning import restrict_to, spread
-from timepoint.plans.delays import TIME_TEXTS, dated_facts, delay_facts, settle_arrivals
-from timepoint.plans.rollups import agency_days
+from timepoint.operators.partitioning import prune_to, spread
+from timepoint.plans import delays
+from timepoint.plans.delays import FACT_PRECEDENCE, TIME_TEXTS
 from timepoint.plans.trends import LATE_S, measured_on_routes
-from timepoint.schemas import ARRIVAL, FACTS, ROUTE_WINDOW, STOP_TIMES
-from timepoint.sources.dataset import read_parquet, stream_parquet
+from timepoint.schemas import ARRIVAL, FACTS, ROUTE_WINDOW, TRIP
+from timepoint.sources.dataset import stream_parquet
+from timepoint.sources.network_store import NetworkStore, read_timetable
 from timepoint.sources.summaries import AGENCY_LEVEL
 from timepoint.sources.tables import ParquetTable
-from timepoint.streaming.runner import Journal, LogStreamJob, StreamJob
+from timepoint.streaming.runner import Journal, LogStreamJob, SettledTable, StreamJob
 from timepoint.workspace import materialize
 
 DELAY_WINDOWS = {
@@ -31,6 +32,8 @@ DELAY_WINDOWS = {
 AGENCY_DAYS = {**AGENCY_LEVEL.key, "arrivals": "bigint", **AGENCY_LEVEL.measures}
 
 _COUNTED_FACTS = {name: kind for name, kind in FACTS.items() if name not in TIME_TEXTS}
+_TRIP_DAY = {"agency": "string", "day": "date", "trip_id": "string"}
+_MOMENTS = {"arrivals": "bigint", "measured": "bigint", "mean": "double", "variance": "double"}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -40,12 +43,17 @@ class TimetableStreamJob(LogStreamJob):
     They are read anew for each micro-batch, so a new release takes effect without a restart.
     """
 
-    timetable: str
+    timetable: str | NetworkStore
 
     def facts_of(self, messages: DataFrame) -> DataFrame:
-        """One materialized fact per arrival among the messages."""
-        stop_times = read_parquet(self.spark, self.timetable, STOP_TIMES)
-        return materialize(delay_facts(messages, self.agencies, stop_times))
+        """One fact per arrival among the messages, from the timetable rows of just their trips."""
+        arrivals = materialize(delays.first_arrivals(delays.stopped_pings(messages, self.agencies)))
+        stop_times = prune_to(read_timetable(self.spark, self.timetable), arrivals.select(TRIP))
+        return delays.measure_arrivals(arrivals, stop_times)
+
+    def earliest_facts(self, path: str) -> SettledTable:
+        """A fact table in which each arrival's earliest record counts."""
+        return SettledTable(fact_table(self.spark, path), FACT_PRECEDENCE, self.compact_every)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -56,10 +64,10 @@ class DelayFactStream(TimetableStreamJob):
     """
 
     def result(self) -> DataFrame:
-        return fact_table(self.spark, self.output).read()
+        return self.earliest_facts(self.output).read()
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
-        fact_table(self.spark, self.output).merge(self.facts_of(rows), settle_arrivals)
+        self.earliest_facts(self.output).add(self.facts_of(rows), journal)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -74,38 +82,43 @@ class DelayBoard(TimetableStreamJob):
     slide_s: int = 300
 
     @property
-    def windows(self) -> ParquetTable:
-        """The board, partitioned by the UTC date on which a window starts."""
-        return ParquetTable(self.spark, self.output, DELAY_WINDOWS, ROUTE_WINDOW, ["utc_date"])
+    def windows(self) -> SettledTable:
+        """The board, by the UTC date on which a window starts. One that lost all its arrivals has 0."""
+        return self.versioned_table(self.output, DELAY_WINDOWS, ROUTE_WINDOW, ["utc_date"])
 
     @property
-    def facts(self) -> ParquetTable:
+    def facts(self) -> SettledTable:
         """The arrivals counted so far."""
-        return self.state_table("facts", FACTS, ARRIVAL, BY_AGENCY_DAY)
+        return self.earliest_facts(self.state_path("facts"))
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("utc_date")
+        return self.windows.read().where("arrivals > 0").drop("utc_date", "version")
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
         records = journal.record(rows, self._new_and_rival_facts)
-        self.facts.upsert(settle_arrivals(records))
-        changed = self._into_windows(records).select(*ROUTE_WINDOW, "utc_date").distinct()
+        self.facts.add(records.where("is_new"), journal)
+        changed = materialize(self._into_windows(records).select(*ROUTE_WINDOW, "utc_date").distinct())
         board = (
-            self._into_windows(self.facts.read_partitions_of(self._local_days(changed)))
-            .join(changed, changed.columns, "left_semi")
+            changed.join(self._into_windows(self._facts_around(changed)), changed.columns, "left")
             .groupBy(changed.columns)
             .agg(
-                F.count("*").alias("arrivals"),
+                F.count("delay_seconds").alias("arrivals"),
                 F.avg("delay_seconds").alias("mean_delay"),
                 F.max("delay_seconds").alias("max_delay"),
                 F.count_if(F.col("delay_seconds") > LATE_S).alias("late"),
             )
         )
-        self.windows.replace(changed, board)
+        self.windows.add(journal.stamp(board), journal)
 
     def _new_and_rival_facts(self, messages: DataFrame) -> DataFrame:
-        new = self.facts_of(messages)
-        return new.unionByName(self.facts.read_partitions_of(new).join(new, ARRIVAL, "left_semi"))
+        new = materialize(self.facts_of(messages).withColumn("is_new", F.lit(True)))
+        return new.unionByName(self.facts.read_matching(new.select(ARRIVAL)), allowMissingColumns=True)
+
+    def _facts_around(self, windows: DataFrame) -> DataFrame:
+        """The arrivals with any record in the windows. The rest of their days is not shuffled."""
+        records = self.facts.records.read_partitions_of(self._local_days(windows))
+        inside = prune_to(self._into_windows(records), windows.select(ROUTE_WINDOW))
+        return self.facts.read_matching(materialize(inside.select(ARRIVAL).distinct()))
 
     def _into_windows(self, facts: DataFrame) -> DataFrame:
         timestamp = F.col("timestamp")
@@ -127,24 +140,61 @@ class DelayBoard(TimetableStreamJob):
 
 @dataclass(frozen=True, kw_only=True)
 class AgencySummaryStream(StreamJob):
-    """Keeps the daily agency summary current as files land in the fact table at ``archive``."""
+    """Keeps the daily agency summary current as files land in the fact table at ``archive``.
+
+    Only the trips that a file touches are settled again. A day is then pooled from one row per trip.
+    """
 
     archive: str
     files_per_batch: int | None = None
 
     @property
-    def summary(self) -> ParquetTable:
+    def summary(self) -> SettledTable:
         """One row per agency and date."""
-        return ParquetTable(self.spark, self.output, AGENCY_DAYS, list(AGENCY_LEVEL.key), ["agency"])
+        return self.versioned_table(self.output, AGENCY_DAYS, list(AGENCY_LEVEL.key), ["agency"])
+
+    @property
+    def arrivals(self) -> SettledTable:
+        """The arrivals counted so far."""
+        records = ParquetTable(self.spark, self.state_path("arrivals"), _COUNTED_FACTS, ARRIVAL, ["day"])
+        precedence = [name for name in FACT_PRECEDENCE if name in _COUNTED_FACTS]
+        return SettledTable(records, precedence, self.compact_every)
+
+    @property
+    def trips(self) -> SettledTable:
+        """The count, mean and variance of each trip's delays on each day."""
+        return self.versioned_table(self.state_path("trips"), _TRIP_DAY | _MOMENTS, list(_TRIP_DAY), ["day"])
 
     def source(self) -> DataFrame:
         return stream_parquet(self.spark, self.archive, _COUNTED_FACTS, self.files_per_batch)
 
     def result(self) -> DataFrame:
-        return self.summary.read()
+        return self.summary.read().drop("version")
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
-        arrivals = self.state_table("arrivals", _COUNTED_FACTS, ARRIVAL, ["day"])
-        arrivals.merge(dated_facts(spread(rows, *ARRIVAL)), settle_arrivals)
-        touched = restrict_to(arrivals.read(), dated_facts(rows).select("day", "agency"))
-        self.summary.upsert(materialize(agency_days(touched)))
+        new = delays.dated_facts(rows)
+        self.arrivals.add(self.arrivals.settle(spread(new, *ARRIVAL)), journal)
+        touched = materialize(new.select(*_TRIP_DAY).distinct())
+        moments = (
+            self.arrivals.read_matching(touched)
+            .groupBy(*_TRIP_DAY)
+            .agg(F.count("*"), F.count("delay_seconds"), F.avg("delay_seconds"), F.var_pop("delay_seconds"))
+        )
+        self.trips.add(journal.stamp(moments.toDF(*_TRIP_DAY, *_MOMENTS)), journal)
+        days = _pooled_days(materialize(self.trips.read_matching(touched.select(BY_AGENCY_DAY))))
+        self.summary.add(journal.stamp(days), journal)
+
+
+def _pooled_days(trips: DataFrame) -> DataFrame:
+    """A day's variance is that within its trips plus that between their means."""
+    mean = F.expr("try_divide(sum(measured * mean), sum(measured)) AS mean_delay")
+    squares = "sum(measured * (variance + pow(mean - mean_delay, 2)))"
+    return (
+        trips.join(materialize(trips.groupBy(BY_AGENCY_DAY).agg(mean)), BY_AGENCY_DAY)
+        .groupBy("agency", F.col("day").alias("date"), "mean_delay")
+        .agg(
+            F.sum("arrivals").alias("arrivals"),
+            F.count("*").alias("total_trips"),
+            F.expr(f"sqrt(try_divide({squares}, sum(measured) - 1)) AS std_delay"),
+        )
+    )

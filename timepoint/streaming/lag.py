@@ -5,66 +5,56 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.clock import date_of
+from timepoint.functions.clock import date_of, floor_to
 from timepoint.plans.pings import decode_pings
 from timepoint.plans.tracking import LIVE_RULES, is_trackable
-from timepoint.sources.log import PositionLog, open_log
-from timepoint.sources.tables import ParquetTable
-from timepoint.streaming.runner import Journal, StreamJob
+from timepoint.streaming.runner import Journal, LogStreamJob, SettledTable
 from timepoint.workspace import materialize
 
-LAG_WINDOWS = {
-    "agency": "string",
-    "window_start": "bigint",
-    "messages": "bigint",
-    "untrackable": "bigint",
-    "stale": "bigint",
-    "ahead": "bigint",
-    "mean_lag": "double",
-    "utc_date": "date",
-}
+_WINDOW = {"agency": "string", "window_start": "bigint", "utc_date": "date"}
+_COUNTS = ["messages", "untrackable", "stale", "ahead"]
+_SUMS = dict.fromkeys([*_COUNTS, "timely", "timely_lag"], "bigint")
 
 
 @dataclass(frozen=True, kw_only=True)
-class FeedLagMonitor(StreamJob):
+class FeedLagMonitor(LogStreamJob):
     """Counts messages in tumbling windows of log time, to show why a live map is emptying.
 
     A message is ``stale`` if its timestamp is more than ``tolerance_s`` behind the log's clock, and
-    ``ahead`` if it is that far in front; ``mean_lag`` is over the others. Open windows are Spark state,
-    which the watermark frees once the log has moved on by ``partition_drift``.
+    ``ahead`` if it is that far in front; ``mean_lag`` is over the others. No window ever closes, so a topic
+    counts however far it is behind the rest.
     """
 
-    log: str | PositionLog
-    agencies: DataFrame
-    window: str = "5 minutes"
-    partition_drift: str = "1 hour"
+    window_s: int = 300
     tolerance_s: int = LIVE_RULES.lease_s
 
     @property
-    def windows(self) -> ParquetTable:
-        """The counts, partitioned by the UTC date on which a window starts."""
-        return ParquetTable(self.spark, self.output, LAG_WINDOWS, ["agency", "window_start"], ["utc_date"])
+    def windows(self) -> SettledTable:
+        """The sums, partitioned by the UTC date on which a window starts."""
+        return self.versioned_table(self.output, _WINDOW | _SUMS, list(_WINDOW), ["utc_date"])
 
-    def source(self) -> DataFrame:
-        messages = open_log(self.spark, self.log).read_stream()
-        lag = F.unix_seconds("logged_at") - F.col("timestamp")
-        return (
+    def result(self) -> DataFrame:
+        mean_lag = F.try_divide("timely_lag", "timely").alias("mean_lag")
+        return self.windows.read().select("agency", "window_start", *_COUNTS, mean_lag)
+
+    def process(self, rows: DataFrame, journal: Journal) -> None:
+        self.windows.add(journal.stamp(journal.record(rows, self._sums_of_changed_windows)), journal)
+
+    def _sums_of_changed_windows(self, messages: DataFrame) -> DataFrame:
+        logged = F.unix_seconds("logged_at")
+        start, lag = floor_to(logged, self.window_s), logged - F.col("timestamp")
+        timely_lag = F.when(F.abs(lag) <= self.tolerance_s, lag)
+        new = materialize(
             decode_pings(messages, self.agencies, ["vehicle_id", "timestamp", "lat", "lon"])
-            .withWatermark("logged_at", self.partition_drift)
-            .groupBy("agency", F.window("logged_at", self.window))
+            .groupBy("agency", start.alias("window_start"), date_of(start).alias("utc_date"))
             .agg(
                 F.count("*").alias("messages"),
                 F.count_if(~is_trackable()).alias("untrackable"),
                 F.count_if(lag > self.tolerance_s).alias("stale"),
                 F.count_if(lag < -self.tolerance_s).alias("ahead"),
-                F.avg(F.when(F.abs(lag) <= self.tolerance_s, lag)).alias("mean_lag"),
+                F.count(timely_lag).alias("timely"),
+                F.sum(timely_lag).alias("timely_lag"),
             )
         )
-
-    def result(self) -> DataFrame:
-        return self.windows.read().drop("utc_date")
-
-    def process(self, rows: DataFrame, journal: Journal) -> None:
-        start = F.unix_seconds("window.start")
-        changed = rows.withColumns({"window_start": start, "utc_date": date_of(start)})
-        self.windows.upsert(materialize(changed))
+        both = new.unionByName(self.windows.read_matching(new.select(*_WINDOW)).drop("version"))
+        return both.groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _SUMS))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from timepoint.jobs.ingest import publish_feeds
+from timepoint.jobs.ingest import address_messages, decode_polls
 from timepoint.schemas import FEED_SNAPSHOTS
 from timepoint.sources.dataset import stream_parquet
 from timepoint.sources.log import PositionLog, open_log
@@ -15,8 +15,8 @@ from timepoint.streaming.runner import Journal, StreamJob
 class FeedPublisher(StreamJob):
     """Decodes each new file of polls at ``snapshots`` into the log ``output``.
 
-    After a failure, one micro-batch may be published twice. Feeds repeat themselves anyway, so every job
-    that makes facts or tracks from the log already drops repeats.
+    A micro-batch's messages are journaled with their offsets, so delivering it again adds none to a Parquet
+    log. Kafka assigns offsets itself, and there a failure can repeat messages.
     """
 
     output: str | PositionLog
@@ -31,4 +31,8 @@ class FeedPublisher(StreamJob):
         return open_log(self.spark, self.output).read()
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
-        publish_feeds(rows, self.agencies, self.output, self.undecodable)
+        log, again = open_log(self.spark, self.output), journal.holds(self.spark)
+        addressed = journal.record(
+            rows, lambda polls: address_messages(decode_polls(polls, self.agencies, self.undecodable), log)
+        )
+        log.publish(addressed, again)

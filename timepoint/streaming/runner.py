@@ -4,11 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.operators.partitioning import spread
+from timepoint.operators.partitioning import prune_to, spread
+from timepoint.operators.ranking import first_per_key
 from timepoint.schemas import MESSAGE, Columns
 from timepoint.sources.log import PositionLog, open_log
 from timepoint.sources.tables import ParquetTable
@@ -27,26 +28,89 @@ class Journal:
     folder: str
     batch_id: int
 
-    def record(self, rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def holds(self, spark: SparkSession, name: str = "changes") -> bool:
+        """Whether an earlier delivery of this micro-batch completed an entry with rows."""
+        folder = f"{self.folder}/{name}"
+        return exists(spark, f"{folder}/batch={self.batch_id}") and exists(spark, f"{folder}/_SUCCESS")
+
+    def record(
+        self, rows: DataFrame, compute: Callable[[DataFrame], DataFrame], name: str = "changes"
+    ) -> DataFrame:
         """The changes that ``compute`` finds for the rows, or those of an earlier delivery."""
-        spark = rows.sparkSession
-        entry = f"{self.folder}/batch={self.batch_id}"
-        if exists(spark, entry) and exists(spark, f"{self.folder}/_SUCCESS"):
-            return spark.read.parquet(entry)
+        spark, folder = rows.sparkSession, f"{self.folder}/{name}"
+        if self.holds(spark, name):
+            return spark.read.parquet(f"{folder}/batch={self.batch_id}")
         changes = compute(rows).withColumn("batch", F.lit(self.batch_id))
         writer = changes.write.partitionBy("batch").option("partitionOverwriteMode", "static")
-        writer.parquet(self.folder, "overwrite")
-        return spark.read.schema(changes.schema).parquet(self.folder).drop("batch")
+        writer.parquet(folder, "overwrite")
+        return spark.read.schema(changes.schema).parquet(folder).drop("batch")
+
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """Mark rows as this micro-batch's ``version`` of their keys."""
+        return rows.withColumn("version", F.lit(self.batch_id))
+
+
+@dataclass(frozen=True)
+class SettledTable:
+    """A table to which a micro-batch only appends, so that it costs what the batch does and loses nothing.
+
+    A key may have several ``records``, and the first by ``precedence`` counts. So it does no harm to append
+    the same records twice.
+    """
+
+    records: ParquetTable
+    precedence: Sequence[str | Column]
+    compact_every: int
+
+    def read(self) -> DataFrame:
+        """The record that counts for each key."""
+        return self.settle(self.records.read())
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """Likewise for the keys that match a row of ``wanted``, which includes the partition columns."""
+        if not self.records.exists():
+            return self.records.read()
+        stored = prune_to(self.records.read_partitions_of(wanted), wanted)
+        return self.settle(stored.join(wanted.distinct(), wanted.columns, "left_semi"))
+
+    def settle(self, records: DataFrame) -> DataFrame:
+        """Keep each key's first record."""
+        key = list(dict.fromkeys([*self.records.key, *self.records.partition_by]))
+        return first_per_key(records, key, self.precedence)
+
+    def compacts(self, journal: Journal) -> bool:
+        """Whether it is this micro-batch's turn to compact."""
+        return (journal.batch_id + 1) % self.compact_every == 0
+
+    def add(self, rows: DataFrame, journal: Journal) -> None:
+        """Append records. Every so many batches, rewrite their partitions with only those that count.
+
+        The rewritten rows are journaled, so a failure while partitions are being replaced is repaired.
+        """
+        if not self.compacts(journal):
+            self.records.append(rows)
+            return
+
+        def compacted(new: DataFrame) -> DataFrame:
+            stored = self.records.read_partitions_of(new)
+            return self.settle(stored.unionByName(new.select(stored.columns)))
+
+        name = f"compacted-{self.records.path.rstrip('/').rpartition('/')[2]}"
+        self.records.overwrite_partitions(journal.record(rows, compacted, name))
 
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """Keeps the table at ``output`` current. Its progress and its state are in ``checkpoint``."""
+    """Keeps the table at ``output`` current. Its progress and its state are in ``checkpoint``.
+
+    The folder may hold superseded rows until every ``compact_every``-th micro-batch; ``result`` has none.
+    """
 
     spark: SparkSession
     _: KW_ONLY
     output: str
     checkpoint: str
+    compact_every: int = 50
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -76,11 +140,16 @@ class StreamJob(ABC):
         with scratch_scope():
             self.process(rows, Journal(f"{self.checkpoint}/journal", batch_id))
 
-    def state_table(
-        self, name: str, columns: Columns, key: Sequence[str], partition_by: Sequence[str]
-    ) -> ParquetTable:
-        """A table in the checkpoint for what the job must remember besides its output."""
-        return ParquetTable(self.spark, f"{self.checkpoint}/tables/{name}", columns, key, partition_by)
+    def state_path(self, name: str) -> str:
+        """A location in the checkpoint for what the job must remember besides its output."""
+        return f"{self.checkpoint}/tables/{name}"
+
+    def versioned_table(
+        self, path: str, columns: Columns, key: Sequence[str], partition_by: Sequence[str]
+    ) -> SettledTable:
+        """A table in which each key's newest stamped row counts."""
+        records = ParquetTable(self.spark, path, {**columns, "version": "bigint"}, key, partition_by)
+        return SettledTable(records, [F.desc("version")], self.compact_every)
 
 
 @dataclass(frozen=True, kw_only=True)

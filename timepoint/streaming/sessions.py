@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import date_of, floor_to
-from timepoint.operators.partitioning import any_of, few_rows
 from timepoint.plans.pings import identified_pings
 from timepoint.schemas import VEHICLE
-from timepoint.sources.tables import ParquetTable
-from timepoint.streaming.runner import Journal, LogStreamJob
+from timepoint.streaming.runner import Journal, LogStreamJob, SettledTable
 from timepoint.workspace import materialize
 
 SESSIONS = {
@@ -35,19 +33,24 @@ class VehicleSessions(LogStreamJob):
     silence_s: int = 600
 
     @property
-    def sessions(self) -> ParquetTable:
-        """The sessions, partitioned by the UTC dates on which they start and end."""
+    def sessions(self) -> SettledTable:
+        """The sessions by the UTC dates on which they start and end. One merged away has no messages."""
         key = [*VEHICLE, "session_start"]
-        return ParquetTable(self.spark, self.output, SESSIONS, key, ["start_date", "end_date"])
+        return self.versioned_table(self.output, SESSIONS, key, ["start_date", "end_date"])
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop(*self.sessions.partition_by)
+        return self._current().drop("start_date", "end_date")
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
         pieces = journal.record(rows, self._new_and_nearby_pieces)
-        merged = self._merge(pieces)
-        scope = pieces.unionByName(merged).select(*self.sessions.key, *self.sessions.partition_by)
-        self.sessions.replace(scope, merged)
+        merged = materialize(self._merge(pieces))
+        same_place = [*VEHICLE, "session_start", "start_date", "end_date"]
+        absorbed = pieces.where("stored").drop("stored").join(merged, same_place, "left_anti")
+        changes = merged.unionByName(absorbed.withColumn("messages", F.lit(0)))
+        self.sessions.add(journal.stamp(changes), journal)
+
+    def _current(self) -> DataFrame:
+        return self.sessions.read().where("messages > 0").drop("version")
 
     def _new_and_nearby_pieces(self, messages: DataFrame) -> DataFrame:
         pings = identified_pings(messages, self.agencies, ["speed"]).selectExpr(
@@ -60,16 +63,17 @@ class VehicleSessions(LogStreamJob):
         # Pings within one slot of this length always share a session. Summing them up before the shuffle
         # leaves a vehicle with one piece per slot, however many units use its id.
         new = materialize(_combine(pings, floor_to(F.col("session_start"), self.silence_s)))
-        return new.unionByName(self._stored_near(new)) if self.sessions.exists() else new
+        stored = self._stored_near(new).withColumn("stored", F.lit(True))
+        return new.unionByName(stored, allowMissingColumns=True)
 
     def _stored_near(self, pieces: DataFrame) -> DataFrame:
-        stored = self.sessions.read()
+        """The sessions that the pieces may join. Timestamps have ten digits, which bounds the dates."""
         reach = [F.col("session_start") - self.silence_s, F.col("session_end") + self.silence_s]
-        dates = few_rows(pieces.select(F.explode(F.sequence(*map(date_of, reach)))).distinct())
-        if dates is not None:
-            spans = [F.lit(day).between(F.col("start_date"), F.col("end_date")) for (day,) in dates]
-            stored = stored.where(any_of(spans))
-        return stored.join(pieces.select(VEHICLE).distinct(), VEHICLE, "left_semi")
+        dates = pieces.select(F.explode(F.sequence(*map(date_of, reach))).alias("date"))
+        ((listed,),) = dates.agg(F.to_json(F.collect_set("date"))).collect()
+        days = F.from_json(F.lit(listed), "array<date>")
+        spanned = F.exists(days, lambda day: day.between(F.col("start_date"), F.col("end_date")))
+        return self._current().where(spanned).join(pieces.select(VEHICLE).distinct(), VEHICLE, "left_semi")
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         by_start = Window.partitionBy(VEHICLE).orderBy("session_start")

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import date_of
+from timepoint.functions.geo import is_valid_position
 from timepoint.operators.ranking import first_per_key
-from timepoint.plans.pings import identified_pings
+from timepoint.plans.pings import first_reports, identified_pings
 from timepoint.plans.stays import ANCHOR, StayRules, extend_stays
 from timepoint.schemas import VEHICLE
-from timepoint.sources.tables import ParquetTable
-from timepoint.streaming.runner import Journal, LogStreamJob
+from timepoint.streaming.runner import Journal, LogStreamJob, SettledTable
+from timepoint.workspace import materialize
 
 STAYS = {
     "agency": "string",
@@ -33,28 +34,29 @@ class StallAlerts(LogStreamJob):
     alert_after_s: int = 300
 
     @property
-    def alerts(self) -> ParquetTable:
+    def alerts(self) -> SettledTable:
         """The alerts, partitioned by the UTC date on which their stay began."""
         columns, key = {**STAYS, "utc_date": "date"}, [*VEHICLE, "stalled_from"]
-        return ParquetTable(self.spark, self.output, columns, key, ["utc_date"])
+        return self.versioned_table(self.output, columns, key, ["utc_date"])
 
     @property
-    def open_stays(self) -> ParquetTable:
+    def open_stays(self) -> SettledTable:
         """Each vehicle's newest stay, however short."""
-        return self.state_table("open_stays", STAYS, VEHICLE, ["agency"])
+        return self.versioned_table(self.state_path("open_stays"), STAYS, VEHICLE, ["agency"])
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("utc_date")
+        return self.alerts.read().drop("utc_date", "version")
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
-        stays = journal.record(rows, self._long_and_newest_stays)
+        stays = journal.stamp(journal.record(rows, self._long_and_newest_stays))
         alerts = stays.where(self._is_long()).withColumn("utc_date", date_of(F.col("stalled_from")))
-        self.alerts.upsert(alerts)
-        self.open_stays.overwrite_partitions(first_per_key(stays, VEHICLE, [F.desc("stalled_from")]))
+        self.alerts.add(alerts, journal)
+        self.open_stays.add(first_per_key(stays, VEHICLE, [F.desc("stalled_from")]), journal)
 
     def _long_and_newest_stays(self, messages: DataFrame) -> DataFrame:
         pings = identified_pings(messages, self.agencies, ANCHOR)
-        stays = extend_stays(self.open_stays.read(), pings, self.rules)
+        reports = materialize(first_reports(pings.where(is_valid_position())))
+        stays = extend_stays(self.open_stays.read_matching(reports.select(VEHICLE)), reports, self.rules)
         marked = stays.withColumn("alert", F.when(self._is_long(), F.col("stalled_from")))
         return first_per_key(marked, [*VEHICLE, "alert"], [F.desc("stalled_from")]).drop("alert")
 

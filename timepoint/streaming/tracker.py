@@ -11,7 +11,7 @@ from timepoint.functions.clock import HOUR, epoch_seconds, floor_to
 from timepoint.plans import live, tracking
 from timepoint.schemas import REPORT, VEHICLE
 from timepoint.sources.tables import ParquetTable
-from timepoint.streaming.runner import Journal, LogStreamJob
+from timepoint.streaming.runner import Journal, LogStreamJob, SettledTable
 from timepoint.workspace import materialize_counting
 
 logger = logging.getLogger(__name__)
@@ -50,15 +50,21 @@ class LiveTracker(LogStreamJob):
     Each micro-batch resumes the tracks of its vehicles from that table. Running the batch filter this way,
     rather than a state function per key, means that a vehicle id shared by many units is split over many
     tasks. With ``tracks`` set, every accepted point is stored there too, for the trails of the live map.
+
+    With ``retention_s`` set, each compaction also forgets the vehicles and points that were logged that
+    long before the micro-batch's last message.
     """
 
     tracks: str | None = None
     rules: tracking.TrackRules = tracking.LIVE_RULES
+    retention_s: int | None = None
 
     @property
-    def states(self) -> ParquetTable:
-        """Each vehicle's newest track and assignment."""
-        return ParquetTable(self.spark, self.output, VEHICLE_STATE, VEHICLE, ["agency"])
+    def states(self) -> SettledTable:
+        """Each vehicle's newest track and assignment. Every change has a later timestamp."""
+        columns = {**VEHICLE_STATE, "logged_at": "timestamp"}
+        records = ParquetTable(self.spark, self.output, columns, VEHICLE, ["agency"])
+        return SettledTable(records, [F.desc("timestamp")], self.compact_every)
 
     @property
     def history(self) -> ParquetTable:
@@ -68,7 +74,7 @@ class LiveTracker(LogStreamJob):
         return ParquetTable(self.spark, self.tracks, TRACK_POINTS, REPORT, ["track_hour"])
 
     def result(self) -> DataFrame:
-        return self.states.read()
+        return self.states.read().drop("logged_at")
 
     def vehicles(self, now: datetime) -> DataFrame:
         """The vehicles for the live map, at the cost of the state table and the last hour of history."""
@@ -76,33 +82,43 @@ class LiveTracker(LogStreamJob):
         if lease_s is None:
             raise ValueError("without a lease, no vehicle ever leaves the live map")
         recent = self.history.read().where(F.col("track_hour") > epoch_seconds(now) - lease_s - HOUR)
-        return live.current_vehicles(self.states.read(), recent, now, lease_s)
+        return live.current_vehicles(self.result(), recent, now, lease_s)
 
     def process(self, rows: DataFrame, journal: Journal) -> None:
         if self.tracks is None:
-            states = journal.record(rows, lambda new: tracking.vehicle_states(self._accepted_points(new)))
+            states = journal.record(rows, lambda new: _changed_states(self._accepted_points(new)))
         else:
             points = journal.record(rows, self._accepted_points)
             hour = floor_to(F.col("track_start"), HOUR)
-            self.history.insert_missing(points.where("NOT resumed").withColumn("track_hour", hour))
-            states = tracking.vehicle_states(points)
-        self.states.upsert(states)
+            self.history.insert_missing(points.where("logged_at IS NOT NULL").withColumn("track_hour", hour))
+            states = _changed_states(points)
+        self.states.add(states, journal)
+        if self.retention_s is not None and self.states.compacts(journal):
+            self._forget(rows, journal)
 
     def _accepted_points(self, messages: DataFrame) -> DataFrame:
-        """The accepted pings, after a ``resumed`` row that stands for each vehicle's past.
+        """The accepted pings, after a row for each of their vehicles that stands for its past.
 
-        That row has no place in the log, and so sorts first. An agency's silent vehicles get one too, so
-        that the checkpoint can restore its whole state if the job dies while replacing it.
+        That row has no place in the log, and so sorts first.
         """
         trackable = tracking.is_trackable()
         pings = tracking.tracking_pings(messages, self.agencies).drop("topic")
         pings, skipped = materialize_counting(pings, ~trackable)
         logger.info("skipped %d pings without a vehicle, timestamp or position", skipped)
-        pings = pings.where(trackable).withColumns({"points": F.lit(1), "resumed": F.lit(False)})
-        past = (
-            self.states.read_partitions_of(pings)
-            .withColumnRenamed("track_start", "opened_at")
-            .withColumn("resumed", F.lit(True))
-        )
+        pings = pings.where(trackable).withColumn("points", F.lit(1))
+        past = self.states.read_matching(pings.select(VEHICLE)).drop("logged_at")
+        past = past.withColumnRenamed("track_start", "opened_at")
         decided = tracking.classify_pings(pings.unionByName(past, allowMissingColumns=True), self.rules)
-        return decided.where("accepted").select(*VEHICLE_STATE, "logged_at", "resumed")
+        return decided.where("accepted").select(*VEHICLE_STATE, "logged_at")
+
+    def _forget(self, messages: DataFrame, journal: Journal) -> None:
+        ((clock,),) = messages.agg(F.zeroifnull(F.max(F.unix_seconds("logged_at")))).collect()
+        retained = F.unix_seconds("logged_at") > clock - self.retention_s
+        tables = {"states": self.states.records} | ({} if self.tracks is None else {"tracks": self.history})
+        for name, table in tables.items():
+            table.overwrite(journal.record(table.read(), lambda rows: rows.where(retained), f"kept-{name}"))
+
+
+def _changed_states(points: DataFrame) -> DataFrame:
+    states = tracking.vehicle_states(points, F.max("logged_at").alias("logged_at"))
+    return states.where("logged_at IS NOT NULL")

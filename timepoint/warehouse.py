@@ -2,16 +2,21 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from timepoint.functions.clock import HOUR, epoch_seconds
 from timepoint.jobs import delays, exports, ingest, summaries, timetable
 from timepoint.plans import live, network, reports
 from timepoint.plans.delays import settle_arrivals
 from timepoint.queries.catalog import QUERIES
+from timepoint.schemas import FACTS, ddl
 from timepoint.sources.dataset import Dataset
+from timepoint.sources.gtfs import RELEASE, parse_release_files
 from timepoint.sources.log import PositionLog
+from timepoint.sources.network_store import NetworkStore
 from timepoint.sources.summaries import AGENCY_LEVEL, ROUTE_LEVEL, STOP_LEVEL, SummaryStore
 from timepoint.streaming.activity import RouteActivity
 from timepoint.streaming.dedup import PingDeduplicator
@@ -22,7 +27,7 @@ from timepoint.streaming.runner import StreamJob
 from timepoint.streaming.sessions import VehicleSessions
 from timepoint.streaming.stalls import StallAlerts
 from timepoint.streaming.tracker import LiveTracker
-from timepoint.workspace import exists, scratch_scope
+from timepoint.workspace import scratch_scope
 
 STREAM_JOBS = {
     "tracker": LiveTracker,
@@ -49,6 +54,11 @@ class Warehouse:
     log: PositionLog
     store: SummaryStore
 
+    @property
+    def network(self) -> NetworkStore:
+        """The static tables in service: the dataset's, until a release is loaded."""
+        return NetworkStore(self.data, f"{self.root}/network")
+
     def publish_feeds(self, interval: str | None = None) -> None:
         """Decode the dataset's new feed polls into the log, once or at an interval."""
         publisher = FeedPublisher(
@@ -66,11 +76,18 @@ class Warehouse:
         outputs = f"{self.root}/clean_pings", f"{self.root}/quarantine"
         ingest.quarantine_messages(self.log.read(), self.data["agencies"], *outputs)
 
+    @scratch_scope()
+    def load_gtfs(self, folder: str, of_agency: str, now: datetime) -> None:
+        """Put an unpacked GTFS feed into service, as an agency's release of the given time."""
+        name = folder.rstrip("/").rpartition("/")[2]
+        release = [(of_agency, epoch_seconds(now), now, name)]
+        listed = self.data.spark.createDataFrame(release, f"{ddl(RELEASE)}, folder string")
+        timetable.roll_out_folders(listed, folder, self.network)
+
     @scratch_scope()
     def merge_releases(self) -> None:
-        """Apply the dataset's timetable releases. Later jobs use the merged timetable."""
-        outputs = f"{self.root}/timetable", f"{self.root}/keyless_stop_times"
-        timetable.merge_releases(self.data["stop_times"], self.data["schedule_files"], *outputs)
+        """Put the dataset's timetable releases into service."""
+        timetable.roll_out(partial(parse_release_files, self.data["schedule_files"]), self.network)
 
     def hourly_delays(self, now: datetime) -> None:
         """Turn the unread messages into facts. Runs are numbered by their hour."""
@@ -88,9 +105,31 @@ class Warehouse:
         """Summarise every stored day that has no summary yet."""
         summaries.backfill_summaries(self._facts(), self.store)
 
+    @scratch_scope()
+    def refresh_summaries(self, since: date) -> None:
+        """Summarise the stored days from a date on again, after facts for them came late or were rebuilt."""
+        self.store.replace_days(summaries.summarise(self._facts().where(F.col("day") >= since)))
+
+    def backfill_delays(self) -> None:
+        """Rebuild the facts of the whole retained log. Later summaries and exports include them."""
+        stop_times = self.network.current()["stop_times"]
+        delays.backfill_delays(self.log.read(), self.data["agencies"], stop_times, f"{self.root}/backfilled")
+
+    def compact_facts(self) -> None:
+        """Store one row per arrival among all facts so far, in the folder compacted."""
+        delays.compact_archive(self._facts(), f"{self.root}/compacted")
+
+    @scratch_scope()
+    def restate_delays(self) -> None:
+        """Correct the summaries by the dataset's releases, and store the facts in the folder restated."""
+        released = parse_release_files(self.data["schedule_files"], "stop_times")
+        output = f"{self.root}/restated"
+        summaries.restate_archive(self._facts(), released, self.data["agencies"], output, self.store)
+
     def export_arrivals(self, file_format: str = "parquet") -> None:
         """Publish every stored arrival with readable labels."""
-        labels = (self.data[name] for name in ("stops", "routes", "trips"))
+        static = self.network.current()
+        labels = (static[name] for name in ("stops", "routes", "trips"))
         labelled = exports.label_arrivals(settle_arrivals(self._facts()), *labels)
         exports.export_arrivals(labelled, f"{self.root}/export", file_format)
 
@@ -103,7 +142,7 @@ class Warehouse:
         if kind is LiveTracker:
             arguments["tracks"] = f"{self.root}/streams/tracks"
         if issubclass(kind, TimetableStreamJob):
-            arguments["timetable"] = self._timetable_path()
+            arguments["timetable"] = self.network
         return kind(self.data.spark, log=self.log, agencies=self.data["agencies"], **arguments)
 
     def stream(self, name: str, interval: str | None = None) -> None:
@@ -112,8 +151,8 @@ class Warehouse:
 
     def positions(self, now: datetime, city: str | None = None) -> DataFrame:
         """The live map, from what the tracker stream has stored."""
-        vehicles = self.stream_job("tracker").vehicles(now)
-        return live.live_snapshot(vehicles, self.data["agencies"], self._labelled_trips(), city)
+        vehicles, trips = self.stream_job("tracker").vehicles(now), _labelled_trips(self.network.current())
+        return live.live_snapshot(vehicles, self.data["agencies"], trips, city)
 
     def stop_heatmap(self, end_date: date, city: str | None = None) -> DataFrame:
         """Each stop's delay over the week, on a colour scale."""
@@ -125,8 +164,9 @@ class Warehouse:
 
     def route_ranking(self, end_date: date, city: str | None = None) -> DataFrame:
         """The latest and earliest routes of the week."""
-        days, trips = self.store.read(ROUTE_LEVEL), self._labelled_trips()
-        return reports.route_ranking(days, self.data["agencies"], trips, self.data["shapes"], end_date, city)
+        days, static = self.store.read(ROUTE_LEVEL), self.network.current()
+        trips = _labelled_trips(static)
+        return reports.route_ranking(days, self.data["agencies"], trips, static["shapes"], end_date, city)
 
     def agency_history(self, end_date: date, agency: str | None = None) -> DataFrame:
         """Daily punctuality over the week."""
@@ -140,27 +180,25 @@ class Warehouse:
         """Any of the library's named queries, on the dataset and with its default dates."""
         return QUERIES[query](self.data.spark, self.data.folder)
 
-    def _timetable_path(self) -> str:
-        merged = f"{self.root}/timetable"
-        return merged if exists(self.data.spark, merged) else self.data.path("stop_times")
-
     def _hourly_job(self) -> delays.HourlyDelayJob:
         return delays.HourlyDelayJob(
             self.data.spark,
             log=self.log,
             agencies=self.data.path("agencies"),
-            timetable=self._timetable_path(),
+            timetable=self.network,
             ledger=f"{self.root}/offset_ledger",
             output=f"{self.root}/facts",
         )
 
     def _facts(self) -> DataFrame:
-        facts = self._hourly_job().facts.read().drop("run")
+        backfilled = delays.fact_table(self.data.spark, f"{self.root}/backfilled")
+        facts = self._hourly_job().facts.read().select(*FACTS).unionByName(backfilled.read())
         return facts.unionByName(self.data["delay_archive"]) if self.data.has("delay_archive") else facts
 
-    def _labelled_trips(self) -> DataFrame:
-        return network.labelled_trips(self.data["trips"], self.data["routes"])
-
     def _typical_stops(self, end_date: date, city: str | None) -> DataFrame:
-        days = self.store.read(STOP_LEVEL)
-        return reports.typical_stops(days, self.data["agencies"], self.data["stops"], end_date, city)
+        days, stops = self.store.read(STOP_LEVEL), self.network.current()["stops"]
+        return reports.typical_stops(days, self.data["agencies"], stops, end_date, city)
+
+
+def _labelled_trips(static: Dataset) -> DataFrame:
+    return network.labelled_trips(static["trips"], static["routes"])

@@ -58,6 +58,14 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def is_unfinished(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a folder that Spark has begun to write and has not completed."""
+    if is_file(spark, location) or exists(spark, f"{location}/_SUCCESS"):
+        return False
+    file_system, path = _resolve(spark.sparkContext, location)
+    return exists(spark, f"{location}/_temporary") or not file_system.listFiles(path, True).hasNext()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a Parquet copy in the shared folder.
 
