@@ -102,5 +102,12 @@ def wire(*fields: tuple[int, object]) -> bytes:
     return encoded
 
 
+def poll(number: int, stop: str, sequence: int, timestamp: int, lat: float, trip_id: str = "t") -> tuple:
+    """A made-up poll in which one vehicle stands at a stop."""
+    trip, position, vehicle = wire((1, trip_id), (5, "r")), wire((1, lat), (2, -112.0)), wire((1, "v"))
+    report = wire((1, trip), (2, position), (3, sequence), (4, 1), (5, timestamp), (7, stop), (8, vehicle))
+    return number, "A", "main", moment(timestamp + 2), wire((2, wire((1, "e"), (4, report))))
+
+
 def _varint(number: int) -> bytes:
     return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)

@@ -1,12 +1,14 @@
 """Comparing results as bags of rows, and running a query's SQL in DuckDB."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from timepoint.queries import sql
 from timepoint.sources.dataset import TABLES
@@ -38,6 +40,21 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of everything that is written as Parquet inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        explain = writer._spark._jvm.PythonSQLUtils.explainString
+        plans.append(explain(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
 def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(_plain, rows), key=_sort_key)

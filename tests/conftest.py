@@ -26,9 +26,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """A function that gives a DataFrame's physical plan as text."""
+
+    def explain(rows) -> str:
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample dataset, which has enough days and routes to evaluate the models."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

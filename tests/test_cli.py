@@ -4,26 +4,24 @@ import json
 
 import pytest
 
-from tests.builders import DAY, MORNING, moment, wire, write_dataset
+from tests.builders import DAY, MORNING, moment, poll, write_dataset
 from timepoint import cli
 
 
-def poll(number: int, stop: str, sequence: int, timestamp: int, lat: float) -> tuple:
-    """A made-up poll in which one vehicle stands at a stop."""
-    trip, position, vehicle = wire((1, "t"), (5, "r")), wire((1, lat), (2, -112.0)), wire((1, "v"))
-    report = wire((1, trip), (2, position), (3, sequence), (4, 1), (5, timestamp), (7, stop), (8, vehicle))
-    return number, "A", "main", moment(timestamp + 2), wire((2, wire((1, "e"), (4, report))))
+@pytest.fixture
+def listed_trips():
+    return [("A", "r", "t", "Downtown", "0", None)]
 
 
 @pytest.fixture
-def run(spark, tmp_path, monkeypatch):
+def run(spark, tmp_path, monkeypatch, listed_trips):
     release = "trip_id,stop_id,stop_sequence,arrival_time\nt,s1,1,08:00:00\nt,s2,2,08:01:00\n"
     data_dir = write_dataset(
         tmp_path / "data",
         feed_snapshots=[poll(1, "s1", 1, MORNING + 30, 33.5), poll(2, "s2", 2, MORNING + 150, 33.505)],
         stop_times=[("A", "t", "s1", 1, "07:00:00")],
         schedule_files=[(1, "A", 1, moment(MORNING), "stop_times.txt", release)],
-        trips=[("A", "r", "t", "Downtown", "0", None)],
+        trips=listed_trips,
         routes=[("A", "r", "R", None, None, 3, "0A80FF")],
     )
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
@@ -64,9 +62,29 @@ def test_from_polls_to_reports(run, spark, tmp_path):
     run("stream", "agency-summary")
     run("export-arrivals")
     run("quarantine")
-    stored = {"streams/agency-summary": 1, "export": 2, "clean_pings": 2}
+    run("backfill-delays")
+    run("compact-facts")
+    run("restate-delays")
+    stored = {"streams/agency-summary": 1}
+    stored |= dict.fromkeys(["export", "clean_pings", "backfilled", "compacted", "restated"], 2)
     assert {name: spark.read.parquet(str(tmp_path / "root" / name)).count() for name in stored} == stored
 
 
+@pytest.mark.parametrize("listed_trips", [[]])
+def test_from_text_files_to_a_vehicle_on_a_newly_released_trip(run, tmp_path):
+    (feed := tmp_path / "feed").mkdir()
+    (feed / "trips.txt").write_text("trip_id,route_id,trip_headsign\nt,r,Airport\n")
+    (feed / "stop_times.txt").write_text("trip_id,arrival_time,stop_id,stop_sequence\nt,8:00:10,s1,1\n")
+    run("load-gtfs", str(feed), "A")
+    run("publish-feeds")
+    run("stream", "tracker")
+    (vehicle,) = run("positions", "--now", moment(MORNING + 200).isoformat())
+    assert (vehicle["trip_headsign"], vehicle["route_color"]) == ("Airport", "#0A80FF")
+
+    run("backfill-delays")
+    run("refresh-summaries", str(DAY))
+    assert [row["mean_delay"] for row in run("agency-history", str(DAY))] == [20]
+
+
 def test_any_query_can_be_run_by_name(run):
     assert [row["polls"] for row in run("query", "feed_health_report")] == [2]

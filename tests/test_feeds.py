@@ -89,7 +89,7 @@ def test_publishing_continues_the_offsets_and_lists_bad_polls(spark, tmp_path):
     partitions = log.read().groupBy("partition").agg(F.sort_array(F.collect_list("offset"))).collect()
     assert all(offsets == list(range(len(offsets))) for _, offsets in partitions)
     assert len(partitions) == 3 and sum(len(offsets) for _, offsets in partitions) == 40
-    assert (tmp_path / "log" / "topic=a").is_dir()
+    assert (tmp_path / "log" / "log=a").is_dir()
     assert_rows(spark.read.parquet(bad).select("snapshot_id"), [(1,), (11,)])
 
 

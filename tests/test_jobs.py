@@ -1,5 +1,6 @@
 """The batch jobs store the right tables, also when they fail or run again."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,9 +12,10 @@ from tests.comparison import assert_matches_sql, assert_rows
 from timepoint import schemas
 from timepoint.jobs import delays, exports, ingest, timetable
 from timepoint.plans.tracking import pair_coordinates
-from timepoint.queries.delays import arrival_dataset_export
+from timepoint.queries.delays import arrival_dataset_export, delay_job_restart
 from timepoint.queries.inputs import LOG_END, LOG_MIDDLE
 from timepoint.sources.dataset import Dataset
+from timepoint.sources.network_store import UnfinishedTimetableError
 from timepoint.sources.tables import ParquetTable
 
 STOP_TIMES = [("A", "t", "s1", 1, "08:00:00"), ("A", "t", "s2", 2, "bad"), ("A", "t", "s3", 3, "08:10:00")]
@@ -73,6 +75,12 @@ class TestHourlyJob:
         arrivals = delays.arrivals_across_runs(job.facts.read())
         assert_rows(arrivals.select("stop_id", "delay_seconds"), [("s1", 5.0), ("s2", None)])
 
+    def test_an_unfinished_timetable_stops_the_run_before_it_commits(self, job, tmp_path):
+        (tmp_path / "unfinished" / "_temporary").mkdir(parents=True)
+        with pytest.raises(UnfinishedTimetableError):
+            replace(job, timetable=str(tmp_path / "unfinished")).run(1, NOW)
+        assert self.saved_offsets(job) == []
+
     def test_offsets_stay_when_the_write_fails(self, job, monkeypatch):
         def fail(*_):
             raise OSError("storage is down")
@@ -94,6 +102,13 @@ def test_successive_runs_end_at_the_offsets_of_one_full_run(spark, awkward_dir,
     assert_matches_sql(ledger.read(), "offset_commit", awkward_dir)
 
 
+def test_the_recovery_drill_ends_with_the_ledger_of_one_run(spark, tmp_path):
+    data_dir = write_dataset(tmp_path / "data", position_log=log_rows([stopped_json(MORNING)]))
+    delay_job_restart(spark, data_dir, output=str(tmp_path))
+    ledger = delays.ledger_table(spark, str(tmp_path / "ledger")).read()
+    assert_rows(ledger, [("a", "batch_job", 0, 1, LOG_END)])
+
+
 def test_backfill_replaces_only_the_days_it_rebuilds(spark, tmp_path):
     output, earlier = str(tmp_path / "facts"), DAY - timedelta(1)
     old_facts = frame(spark, schemas.FACTS, [fact(day=earlier), fact(stop="stale")])

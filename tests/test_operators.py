@@ -128,10 +128,10 @@ def test_ranks_and_extremes_break_ties_by_id(spark, samples):
     assert_rows(extremes.where("side = 'bottom'").drop("side"), bottom.where("rank <= 3"))
 
 
-@pytest.mark.parametrize("limit", [1, 100])
-def test_restricting_by_literals_or_by_join(spark, rows, series, limit):
+@pytest.mark.parametrize("slots", [1, 100])
+def test_restricting_is_exact_however_coarse_the_pruning(spark, rows, series, slots):
     wanted = [(1, "hot"), (2, "hot"), (2, ""), (2, ""), (None, "hot")]
-    restricted = partitioning.restrict_to(rows, frame(spark, "value bigint, key string", wanted), limit)
+    restricted = partitioning.restrict_to(rows, frame(spark, "value bigint, key string", wanted), slots)
     assert_rows(restricted, [row for row in series if (row[2], row[0]) in wanted[:3]])
 
 

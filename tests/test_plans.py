@@ -1,25 +1,20 @@
 """Physical plans read and shuffle no more than they must."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import AGENCY, MORNING, fact, frame, moment
+from tests.builders import AGENCY, DAY, MORNING, fact, frame, moment
+from tests.comparison import assert_rows, written_plans
 from timepoint import schemas
 from timepoint.jobs.delays import fact_table
+from timepoint.jobs.exports import label_arrivals
 from timepoint.operators.partitioning import broadcast_if_small, restrict_to
 from timepoint.plans import delays, reports, rollups
+from timepoint.queries.delays import hourly_delay_job
 from timepoint.sources.dataset import Dataset
 from timepoint.sources.log import ParquetLog
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture(scope="module")
 def data(spark, awkward_dir):
     return Dataset(spark, awkward_dir)
@@ -31,7 +26,8 @@ def lines_with(label: str, plan: str) -> str:
 
 def test_delay_facts_parse_each_message_once_and_stay_in_the_jvm(data, plan_of):
     plan = plan_of(delays.delay_facts(data["position_log"], data["agencies"], data["stop_times"]))
-    assert plan.count("from_json(") == 1
+    # The second parser is the syntax check, which sees only the messages that the first found flawed.
+    assert (plan.count("from_json("), plan.count("from_json(StructField(unused")) == (2, 1)
     assert "Python" not in plan and "Arrow" not in plan
 
 
@@ -60,8 +56,50 @@ def test_the_nightly_job_lists_only_its_partitions(spark, tmp_path, plan_of):
     assert "2024-01-08" in lines_with("PartitionFilters", plan_of(restrict_to(facts.read(), days)))
 
 
-def test_a_resumed_read_skips_old_offsets_in_the_scan(spark, data, plan_of):
+def test_thousands_of_wanted_days_still_prune_partitions(spark, tmp_path, plan_of):
+    facts = fact_table(spark, str(tmp_path))
+    facts.append(frame(spark, schemas.FACTS, [fact(agency=agency) for agency in ("2", "3", "4")]))
+    wanted = spark.range(0, 12_000, 2).select(
+        F.col("id").cast("string").alias("agency"), F.lit(DAY).alias("day")
+    )
+    restricted = restrict_to(facts.read(), wanted)
+    assert "INSET" in lines_with("PartitionFilters", plan_of(restricted))
+    # This file is corrupted on purpose: a scan that opens it fails.
+    next(tmp_path.glob("agency=3/*/*.parquet")).write_bytes(b"not Parquet")
+    assert_rows(restricted.select("agency"), [("2",), ("4",)])
+
+
+@pytest.mark.parametrize("partitions", [2, 6_000])
+def test_a_resumed_read_skips_old_offsets_despite_an_unsaved_partition(spark, data, plan_of, partitions):
     columns = "topic string, partition bigint, start_offset bigint, end_offset bigint"
-    ranges = frame(spark, columns, [("east", 0, 150, 160), ("east", 1, 170, 180)])
-    plan = plan_of(ParquetLog(spark, data.path("position_log")).read_ranges(ranges))
-    assert "GreaterThanOrEqual(offset,150)" in lines_with("PushedFilters", plan)
+    starts = {0: 150, 1: -2} | dict.fromkeys(range(2, partitions), 100)
+    ranges = frame(spark, columns, [("east", partition, start, 160) for partition, start in starts.items()])
+    messages = ParquetLog(spark, data.path("position_log")).read_ranges(ranges)
+    assert "GreaterThanOrEqual(offset,150)" in lines_with("PushedFilters", plan_of(messages))
+    east = data["position_log"].where("topic = 'east'").collect()
+    assert_rows(messages, [row for row in east if starts.get(row.partition, 160) <= row.offset < 160])
+
+
+def test_the_hourly_job_pushes_its_saved_offsets_into_every_scan_of_the_log(spark, awkward_dir):
+    with written_plans() as plans:
+        hourly_delay_job(spark, awkward_dir)
+    scans = [plan for plan in plans if "position_log" in plan]
+    assert len(scans) == 2
+    assert all("GreaterThanOrEqual(offset," in lines_with("PushedFilters", plan) for plan in scans)
+
+
+def test_a_dominant_route_is_split_over_tasks_when_arrivals_are_labelled(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "2k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    facts = [fact(f"t{n}", f"s{n}", route_id="hot" if n % 2 else f"r{n}") for n in range(4_000)]
+    labelled = label_arrivals(
+        frame(session, schemas.FACTS, facts),
+        frame(session, schemas.STOPS, [{"agency": "A", "stop_id": "s1"}]),
+        frame(session, schemas.ROUTES, [{"agency": "A", "route_id": "hot", "route_short_name": "H"}]),
+        frame(session, schemas.TRIPS, [{"agency": "A", "trip_id": "t1"}]),
+    )
+    assert sum(row.route_short_name == "H" for row in labelled.collect()) == 2_000
+    assert "skew=true" in plan_of(labelled)

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import assert_rows, run_sql
+from tests.comparison import assert_rows, run_sql, written_plans
 from timepoint.queries import sql
 from timepoint.queries.catalog import QUERIES
 
@@ -17,7 +17,14 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def stored_plans():
+    """The plans of the steps that queries store on their way, which their final plans do not show."""
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, stored_plans):
     """The selected queries, run a few at a time because one alone leaves most cores idle."""
 
     def run(name):
@@ -32,11 +39,10 @@ def results(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql(results, data_dir, sample_dir, name, capsys):
+def test_query_matches_its_sql(results, data_dir, sample_dir, name, plan_of, stored_plans):
     result, rows = results[name].result()
     assert_rows(rows, run_sql(name, data_dir, result.columns))
     assert rows or data_dir != sample_dir
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not any(step in plan for step in UNSCALABLE_STEPS)
+    for plan in [plan_of(result), *(stored_plans.pop() for _ in range(len(stored_plans)))]:
+        assert not any(step in plan for step in UNSCALABLE_STEPS)

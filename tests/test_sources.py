@@ -11,9 +11,10 @@ from timepoint import schemas
 from timepoint.plans import offsets
 from timepoint.plans.delays import stopped_pings
 from timepoint.sources import gtfs
-from timepoint.sources.log import kafka_range_options
+from timepoint.sources.log import ParquetLog, kafka_range_options
 from timepoint.sources.messages import parse_messages
 from timepoint.sources.tables import ParquetTable
+from timepoint.workspace import materialize
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 
@@ -31,6 +32,11 @@ def test_a_wrong_type_nulls_one_column_and_bad_syntax_nulls_all(spark):
         '{"id": "e"}{"id": "f"}': (None, None, None),
         '{"id": "e"}}': (None, None, None),
         '[{"id": "e"}]': (None, None, None),
+        '{"id": "e"},"x":1': (None, None, None),
+        '{"id": "e"},{"id": "f"}': (None, None, None),
+        '{"id": "e"}],"x":[1': (None, None, None),
+        '{"id": "e"},"whole":true} garbage': (None, None, None),
+        '{"id": "e", "x": 1, "x": 2, "vehicle": {"position": 3, "timestamp": 5}}': ("e", None, 5),
     }
     messages = frame(spark, "value binary", [(text.encode(),) for text in cases])
     parsed = parse_messages(messages, ["entity_id", "lat", "timestamp"]).collect()
@@ -54,11 +60,14 @@ def test_both_file_readers_go_by_header_name(spark, tmp_path):
         '12a,z,001E50, padded ,surplus\r\n\r\nInfinity,z,""\r\n'
     )
     expected = [("0072", 'Bay "D", west', None, -1.5), ("001E50", " padded ", None, None), (None,) * 4]
-    (tmp_path / "stops.txt").write_bytes(text.encode())
+    (folder := tmp_path / "spring + é 100%").mkdir()
+    (folder / "stops.txt").write_bytes(text.encode())
     files = frame(spark, schemas.SCHEDULE_FILES, [(1, "A", 1, moment(MORNING), "stops.txt", text)])
     columns = list(gtfs.FILE_COLUMNS["stops"])
     assert_rows(gtfs.parse_release_files(files, "stops").select(columns), expected)
-    assert_rows(gtfs.read_gtfs_file(spark, str(tmp_path), "stops", "A").select(columns), expected)
+    releases = frame(spark, {**gtfs.RELEASE, "folder": "string"}, [("A", 1, moment(MORNING), folder.name)])
+    assert_rows(gtfs.read_release_folders(releases, str(tmp_path), "stops").select(columns), expected)
+    assert gtfs.read_release_folders(releases, str(tmp_path), "shapes").isEmpty()
 
 
 def test_starts_and_ranges_in_the_form_that_kafka_takes(spark):
@@ -69,11 +78,10 @@ def test_starts_and_ranges_in_the_form_that_kafka_takes(spark):
         frame(spark, schemas.OFFSET_LEDGER, [("a", "batch_job", 0, 42, moment(MORNING))]),
         frame(spark, schemas.AGENCIES, [AGENCY, {**AGENCY, "agency": "B", "topic": "b"}]),
     )
-    starts = offsets.starting_offsets(plan)
-    assert json.loads(starts["a"]) == {"a": {"0": 42, "1": -2}}
-    assert starts["b"] == "earliest"
+    assert json.loads(offsets.topic_start(plan, "a")) == {"a": {"0": 42, "1": -2}}
+    assert offsets.topic_start(plan, "b") == "earliest"
     with pytest.raises(offsets.UnknownTopicError):
-        starts["unregistered"]
+        offsets.topic_start(plan, "unregistered")
 
     assert {name: json.loads(value) for name, value in kafka_range_options(plan).items()} == {
         "assign": {"a": [0, 1], "b": [0]},
@@ -82,6 +90,24 @@ def test_starts_and_ranges_in_the_form_that_kafka_takes(spark):
     }
 
 
+def test_any_number_of_partitions_can_be_resumed(spark):
+    plan = spark.range(120_000).selectExpr(
+        "'a' AS topic", "id AS partition", "'saved' AS mode", "id AS start_offset", "id AS end_offset"
+    )
+    assert len(json.loads(offsets.topic_start(plan, "a"))["a"]) == 120_000
+    assert len(json.loads(kafka_range_options(plan)["assign"])["a"]) == 120_000
+
+
+def test_publishing_goes_by_saved_ends_and_never_reads_the_log(spark, tmp_path):
+    log = ParquetLog(spark, str(tmp_path / "log"), partitions_per_topic=1)
+    message = frame(spark, schemas.POSITION_LOG, log_rows([b"{}"])).select("topic", "logged_at", "value")
+    log.publish(materialize(log.address(message, ["value"])))
+    # This file is corrupted on purpose: a scan that opens it fails.
+    next(tmp_path.glob("log/log=a/*.parquet")).write_bytes(b"not Parquet")
+    log.publish(materialize(log.address(message, ["value"])))
+    assert log.address(message, ["value"]).first().offset == 2
+
+
 class TestParquetTable:
     COLUMNS = {"id": "string", "day": "date", "value": "int"}
     STORED = [("a", MONDAY, 1), ("b", MONDAY, 2), ("a", TUESDAY, 3)]

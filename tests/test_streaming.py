@@ -8,19 +8,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import AGENCY, MORNING, arrow_table, frame, log_rows, ping_json, stopped_json
+from tests.builders import AGENCY, MORNING, arrow_table, fact, frame, log_rows, ping_json, poll, stopped_json
 from tests.comparison import assert_matches_sql, assert_rows
 from timepoint import schemas
-from timepoint.plans import tracking
-from timepoint.plans.live import live_snapshot
+from timepoint.queries.catalog import QUERIES
 from timepoint.queries.inputs import LOG_END, Inputs
 from timepoint.sources.dataset import Dataset
 from timepoint.sources.log import ParquetLog
+from timepoint.sources.messages import parse_messages
 from timepoint.sources.tables import ParquetTable
 from timepoint.streaming.activity import RouteActivity
 from timepoint.streaming.dedup import PingDeduplicator
 from timepoint.streaming.delays import AgencySummaryStream, DelayBoard, DelayFactStream
+from timepoint.streaming.expiry import ExpiringTrackStore
 from timepoint.streaming.lag import FeedLagMonitor
+from timepoint.streaming.publisher import FeedPublisher
 from timepoint.streaming.runner import Journal, StreamJob
 from timepoint.streaming.sessions import VehicleSessions
 from timepoint.streaming.stalls import StallAlerts
@@ -35,6 +37,7 @@ LOG_JOBS = {
     "vehicle_sessions_stream": VehicleSessions,
     "stalled_vehicle_alerts_stream": StallAlerts,
     "feed_lag_stream": FeedLagMonitor,
+    "live_store_expiry_stream": ExpiringTrackStore,
 }
 
 
@@ -102,14 +105,11 @@ def awkward_log(awkward_dir):
 def test_log_jobs_survive_a_repeated_micro_batch(spark, awkward_dir, awkward_log, inbox, name):
     data, kind = Dataset(spark, awkward_dir), LOG_JOBS[name]
     timetable = {"timetable": data.path("stop_times")} if kind in (DelayFactStream, DelayBoard) else {}
-    job = inbox.job(kind, spark, agencies=data["agencies"], **timetable)
+    job = inbox.job(kind, spark, agencies=data["agencies"], compact_every=3, **timetable)
     assert assert_matches_sql(run_in_three_batches(job, inbox, awkward_log), name, awkward_dir) > 0
 
 
-def test_crowded_vehicles_resume_and_store_each_point_once(
-    spark, awkward_dir, awkward_log, inbox, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(tracking, "MIN_LEASED_LANE", 1)
+def test_crowded_vehicles_resume_and_store_each_point_once(spark, awkward_dir, awkward_log, inbox, tmp_path):
     agencies = Dataset(spark, awkward_dir)["agencies"]
     job = inbox.job(LiveTracker, spark, agencies=agencies, tracks=str(tmp_path / "tracks"))
     assert_matches_sql(run_in_three_batches(job, inbox, awkward_log), "live_tracker_stream", awkward_dir)
@@ -117,13 +117,15 @@ def test_crowded_vehicles_resume_and_store_each_point_once(
     assert_matches_sql(history, "live_tracker_restart", awkward_dir)
 
 
-def test_the_live_map_from_stored_state_equals_a_replay(spark, sample_dir, inbox, tmp_path):
+def test_the_live_map_from_stored_state_equals_a_replay(spark, sample_dir, inbox, tmp_path, plan_of):
     data = Inputs(spark, sample_dir)
     inbox.land(pq.read_table(data.path("position_log"), filters=[("logged_at", "<=", LOG_END)]))
     tracker = inbox.job(LiveTracker, spark, agencies=data["agencies"], tracks=str(tmp_path / "tracks"))
     tracker.catch_up()
-    snapshot = live_snapshot(tracker.vehicles(LOG_END), data["agencies"], data.labelled_trips())
-    assert assert_matches_sql(snapshot, "live_vehicle_snapshot", sample_dir) > 0
+    for name in ("live_vehicle_snapshot", "live_trail_layer", "active_vehicles", "tracked_vehicle_count"):
+        served = QUERIES[name](spark, sample_dir, tracker=tracker)
+        assert not any(step in plan_of(served) for step in ("inbox", "position_log", "Arrow", "Python"))
+        assert assert_matches_sql(served, name, sample_dir) > 0
 
 
 def test_the_agency_summary_counts_no_file_twice(spark, awkward_dir, inbox):
@@ -135,7 +137,7 @@ def test_the_agency_summary_counts_no_file_twice(spark, awkward_dir, inbox):
 def test_a_failure_between_two_tables_counts_nothing_twice(spark, inbox):
     job = inbox.job(RouteActivity, spark)
     inbox.land_messages(0, stopped_json(MORNING), stopped_json(MORNING + 1, vehicle="w"))
-    fail_after(ParquetTable, "upsert", job)
+    fail_after(ParquetTable, "append", job)
     assert job.result().isEmpty() and not job.tallies.read().isEmpty()
     assert_rows(job.catch_up(), [("A", "r", MORNING, 2, 2, 2)])
 
@@ -153,12 +155,12 @@ def test_a_restart_reads_only_new_messages(spark, inbox):
 
 
 def test_state_that_is_lost_while_being_replaced_comes_back_from_the_checkpoint(spark, inbox):
-    job = inbox.job(LiveTracker, spark)
+    job = inbox.job(LiveTracker, spark, compact_every=2)
     inbox.land_messages(0, ping_json(MORNING, "moving"), ping_json(MORNING, "silent"))
     job.catch_up()
     inbox.land_messages(2, ping_json(MORNING + 10, "moving", lat=33.401))
-    fail_after(Journal, "record", job)
-    job.states.overwrite(job.states.read().limit(0))
+    fail_after(ParquetTable, "overwrite_partitions", job)
+    job.states.records.overwrite(job.states.read().limit(0))
     assert_rows(job.catch_up().select("vehicle_id", "points"), [("moving", 2), ("silent", 1)])
 
 
@@ -205,3 +207,69 @@ def test_an_alert_grows_with_its_stay(spark, inbox):
     inbox.land_messages(3, ping_json(MORNING + 200, lat=35.0), ping_json(MORNING + 300, lat=33.4002))
     inbox.land_messages(5, ping_json(MORNING + 400), ping_json(MORNING + 410, lat=33.4004))
     assert_rows(job.catch_up(), [("A", "v", MORNING, MORNING + 400, 33.4, -112.0, "t", 5)])
+
+
+@pytest.mark.parametrize("kind", [LiveTracker, DelayFactStream, DelayBoard, AgencySummaryStream])
+def test_a_small_batch_leaves_the_earlier_files_untouched(spark, inbox, tmp_path, kind):
+    def stored_files():
+        return {path for path in tmp_path.rglob("part-*.parquet") if "journal" not in path.parts}
+
+    if kind is AgencySummaryStream:
+        job = kind(spark, archive=str(inbox.folder), **inbox.locations)
+        batches = [arrow_table(schemas.FACTS, [fact(trip)]) for trip in ("t", "u")]
+    else:
+        timetable = {} if kind is LiveTracker else {"timetable": write_timetable(tmp_path, "08:00:00")}
+        job = inbox.job(kind, spark, **timetable)
+        messages = log_rows([stopped_json(MORNING + 9), stopped_json(MORNING, vehicle="w")])
+        batches = [arrow_table(schemas.POSITION_LOG, [message]) for message in messages]
+    earlier = set()
+    for batch in batches:
+        inbox.land(batch)
+        job.catch_up()
+        assert earlier < (earlier := stored_files())
+
+
+def test_a_topic_that_lags_by_hours_is_still_monitored(spark, inbox):
+    agencies = frame(spark, schemas.AGENCIES, [AGENCY, {**AGENCY, "agency": "B", "topic": "b"}])
+    for offset in (7_200, 7_201):
+        inbox.land_messages(offset, ping_json(MORNING + 7_190))
+    inbox.land(arrow_table(schemas.POSITION_LOG, log_rows([ping_json(MORNING - 301)], topic="b")))
+    expected = [("A", MORNING + 7_200, 2, 0, 0, 0, 10.5), ("B", MORNING, 1, 0, 1, 0, None)]
+    assert_rows(inbox.job(FeedLagMonitor, spark, agencies=agencies).catch_up(), expected)
+
+
+@pytest.mark.parametrize("last_step", [(Journal, "record"), (StreamJob, "deliver")], ids=["early", "late"])
+def test_polls_that_are_delivered_twice_are_published_once(spark, inbox, tmp_path, last_step):
+    arguments = {"snapshots": str(inbox.folder), "undecodable": str(tmp_path / "bad"), **inbox.locations}
+    job = FeedPublisher(spark, agencies=frame(spark, schemas.AGENCIES, [AGENCY]), **arguments)
+    inbox.land(arrow_table(schemas.FEED_SNAPSHOTS, [poll(1, "s1", 1, MORNING, 33.5)]))
+    job.catch_up()
+    inbox.land(arrow_table(schemas.FEED_SNAPSHOTS, [poll(2, "s2", 2, MORNING + 60, 33.5)]))
+    fail_after(*last_step, job)
+    assert_rows(parse_messages(job.catch_up()).select("stop_id"), [("s1",), ("s2",)])
+
+
+def test_tracks_expire_by_the_clock_of_the_log(spark, inbox):
+    job = inbox.job(ExpiringTrackStore, spark)
+
+    def held():
+        return job.catch_up().selectExpr("vehicle_id", "timestamp", f"expires_at - {MORNING}")
+
+    inbox.land_messages(0, ping_json(5, "silent"), ping_json(0, "reset"), ping_json(70, "repeats"))
+    inbox.land_messages(298, ping_json(60_001, "reset", lat=40.0), ping_json(80, "repeats", lat=33.401))
+    assert_rows(
+        held(), [("silent", 5, 300), ("reset", 60_001, 598), ("repeats", 70, 302), ("repeats", 80, 302)]
+    )
+    inbox.land_messages(302, ping_json(70, "repeats"))
+    assert_rows(held(), [("reset", 60_001, 598), ("repeats", 70, 602)])
+    inbox.land(arrow_table(schemas.POSITION_LOG, log_rows([None], 602, topic="unregistered")))
+    fail_after(StreamJob, "deliver", job)
+    assert_rows(held(), [])
+
+
+def test_a_tracker_with_a_retention_forgets_silent_vehicles(spark, inbox, tmp_path):
+    job = inbox.job(LiveTracker, spark, tracks=str(tmp_path / "tracks"), retention_s=600, compact_every=2)
+    inbox.land_messages(0, ping_json(MORNING, "silent"), ping_json(MORNING, "busy"))
+    inbox.land_messages(600, ping_json(MORNING + 600, "busy"))
+    assert_rows(job.catch_up().select("vehicle_id"), [("busy",)])
+    assert_rows(job.history.read().select("vehicle_id"), [("busy",), ("busy",)])

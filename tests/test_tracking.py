@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import MORNING, frame, log_rows, moment, ping_json, write_dataset
 from tests.comparison import assert_rows
-from timepoint.plans.track_lanes import cut_at_renewals
+from timepoint.operators.fold import fold_groups
+from timepoint.plans.expiry import ExpiryRules, cut_at_expiries
+from timepoint.plans.stays import StayRules, cut_at_departures
+from timepoint.plans.track_lanes import LANE, cut_at_renewals, cut_with_handovers
 from timepoint.plans.tracking import TrackRules, classify_pings
 from timepoint.queries import vehicles
-from timepoint.schemas import EVENT_ORDER, LOG_ORDER, VEHICLE
+from timepoint.schemas import EVENT_ORDER, LOG_ORDER
 
 PINGS = (
     "agency string, vehicle_id string, logged_at timestamp, partition bigint, offset bigint, "
@@ -26,6 +29,15 @@ def reasons(rules, *pings):
     return found
 
 
+def one_walk(pings, order, step):
+    """Each ping's offset and result, from a plain loop over every vehicle."""
+    states, results = {}, []
+    for row in pings.orderBy(*order).collect():
+        states[row.vehicle_id], result = step(states.get(row.vehicle_id), row)
+        results.append((row.offset, *result))
+    return results
+
+
 def test_pings_are_compared_with_the_last_accepted_one():
     pings = [(0, 33.4), (10, 33.40003), (20, 33.40006), (30, 33.42), (40, 33.40106), (40, 33.40206)]
     found = reasons(TrackRules(), *pings, (299, 33.5), (300, 33.5))
@@ -62,15 +74,40 @@ def shared_id_pings(spark):
 @pytest.mark.parametrize("order", [LOG_ORDER, EVENT_ORDER], ids=["log order", "event order"])
 @pytest.mark.parametrize("rules", [TrackRules(), TrackRules(lease_s=None, gap_s=500)], ids=["lease", "gap"])
 def test_a_crowded_vehicle_is_decided_as_in_one_walk(shared_id_pings, rules, order):
-    whole = classify_pings(shared_id_pings, rules, order)
-    assert len({row.reason for row in whole.collect()}) == 6
-    assert_rows(classify_pings(shared_id_pings, rules, order, lane_pings=500).select(whole.columns), whole)
+    expected = one_walk(
+        shared_id_pings, order, lambda track, row: rules.decide(
+            track, row.timestamp, row.timestamp, *row[-2:]
+        )
+    )
+    assert len({reason for _, reason, *_ in expected}) == 6
+    decided = classify_pings(shared_id_pings, rules, order)
+    assert_rows(decided.select("offset", "reason", "track_start", "distance_m"), expected)
+
 
+@pytest.mark.parametrize("gap_s", [20, 250, 60_000])
+def test_expiring_tracks_in_lanes_are_decided_as_in_one_walk(shared_id_pings, gap_s):
+    rules = ExpiryRules(120, TrackRules(lease_s=None, gap_s=gap_s))
+    pings = shared_id_pings.withColumn("clock", F.unix_seconds("logged_at"))
+    inputs, outputs = ["clock", "timestamp", "lat", "lon"], "accepted boolean, opens boolean, ends bigint"
+    decided = fold_groups(cut_at_expiries(pings, rules), LANE, LOG_ORDER, rules.decide, inputs, outputs)
+    expected = one_walk(pings, LOG_ORDER, lambda state, row: rules.decide(state, *(row[n] for n in inputs)))
+    assert_rows(decided.select("offset", "accepted", "opens", "ends"), expected)
+    assert decided.where("vehicle_id = '0000'").select("lane").distinct().count() > 3
 
-def test_lanes_break_up_a_crowded_vehicle(shared_id_pings):
+
+def test_lanes_break_up_a_crowded_vehicle_under_every_rule(shared_id_pings):
     pings = shared_id_pings.withColumn("opened_at", F.col("timestamp"))
-    laned = cut_at_renewals(pings, pings.where("vehicle_id = '0000'"), LOG_ORDER, 300)
-    assert laned.groupBy(*VEHICLE, "lane").count().agg(F.max("count")).first()[0] < 500
+
+    def accept_all(laned):
+        return laned.selectExpr("*", "true AS accepted", "'moved' AS reason", "0L AS track_start")
+
+    for laned in (
+        cut_at_renewals(pings, LOG_ORDER, 300),
+        cut_with_handovers(pings, LOG_ORDER, accept_all),
+        cut_at_departures(pings, StayRules()),
+    ):
+        sizes = [row["count"] for row in laned.where("vehicle_id = '0000'").groupBy(LANE).count().collect()]
+        assert max(sizes) < sum(sizes) / 3
 
 
 def test_the_snapshot_shows_the_fleet_as_it_was_known_then(spark, tmp_path):

@@ -14,10 +14,7 @@ def folder_of(stored) -> Path:
 
 
 def session_without_setting(master: str) -> SimpleNamespace:
-    chosen = []
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
-    )
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={})
 
 
@@ -30,6 +27,16 @@ def test_a_scope_removes_only_its_own_copies(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_pass_frees_the_one_before_it_and_never_an_input(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    first = workspace.supersede(given, given.distinct())
+    folder = folder_of(first)
+    assert workspace.supersede(first, first.distinct()).count() == given.count() == 3
+    assert not folder.exists()
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session_without_setting("yarn"))
@@ -37,5 +44,5 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_local_session_gets_one_temporary_folder():
     session = session_without_setting("local[2]")
-    assert Path(workspace.shared_folder(session)).is_dir()
+    assert Path(urlparse(workspace.shared_folder(session)).path).is_dir()
     assert workspace.shared_folder(session) == workspace.shared_folder(session)
