@@ -4,14 +4,20 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tests.builders import DAY, MORNING, fact, frame, log_rows, moment, ping_json, poll, write_dataset
 from tests.comparison import assert_rows, run_sql
 from timepoint import schemas
 from timepoint.jobs import summaries, timetable
+from timepoint.plans.feeds import position_messages
+from timepoint.plans.releases import apply_releases
 from timepoint.queries.delays import delay_restatement
 from timepoint.queries.streams import feed_to_live_map
+from timepoint.queries.vehicles import live_vehicle_snapshot
 from timepoint.sources.dataset import Dataset
+from timepoint.sources.feed import decode_snapshots
 from timepoint.sources.gtfs import FILE_COLUMNS, parse_release_files
 from timepoint.sources.network_store import NetworkStore
 from timepoint.sources.summaries import AGENCY_LEVEL, ParquetSummaries
@@ -102,3 +108,20 @@ def test_new_polls_continue_the_tracks_of_the_log_on_a_released_trip(spark, tmp_
     )
     shown = feed_to_live_map(spark, data_dir).select("vehicle_id", "trail", "trip_headsign", "route_color")
     assert_rows(shown, [("v", [[33.5, -112.0], [33.499, -112.0]], "Airport", None)])
+
+
+def test_the_live_path_equals_a_replay_of_one_long_log(spark, sample_dir, tmp_path):
+    data, joined = Dataset(spark, sample_dir), Dataset(spark, str(tmp_path))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy("logged_at", "snapshot_id", "entity_no"))
+    polled = position_messages(decode_snapshots(data["feed_snapshots"]), data["agencies"]).select(
+        "topic", F.lit(99), place, "logged_at", F.col("value").cast("binary")
+    )
+    tables = {"agencies": data["agencies"], "position_log": data["position_log"].union(polled)}
+    for name in ("trips", "routes"):
+        tables[name] = apply_releases(data[name], parse_release_files(data["schedule_files"], name), name)
+    for name, rows in tables.items():
+        rows.write.parquet(joined.path(name))
+    (last_poll,) = data["feed_snapshots"].agg(F.max(F.col("fetched_at").cast("double"))).first()
+    expected = live_vehicle_snapshot(spark, joined.folder, moment(last_poll)).collect()
+    assert expected
+    assert_rows(feed_to_live_map(spark, sample_dir), expected)

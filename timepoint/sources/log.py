@@ -19,7 +19,8 @@ from timepoint.workspace import exists, materialize, release
 EARLIEST, LATEST = -2, -1
 
 _END_OFFSETS = {"topic": "string", "partition": "bigint", "end_offset": "bigint"}
-_SKIPPED_SPANS = 128
+_SPANS_PER_TOPIC = 16
+_SKIPPED_SPANS = 256
 
 
 @dataclass(frozen=True)
@@ -195,15 +196,15 @@ def kafka_range_options(ranges: DataFrame) -> dict[str, str]:
 def _not_before(starts: DataFrame) -> Column:
     """A filter of bounded size with which a scan skips messages below their partition's start.
 
-    Neighbouring partitions share a clause, as many as it takes, with the least of their starts. A clause
+    In a wide topic, neighbouring partitions share a clause, with the least of their starts. A clause
     never covers a partition without a start, and those that skip most come first.
     """
-    starts = starts.where("start_offset > 0")
-    width = starts.count() // _SKIPPED_SPANS + 1
-    unbroken = F.col("partition") - F.row_number().over(Window.partitionBy("topic").orderBy("partition"))
+    along = Window.partitionBy("topic").orderBy("partition")
+    unbroken = F.col("partition") - F.row_number().over(along)
     spans = (
-        starts.withColumn("run", unbroken)
-        .groupBy("topic", "run", F.floor(F.col("partition") / width))
+        starts.where("start_offset > 0")
+        .withColumns({"run": unbroken, "span": F.ntile(_SPANS_PER_TOPIC).over(along)})
+        .groupBy("topic", "run", "span")
         .agg(F.min("partition"), F.max("partition"), F.min("start_offset").alias("floor"))
         .orderBy(F.desc("floor"))
         .take(_SKIPPED_SPANS)
