@@ -1,10 +1,11 @@
 """Small cases on the edges of each rule, with results worked out by hand. All inputs are made up."""
 
 import math
+from datetime import date, timedelta
 
 import pytest
 
-from tests.builders import MORNING, fact, log_rows, moment, ping_json, stopped_json, write_dataset
+from tests.builders import DAY, MORNING, fact, log_rows, moment, ping_json, stopped_json, write_dataset
 from tests.comparison import assert_rows
 from timepoint.queries.catalog import QUERIES
 
@@ -25,6 +26,10 @@ def seen(trip, second, sequence=1, delay=0.0, **columns):
     return fact(trip, f"s{sequence}", delay, timestamp=MORNING + second, stop_sequence=sequence, **columns)
 
 
+def daily(delays, first=DAY):
+    return [fact(day=first + timedelta(days), delay=float(delay)) for days, delay in delays.items()]
+
+
 def calls(trip, *stops_and_times):
     return [("A", trip, stop, number, time) for number, (stop, time) in enumerate(stops_and_times, 1)]
 
@@ -181,3 +186,104 @@ def test_stops_are_walkable_up_to_400_metres(check):
         ("A", stop, None, 33.4 + steps / 1000, -112.0) for stop, steps in {"a": 0, "b": 3.5, "c": 7.2}.items()
     ]
     check("walking_transfer_pairs", "stop_a stop_b distance_m", [("a", "b", 3.5 * STEP_M)], stops=stops)
+
+
+def test_a_visit_ends_with_a_silence_or_any_other_ping(check):
+    log = [*(stopped_json(MORNING + second) for second in (0, 120, 241, 250)), ping_json(MORNING + 245)]
+    check("stop_dwell_times", "pings dwell_seconds", [(2, 120), (1, 0), (1, 0)], position_log=log_rows(log))
+
+
+def test_distance_leaves_out_jumps_jitter_and_long_silences(check):
+    track = [(0, 33.4), (300, 33.401), (601, 33.402), (610, 34.0), (620, 33.403), (630, 33.40304)]
+    log = log_rows(ping_json(MORNING + second, lat=lat) for second, lat in track)
+    check("vehicle_daily_distance", "pings distance_m moving_seconds", [(6, STEP_M, 300)], position_log=log)
+
+
+def test_returning_to_a_trip_opens_a_new_assignment(check):
+    pings = [(40, "t", None), (0, "t", "r"), (10, "", "x"), (20, "t", ""), (30, "u", "x")]
+    log = log_rows(ping_json(second, trip=trip, route=route) for second, trip, route in pings)
+    expected = [(0, 30, "t", "r", 2), (30, 40, "u", "x", 1), (40, None, "t", None, 1)]
+    columns = "valid_from valid_to trip_id route_id pings"
+    check("vehicle_assignment_history", columns, expected, position_log=log)
+
+
+def test_a_silent_vehicle_lingers_in_playback_for_under_five_minutes(check):
+    expected = [(60, 59), (120, 0), (180, 60), (240, 120), (300, 180), (360, 240)]
+    check("fleet_playback", "frame age_seconds", expected, position_log=log_rows(map(ping_json, (1, 120))))
+
+
+def test_the_speed_grid_rounds_down_and_skips_standing_vehicles(check):
+    readings = [(4, None), (0, 2), (-1, 2), (9, 1)]
+    log = [ping_json(n, lat=-0.001, speed=speed, status=status) for n, (speed, status) in enumerate(readings)]
+    check("speed_grid", "cell_lat mean_speed slow_share", [(-1, 2.0, 0.5)], position_log=log_rows(log))
+
+
+def test_only_a_strictly_older_ping_is_late(check):
+    log = log_rows(ping_json(MORNING + second) for second in (10, 10, 9, 20, 12))
+    check("late_ping_audit", "offset behind_seconds lag_seconds", [(2, 1, -7), (4, 8, -8)], position_log=log)
+
+
+def test_the_nearest_stop_lies_within_100_metres(check):
+    pings = [("a", 33.4008), ("b", 33.4), (None, 33.4), ("a", 33.401)]
+    check(
+        "nearest_stop_match",
+        "timestamp nearest_stop_id verdict",
+        [(0, "a", "agrees"), (1, "a", "differs"), (2, "a", "filled"), (3, None, "none")],
+        position_log=log_rows(stopped_json(n, stop, lat=lat) for n, (stop, lat) in enumerate(pings)),
+        stops=[("A", stop, None, 33.4, -112.0) for stop in "ba"],
+    )
+
+
+def test_both_bounds_of_punctuality_are_on_time(check):
+    archive = [fact(f"t{delay}", delay=delay) for delay in (-61.0, -60.0, 300.0, 301.0, None)]
+    expected = [(level, 1, 2, 1, 0.5) for level in ("route_day", "route", "agency")]
+    check("on_time_performance", "level early on_time late on_time_share", expected, delay_archive=archive)
+
+
+def test_percentiles_interpolate_within_the_local_hour(check):
+    archive = [fact(f"t{n}", delay=delay) for n, delay in enumerate([0.0, 0.0, 100.0])]
+    columns = "weekend local_hour p50 p90 p95"
+    check("delay_percentiles_by_hour", columns, [(False, 8, 0.0, 80.0, 90.0)], delay_archive=archive)
+
+
+def test_a_rolling_week_goes_by_calendar_days(check):
+    expected = [(DAY, 1, 10.0), (DAY + timedelta(6), 2, 20.0), (DAY + timedelta(7), 2, 40.0)]
+    archive = daily({0: 10, 6: 30, 7: 50})
+    check("rolling_week_stop_delay", "end_date days mean_delay", expected, delay_archive=archive)
+
+
+def test_the_two_weeks_of_a_comparison_meet_without_overlap(check):
+    archive = daily({-14: 999, -13: 10, -7: 30, -6: 40, 0: 60, 1: 999}, date(2024, 3, 8))
+    columns = "this_mean previous_mean change"
+    check("route_week_over_week", columns, [(50.0, 20.0, 30.0)], delay_archive=archive)
+
+
+def test_an_anomaly_needs_five_days_of_history_within_a_fortnight(check):
+    archive = daily({0: 0, 1: 0, 2: 10, 3: 20, 4: 20, 14: 41, 29: 0})
+    expected = [*((days, None, False) for days in (0, 1, 2, 3, 4, 0)), (5, 3.1, True)]
+    check("route_delay_anomalies", "history_days z_score anomaly", expected, delay_archive=archive)
+
+
+def test_a_streak_takes_three_days_in_a_row_above_three_minutes(check):
+    archive = daily({0: 180, 1: 181, 2: 400, 3: 181, 5: 500, 6: 500})
+    expected = [(DAY + timedelta(1), 3, 400.0)]
+    check("chronic_late_stops", "first_day days worst_mean", expected, delay_archive=archive)
+
+
+def test_a_segment_runs_forwards_and_may_skip_stops(check):
+    archive = [seen("t", 0, 1), seen("t", 100, 3, 20.0), seen("t", 110, 2), seen("u", 0, 1), seen("u", 0, 3)]
+    columns = "from_stop_id to_stop_id traversals median_seconds mean_delay_gain"
+    check("segment_run_times", columns, [("s1", "s3", 2, 50.0, 10.0)], delay_archive=archive)
+
+
+def test_coverage_goes_by_the_route_that_the_timetable_names(check):
+    trips = [("A", route, trip, None, "0", None) for route, trip in (("r", "t"), ("r", "u"), ("x", "w"))]
+    archive = [fact("t", route_id="x"), fact("unlisted")]
+    check("trip_coverage", "route_id coverage", [("r", 0.5), ("x", 0.0)], delay_archive=archive, trips=trips)
+
+
+def test_rides_go_forwards_only(check):
+    trips = {"t": ("before", "hub", "x", "y"), "u": ("hub", "z"), "w": ("y", "far")}
+    stop_times = [row for trip, stops in trips.items() for row in calls(trip, *((s, "") for s in stops))]
+    expected = [("before", None), ("hub", 0), ("x", 1), ("y", 1), ("z", 1), ("far", 2)]
+    check("fewest_rides_from_hub", "stop_id rides", expected, stop_times=stop_times)
