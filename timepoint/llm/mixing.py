@@ -48,7 +48,7 @@ def mix_sources(
     docs: DataFrame,
     target: MixTarget = MixTarget(),
     tokens: Column | None = None,
-    block_tokens: int = 100_000,
+    block_tokens: int = 16_384,
     seed: int = 0,
     annotate: bool = True,
 ) -> Mix:
