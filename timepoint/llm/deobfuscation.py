@@ -7,8 +7,9 @@ language model of the corpus together make likeliest.
 
 import math
 import re
+import string
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from zlib import crc32
 
@@ -16,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.llm.batches import run_starts
 from timepoint.llm.rows import whole_text
 
 # The letters that digits and signs stand for in leetspeak.
@@ -60,7 +62,11 @@ _REMEMBERED = 1 << 17
 
 _SYMBOL = rf"[\w{re.escape(''.join(LEETSPEAK))}]"
 _SPACED_OUT = re.compile(rf" [\"'“‘\[]?{_SYMBOL}(?: {_SYMBOL}(?!\w)){{2,}}")
-_AMBIGUOUS = re.compile(rf"[{re.escape(''.join(LEETSPEAK))}]|(\w)\1|[{re.escape(SPACERS)}]\w")
+_PLAIN_START = re.compile(r"(?:([^\W\d_])(?=[^\W\d_])(?!\1))*+")
+_CLOSING_SIGNS = "".join(sign for sign in string.punctuation if sign not in LEETSPEAK)
+_IS_LEET, _IS_SPACER = (
+    np.isin(np.arange(1 << 16), list(map(ord, signs))) for signs in (LEETSPEAK, SPACERS.strip(" "))
+)
 
 
 def count_character_grams(docs: DataFrame) -> np.ndarray:
@@ -101,87 +107,99 @@ class Deobfuscator:
 
     def __init__(self, gram_counts: np.ndarray):
         self._gram_counts = gram_counts
-        self._known_tokens: dict[str, str] = {}
 
     def restore(self, text: str) -> str:
         """The likeliest plain text, in lower case and with single spaces. Numbers stay as they are."""
-        spaced = " " + " ".join(text.lower().split())
-        joined = _SPACED_OUT.sub(lambda run: " " + self._decode(run[0][1:]), spaced)
-        known = self._known_tokens.get
-        return " ".join([known(token) or self._learn(token) for token in joined.split()])
-
-    def _learn(self, token: str) -> str:
-        restored = self._decode(unicodedata.normalize("NFKC", token).lower())
-        if len(self._known_tokens) >= 2 * _REMEMBERED:
-            self._known_tokens.clear()
-        if len(token) <= _LONGEST_WORD:
-            self._known_tokens[token] = token if restored == token else restored
-        return restored
+        spaced = " " + " ".join(unicodedata.normalize("NFKC", text).lower().split())
+        joined = _SPACED_OUT.sub(lambda run: " " + self._decode(run[0][1:]), spaced) + " "
+        pieces, done = [], 0
+        for start, end in _ambiguous_tokens(joined):
+            token = joined[start:end].rstrip(_CLOSING_SIGNS)
+            decode = self._decode_remembering if len(token) <= _LONGEST_WORD else self._decode
+            pieces += joined[done:start], decode(token)
+            done = start + len(token)
+        return "".join([*pieces, joined[done:]]).strip()
+
+    def advance(self, state: str, reading: str) -> tuple[str, float]:
+        """The state after a reading, and the reading's log probability. Any sign ends the word."""
+        if reading.isalpha():
+            return (state + reading)[1 - _ORDER :], math.log(self._probability(state + reading))
+        if not reading or state == _WORD_START:
+            return state, 0.0
+        return _WORD_START, math.log(self._probability(state + " "))
 
     def _decode(self, observed: str) -> str:
         """The best path through the lattice. A state is the last letters read, all that the model sees."""
-        if not (_AMBIGUOUS.search(observed) and any(map(str.isalpha, observed))):
+        if not any(map(str.isalpha, observed)):
             return observed
-        advance = self._transitions
-        # Each path is a chain of (earlier path, reading) pairs, so extending one copies nothing.
-        best = {_WORD_START: (0.0, None)}
-        for readings in lattice(observed):
+        advance = self._advance_remembering
+        # A path is its score, the path before it and its last reading, so extending one copies nothing.
+        plain = _PLAIN_START.match(observed)[0]
+        best = {(_WORD_START + plain)[1 - _ORDER :]: (0.0, None, plain)}
+        for readings in lattice(observed[len(plain) :]):
             reached = {}
-            for state, (score, path) in best.items():
+            for state, path in best.items():
                 for reading, channel_score in readings:
                     after, model_score = advance(state, reading)
-                    total = score + channel_score + model_score
-                    if after not in reached or total > reached[after][0]:
-                        reached[after] = total, (path, reading)
+                    score = path[0] + channel_score + model_score
+                    if after not in reached or score > reached[after][0]:
+                        reached[after] = score, path, reading
             best = reached
-        _, path = best[max(best, key=lambda state: best[state][0] + advance(state, " ")[1])]
-        backwards = []
+        path, backwards = best[max(best, key=lambda state: best[state][0] + advance(state, " ")[1])], []
         while path:
-            path, reading = path
+            _, path, reading = path
             backwards.append(reading)
         return "".join(reversed(backwards))
 
-    def advance(self, state: str, reading: str) -> tuple[str, float]:
-        """The state after a reading, and the reading's log probability. Any sign ends the word."""
-        if reading.isalpha():
-            return (state + reading)[1 - _ORDER :], self._log_probability(state, reading)
-        if not reading or state == _WORD_START:
-            return state, 0.0
-        return _WORD_START, self._log_probability(state, " ")
+    def _probability(self, gram: str) -> float:
+        """That of the last character after the others, smoothed towards that after one fewer."""
+        shorter = self._probability_remembering(gram[1:]) if len(gram) > 1 else _UNSEEN_LETTER
+        context = self._count(gram[:-1] + _CONTEXT_MARK)
+        # Entries that share a slot can make an n-gram look more frequent than its context.
+        return (min(self._count(gram), context) + _BACKOFF_WEIGHT * shorter) / (context + _BACKOFF_WEIGHT)
+
+    def _count(self, entry: str) -> float:
+        return self._gram_counts.item(crc32(entry.encode()) % _SLOTS)
 
     @cached_property
-    def _transitions(self) -> Callable[[str, str], tuple[str, float]]:
-        return lru_cache(_REMEMBERED)(self.advance)
+    def _decode_remembering(self) -> Callable[[str], str]:
+        return lru_cache(_REMEMBERED)(self._decode)
 
-    def _log_probability(self, state: str, character: str) -> float:
-        """Each order's estimate is smoothed towards that of the order below it."""
-        probability = _UNSEEN_LETTER
-        for start in range(len(state), -1, -1):
-            context = self._count(state[start:] + _CONTEXT_MARK)
-            # Entries that share a slot can make an n-gram look more frequent than its context.
-            gram = min(self._count(state[start:] + character), context)
-            probability = (gram + _BACKOFF_WEIGHT * probability) / (context + _BACKOFF_WEIGHT)
-        return math.log(probability)
+    @cached_property
+    def _advance_remembering(self) -> Callable[[str, str], tuple[str, float]]:
+        return lru_cache(_REMEMBERED)(self.advance)
 
-    def _count(self, entry: str) -> float:
-        return self._gram_counts.item(crc32(entry.encode()) % _SLOTS)
+    @cached_property
+    def _probability_remembering(self) -> Callable[[str], float]:
+        return lru_cache(_REMEMBERED)(self._probability)
 
 
-def lattice(observed: str) -> Iterator[list[tuple[str, float]]]:
+def lattice(observed: str) -> Iterator[Sequence[tuple[str, float]]]:
     """For each character, what it may stand for (itself, a letter or nothing), with the channel's score."""
     previous, run = "", 0
     for position, character in enumerate(observed):
-        run = run + 1 if character == previous else 1
-        previous = character
+        previous, run = character, run + 1 if character == previous else 1
         if character.isalpha():
             readings = [(character, 0.0)]
-        elif character.isdigit():
-            readings = [(character, _LITERAL_DIGIT)]
         else:
-            readings = [(character, _LITERAL_SIGN if run == 1 else _STRETCHED)]
-        readings += [(letter, _SUBSTITUTED) for letter in LEETSPEAK.get(character, "")]
+            literal = _LITERAL_DIGIT if character.isdigit() else _LITERAL_SIGN if run == 1 else _STRETCHED
+            readings = [(character, literal)]
+            readings += [(letter, _SUBSTITUTED) for letter in LEETSPEAK.get(character, "")]
+            if character in SPACERS and 0 < position < len(observed) - 1:
+                readings.append(("", _SPACED))
         if run > 1 and (character.isalpha() or character in LEETSPEAK):
             readings.append(("", _DOUBLED if run == 2 else _STRETCHED))
-        elif character in SPACERS and 0 < position < len(observed) - 1:
-            readings.append(("", _SPACED))
         yield readings
+
+
+def _ambiguous_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """The bounds of the tokens whose lattice may have several paths, in a text with a space at each end."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    own, following = points[:-1].astype(np.intp), points[1:]
+    inner_spacer = _IS_SPACER.take(own, mode="clip") & (following != ord(" "))
+    marked = np.flatnonzero((own == following) | _IS_LEET.take(own, mode="clip") | inner_spacer)
+    spaces = np.flatnonzero(points == ord(" "))
+    ends = spaces.searchsorted(marked)
+    ends = ends[run_starts(ends)]
+    ends = ends[spaces[ends] - spaces[ends - 1] > 2]
+    return zip((spaces[ends - 1] + 1).tolist(), spaces[ends].tolist(), strict=True)

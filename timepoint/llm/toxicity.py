@@ -7,10 +7,10 @@ the stray cues that long, harmless texts collect.
 
 import re
 from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,14 +39,24 @@ class Lexicon:
 
     def measures(self, restored: str) -> list[float]:
         """A constant, and the logarithms of a text's evidence, of its density and of the text's length."""
-        words = _WORD.findall(restored)
-        found = Counter(filter(self._word_weight, words))
-        evidence = sum(self._word_weight(word) * min(times, _MAX_REPEATS) for word, times in found.items())
-        return [1.0, *np.log1p([evidence, 100 * evidence / (len(words) + 20), len(words) / 1000])]
+        evidence = sum(
+            max(self.weights.get(cue, 0.0) for cue in _cues(word)) * min(times, _MAX_REPEATS)
+            for word, times in Counter(self._words_starting_with_cues(restored)).items()
+        )
+        words = restored.count(" ")
+        return [1.0, *np.log1p([evidence, 100 * evidence / (words + 20), words / 1000])]
+
+    def _words_starting_with_cues(self, text: str) -> list[str]:
+        starts = {last + 1 - length for last, length in self._matcher.iter(text)} if self.weights else ()
+        return [_WORD.match(text, at)[0] for at in sorted(starts) if not text[at - 1 : at].isalpha()]
 
     @cached_property
-    def _word_weight(self) -> Callable[[str], float]:
-        return lru_cache(1 << 17)(lambda word: max(self.weights.get(cue, 0.0) for cue in _cues(word)))
+    def _matcher(self) -> ahocorasick.Automaton:
+        matcher = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for cue in self.weights:
+            matcher.add_word(cue.removesuffix("-"))
+        matcher.make_automaton()
+        return matcher
 
 
 @dataclass(frozen=True)
