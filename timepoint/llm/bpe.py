@@ -27,7 +27,8 @@ from timepoint.llm.rows import whole_text
 
 # How byte-level tokenizers cut a text into words: contractions, letters, numbers, signs and white space.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED = 1 << 17
+_REMEMBERED_PAIRS = 60_000
+_REMEMBERED_WORDS = 150_000
 _LONGEST_REMEMBERED_WORD = 64
 
 
@@ -84,16 +85,18 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     offsets = np.cumsum([0, *map(len, vocabulary.tokens), 0])
     unknown = len(vocabulary.tokens)
 
+    def decode_slice(lists: pa.Array) -> Iterator[str]:
+        ids, bounds = flat_lists(lists, null=unknown)
+        ids = np.where((ids >= 0) & (ids < unknown), ids, unknown)
+        lengths = offsets[ids + 1] - offsets[ids]
+        data = pool[ranges(offsets[ids], lengths)]
+        for text in np.split(data, np.append(0, np.cumsum(lengths))[bounds[1:-1]]):
+            yield text.tobytes().decode(errors="replace")
+
     @F.arrow_udf("string")
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for part in slices(lists.value_lengths().fill_null(0).to_numpy()):
-                ids, bounds = flat_lists(lists[part], null=unknown)
-                ids = np.where((ids >= 0) & (ids < unknown), ids, unknown)
-                lengths = offsets[ids + 1] - offsets[ids]
-                data = pool[ranges(offsets[ids], lengths)]
-                texts = np.split(data, np.append(0, np.cumsum(lengths))[bounds[1:-1]])
-                yield pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
+    def decode_ids(lists: pa.Array) -> pa.Array:
+        parts = slices(lists.value_lengths().fill_null(0).to_numpy())
+        return pa.array([text for part in parts for text in decode_slice(lists[part])], pa.string())
 
     return encoded.withColumn("decoded", decode_ids("token_ids"))
 
@@ -141,9 +144,8 @@ class BacktrackingEncoder:
 
     def _learn(self, word: str) -> bytes:
         packed = array("i", self._encode_word(word.encode().decode("latin-1"))).tobytes()
-        if len(self._known_words) >= _REMEMBERED:
-            self._known_words.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
+        # Frequent words turn up early, so the first ones are worth more than any that could replace them.
+        if len(self._known_words) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
             self._known_words[word] = packed
         return packed
 
@@ -169,7 +171,7 @@ class BacktrackingEncoder:
     @cached_property
     def _compatibility_table(self) -> Callable[[int, int], bool]:
         """Filled as pairs turn up, since a full table would have billions of cells."""
-        return lru_cache(_REMEMBERED)(self._stay_apart)
+        return lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge crosses the border between two tokens while they are being made.

@@ -4,7 +4,6 @@ The folder holds ``documents``, ``labels`` and ``embeddings`` as Parquet. Querie
 out a fold of the ids, and mark it so that accuracy can be measured on documents the model has not seen.
 """
 
-from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
@@ -90,9 +89,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Each document's number of BPE tokens, a digest of their ids, and one of the text they decode to."""
 
     @F.arrow_udf("string")
-    def digest_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists])
+    def digest_ids(lists: pa.Array) -> pa.Array:
+        return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists])
 
     vocabulary = bpe.load_vocabulary(TOKENIZER_FILE, tokenizer_dir)
     encoded = bpe.encode_documents(_documents(spark, data_dir), vocabulary)
