@@ -3,8 +3,8 @@
 The groups are those that verifying all pairs in all buckets would give, but those pairs are never listed:
 
 1. Documents with equal sets become one *node*.
-2. Each node is verified against two *pivots*, the smallest sets of the buckets it is in most. That joins
-   up even a huge family of near copies with linear work.
+2. A bucket's *pivot* is its most typical node, the one whose half keys most others have. Each node is
+   verified against the two pivots it meets most, which joins up even a huge family with linear work.
 3. A bucket that still holds several groups is *open*. Its nodes drop out if too few of their shingles
    occur in any other group, which disposes of the many that only share a passage.
 4. The rest are packed into cells of bounded size, and cells that meet in an open bucket are compared.
@@ -102,11 +102,11 @@ def _components(docs: DataFrame, nodes: DataFrame, rule: MinHashRule, cell_shing
 def _candidates(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The nodes that may share a bucket, with their texts and only those half keys that others have too."""
     halves = nodes.select("node", F.explode("halves").alias("half"))
-    shared = materialize(halves.groupBy("half").count().where("count > 1").select("half"))
+    shared = materialize(halves.groupBy("half").count().where("count > 1"))
     keyed = (
         halves.join(shared, "half")
         .groupBy("node")
-        .agg(F.collect_list("half").alias("halves"))
+        .agg(F.collect_list("half").alias("halves"), F.sum("count").alias("typicality"))
         .where(F.size("halves") > 1)
         .join(nodes.withColumnRenamed("halves", "all_halves").drop("digest"), "node")
     )
@@ -123,10 +123,10 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _verified_pivots(candidates: DataFrame, rule: MinHashRule) -> DataFrame:
-    members = _members(candidates, "n_shingles")
+    members = _members(candidates, "typicality")
     pivots = materialize(
         members.groupBy("bucket")
-        .agg(F.min(F.struct("n_shingles", "node"))["node"].alias("other"), F.count("*").alias("size"))
+        .agg(F.max(F.struct("typicality", "node"))["node"].alias("other"), F.count("*").alias("size"))
         .where("size > 1")
         .drop("size")
     )
