@@ -20,6 +20,8 @@ def text_udf(function: Callable[[list[str]], pa.Array], return_type: str) -> Cal
         for texts in batches:
             for part in slices(pc.binary_length(texts).to_numpy()):
                 yield function(texts[part].to_pylist())
+        # The worker lives on for other tasks, and Arrow would hold on to its largest buffers.
+        pa.default_memory_pool().release_unused()
 
     over_slices.__name__ = function.__name__
     return F.arrow_udf(over_slices, return_type)
