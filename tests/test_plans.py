@@ -8,6 +8,7 @@ from tests.comparison import assert_rows, written_plans
 from timepoint import schemas
 from timepoint.jobs.delays import fact_table
 from timepoint.jobs.exports import label_arrivals
+from timepoint.operators import graph
 from timepoint.operators.partitioning import broadcast_if_small, restrict_to
 from timepoint.plans import delays, reports, rollups
 from timepoint.queries.delays import hourly_delay_job
@@ -88,12 +89,26 @@ def test_the_hourly_job_pushes_its_saved_offsets_into_every_scan_of_the_log(spar
     assert all("GreaterThanOrEqual(offset," in lines_with("PushedFilters", plan) for plan in scans)
 
 
-def test_a_dominant_route_is_split_over_tasks_when_arrivals_are_labelled(spark, plan_of):
+@pytest.fixture
+def session(spark):
+    """A session that never broadcasts, and to which a few kilobytes are a large partition."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         session.conf.set(f"spark.sql.adaptive.{size}", "2k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
+def test_the_hub_of_a_component_is_split_over_tasks(session, plan_of):
+    nodes = session.range(1, 20_000, numPartitions=8)
+    edges = nodes.selectExpr("id AS node", "if(id % 9 = 0, id - 1, 0) AS other")
+    relinked = graph._large_star(edges, [])
+    assert len(relinked.collect()) == 19_999
+    assert "skew=true" in plan_of(relinked)
+
+
+def test_a_dominant_route_is_split_over_tasks_when_arrivals_are_labelled(session, plan_of):
     facts = [fact(f"t{n}", f"s{n}", route_id="hot" if n % 2 else f"r{n}") for n in range(4_000)]
     labelled = label_arrivals(
         frame(session, schemas.FACTS, facts),

@@ -89,7 +89,8 @@ def _downward(links: DataFrame, keys: list[str], one: str, another: str) -> Data
 def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Link every node's greater neighbours to its least one."""
     least = edges.groupBy(*keys, F.col("node").alias("other")).agg(F.min("other").alias("least"))
-    relinked = edges.join(least, [*keys, "other"], "left")
+    # A hub is a hot key here, which Spark splits only if the aggregate has given up its partitioning.
+    relinked = edges.join(least.hint("rebalance"), [*keys, "other"], "left")
     return relinked.select(*keys, "node", F.coalesce("least", "other").alias("other")).distinct()
 
 
