@@ -230,9 +230,9 @@ def _tiles(unsettled: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFra
         .agg(F.max("group").alias("main"), (F.min("group") < F.max("group")).alias("open"))
         .where("open")
     )
-    members = supersede(mains, members.join(mains, "bucket"))
     packed = materialize(
-        members.groupBy("node", "group", "n_shingles")
+        members.join(mains, "bucket")
+        .groupBy("node", "group", "n_shingles")
         .agg(F.max("main").alias("main"))
         .select("node", "n_shingles", F.xxhash64("main", F.col("main") == F.col("group")).alias("pack"))
     )
@@ -240,8 +240,12 @@ def _tiles(unsettled: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFra
     parts = materialize(packed.groupBy("pack").agg(needed))
     cell = F.xxhash64("pack", F.pmod(F.xxhash64("node"), "parts")).alias("cell")
     cells = materialize(packed.join(parts, "pack").select("node", cell))
-    stray = F.bool_or(F.col("group") != F.col("main")).alias("stray")
-    present = supersede(members, members.join(cells, "node").groupBy("bucket", "cell").agg(stray))
+    # Nodes get their cells before they fan out into buckets, so a family is shuffled once per cell.
+    in_cells = _members(sized.join(cells, "node"), "group", "cell")
+    least = materialize(in_cells.groupBy("bucket", "cell").agg(F.min("group").alias("group")))
+    stray = (F.col("group") < F.col("main")).alias("stray")
+    present = materialize(least.join(mains, "bucket").select("bucket", "cell", stray))
+    release(sizes, mains, packed, parts, least)
     strays = present.where("stray").select("bucket", F.col("cell").alias("stray_cell"))
     tiles = strays.join(present, "bucket").select(F.sort_array(F.array("stray_cell", "cell")).alias("tile"))
     return cells, tiles.distinct()
