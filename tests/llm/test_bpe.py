@@ -1,6 +1,8 @@
 """The backtracking encoder against the ``tokenizers`` library and against plain merging."""
 
 import os
+import re
+import sys
 from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
@@ -13,8 +15,10 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, with_clashing_columns
 from timepoint.llm import bpe, queries
+from timepoint.llm.pretokenizer import split_words
 
 FRAGMENTS = [*"aent=-.0 \n\t\x1c\x85\xa0é漢😀", "'s", "'LL", "the", "ing", "<|endoftext|>", "<|end", "=" * 30]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -32,12 +36,26 @@ def library():
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)))
 
 
-@given(text=st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=0x52F)).map("".join))
+@given(text=TEXTS)
 @settings(max_examples=500, deadline=None, database=None)
 def test_any_text_is_encoded_as_the_library_does(encoder, library, text):
     assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@given(texts=st.lists(TEXTS | st.text("'srelvmdt \n1", max_size=8), max_size=6))
+@settings(max_examples=500, deadline=None, database=None)
+def test_no_word_reaches_from_one_text_into_the_next(encoder, library, texts):
+    assert encoder.encode_texts(texts).to_pylist() == [library.encode(text).ids for text in texts]
+
+
+def test_every_code_point_is_cut_as_the_library_does(library):
+    surrogates = range(0xD800, 0xE000)
+    text = "".join(chr(point) for point in range(sys.maxunicode + 1) if point not in surrogates)
+    (words,) = split_words([text], re.compile("(?!)")).to_pylist()
+    expected = library.pre_tokenizer.pre_tokenize_str(text)
+    assert [len(word.decode()) for word in words] == [end - start for _, (start, end) in expected]
+
+
 @given(st.lists(st.tuples(st.integers(0, 99), st.integers(0, 99)), max_size=25), st.text("ab", max_size=60))
 @settings(max_examples=500, deadline=None, database=None)
 def test_backtracking_equals_merging_under_any_merges(choices, word):

@@ -9,25 +9,23 @@ position is entered twice, which makes it linear even in a word of megabytes.
 import json
 import math
 import os
+import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.llm.batches import flat_lists, list_array, ranges, slices, text_udf
+from timepoint.llm.batches import flat_lists, ranges, slices, text_udf
+from timepoint.llm.pretokenizer import split_words
 from timepoint.llm.rows import whole_text
 
-# How byte-level tokenizers cut a text into words: contractions, letters, numbers, signs and white space.
-_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED_PAIRS = 60_000
+_REMEMBERED_PAIRS = 150_000
 _REMEMBERED_WORDS = 150_000
 _LONGEST_REMEMBERED_WORD = 64
 
@@ -66,12 +64,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The text of an added token, such as an end-of-text mark, is encoded as that token.
     """
-    encoder = BacktrackingEncoder(vocabulary)
-
-    def encode_texts(texts: list[str]) -> pa.Array:
-        return list_array([encoder.encode(text) for text in texts])
-
-    token_ids = text_udf(encode_texts, "array<int>")(whole_text())
+    token_ids = text_udf(BacktrackingEncoder(vocabulary).encode_texts, "array<int>")(whole_text())
     return docs.withColumns({"token_ids": token_ids, "n_tokens": F.size(token_ids).cast("long")})
 
 
@@ -105,10 +98,8 @@ class BacktrackingEncoder:
     """Encodes texts exactly as merging the lowest-ranked, leftmost pair again and again would."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._added = vocabulary.added
-        longest_first = sorted(map(regex.escape, vocabulary.added), key=len, reverse=True)
-        self._added_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._word_pattern = regex.compile(_WORDS)
+        longest_first = sorted(vocabulary.added, key=len, reverse=True)
+        self._added_pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._lengths = [len(token) for token in vocabulary.tokens]
 
         # The rank, left and right part of the merge that makes each token; bytes are there from the start.
@@ -130,36 +121,44 @@ class BacktrackingEncoder:
             prefixes = (spelling[:length] for length in range(len(spelling) - 1, 0, -1))
             self._shorter[number] = next((spellings[p] for p in prefixes if p in spellings), None)
         self._matcher.make_automaton()
-        self._known_words: dict[str, bytes] = {}
+        self._reach = max(map(len, spellings))
+        self._compatibility_table: dict[int, bool] = {}
+        self._known_words = {text.encode(): _packed([number]) for text, number in vocabulary.added.items()}
 
     def encode(self, text: str) -> np.ndarray:
         """A text's token ids."""
-        known, packed = self._known_words.get, []
-        for index, part in enumerate(self._added_pattern.split(text)):
-            if index % 2:
-                packed.append(array("i", [self._added[part]]).tobytes())
-            else:
-                packed += [known(word) or self._learn(word) for word in self._word_pattern.findall(part)]
-        return np.frombuffer(b"".join(packed), np.int32)
-
-    def _learn(self, word: str) -> bytes:
-        packed = array("i", self._encode_word(word.encode().decode("latin-1"))).tobytes()
+        return self.encode_texts([text]).values.to_numpy()
+
+    def encode_texts(self, texts: list[str]) -> pa.ListArray:
+        """The token ids of each text. A word is encoded once, however often the texts hold it."""
+        words = split_words(texts, self._added_pattern)
+        distinct, known = words.values.dictionary_encode(), self._known_words.get
+        packed = [known(word) or self._learn(word) for word in np.asarray(distinct.dictionary)]
+        pool = np.frombuffer(b"".join(packed), np.int32)
+        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // pool.itemsize
+        entries = distinct.indices.to_numpy()
+        ids = pool[ranges((np.cumsum(counts) - counts)[entries], counts[entries])]
+        offsets = np.append(0, np.cumsum(counts[entries]))
+        return pa.ListArray.from_arrays(offsets[words.offsets.to_numpy()], ids)
+
+    def _learn(self, word: bytes) -> bytes:
+        packed = _packed(self._encode_word(word))
         # Frequent words turn up early, so the first ones are worth more than any that could replace them.
         if len(self._known_words) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
             self._known_words[word] = packed
         return packed
 
-    def _encode_word(self, spelling: str) -> list[int]:
+    def _encode_word(self, word: bytes) -> list[int]:
         """Search depth first. A prefix has one valid encoding, so only one path leads to a position."""
-        lengths, shorter, compatible = self._lengths, self._shorter, self._compatibility_table
-        longest = [0] * len(spelling)
-        for last, token in self._matcher.iter(spelling):
-            longest[last + 1 - lengths[token]] = token
-
+        lengths, shorter, table = self._lengths, self._shorter, self._compatibility_table
+        spelling, longest_matches, reach = word.decode("latin-1"), self._matcher.iter_long, self._reach
         tokens, position = [], 0
         while position < len(spelling):
-            token = longest[position]
-            while tokens and not compatible(tokens[-1], token):
+            _, token = next(longest_matches(spelling[position : position + reach]))
+            while tokens:
+                pair = tokens[-1] * len(lengths) + token
+                if table[pair] if pair in table else self._judge(pair):
+                    break
                 while shorter[token] is None:
                     token = tokens.pop()
                     position -= lengths[token]
@@ -168,10 +167,12 @@ class BacktrackingEncoder:
             position += lengths[token]
         return tokens
 
-    @cached_property
-    def _compatibility_table(self) -> Callable[[int, int], bool]:
-        """Filled as pairs turn up, since a full table would have billions of cells."""
-        return lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+    def _judge(self, pair: int) -> bool:
+        """Fill the compatibility table as pairs turn up, since a full one would have billions of cells."""
+        compatible = self._stay_apart(*divmod(pair, len(self._lengths)))
+        if len(self._compatibility_table) < _REMEMBERED_PAIRS:
+            self._compatibility_table[pair] = compatible
+        return compatible
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge crosses the border between two tokens while they are being made.
@@ -193,6 +194,10 @@ class BacktrackingEncoder:
         return False
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 def _is_plain_byte_level(described: dict) -> bool:
     model, splitter = described["model"], described.get("pre_tokenizer") or {}
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
