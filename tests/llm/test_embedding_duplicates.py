@@ -38,6 +38,17 @@ def test_pairs_saturated_lists_and_crowds_get_all_their_links(spark):
     assert groups.recall == 1
 
 
+def test_vectors_on_the_edge_of_a_large_family_get_all_their_links(spark):
+    draw = np.random.default_rng(2).standard_normal
+    family = np.eye(32)[0] + 0.02 * draw((1_500, 32))
+    sideways = draw((30, 31))
+    sideways /= np.linalg.norm(sideways, axis=1, keepdims=True)
+    edge = np.column_stack([np.full(30, 0.897), math.sqrt(1 - 0.897**2) * sideways])
+    _, true, found = search(spark, np.vstack([family, edge]), DescentRule(trees=3, leaf_size=80))
+    assert found[-30:, 0].sum() == true[-30:, 0].sum()
+    assert found.tolist() == true.tolist()
+
+
 def test_descent_finds_what_the_trees_miss_and_the_audit_notices(spark):
     vectors, once = clusters([(25, 0.28)] * 30), RecallAudit(max_attempts=1)
     with pytest.warns(UserWarning, match="recall"):

@@ -113,7 +113,7 @@ def _count_links(points: DataFrame, links: DataFrame, rule: DescentRule) -> Data
 
 
 def _count_in_crowds(linked: DataFrame, threshold: float) -> DataFrame:
-    """For points with more links than a list holds, count the rows ``near`` them in their component.
+    """For every point of a component that holds a crowd, count the rows ``near`` it in that component.
 
     Points within half the threshold's angle of a crowd's centre are its *core*. They are all linked with
     each other, so only pairs with another point are compared, block by block, and no pair is written.
@@ -134,7 +134,7 @@ def _count_in_crowds(linked: DataFrame, threshold: float) -> DataFrame:
         others = blocks.where(answering).selectExpr("component", "block AS other")
         return blocks.where(asking).join(others, "component").selectExpr("array(block, other) AS tile")
 
-    tiles = paired("crowded AND NOT core", "true").union(paired("core", "NOT core"))
+    tiles = paired("NOT core", "true").union(paired("core", "NOT core"))
     compared = (
         tiles.select("tile", F.posexplode("tile").alias("side", "block"))
         .join(members.select("block", "node", "vector", "copies"), "block")
