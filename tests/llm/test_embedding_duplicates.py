@@ -49,6 +49,15 @@ def test_vectors_on_the_edge_of_a_large_family_get_all_their_links(spark):
     assert found.tolist() == true.tolist()
 
 
+def test_two_large_families_joined_by_one_pair_are_one_group(spark):
+    angles = np.radians([0] * 1_999 + [45] * 1_999 + [10, 35])
+    vectors = 0.002 * np.random.default_rng(3).standard_normal((4_000, 32))
+    vectors[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    _, true, found = search(spark, vectors)
+    assert len(set(found[:, 1])) == 1
+    assert found.tolist() == true.tolist()
+
+
 def test_descent_finds_what_the_trees_miss_and_the_audit_notices(spark):
     vectors, once = clusters([(25, 0.28)] * 30), RecallAudit(max_attempts=1)
     with pytest.warns(UserWarning, match="recall"):

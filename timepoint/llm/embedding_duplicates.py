@@ -4,11 +4,12 @@ import math
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -16,11 +17,12 @@ from timepoint.llm.neighbour_descent import DescentRule, by_dimension, cosines,
 from timepoint.llm.rows import unused_names
 from timepoint.operators.graph import connected_components
 from timepoint.operators.partitioning import shuffle_tasks
-from timepoint.workspace import materialize, materialize_counting, supersede
+from timepoint.workspace import materialize, materialize_counting, release, supersede
 
 _BLOCK_ROWS = 1_024
-# Keeps rounding from deciding that a vector lies in a crowd's core.
-_CORE_MARGIN = 1e-9
+_CENTRES_PER_PASS = 4_096
+# Radians that keep rounding from deciding that a vector lies in a crowd's core, or out of its reach.
+_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,8 @@ def group_similar_embeddings(
 
     Every link has a cosine, in double precision, of at least the threshold. Some may be missed, and which
     ones depends on the partitioning: while the audited recall is too low, the search goes on with twice as
-    many trees, and it warns if it has to give up.
+    many trees, and it warns if it has to give up. Where links fill a list, all links of that vector and of
+    those that the lists connect with it are found by exact comparison.
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite value, links with nothing, and
     neither do vectors of different lengths. Repeated rows are linked with each other. A null id is never
@@ -55,9 +58,8 @@ def group_similar_embeddings(
     """
     single = embeddings.select("embedding").schema[0].dataType.elementType == FloatType()
     vector = F.col("embedding").cast("array<float>" if single else "array<double>")
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     points = materialize(
-        embeddings.where(finite & F.exists(vector, lambda value: value != 0))
+        embeddings.where(_has_direction(vector))
         .groupBy(vector.alias("vector"))
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -107,47 +109,93 @@ def _count_links(points: DataFrame, links: DataFrame, rule: DescentRule) -> Data
     )
     if not crowded:
         return linked
-    counted = linked.join(_count_in_crowds(linked, rule.threshold), "node", "left")
-    recounted = counted.withColumn("links", F.expr("coalesce(near - copies, links)"))
-    return supersede(linked, recounted.drop("near"))
+    compared = _compare_crowds(linked, rule.threshold)
+    bridges = connected_components(compared.selectExpr("component AS node", "crowd AS other"), [])
+    merged = bridges.selectExpr("node AS component", "component AS merged")
+    # A member's count replaces that of the lists. Any other point has no listed link with a crowd.
+    counts = compared.groupBy("node").agg(
+        F.expr("sum(near) FILTER (WHERE component = crowd) AS as_member"), F.sum("near").alias("as_guest")
+    )
+    recounted = materialize(
+        linked.join(counts, "node", "left")
+        .join(merged, "component", "left")
+        .withColumn("links", F.expr("coalesce(as_member - copies, links + as_guest, links)"))
+        .withColumn("component", F.coalesce("merged", "component"))
+        .select(linked.columns)
+    )
+    release(linked, compared)
+    return recounted
 
 
-def _count_in_crowds(linked: DataFrame, threshold: float) -> DataFrame:
-    """For every point of a component that holds a crowd, count the rows ``near`` it in that component.
+def _compare_crowds(linked: DataFrame, threshold: float) -> DataFrame:
+    """Partial counts of the rows ``near`` each point, over all pairs with a member of a ``crowd``.
 
-    Points within half the threshold's angle of a crowd's centre are its *core*. They are all linked with
-    each other, so only pairs with another point are compared, block by block, and no pair is written.
+    A *crowd* is a component in which links fill some list. Its members within half the threshold's angle
+    of its centre are its *core*, and all linked with each other. The other pairs are compared block by
+    block, unless their angles from the centre differ too much for a link. No pair is written.
     """
 
     def count_tile(tile: pa.Table) -> pa.Table:
         matrix = scaled_vectors(tile["vector"])[0].reshape(len(tile), -1)
-        asks = tile["side"].to_numpy() == 0
-        near = (cosines(matrix[asks], matrix[~asks]) >= threshold) @ tile["copies"].to_numpy()[~asks]
-        return pa.table({"node": tile["node"].to_numpy()[asks], "near": near})
-
-    members = _crowd_members(linked, threshold)
-    cores = members.where("core")
-    core_sizes = materialize(cores.groupBy("component").agg(F.sum("copies").alias("near")))
-    blocks = members.select("component", "crowded", "core", "block").distinct()
-
-    def paired(asking: str, answering: str) -> DataFrame:
-        others = blocks.where(answering).selectExpr("component", "block AS other")
-        return blocks.where(asking).join(others, "component").selectExpr("array(block, other) AS tile")
-
-    tiles = paired("NOT core", "true").union(paired("core", "NOT core"))
+        first, copies = tile["side"].to_numpy() == 0, tile["copies"].to_numpy()
+        second = first if first.all() else ~first
+        links = cosines(matrix[first], matrix[second]) >= threshold
+        near = np.zeros(len(tile), np.int64)
+        near[second], near[first] = copies[first] @ links, links @ copies[second]
+        return tile.select(["crowd", "component", "node"]).append_column("near", [near]).filter(near > 0)
+
+    points = _around_crowds(linked, threshold)
+    blocks = materialize(
+        points.groupBy("crowd", "block").agg(F.min("angle").alias("low"), F.max("angle").alias("high"))
+    )
+    tiles = (
+        blocks.alias("a")
+        .join(blocks.alias("b"), "crowd")
+        .where("a.block <= b.block AND (a.block.member OR b.block.member)")
+        .where("NOT (a.block.core AND b.block.core)")
+        .where(F.expr("greatest(a.low - b.high, b.low - a.high)") <= math.acos(threshold) + _MARGIN)
+        .selectExpr("array_distinct(array(a.block, b.block)) AS tile")
+    )
     compared = (
         tiles.select("tile", F.posexplode("tile").alias("side", "block"))
-        .join(members.select("block", "node", "vector", "copies"), "block")
+        .join(points.drop("angle"), "block")
         .repartition(shuffle_tasks(linked.sparkSession), "tile")
         .groupBy("tile")
-        .applyInArrow(count_tile, "node bigint, near bigint")
+        .applyInArrow(count_tile, "crowd bigint, component bigint, node bigint, near bigint")
+    )
+    cores = points.where("block.core")
+    core_sizes = materialize(cores.groupBy("crowd").agg(F.sum("copies").alias("near")))
+    counts = materialize(compared.union(cores.join(core_sizes, "crowd").select(compared.columns)))
+    release(points, blocks, core_sizes)
+    return counts
+
+
+def _around_crowds(linked: DataFrame, threshold: float) -> DataFrame:
+    """Each crowd's members, and as *guests* all other points close enough to be linked with one of them.
+
+    They are dealt into a ``block`` by rings of their ``angle`` from the crowd's centre.
+    """
+    link_angle = math.acos(threshold)
+    crowds, count = _crowd_extents(linked)
+    passes = math.ceil(count / _CENTRES_PER_PASS)
+    turn = F.pmod(F.xxhash64("component"), F.lit(passes))
+    found = [materialize(_in_reach(linked, crowds.where(turn == n), link_angle)) for n in range(passes)]
+    points = (
+        reduce(DataFrame.union, found)
+        .withColumn("member", F.expr("component = crowd"))
+        .withColumn("ring", F.floor((F.col("angle") + _MARGIN) / max(link_angle / 2, _MARGIN)))
+        .withColumn("core", F.expr("member AND ring = 0"))
     )
-    within_cores = cores.join(core_sizes, "component").select("node", "near")
-    return compared.union(within_cores).groupBy("node").agg(F.sum("near").alias("near"))
+    layer = ["crowd", "member", "ring", "core"]
+    parts = materialize(points.groupBy(layer).agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("parts")))
+    block = F.struct(*layer, F.pmod(F.xxhash64("node"), "parts").alias("part"))
+    dealt = materialize(points.join(parts, layer).select(*found[0].columns, block.alias("block")))
+    release(crowds, parts, *found)
+    return dealt
 
 
-def _crowd_members(linked: DataFrame, threshold: float) -> DataFrame:
-    """The points of components with a crowd, each marked as ``core`` or not and dealt into a ``block``."""
+def _crowd_extents(linked: DataFrame) -> tuple[DataFrame, int]:
+    """Each crowd's ``centre`` and ``radius``, the greatest angle of a member from it, and their number."""
     centres = materialize(
         linked.where("crowded")
         .select("component", F.posexplode("vector"))
@@ -155,24 +203,56 @@ def _crowd_members(linked: DataFrame, threshold: float) -> DataFrame:
         .agg(F.avg("col").alias("mean"))
         .groupBy("component")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+        # Any direction will do for a mean that has none.
+        .withColumn(
+            "centre",
+            F.when(_has_direction(F.col("centre")), F.col("centre")).otherwise(
+                F.array_repeat(F.lit(1.0), F.size("centre"))
+            ),
+        )
     )
 
-    @F.arrow_udf("boolean")
-    def is_central(vectors: pa.Array, own_centres: pa.Array) -> pa.Array:
+    @F.arrow_udf("double")
+    def angle(vectors: pa.Array, own_centres: pa.Array) -> pa.Array:
         (own, offsets), (central, _) = scaled_vectors(vectors), scaled_vectors(own_centres)
         product, *squares = np.add.reduceat([own * central, own**2, central**2], offsets[:-1], axis=1)
-        return pa.array(product > np.sqrt(((1 + threshold) / 2 + _CORE_MARGIN) * squares[0] * squares[1]))
+        return pa.array(np.arccos((product / np.sqrt(squares[0] * squares[1])).clip(-1, 1)))
 
-    members = supersede(
-        centres,
-        linked.join(centres, "component")
-        .withColumn("core", F.col("crowded") & is_central("vector", "centre"))
-        .select("component", "crowded", "core", "node", "vector", "copies"),
-    )
-    layer = ["component", "crowded", "core"]
-    parts = materialize(members.groupBy(layer).agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("parts")))
-    block = F.struct(*layer, F.pmod(F.xxhash64("node"), "parts").alias("part"))
-    return supersede(members, members.join(parts, layer).withColumn("block", block))
+    angles = linked.join(centres, "component").select("component", angle("vector", "centre").alias("angle"))
+    radii = angles.groupBy("component").agg(F.max("angle").alias("radius"))
+    extents = materialize_counting(centres.join(radii, "component"), F.lit(True))
+    release(centres)
+    return extents
+
+
+def _in_reach(linked: DataFrame, crowds: DataFrame, link_angle: float) -> DataFrame:
+    """Pair each ``crowd`` with the points whose ``angle`` exceeds its radius by one link at most."""
+    crowds = crowds.toArrow()
+    names, centres = crowds["component"].to_numpy(), by_dimension(crowds["centre"])
+    reach = crowds["radius"].to_numpy() + link_angle + _MARGIN
+    least_cosines = np.where(reach < math.pi, np.cos(reach), -np.inf)
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            for length, (rows, matrix) in by_dimension(block["vector"]).items():
+                if length in centres:
+                    numbers, central = centres[length]
+                    closeness = cosines(matrix, central)
+                    own, crowd = np.nonzero(closeness >= least_cosines[numbers])
+                    pairs = block.take(rows[own]).append_column("crowd", pa.array(names[numbers[crowd]]))
+                    yield pairs.append_column("angle", pa.array(np.arccos(closeness[own, crowd].clip(-1, 1))))
+
+    points = linked.select("component", "node", "vector", "copies")
+    return points.mapInArrow(pair_up, points.selectExpr("*", "0L AS crowd", "0D AS angle").schema)
+
+
+def _has_direction(vector: Column) -> Column:
+    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
+    return finite & F.exists(vector, lambda value: value != 0)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return chain.from_iterable(pa.table(batch).to_batches(_BLOCK_ROWS) for batch in batches)
 
 
 def _audited_recall(linked: DataFrame, threshold: float, queries: int) -> float:
@@ -187,7 +267,7 @@ def _audited_recall(linked: DataFrame, threshold: float, queries: int) -> float:
 
     def count_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = np.zeros(size, np.int64)
-        for block in chain.from_iterable(pa.table(batch).to_batches(_BLOCK_ROWS) for batch in batches):
+        for block in _blocks(batches):
             copies = block["copies"].to_numpy()
             for length, (rows, matrix) in by_dimension(block["vector"]).items():
                 if length in asked:
