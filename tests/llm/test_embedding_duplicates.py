@@ -72,6 +72,18 @@ def test_a_low_recall_brings_in_more_trees(spark):
     assert groups.recall >= 0.95
 
 
+def test_the_audit_grows_until_it_meets_the_rare_links(spark):
+    vectors, blind = clusters([(1, 0)] * 400 + [(2, 0.2)]), DescentRule(trees=1, leaf_size=1, max_rounds=0)
+    with pytest.warns(UserWarning, match="recall"):
+        groups, _, _ = search(spark, vectors, blind, RecallAudit(queries=20, max_attempts=1))
+    assert groups.recall == 0
+
+
+def test_a_table_without_links_has_no_recall(spark):
+    groups, _, _ = search(spark, np.eye(8), DescentRule(max_rounds=0))
+    assert groups.recall is None
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 0.0], [math.nan, 1.0, 0.0], [math.inf, 1.0, 0.0]]
     expected = [(n, vector, 0, n) for n, vector in enumerate(unusable * 2)] + [

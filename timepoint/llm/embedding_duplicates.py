@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
+from timepoint.llm.batches import flat_lists
 from timepoint.llm.neighbour_descent import DescentRule, by_dimension, cosines, descend, scaled_vectors
 from timepoint.llm.rows import unused_names
 from timepoint.operators.graph import connected_components
@@ -21,25 +22,34 @@ from timepoint.workspace import materialize, materialize_counting, release, supe
 
 _BLOCK_ROWS = 1_024
 _CENTRES_PER_PASS = 4_096
+_AUDITED_VALUES_PER_PASS = 1 << 22
 # Radians that keep rounding from deciding that a vector lies in a crowd's core, or out of its reach.
 _MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
 class RecallAudit:
-    """How many vectors are compared with all others, the recall wanted, and how often to try for it."""
+    """How many vectors are compared with all others, the recall wanted, and how often to try for it.
+
+    The audit starts with ``queries`` vectors and grows until ``min_linked`` of them have a true link, or
+    until it holds them all.
+    """
 
     queries: int = 2_000
     min_recall: float = 0.95
     max_attempts: int = 4
+    min_linked: int = 100
 
 
 @dataclass(frozen=True)
 class EmbeddingGroups:
-    """The rows with their groups, and the share of the audited vectors' true links that was found."""
+    """The rows with their groups, and the share of the audited vectors' true links that was found.
+
+    ``recall`` is None if no two distinct vectors are linked, so that there was nothing to find.
+    """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
 
 
 def group_similar_embeddings(
@@ -68,8 +78,8 @@ def group_similar_embeddings(
     for _ in range(audit.max_attempts):
         lists = descend(points, rule, trees, lists)
         linked = _count_links(points, lists.where(rule.is_link()).select("node", "other"), rule)
-        recall = _audited_recall(linked, rule.threshold, audit.queries)
-        if recall >= audit.min_recall:
+        recall = _audited_recall(linked, rule.threshold, audit)
+        if recall is None or recall >= audit.min_recall:
             break
         trees = range(trees.stop, 2 * trees.stop)
     else:
@@ -255,14 +265,36 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return chain.from_iterable(pa.table(batch).to_batches(_BLOCK_ROWS) for batch in batches)
 
 
-def _audited_recall(linked: DataFrame, threshold: float, queries: int) -> float:
-    """Compare a sample of distinct vectors with all others; 1 if it has no links.
+def _audited_recall(linked: DataFrame, threshold: float, audit: RecallAudit) -> float | None:
+    """Compare distinct vectors with all others until enough of them have links; None if none has.
 
     This is the lower of the recall by link and by vector, so that no crowd can hide the missed pairs.
     """
-    sample = linked.orderBy(F.xxhash64("vector")).limit(queries).select("vector", "copies", "links").toArrow()
-    if not len(sample):
-        return 1.0
+    found = true = np.zeros(0, np.int64)
+    for sample in _samples(linked, audit.queries):
+        links = _true_links(sample, linked, threshold)
+        found = np.append(found, sample["links"].to_numpy()[links > 0])
+        true = np.append(true, links[links > 0])
+        if len(true) >= max(audit.min_linked, 1):
+            break
+    return float(min(found.sum() / true.sum(), np.mean(found / true))) if len(true) else None
+
+
+def _samples(linked: DataFrame, size: int) -> Iterator[pa.Table]:
+    """All points in the order of a hash, in samples that double in size as far as memory allows."""
+    rest = points = linked.select(F.xxhash64("vector").alias("hash"), "node", "vector", "copies", "links")
+    while len(sample := rest.orderBy("hash", "node").limit(size).toArrow()):
+        yield sample
+        if len(sample) < size:
+            break
+        last_hash, last_node = sample["hash"][-1].as_py(), sample["node"][-1].as_py()
+        rest = points.where(f"hash > {last_hash} OR hash = {last_hash} AND node > {last_node}")
+        values = len(flat_lists(sample["vector"])[0])
+        size = max(min(2 * size, size * _AUDITED_VALUES_PER_PASS // values), 1)
+
+
+def _true_links(sample: pa.Table, linked: DataFrame, threshold: float) -> np.ndarray:
+    """For each point of a sample, the number of rows with another vector that are close enough for a link."""
     asked, size = by_dimension(sample["vector"]), len(sample)
 
     def count_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,12 +304,13 @@ def _audited_recall(linked: DataFrame, threshold: float, queries: int) -> float:
             for length, (rows, matrix) in by_dimension(block["vector"]).items():
                 if length in asked:
                     numbers, questions = asked[length]
-                    near[numbers] += (cosines(questions, matrix) >= threshold) @ copies[rows]
+                    for start in range(0, len(numbers), _BLOCK_ROWS):
+                        part = slice(start, start + _BLOCK_ROWS)
+                        near[numbers[part]] += (cosines(questions[part], matrix) >= threshold) @ copies[rows]
         yield pa.record_batch({"query": np.flatnonzero(near), "near": near[near > 0]})
 
     counts = linked.select("vector", "copies").mapInArrow(count_near, "query bigint, near bigint")
     true = -sample["copies"].to_numpy()
     for query, near in counts.groupBy("query").sum("near").collect():
         true[query] += near
-    found, true = sample["links"].to_numpy()[true > 0], true[true > 0]
-    return float(min(found.sum() / true.sum(), np.mean(found / true))) if len(true) else 1.0
+    return true

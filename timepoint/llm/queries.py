@@ -121,7 +121,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9, its group, whether it is the one kept, and the recall."""
     groups = group_similar_embeddings(read_table(spark, data_dir, "embeddings"))
-    recall = F.lit(groups.recall).alias("audited_recall")
+    recall = F.lit(groups.recall).cast("double").alias("audited_recall")
     return groups.rows.select("vec_id", "n_links", "component_id", _kept("vec_id"), recall)
 
 
