@@ -187,6 +187,20 @@ def test_a_ping_logged_a_day_late_and_pings_between_stops_are_matched(spark, tmp
     assert_rows(found, [("late", "second"), ("between", "first"), ("between", "first")])
 
 
+def test_pings_anywhere_on_a_long_straight_segment_are_matched(spark, tmp_path):
+    shares = [0.5 + step / 2_000 for step in range(20)]
+    pings = [ping_json(MORNING + int(3_600 * share), str(share), 33.4 + 0.36 * share) for share in shares]
+    data_dir = write_dataset(
+        tmp_path,
+        position_log=log_rows(pings),
+        stop_times=[("A", "ferry", "s1", 1, "08:00:00"), ("A", "ferry", "s2", 2, "09:00:00")],
+        trips=[("A", "r", "ferry", None, "0", "north")],
+        stops=[("A", "s1", None, 33.4, -112.0), ("A", "s2", None, 33.76, -112.0)],
+        shapes=[("A", "north", 1, 33.4, -112.0), ("A", "north", 2, 33.76, -112.0)],
+    )
+    assert models.unassigned_trip_matching(spark, data_dir).where("matched_trip_id = 'ferry'").count() == 20
+
+
 def test_plain_gps_traces_give_a_path_and_every_shapeless_trip_a_row(spark, tmp_path):
     lats = [33.4 + step / 1000 for step in range(50)]
     # The twentieth ping is a made-up GPS jump.

@@ -13,8 +13,6 @@ from timepoint.workspace import materialize
 
 _SPACING_M = 50
 _STOP_TO_SHAPE_M = 150
-# A longer segment, such as one to a mistyped point, gets its marks further apart.
-_MAX_MARKS_PER_SEGMENT = 100
 _SEQUENCES_PER_BLOCK = 50
 
 
@@ -52,8 +50,7 @@ def _marks(shapes: DataFrame) -> DataFrame:
     """Evenly spaced places along each shape, numbered by ``mark``."""
     valid = shapes.where(is_valid_position("shape_pt_lat", "shape_pt_lon"))
     metres = distance_m(*(F.col(f"{end}.{axis}") for end in ("start", "end") for axis in ("lat", "lon")))
-    span = F.least(metres / _SPACING_M, F.lit(_MAX_MARKS_PER_SEGMENT))
-    segments = materialize(shape_segments(valid).withColumn("span", span).where("span > 0"))
+    segments = materialize(shape_segments(valid).withColumn("span", metres / _SPACING_M).where("span > 0"))
     block = F.floor(F.col("end.sequence") / _SEQUENCES_PER_BLOCK)
     places = (f"start.{a} + (end.{a} - start.{a}) * (mark - before) / span AS to_{a}" for a in ("lat", "lon"))
     return (
