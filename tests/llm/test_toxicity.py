@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import LABELS, assert_passed_through, documents, odd_rows, prose, with_clashing_columns
 from timepoint.llm import queries
-from timepoint.llm.deobfuscation import Deobfuscator, lattice
+from timepoint.llm.deobfuscation import Deobfuscator, count_character_grams, lattice
 from timepoint.llm.toxicity import fit_toxicity_model, restore_texts, score_toxicity
 
 RESTORED = {
@@ -23,6 +23,16 @@ RESTORED = {
     "good-hello": "good-hello",
 }
 
+REJOINED = {
+    "id iot": "idiot",
+    "you st u pid lo ser!": "you stupid loser!",
+    "i dd ii o t": "idiot",
+    "stuu uupid": "stupid",
+    '"1d 10t", hello': '"idiot", hello',
+    "you @$$!": "you ass!",
+}
+APART = ["hello you good idiot", "xqzv idiot", "good 5 loser", "455 $455 $$$ !!!"]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -37,6 +47,13 @@ def test_disguises_are_undone_and_plain_words_left_alone(spark, model):
     assert dict(restored.select("text", "restored").collect()) == RESTORED
 
 
+def test_words_in_pieces_or_in_signs_alone_are_restored(spark):
+    texts = [f"{prose(n, 60)} hello you good stupid idiot loser ass" for n in range(200)]
+    decoder = Deobfuscator(count_character_grams(documents(spark, enumerate([*texts, *REJOINED, *APART]))))
+    assert {text: decoder.restore(text) for text in REJOINED} == REJOINED
+    assert [decoder.restore(text) for text in APART] == APART
+
+
 @pytest.mark.parametrize("observed", ["1d10t", "h3ll0!!", "g.o.0.dd", "5tuu9-1d"])
 def test_viterbi_finds_the_best_of_all_paths(model, observed):
     decoder = Deobfuscator(model.gram_counts)

@@ -3,6 +3,9 @@
 A disguised word is taken to be a plain one that went through a noisy channel. Each of its characters has a
 few readings, which form a lattice, and Viterbi decoding finds the path that the channel and a character
 language model of the corpus together make likeliest.
+
+Neighbouring tokens share a lattice where one of them looks like a piece of a word. They are rejoined if that
+is likelier than leaving them apart, and gives a *known* word: one whose n-grams all occur in the corpus.
 """
 
 import math
@@ -46,6 +49,7 @@ SPACERS = " ._-*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}"
 # The channel's log probabilities.
 _SUBSTITUTED = math.log(0.02)
 _SPACED = math.log(0.05)
+_BROKEN_UP = math.log(0.02)
 _DOUBLED = math.log(0.002)
 _STRETCHED = math.log(0.5)
 _LITERAL_DIGIT = math.log(0.01)
@@ -59,11 +63,19 @@ _WORD_START = " "
 _CONTEXT_MARK = "?"
 _LONGEST_WORD = 64
 _REMEMBERED = 1 << 17
+# A token looks like a piece if less than this share of its letters' occurrences begin, or end, a word.
+_RARE_EDGE = 0.05
+_OPEN_START, _OPEN_END, _ONLY_SIGNS = 1, 2, 4
 
 _SYMBOL = rf"[\w{re.escape(''.join(LEETSPEAK))}]"
 _SPACED_OUT = re.compile(rf" [\"'“‘\[]?{_SYMBOL}(?: {_SYMBOL}(?!\w)){{2,}}")
 _PLAIN_START = re.compile(r"(?:([^\W\d_])(?=[^\W\d_])(?!\1))*+")
 _CLOSING_SIGNS = "".join(sign for sign in string.punctuation if sign not in LEETSPEAK)
+_OPENING_SIGNS = "\"'“‘[("
+_FINAL_SIGNS = _CLOSING_SIGNS + "!”’"
+_TOKEN_END = re.compile(rf"(?<! )[{re.escape(_FINAL_SIGNS)}]*(?![^ ])")
+_REPEAT = re.compile(r"(.)\1")
+_NUMBER = re.compile(r"\(?[$€+]?\d+[$€+]?")
 _IS_LEET, _IS_SPACER = (
     np.isin(np.arange(1 << 16), list(map(ord, signs))) for signs in (LEETSPEAK, SPACERS.strip(" "))
 )
@@ -111,7 +123,8 @@ class Deobfuscator:
     def restore(self, text: str) -> str:
         """The likeliest plain text, in lower case and with single spaces. Numbers stay as they are."""
         spaced = " " + " ".join(unicodedata.normalize("NFKC", text).lower().split())
-        joined = _SPACED_OUT.sub(lambda run: " " + self._decode(run[0][1:]), spaced) + " "
+        joined = _SPACED_OUT.sub(lambda run: " " + self._decode(run[0][1:]), spaced)
+        joined = f" {self._rejoin(joined.split())} "
         pieces, done = [], 0
         for start, end in _ambiguous_tokens(joined):
             token = joined[start:end].rstrip(_CLOSING_SIGNS)
@@ -128,13 +141,113 @@ class Deobfuscator:
             return state, 0.0
         return _WORD_START, math.log(self._probability(state + " "))
 
+    def _rejoin(self, tokens: list[str]) -> str:
+        """The tokens as a text, with words spelled out that came in pieces or as leet signs alone."""
+        traits = np.fromiter(map(self._traits_remembering, tokens), np.uint8, len(tokens))
+        for at in np.flatnonzero(traits & _ONLY_SIGNS).tolist():
+            tokens[at] = self._spell_signs(tokens[at])
+        doubtful = (traits[:-1] & _OPEN_END | traits[1:] & _OPEN_START) > 0
+        runs = np.flatnonzero(np.diff(doubtful, prepend=False, append=False)).reshape(-1, 2)
+        for first, last in runs.tolist():
+            tokens[first : last + 1] = self._regroup(tokens[first : last + 1])
+        return " ".join(filter(None, tokens))
+
+    def _traits(self, token: str) -> int:
+        """Flags for the sides on which a token may go on in its neighbour, and for a word without letters."""
+        core = token.lstrip(_OPENING_SIGNS).rstrip(_FINAL_SIGNS)
+        if not 0 < len(core) <= _LONGEST_WORD:
+            return 0
+        if not core.isalpha():
+            return _OPEN_START | _OPEN_END | _ONLY_SIGNS * (self._spell_signs(token) != token)
+        if _REPEAT.search(core) and self._decode_remembering(core) != core:
+            return _OPEN_START | _OPEN_END
+        head, tail = (core + " ")[: _ORDER - 1], (" " + core)[1 - _ORDER :]
+        is_rare = self._is_rare_remembering
+        return _OPEN_START * is_rare(" " + head, head) | _OPEN_END * is_rare(tail + " ", tail)
+
+    def _is_rare(self, at_edge: str, anywhere: str) -> bool:
+        # The token's own occurrence is no sign that it is a word.
+        return self._count(at_edge) - 1 <= _RARE_EDGE * self._count(anywhere)
+
+    def _spell_signs(self, token: str) -> str:
+        """The known word that a token of leet signs stands for, if it is neither a number nor a mere rule."""
+        core = token.rstrip(_FINAL_SIGNS)
+        signs = set(core)
+        if len(core) > 2 and len(signs) > 1 and signs <= LEETSPEAK.keys() and not _NUMBER.fullmatch(core):
+            for length, _, word in self._known_words(core):
+                if length == len(core) and len(word) > 2:
+                    return word + token[length:]
+        return token
+
+    def _regroup(self, pieces: list[str]) -> list[str]:
+        """The likeliest words that tokens make, each in its first piece's place. The rest are empty."""
+        gains, choices = [0.0] * (len(pieces) + 1), list(enumerate(pieces, 1))
+        for first in reversed(range(len(pieces) - 1)):
+            gains[first] = gains[first + 1]
+            text = " ".join(pieces[first : first + _LONGEST_WORD])
+            for start in range(1 + (text[0] in _OPENING_SIGNS)):
+                for length, score, word in self._known_words(text[start:]):
+                    read = text[: start + length]
+                    stop = first + read.count(" ") + 1
+                    if stop > first + 1 and any(map(str.isalpha, read)):
+                        apart = sum(map(self._score_remembering, pieces[first:stop]))
+                        gain = _BROKEN_UP + score - apart + gains[stop]
+                        if gain > gains[first]:
+                            closing = _TOKEN_END.match(text, len(read))[0]
+                            gains[first], choices[first] = gain, (stop, text[:start] + word + closing)
+        words, first = [""] * len(pieces), 0
+        while first < len(pieces):
+            stop, words[first] = choices[first]
+            first = stop
+        return words
+
+    def _known_words(self, observed: str) -> Iterator[tuple[int, float, str]]:
+        """Where the first tokens can be read as one known word: the length read, the score and the word."""
+        advance = self._advance_known_remembering
+        best = {_WORD_START: (0.0, "")}
+        for length, readings in enumerate(lattice(observed), 1):
+            reached = {}
+            for state, (before, word) in best.items():
+                for reading, channel_score in readings:
+                    if reading != " " and (step := advance(state, reading)):
+                        after, model_score = step
+                        score = before + channel_score + model_score
+                        if after not in reached or score > reached[after][0]:
+                            reached[after] = score, word + reading
+            if not (best := reached):
+                return
+            if not observed[length : length + 1].isalpha() and _TOKEN_END.match(observed, length):
+                ends = [
+                    (score + step[1], word)
+                    for state, (score, word) in best.items()
+                    if (step := advance(state, " "))
+                ]
+                if ends:
+                    yield length, *max(ends)
+
+    def _advance_known(self, state: str, reading: str) -> tuple[str, float] | None:
+        """``advance``, or None for a sign and for an n-gram that the corpus lacks."""
+        if reading and not ((reading.isalpha() or reading == " ") and self._count(state + reading)):
+            return None
+        return self.advance(state, reading)
+
+    def _score(self, token: str) -> float:
+        """That of a token's best path when it stands alone. Numbers and signs cost nothing."""
+        core = token.lstrip(_OPENING_SIGNS).rstrip(_FINAL_SIGNS)
+        return self._best_path(core)[0] if any(map(str.isalpha, core)) else 0.0
+
     def _decode(self, observed: str) -> str:
-        """The best path through the lattice. A state is the last letters read, all that the model sees."""
         if not any(map(str.isalpha, observed)):
             return observed
+        return self._best_path(observed, _PLAIN_START.match(observed)[0])[1]
+
+    def _best_path(self, observed: str, plain: str = "") -> tuple[float, str]:
+        """The best path through the lattice, and its score after a ``plain`` start that has one reading.
+
+        A state is the last letters read, all that the model sees.
+        """
         advance = self._advance_remembering
         # A path is its score, the path before it and its last reading, so extending one copies nothing.
-        plain = _PLAIN_START.match(observed)[0]
         best = {(_WORD_START + plain)[1 - _ORDER :]: (0.0, None, plain)}
         for readings in lattice(observed[len(plain) :]):
             reached = {}
@@ -145,11 +258,12 @@ class Deobfuscator:
                     if after not in reached or score > reached[after][0]:
                         reached[after] = score, path, reading
             best = reached
-        path, backwards = best[max(best, key=lambda state: best[state][0] + advance(state, " ")[1])], []
+        totals = {state: path[0] + advance(state, " ")[1] for state, path in best.items()}
+        path, backwards = best[max(totals, key=totals.get)], []
         while path:
             _, path, reading = path
             backwards.append(reading)
-        return "".join(reversed(backwards))
+        return max(totals.values()), "".join(reversed(backwards))
 
     def _probability(self, gram: str) -> float:
         """That of the last character after the others, smoothed towards that after one fewer."""
@@ -165,6 +279,22 @@ class Deobfuscator:
     def _decode_remembering(self) -> Callable[[str], str]:
         return lru_cache(_REMEMBERED)(self._decode)
 
+    @cached_property
+    def _traits_remembering(self) -> Callable[[str], int]:
+        return lru_cache(_REMEMBERED)(self._traits)
+
+    @cached_property
+    def _score_remembering(self) -> Callable[[str], float]:
+        return lru_cache(_REMEMBERED)(self._score)
+
+    @cached_property
+    def _is_rare_remembering(self) -> Callable[[str, str], bool]:
+        return lru_cache(_REMEMBERED)(self._is_rare)
+
+    @cached_property
+    def _advance_known_remembering(self) -> Callable[[str, str], tuple[str, float] | None]:
+        return lru_cache(_REMEMBERED)(self._advance_known)
+
     @cached_property
     def _advance_remembering(self) -> Callable[[str, str], tuple[str, float]]:
         return lru_cache(_REMEMBERED)(self.advance)
@@ -178,6 +308,10 @@ def lattice(observed: str) -> Iterator[Sequence[tuple[str, float]]]:
     """For each character, what it may stand for (itself, a letter or nothing), with the channel's score."""
     previous, run = "", 0
     for position, character in enumerate(observed):
+        if character == " ":
+            # A stretched letter may go on after a blank.
+            yield [(character, _LITERAL_SIGN), ("", _SPACED)]
+            continue
         previous, run = character, run + 1 if character == previous else 1
         if character.isalpha():
             readings = [(character, 0.0)]
