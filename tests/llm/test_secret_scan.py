@@ -26,7 +26,7 @@ HEX = "0123456789abcdef01234567"
 
 def plain_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PLAIN_PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -47,6 +47,12 @@ def test_spans_equal_those_of_a_plain_scan(spark):
     assert_passed_through(scanned)
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark):
+    docs = documents(spark, [(1, f'é😀 Token = "{HEX}" secret=short')])
+    spans = [secret[:3] for secret in scan_secrets(docs).first().secrets]
+    assert spans == [("assign", 3, 36), ("hex", 12, 36)]
+
+
 def test_a_value_is_an_example_only_if_many_owners_hold_it(spark):
     tutorial = [(n, f"page {n}: token = tutorial-Key1", None, f"owner{n % 3}") for n in range(5)]
     leaked = [(10 + n, f"file {n}: token = leaked-Key22", None, "owner0") for n in range(40)]
