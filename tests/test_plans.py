@@ -118,3 +118,10 @@ def test_a_dominant_route_is_split_over_tasks_when_arrivals_are_labelled(session
     )
     assert sum(row.route_short_name == "H" for row in labelled.collect()) == 2_000
     assert "skew=true" in plan_of(labelled)
+
+
+def test_unmatched_pings_broadcast_nothing_of_a_timetable_that_looks_small(spark, plan_of):
+    stop_times = frame(spark, schemas.STOP_TIMES, [{"agency": "A", "trip_id": "t"}])
+    keys = ["'A' agency", "date'2024-01-10' day", "string(id) trip_id", "'s' stop_id", "1 stop_sequence"]
+    stopped = spark.range(10**9).selectExpr("'a' topic", "0 partition", "id offset", *keys)
+    assert "Broadcast" not in plan_of(delays.unmatched_pings(stopped, stop_times))

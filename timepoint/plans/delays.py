@@ -122,12 +122,15 @@ def unmatched_pings(stopped: DataFrame, stop_times: DataFrame) -> DataFrame:
 
     The reason names the first part of the ping's trip, stop and sequence that the timetable lacks.
     """
-    unmatched = stopped.join(scheduled_times(stop_times).select(CALL).distinct(), CALL, "left_anti")
+    timed = ~clock.is_blank(F.col("arrival_time"))
+    calls = lookup(stop_times.groupBy(CALL).agg(F.max(timed).alias("timed")))
+    # A timetable compresses so well that Spark would take millions of calls to be few enough to broadcast.
+    unmatched = stopped.join(calls.where("timed").select(CALL).hint("merge"), CALL, "left_anti")
     reason = F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in CALL)), "incomplete")
     depths = {"unknown_trip": TRIP, "stop_not_on_trip": [*TRIP, "stop_id"], "wrong_sequence": CALL}
     for problem, keys in depths.items():
-        known = stop_times.select(keys).distinct().withColumn(f"no_{problem}", F.lit(True))
-        unmatched = unmatched.join(known, keys, "left")
+        known = calls.select(CALL) if keys == CALL else lookup(calls.select(keys).distinct())
+        unmatched = unmatched.join(known.withColumn(f"no_{problem}", F.lit(True)).hint("merge"), keys, "left")
         reason = reason.when(F.isnull(f"no_{problem}"), problem)
     return unmatched.select(*MESSAGE, *ARRIVAL, reason.otherwise("untimed").alias("reason"))
 
