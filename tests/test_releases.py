@@ -4,7 +4,7 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameReader, Window
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, MORNING, fact, frame, log_rows, moment, ping_json, poll, write_dataset
@@ -18,7 +18,7 @@ from timepoint.queries.streams import feed_to_live_map
 from timepoint.queries.vehicles import live_vehicle_snapshot
 from timepoint.sources.dataset import Dataset
 from timepoint.sources.feed import decode_snapshots
-from timepoint.sources.gtfs import FILE_COLUMNS, parse_release_files
+from timepoint.sources.gtfs import FILE_COLUMNS, RELEASE, parse_release_files
 from timepoint.sources.network_store import NetworkStore
 from timepoint.sources.summaries import AGENCY_LEVEL, ParquetSummaries
 
@@ -34,6 +34,26 @@ def roll_out(store: NetworkStore, files: list[tuple]) -> dict:
     return timetable.roll_out(partial(parse_release_files, listed), store)
 
 
+def test_release_folders_are_listed_once_in_a_few_tasks(spark, tmp_path, monkeypatch):
+    for name in ("stop", "route"):
+        (tmp_path / "feeds" / "one").mkdir(parents=True, exist_ok=True)
+        (tmp_path / "feeds" / "one" / f"{name}s.txt").write_text(f"stop_id,route_id\n{name},{name}\n")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    listings, usual_tasks, read = [], spark.conf.get(setting), DataFrameReader.text
+
+    def recording(*arguments, **options):
+        listings.append(int(spark.conf.get(setting)))
+        return read(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameReader, "text", recording)
+    releases = frame(spark, {**RELEASE, "folder": "string"}, [("A", 1, moment(MORNING), "one")])
+    store = NetworkStore(Dataset(spark, write_dataset(tmp_path / "data")), str(tmp_path / "network"))
+    tables = timetable.roll_out_folders(releases, str(tmp_path / "feeds"), store)
+    assert listings == [spark.sparkContext.defaultParallelism] and spark.conf.get(setting) == usual_tasks
+    for name in ("stop", "route"):
+        assert_rows(tables[f"{name}s"].select(f"{name}_id"), [(name,)])
+
+
 def test_the_newest_release_of_each_item_serves_whatever_the_load_order(spark, tmp_path, monkeypatch):
     trips = [("A", "r", trip, "Old", "0", "p") for trip in ("kept", "replaced")]
     shapes = [("A", "p", n, 1.0, 1.0) for n in range(3)]

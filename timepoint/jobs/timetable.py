@@ -10,7 +10,7 @@ from timepoint.plans.releases import apply_releases
 from timepoint.plans.timetable import has_call_key, release_changes
 from timepoint.schemas import CALL, STOP_TIMES
 from timepoint.sources.dataset import TABLES, read_parquet
-from timepoint.sources.gtfs import FILE_COLUMNS, RELEASE, parse_release_files, read_release_folders
+from timepoint.sources.gtfs import FILE_COLUMNS, RELEASE, parse_release_files, release_folder_reader
 from timepoint.sources.network_store import NetworkStore
 from timepoint.sources.tables import ParquetTable, replace_table, table_for
 from timepoint.workspace import concurrently, materialize
@@ -55,7 +55,7 @@ def merge_releases(stop_times: DataFrame, files: DataFrame, output: str, keyless
 
 def roll_out_folders(releases: DataFrame, root: str, store: NetworkStore) -> dict[str, DataFrame]:
     """``roll_out`` the unpacked feeds under ``root`` that ``releases`` lists by their ``folder`` name."""
-    return roll_out(partial(read_release_folders, releases, root), store)
+    return roll_out(release_folder_reader(releases, root), store)
 
 
 def roll_out(released: Callable[[str], DataFrame], store: NetworkStore) -> dict[str, DataFrame]:
