@@ -42,3 +42,26 @@ def test_model_examples_are_made_in_shares_that_follow_the_archive(spark, archiv
     with written_plans() as plans:
         models.next_stop_delay_model(spark, folder)
     assert shuffles(plans[0]) == [("agency, trip_id", sorts)]
+
+
+def decoding_peak(spark, monkeypatch, polls: list[tuple]) -> tuple[int, list[tuple]]:
+    """The most bytes of Python objects held for one batch of polls, and each poll's id and positions."""
+    snapshots = frame(spark, schemas.FEED_SNAPSHOTS, [])
+    monkeypatch.setattr(type(snapshots), "mapInArrow", lambda _, function, schema: function)
+    decode, batches = decode_snapshots(snapshots), arrow_table(schemas.FEED_SNAPSHOTS, polls).to_batches()
+    assert not list(decode([]))
+    tracemalloc.start()
+    try:
+        decoded = list(decode(batches))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    rows = (row for batch in decoded for row in batch.to_pylist())
+    return peak, [(row["snapshot_id"], row["positions"] and len(row["positions"])) for row in rows]
+
+
+def test_a_large_batch_of_polls_is_decoded_a_little_at_a_time(spark, monkeypatch):
+    _, *details, payload = poll(0, "s1", 1, MORNING, 33.4)
+    peak, counts = decoding_peak(spark, monkeypatch, [(n, *details, payload * 10) for n in range(1_500)])
+    assert peak < 3_000_000
+    assert counts == [(n, 10) for n in range(1_500)]

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -60,6 +61,9 @@ POSITION = {
     "label": "string",
 }
 
+# Decoded into Python objects, a payload takes many times its size, so only this much is decoded at once.
+_SLICE_BYTES = 1 << 17
+
 
 def read_snapshot_files(spark: SparkSession, path: str, agency: str, feed: str) -> DataFrame:
     """Read a folder with one file per poll as feed snapshots, dated by modification time."""
@@ -88,9 +92,11 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parse = _feed_parser()
         for batch in batches:
-            decoded = [parse(payload) for payload in batch["payload"].to_pylist()]
-            rest = batch.drop_columns("payload")
-            yield rest.append_column("positions", pa.array(decoded, arrow_type))
+            for polls in _slices(batch):
+                decoded = pa.array([parse(payload) for payload in polls["payload"].to_pylist()], arrow_type)
+                yield polls.drop_columns("payload").append_column("positions", decoded)
+        # The worker lives on for other tasks, and Arrow would hold on to its largest buffers.
+        pa.default_memory_pool().release_unused()
 
     fields = [*snapshots.drop("payload").schema.fields, StructField("positions", positions)]
     return snapshots.mapInArrow(decode, StructType(fields))
@@ -120,6 +126,16 @@ def feed_message_class() -> type:
     return message_factory.GetMessageClass(pool.FindMessageTypeByName("FeedMessage"))
 
 
+def _slices(polls: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices whose payloads exceed ``_SLICE_BYTES`` by one poll at most."""
+    start = held = 0
+    for end, size in enumerate(pc.binary_length(polls["payload"]).fill_null(0).to_pylist(), start=1):
+        held += size
+        if held >= _SLICE_BYTES or end == len(polls):
+            yield polls[start:end]
+            start, held = end, 0
+
+
 def _feed_parser():
     feed_message = feed_message_class()
     from google.protobuf.message import DecodeError
