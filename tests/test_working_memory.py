@@ -65,3 +65,11 @@ def test_a_large_batch_of_polls_is_decoded_a_little_at_a_time(spark, monkeypatch
     peak, counts = decoding_peak(spark, monkeypatch, [(n, *details, payload * 10) for n in range(1_500)])
     assert peak < 3_000_000
     assert counts == [(n, 10) for n in range(1_500)]
+
+
+def test_a_backlog_of_huge_and_failed_polls_keeps_its_order_in_little_memory(spark, monkeypatch):
+    _, *details, payload = poll(0, "s1", 1, MORNING, 33.4)
+    backlog = [(n, *details, own) for n, own in enumerate([payload * 2_500, None, payload[:-3], payload] * 5)]
+    peak, counts = decoding_peak(spark, monkeypatch, backlog)
+    assert peak < 3_000_000
+    assert counts == list(enumerate([2_500, None, None, 1] * 5))
