@@ -73,3 +73,11 @@ def test_a_backlog_of_huge_and_failed_polls_keeps_its_order_in_little_memory(spa
     peak, counts = decoding_peak(spark, monkeypatch, backlog)
     assert peak < 3_000_000
     assert counts == list(enumerate([2_500, None, None, 1] * 5))
+
+
+def test_restated_arrivals_meet_their_releases_in_one_join_by_trip(spark, archive):
+    folder, sorts = archive
+    with written_plans() as plans:
+        delays.delay_restatement(spark, folder)
+    (judging,) = (plan for plan in plans if "delay_archive" in plan)
+    assert shuffles(judging) == [("agency, trip_id", sorts)] * 2

@@ -66,29 +66,34 @@ def restate_arrivals(arrivals: DataFrame, released: DataFrame, agencies: DataFra
         .distinct()
         .withColumns({"from_second": whole_second, "until_second": F.lead(whole_second).over(newer)})
     )
+    call = F.struct("stop_sequence", "stop_id")
     times = (
         released.where(~clock.is_blank(text))
         .groupBy(*CALL, "release_id")
-        .agg(F.min(clock.schedule_seconds(text) % clock.DAY).alias("scheduled"), F.lit(True).alias("listed"))
+        .agg(F.min(clock.schedule_seconds(text) % clock.DAY).alias("scheduled"))
+        .groupBy(*TRIP, "release_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct(call, F.struct("scheduled")))).alias("times"))
     )
+    # Each period carries the times of its trip's calls, so the arrivals are joined once, by trip alone.
+    timetables = lookup(periods.join(times, [*TRIP, "release_id"], "left")).hint("merge")
     in_force = F.expr(
         "seen.agency = period.agency AND seen.trip_id = period.trip_id"
         " AND timestamp >= from_second AND (until_second IS NULL OR timestamp < until_second)"
     )
-    dated = arrivals.alias("seen").join(lookup(periods).alias("period"), in_force, "left")
+    dated = arrivals.alias("seen").join(timetables.alias("period"), in_force, "left")
 
-    kept, scheduled = F.isnull("release_id"), F.col("scheduled")
+    kept, scheduled = F.isnull("release_id"), F.col("listed.scheduled")
     seen, zone = F.col("timestamp"), F.col("timezone")
     delay = clock.arrival_delay(seen, clock.local_date(seen, zone), scheduled, zone)
     judgement = {
-        "action": F.when(kept, "kept").when(F.col("listed"), "restated").otherwise("withdrawn"),
+        "action": F.when(kept, "kept").when(F.isnotnull("listed"), "restated").otherwise("withdrawn"),
         "old_delay": F.col("delay_seconds"),
         "arrival_time": F.when(kept, text).otherwise(clock.time_text(scheduled)),
         "delay_seconds": F.when(kept, F.col("delay_seconds")).otherwise(delay),
     }
     return (
-        dated.select("seen.*", "release_id")
+        dated.select("seen.*", "release_id", F.try_element_at("times", call).alias("listed"))
         .join(broadcast_if_small(agencies.select("agency", "timezone")), "agency")
-        .join(lookup(times), [*CALL, "release_id"], "left")
         .withColumns(judgement)
+        .drop("listed")
     )
