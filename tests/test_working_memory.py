@@ -81,3 +81,11 @@ def test_restated_arrivals_meet_their_releases_in_one_join_by_trip(spark, archiv
         delays.delay_restatement(spark, folder)
     (judging,) = (plan for plan in plans if "delay_archive" in plan)
     assert shuffles(judging) == [("agency, trip_id", sorts)] * 2
+
+
+def test_the_archive_is_compacted_in_shares_that_follow_its_size(spark, archive):
+    folder, sorts = archive
+    with written_plans() as plans:
+        delays.archive_compaction(spark, folder)
+    settling, (files, _) = shuffles(plans[0])
+    assert (settling, files) == (("agency, trip_id", sorts), "agency, day")
