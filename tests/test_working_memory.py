@@ -89,3 +89,9 @@ def test_the_archive_is_compacted_in_shares_that_follow_its_size(spark, archive)
         delays.archive_compaction(spark, folder)
     settling, (files, _) = shuffles(plans[0])
     assert (settling, files) == (("agency, trip_id", sorts), "agency, day")
+
+
+def test_quantiles_are_sketched_in_shares_that_follow_the_archive(spark, archive, plan_of):
+    folder, sorts = archive
+    plan = plan_of(trends.approx_delay_quantiles(spark, folder))
+    assert shuffles(plan)[:-1] == [("agency, trip_id", sorts)]
