@@ -95,3 +95,8 @@ def test_quantiles_are_sketched_in_shares_that_follow_the_archive(spark, archive
     folder, sorts = archive
     plan = plan_of(trends.approx_delay_quantiles(spark, folder))
     assert shuffles(plan)[:-1] == [("agency, trip_id", sorts)]
+
+
+def test_running_times_shuffle_the_arrivals_once(spark, archive, plan_of):
+    folder, sorts = archive
+    assert shuffles(plan_of(service.running_time_advice(spark, folder)))[:-1] == [("agency, trip_id", sorts)]
