@@ -100,3 +100,8 @@ def test_quantiles_are_sketched_in_shares_that_follow_the_archive(spark, archive
 def test_running_times_shuffle_the_arrivals_once(spark, archive, plan_of):
     folder, sorts = archive
     assert shuffles(plan_of(service.running_time_advice(spark, folder)))[:-1] == [("agency, trip_id", sorts)]
+
+
+def test_segment_times_shuffle_the_arrivals_once(spark, archive, plan_of):
+    folder, sorts = archive
+    assert shuffles(plan_of(service.segment_run_times(spark, folder)))[:-1] == [("agency, trip_id", sorts)]
