@@ -105,3 +105,8 @@ def test_running_times_shuffle_the_arrivals_once(spark, archive, plan_of):
 def test_segment_times_shuffle_the_arrivals_once(spark, archive, plan_of):
     folder, sorts = archive
     assert shuffles(plan_of(service.segment_run_times(spark, folder)))[:-1] == [("agency, trip_id", sorts)]
+
+
+def test_both_sorts_of_bunching_follow_the_archive(spark, archive, plan_of):
+    folder, sorts = archive
+    assert [tasks for _, tasks in shuffles(plan_of(service.vehicle_bunching(spark, folder)))] == [sorts] * 2

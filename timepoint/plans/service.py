@@ -118,14 +118,18 @@ def headways(arrivals: DataFrame, counts: Column | str = "true") -> DataFrame:
     )
 
 
-def bunched_arrivals(arrivals: DataFrame, share: float = 0.25) -> DataFrame:
-    """The arrivals that follow another trip by less than ``share`` of the scheduled gap."""
+def bunched_arrivals(arrivals: DataFrame, share: float = 0.25, tasks: int | None = None) -> DataFrame:
+    """The arrivals that follow another trip by less than ``share`` of the scheduled gap.
+
+    ``tasks`` is the number of tasks that put the arrivals of each stop in order, by default the session's.
+    """
     planned = arrivals.where(
         "route_id IS NOT NULL AND direction_id IS NOT NULL AND delay_seconds IS NOT NULL"
     ).selectExpr("*", "timestamp - delay_seconds AS due")
     order = ["timestamp", "trip_id", "stop_sequence", "day"]
+    horizon = math.ceil(share * SERVICE_BREAK_S)
     return (
-        with_previous(planned, PLATFORM, order, ["trip_id", "due"], math.ceil(share * SERVICE_BREAK_S))
+        with_previous(planned, PLATFORM, order, ["trip_id", "due"], horizon, tasks)
         .selectExpr(
             *ARRIVAL,
             "route_id",

@@ -48,7 +48,8 @@ def running_time_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals that followed the vehicle ahead far more closely than scheduled."""
-    return service.bunched_arrivals(Inputs(spark, data_dir).arrivals())
+    data = Inputs(spark, data_dir)
+    return service.bunched_arrivals(data.arrivals(), tasks=data.archive_tasks)
 
 
 def trip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
