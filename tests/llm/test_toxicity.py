@@ -69,6 +69,15 @@ def test_viterbi_finds_the_best_of_all_paths(model, observed):
     assert decoder.restore(observed) == "".join(reading for reading, _ in best)
 
 
+def test_words_that_share_a_disguised_stretch_share_its_decoding(model, monkeypatch):
+    decoder, searches = Deobfuscator(model.gram_counts), []
+    search = decoder._best_path
+    monkeypatch.setattr(decoder, "_best_path", lambda *stretch: searches.append(stretch) or search(*stretch))
+    for before, after in product(["super", "hyper", "wider"], ["ity", "itys"]):
+        assert decoder.restore(f"{before}stup1d{after}") == f"{before}stupid{after}"
+    assert len(searches) == 1
+
+
 def test_disguised_insults_count_wherever_they_stand(spark, model):
     toxic = [(1, f"{prose(701, 50)} 5tup1d i d i o t"), (2, f"{prose(702, 5_000)} stupid 1d10t looooser")]
     docs = with_clashing_columns(documents(spark, [*toxic, (3, prose(703, 80)), *odd_rows()]))
