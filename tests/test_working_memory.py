@@ -2,16 +2,20 @@
 
 import re
 import tracemalloc
+from datetime import timedelta
 
 import pytest
 
-from tests.builders import MORNING, arrow_table, fact, frame, poll, write_dataset
-from tests.comparison import written_plans
+from tests.builders import DAY, MORNING, arrow_table, fact, frame, poll, write_dataset
+from tests.comparison import assert_rows, written_plans
 from timepoint import schemas
 from timepoint.operators import partitioning
 from timepoint.queries import delays, models, service, trends
+from timepoint.queries.inputs import Inputs
 from timepoint.sources.feed import decode_snapshots
 
+BY_ARRIVAL = ", ".join(schemas.ARRIVAL)
+
 
 @pytest.fixture
 def archive(spark, tmp_path, monkeypatch) -> tuple[str, int]:
@@ -26,6 +30,20 @@ def archive(spark, tmp_path, monkeypatch) -> tuple[str, int]:
     return write_dataset(tmp_path, delay_archive=facts), sorts
 
 
+@pytest.fixture
+def long_history(spark, tmp_path, monkeypatch) -> tuple[str, int]:
+    """A dataset in which one trip, with every fact stored twice, fills a sort a day, and its days."""
+    monkeypatch.setattr(partitioning, "_ROWS_PER_SORT", 10)
+    days = 3 * spark.sparkContext.defaultParallelism
+    starts = {DAY + timedelta(day): MORNING + 86_400 * day for day in range(days)}
+    facts = [
+        fact("loop", f"s{call}", 5.0 * call, stop_sequence=call, day=day, timestamp=start + 60 * call)
+        for day, start in starts.items()
+        for call in range(5)
+    ]
+    return write_dataset(tmp_path, delay_archive=facts * 2), days
+
+
 def shuffles(plan: str) -> list[tuple[str, int]]:
     """The keys and the number of tasks of each shuffle, from the scan onwards."""
     found = re.findall(r"Arguments: hashpartitioning\((.*), (\d+)\)", re.sub(r"#\d+L?", "", plan))
@@ -110,3 +128,17 @@ def test_segment_times_shuffle_the_arrivals_once(spark, archive, plan_of):
 def test_both_sorts_of_bunching_follow_the_archive(spark, archive, plan_of):
     folder, sorts = archive
     assert [tasks for _, tasks in shuffles(plan_of(service.vehicle_bunching(spark, folder)))] == [sorts] * 2
+
+
+def test_a_trip_with_a_long_history_is_shared_among_tasks(spark, long_history):
+    folder, days = long_history
+    shares = Inputs(spark, folder).archived_facts().rdd.glom().map(len).collect()
+    assert sum(shares) == 10 * days
+    assert max(shares) < 30
+
+
+def test_quantiles_of_a_long_history_are_sketched_in_shares(spark, long_history, plan_of):
+    folder, days = long_history
+    quantiles = trends.approx_delay_quantiles(spark, folder)
+    assert shuffles(plan_of(quantiles))[:-1] == [(BY_ARRIVAL, days)]
+    assert_rows(quantiles, [("A", "r", 5 * days, 10.0, 20.0, 20.0)])

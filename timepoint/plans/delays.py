@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions import clock
-from timepoint.operators.partitioning import lookup
+from timepoint.operators.partitioning import Shares, deal_out, lookup
 from timepoint.operators.ranking import first_per_key
 from timepoint.operators.sequences import with_previous
 from timepoint.plans.pings import STOPPED_STATUSES, decode_pings, is_stopped
@@ -79,6 +79,14 @@ def dated_facts(facts: DataFrame) -> DataFrame:
     return facts.where("day IS NOT NULL AND timestamp IS NOT NULL")
 
 
+def share_facts(facts: DataFrame) -> Shares:
+    """Deal stored facts out for settling: by trip, or by arrival if a trip's history outgrows a share.
+
+    A split of their files holds millions of rows, too many to sort in one task.
+    """
+    return deal_out(facts, TRIP, ARRIVAL)
+
+
 def settle_arrivals(facts: DataFrame) -> DataFrame:
     """Keep each arrival's earliest record.
 

@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.operators.partitioning import sorting_tasks, spread
+from timepoint.operators.partitioning import Shares, spread
 from timepoint.plans import delays, live, network, pings, tracking
-from timepoint.schemas import MESSAGE, TRIP
+from timepoint.schemas import MESSAGE
 from timepoint.sources.dataset import Dataset
 from timepoint.streaming.tracker import LiveTracker
 
@@ -52,17 +52,17 @@ class Inputs(Dataset):
         return delays.delay_facts(self.messages(), self["agencies"], self["stop_times"])
 
     @cached_property
+    def _archive(self) -> Shares:
+        return delays.share_facts(self["delay_archive"])
+
+    @property
     def archive_tasks(self) -> int:
-        """The number of tasks that share a sort of the fact archive. Counting reads only its footers."""
-        return sorting_tasks(self.spark, self["delay_archive"].count())
+        """The number of tasks that share a sort of the fact archive."""
+        return self._archive.tasks
 
     def archived_facts(self) -> DataFrame:
-        """The fact archive, repeats included, dealt out by trip in shares of bounded size.
-
-        A split of its files holds millions of rows, too many to sort in one task. A trip has a few dozen
-        facts a day, and work on single arrivals, runs or trips needs no further shuffle.
-        """
-        return self["delay_archive"].repartition(self.archive_tasks, *TRIP)
+        """The fact archive, repeats included, in shares of bounded size that keep each arrival together."""
+        return self._archive.rows
 
     def arrivals(self, time_texts: bool = False) -> DataFrame:
         """The fact archive with one row per arrival, without the times as text unless asked for."""
