@@ -13,6 +13,9 @@ from timepoint.operators import partitioning
 from timepoint.queries import delays, models, service, trends
 from timepoint.queries.inputs import Inputs
 from timepoint.sources.feed import decode_snapshots
+from timepoint.sources.log import ParquetLog
+from timepoint.sources.summaries import ParquetSummaries
+from timepoint.warehouse import Warehouse
 
 BY_ARRIVAL = ", ".join(schemas.ARRIVAL)
 
@@ -142,3 +145,19 @@ def test_quantiles_of_a_long_history_are_sketched_in_shares(spark, long_history,
     quantiles = trends.approx_delay_quantiles(spark, folder)
     assert shuffles(plan_of(quantiles))[:-1] == [(BY_ARRIVAL, days)]
     assert_rows(quantiles, [("A", "r", 5 * days, 10.0, 20.0, 20.0)])
+
+
+def test_a_long_history_is_compacted_in_shares(spark, long_history):
+    folder, days = long_history
+    with written_plans() as plans:
+        compacted = delays.archive_compaction(spark, folder)
+    assert shuffles(plans[0])[:-1] == [(BY_ARRIVAL, days)]
+    assert_rows(compacted.groupBy("copies").count(), [(2, 5 * days)])
+
+
+def test_a_warehouse_compacts_its_facts_in_shares(spark, archive):
+    folder, sorts = archive
+    log, store = ParquetLog(spark, f"{folder}/log"), ParquetSummaries(spark, f"{folder}/summaries")
+    with written_plans() as plans:
+        Warehouse(Inputs(spark, folder), f"{folder}/warehouse", log, store).compact_facts()
+    assert shuffles(plans[-1])[:-1] == [("agency, trip_id", sorts)]

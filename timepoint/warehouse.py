@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.clock import HOUR, epoch_seconds
 from timepoint.jobs import delays, exports, ingest, summaries, timetable
 from timepoint.plans import live, network, reports
-from timepoint.plans.delays import settle_arrivals
+from timepoint.plans.delays import settle_arrivals, share_facts
 from timepoint.queries.catalog import QUERIES
 from timepoint.schemas import FACTS, ddl
 from timepoint.sources.dataset import Dataset
@@ -103,12 +103,13 @@ class Warehouse:
 
     def backfill_summaries(self) -> None:
         """Summarise every stored day that has no summary yet."""
-        summaries.backfill_summaries(self._facts(), self.store)
+        summaries.backfill_summaries(share_facts(self._facts()).rows, self.store)
 
     @scratch_scope()
     def refresh_summaries(self, since: date) -> None:
         """Summarise the stored days from a date on again, after facts for them came late or were rebuilt."""
-        self.store.replace_days(summaries.summarise(self._facts().where(F.col("day") >= since)))
+        facts = share_facts(self._facts().where(F.col("day") >= since)).rows
+        self.store.replace_days(summaries.summarise(facts))
 
     def backfill_delays(self) -> None:
         """Rebuild the facts of the whole retained log. Later summaries and exports include them."""
@@ -117,20 +118,20 @@ class Warehouse:
 
     def compact_facts(self) -> None:
         """Store one row per arrival among all facts so far, in the folder compacted."""
-        delays.compact_archive(self._facts(), f"{self.root}/compacted")
+        delays.compact_archive(share_facts(self._facts()).rows, f"{self.root}/compacted")
 
     @scratch_scope()
     def restate_delays(self) -> None:
         """Correct the summaries by the dataset's releases, and store the facts in the folder restated."""
         released = parse_release_files(self.data["schedule_files"], "stop_times")
-        output = f"{self.root}/restated"
-        summaries.restate_archive(self._facts(), released, self.data["agencies"], output, self.store)
+        facts, output = share_facts(self._facts()).rows, f"{self.root}/restated"
+        summaries.restate_archive(facts, released, self.data["agencies"], output, self.store)
 
     def export_arrivals(self, file_format: str = "parquet") -> None:
         """Publish every stored arrival with readable labels."""
         static = self.network.current()
         labels = (static[name] for name in ("stops", "routes", "trips"))
-        labelled = exports.label_arrivals(settle_arrivals(self._facts()), *labels)
+        labelled = exports.label_arrivals(settle_arrivals(share_facts(self._facts()).rows), *labels)
         exports.export_arrivals(labelled, f"{self.root}/export", file_format)
 
     def stream_job(self, name: str) -> StreamJob:
