@@ -18,6 +18,7 @@ from timepoint.sources.summaries import ParquetSummaries
 from timepoint.warehouse import Warehouse
 
 BY_ARRIVAL = ", ".join(schemas.ARRIVAL)
+BY_STRETCH_OF_TRIP = "agency, trip_id, _block"
 
 
 @pytest.fixture
@@ -161,3 +162,11 @@ def test_a_warehouse_compacts_its_facts_in_shares(spark, archive):
     with written_plans() as plans:
         Warehouse(Inputs(spark, folder), f"{folder}/warehouse", log, store).compact_facts()
     assert shuffles(plans[-1])[:-1] == [("agency, trip_id", sorts)]
+
+
+def test_running_times_of_a_long_history_are_ordered_in_shares(spark, long_history, plan_of):
+    folder, days = long_history
+    advice = service.running_time_advice(spark, folder)
+    assert shuffles(plan_of(advice))[:-1] == [(BY_ARRIVAL, days), (BY_STRETCH_OF_TRIP, days)]
+    times = advice.select("from_stop_id", "traversals", "scheduled_seconds", "median_seconds")
+    assert_rows(times, [(f"s{call}", days, 55.0, 60.0) for call in range(4)])

@@ -32,13 +32,17 @@ def excess_waits(arrivals: DataFrame, calls: DataFrame, trips: DataFrame) -> Dat
 
 
 def running_times(
-    arrivals: DataFrame, reliability: float = 0.85, tolerance_s: int = 15, min_traversals: int = 10
+    arrivals: DataFrame,
+    reliability: float = 0.85,
+    tolerance_s: int = 15,
+    min_traversals: int = 10,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Hold each route segment's scheduled running time against the times that vehicles took.
 
     ``reliable_seconds`` was enough for the share ``reliability`` of the traversals. The ``advice`` is to
     ``lengthen`` a time that most vehicles miss, to ``shorten`` one above the reliable time, or to ``keep``
-    it; with few traversals it is ``unknown``.
+    it; with few traversals it is ``unknown``. ``tasks`` is as in ``traversals``.
     """
     took = F.expr("timestamp - previous.timestamp")
     allowed = took - F.expr("delay_seconds - previous.delay_seconds")
@@ -49,7 +53,7 @@ def running_times(
         .otherwise("keep")
     )
     return (
-        traversals(arrivals)
+        traversals(arrivals, tasks=tasks)
         .where("route_id IS NOT NULL")
         .groupBy(*ROUTE, F.expr("previous.stop_id AS from_stop_id"), F.expr("stop_id AS to_stop_id"))
         .agg(

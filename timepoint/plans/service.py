@@ -50,11 +50,14 @@ def trip_runs(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def traversals(arrivals: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The measured arrivals that follow an earlier stop of their run, given as ``previous``."""
+def traversals(arrivals: DataFrame, carry: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
+    """The measured arrivals that follow an earlier stop of their run, given as ``previous``.
+
+    ``tasks`` is the number of tasks that put them in order, for arrivals that are not dealt out by trip.
+    """
     measured = arrivals.where("delay_seconds IS NOT NULL")
     carried = ["stop_id", "stop_sequence", "delay_seconds", *carry]
-    steps = with_previous(measured, TRIP, _RUN_ORDER, carried, RUN_BREAK_S)
+    steps = with_previous(measured, TRIP, _RUN_ORDER, carried, RUN_BREAK_S, tasks)
     return steps.where("stop_sequence > previous.stop_sequence")
 
 

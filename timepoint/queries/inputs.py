@@ -60,6 +60,11 @@ class Inputs(Dataset):
         """The number of tasks that share a sort of the fact archive."""
         return self._archive.tasks
 
+    @property
+    def run_tasks(self) -> int | None:
+        """The number of tasks that put runs in order; none if each trip already lies in one task."""
+        return self._archive.tasks if self._archive.split else None
+
     def archived_facts(self) -> DataFrame:
         """The fact archive, repeats included, in shares of bounded size that keep each arrival together."""
         return self._archive.rows

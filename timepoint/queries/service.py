@@ -43,7 +43,8 @@ def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_time_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the timetable allows too little or too much time between two stops of a route."""
-    return planning.running_times(Inputs(spark, data_dir).arrivals())
+    data = Inputs(spark, data_dir)
+    return planning.running_times(data.arrivals(), tasks=data.run_tasks)
 
 
 def vehicle_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
