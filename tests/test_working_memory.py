@@ -170,3 +170,17 @@ def test_running_times_of_a_long_history_are_ordered_in_shares(spark, long_histo
     assert shuffles(plan_of(advice))[:-1] == [(BY_ARRIVAL, days), (BY_STRETCH_OF_TRIP, days)]
     times = advice.select("from_stop_id", "traversals", "scheduled_seconds", "median_seconds")
     assert_rows(times, [(f"s{call}", days, 55.0, 60.0) for call in range(4)])
+
+
+def test_segment_times_of_a_long_history_are_ordered_in_shares(spark, long_history, plan_of):
+    folder, days = long_history
+    segments = service.segment_run_times(spark, folder)
+    assert shuffles(plan_of(segments))[:-1] == [(BY_ARRIVAL, days), (BY_STRETCH_OF_TRIP, days)]
+    assert_rows(segments, [("A", f"s{call}", f"s{call + 1}", days, 60.0, 60.0, 5.0) for call in range(4)])
+
+
+def test_model_examples_of_a_long_history_are_made_in_shares(spark, long_history):
+    folder, days = long_history
+    with written_plans() as plans:
+        models.next_stop_delay_model(spark, folder)
+    assert shuffles(plans[0]) == [(BY_ARRIVAL, days), (BY_STRETCH_OF_TRIP, days)]

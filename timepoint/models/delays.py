@@ -41,12 +41,12 @@ _RESIDUAL_STEPS = 100
 _HELD_BACK_SHARE = 0.3
 
 
-def segment_examples(arrivals: DataFrame) -> DataFrame:
+def segment_examples(arrivals: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each traversal with the keys of ``SEGMENT_GAIN``, and its outcome ``gain``.
 
     Of the stop ahead, the keys use only its id and its scheduled time.
     """
-    return traversals(arrivals, carry=["route_id", "day"]).select(
+    return traversals(arrivals, carry=["route_id", "day"], tasks=tasks).select(
         *ARRIVAL,
         "previous.route_id",
         F.col("previous.stop_id").alias("from_stop_id"),
@@ -59,12 +59,14 @@ def segment_examples(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def predict_next_stop(arrivals: DataFrame, test_from: date, model_path: str) -> Evaluation:
+def predict_next_stop(
+    arrivals: DataFrame, test_from: date, model_path: str, tasks: int | None = None
+) -> Evaluation:
     """Predict the delay at a run's next observed stop, against assuming that it stays the same.
 
-    The loss is the absolute error.
+    The loss is the absolute error. ``tasks`` is as in ``traversals``.
     """
-    examples = materialize(segment_examples(arrivals))
+    examples = materialize(segment_examples(arrivals, tasks))
     model = MedianEffects(model_path, SEGMENT_GAIN)
     model.fit(examples.where(F.col("day") < test_from), "gain")
     scored = model.predict(examples.where(F.col("day") >= test_from), "expected_gain")

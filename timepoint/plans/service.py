@@ -61,11 +61,14 @@ def traversals(arrivals: DataFrame, carry: Sequence[str] = (), tasks: int | None
     return steps.where("stop_sequence > previous.stop_sequence")
 
 
-def segment_times(arrivals: DataFrame) -> DataFrame:
-    """Travel time and delay gained between successive stops, over all routes and days."""
+def segment_times(arrivals: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Travel time and delay gained between successive stops, over all routes and days.
+
+    ``tasks`` is as in ``traversals``.
+    """
     seconds = F.expr("timestamp - previous.timestamp")
     return (
-        traversals(arrivals)
+        traversals(arrivals, tasks=tasks)
         .groupBy("agency", F.expr("previous.stop_id AS from_stop_id"), F.expr("stop_id AS to_stop_id"))
         .agg(
             F.count("*").alias("traversals"),

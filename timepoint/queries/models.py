@@ -14,8 +14,9 @@ from timepoint.workspace import new_folder
 
 def next_stop_delay_model(spark: SparkSession, data_dir: str, test_from: date = WEEK_START) -> DataFrame:
     """Predict the delay at each run's next observed stop from ``test_from`` on."""
-    arrivals = Inputs(spark, data_dir).arrivals(time_texts=True)
-    return delays.predict_next_stop(arrivals, test_from, new_folder(spark, "model")).predictions
+    data, model = Inputs(spark, data_dir), new_folder(spark, "model")
+    arrivals = data.arrivals(time_texts=True)
+    return delays.predict_next_stop(arrivals, test_from, model, data.run_tasks).predictions
 
 
 def late_finish_classifier(spark: SparkSession, data_dir: str, test_from: date = WEEK_START) -> DataFrame:

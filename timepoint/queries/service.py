@@ -16,7 +16,8 @@ def trip_run_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel time and delay gained between successive stops, to locate bottlenecks."""
-    return service.segment_times(Inputs(spark, data_dir).arrivals())
+    data = Inputs(spark, data_dir)
+    return service.segment_times(data.arrivals(), data.run_tasks)
 
 
 def knock_on_delay(spark: SparkSession, data_dir: str) -> DataFrame:
