@@ -134,6 +134,15 @@ def test_both_sorts_of_bunching_follow_the_archive(spark, archive, plan_of):
     assert [tasks for _, tasks in shuffles(plan_of(service.vehicle_bunching(spark, folder)))] == [sorts] * 2
 
 
+def test_transfers_are_counted_and_ordered_in_one_shuffle_that_follows_the_archive(spark, archive, plan_of):
+    folder, sorts = archive
+    with written_plans() as plans:
+        waits = service.transfer_waits(spark, folder)
+    assert shuffles(plans[0]) == [("agency, trip_id", sorts), ("agency, stop_id, stretch_start", sorts)]
+    pairing = plan_of(waits)
+    assert "Window" not in pairing and pairing.count("EqualTo(shared,true)") == 2
+
+
 def test_a_trip_with_a_long_history_is_shared_among_tasks(spark, long_history):
     folder, days = long_history
     shares = Inputs(spark, folder).archived_facts().rdd.glom().map(len).collect()

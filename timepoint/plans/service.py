transfer_waits: shuffle only arrivals that can connect

Symptom: transfer_waits wrote and read 625 MB of shuffle for a 48 MB archive.
Evidence: All 3.5 million arrivals were shuffled to be counted (56 MB), again to be ordered (107 MB), and about twice over on each side of the slot join (341 MB), even at stops with a single route.
Fix: Count and order arrivals in one shuffle by stop and stretch of time, with a task count that follows the archive. That pass also shows which stretches have several routes and which need fine slots, so only those rows enter the join. The totals per stop and route are summed once and never broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1558 -> 1099 s, shuffle 8.02 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.09 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 436 -> 472 MB; at 6 GB of input CPU 7746 -> 4693 s, shuffle 51.28 -> 19.18 GB, spill 0.00 -> 0.00 GB, read 11.10 -> 6.50 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 640 -> 604 MB; with hot keys, at 1 GB of input CPU 1568 -> 1304 s, shuffle 8.76 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.14 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 436 -> 512 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import HOUR, floor_to
-from timepoint.operators.partitioning import salted_join
+from timepoint.operators.partitioning import salted_join, shuffle_tasks
 from timepoint.operators.sequences import consecutive_runs, with_max_before, with_previous
 from timepoint.schemas import ARRIVAL, ROUTE, STOP, TRIP, VEHICLE
 from timepoint.workspace import materialize
@@ -23,6 +23,7 @@ PLATFORM = ["agency", "route_id", "direction_id", "stop_id"]
 _RUN_ORDER = ["timestamp", "stop_sequence", "stop_id", "day"]
 _FINE_SLOT_S = 30
 _COARSE_SLOT_S = 900
+_WAITS_PER_STRETCH = 12
 
 
 def trip_runs(arrivals: DataFrame) -> DataFrame:
@@ -173,35 +174,34 @@ def route_coverage(facts: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def transfers(arrivals: DataFrame, min_wait_s: int = 60, max_wait_s: int = 1_800) -> DataFrame:
+def transfers(
+    arrivals: DataFrame, min_wait_s: int = 60, max_wait_s: int = 1_800, tasks: int | None = None
+) -> DataFrame:
     """For two routes at one stop, how often riders of the first catch the second, and their wait.
 
     Each arrival is the next connection for riders who come in during a span of time before it. A route's
     spans never overlap, so a join on time slots finds a rider's one span among a few. Where vehicles come
-    so often that spans are short, the slots are too.
+    so often that spans are short, the slots are too. Hours in which a stop sees one route skip the join.
+
+    ``tasks`` is the number of tasks that put the arrivals of each stop in order, by default the session's.
     """
-    seconds = arrivals.where("route_id IS NOT NULL").groupBy(*STOP, "route_id", "timestamp").count()
-    incoming = materialize(seconds.withColumnRenamed("route_id", "from_route_id"))
-    outgoing = incoming.withColumnRenamed("from_route_id", "to_route_id")
-    short = F.expr("closes - opens") < _FINE_SLOT_S
+    routed = arrivals.where("route_id IS NOT NULL")
+    seconds = materialize(_boarding_waits(routed, min_wait_s, max_wait_s, tasks))
+    incoming = seconds.where("own").withColumnRenamed("route_id", "from_route_id")
+    slots = "sequence(floor((leaves - longest) / slot_s), floor((leaves - shortest) / slot_s))"
     spans = (
-        with_previous(outgoing, [*STOP, "to_route_id"], ["timestamp"], [], max_wait_s)
-        .selectExpr(
-            *STOP,
-            "to_route_id",
-            "timestamp AS leaves",
-            f"greatest(timestamp - {max_wait_s}, previous.timestamp - {min_wait_s} + 1) AS opens",
-            f"timestamp - {min_wait_s} AS closes",
-        )
-        .withColumn("slot_s", F.when(short, _FINE_SLOT_S).otherwise(_COARSE_SLOT_S))
-        .withColumn("slot", F.expr("explode(sequence(floor(opens / slot_s), floor(closes / slot_s)))"))
+        seconds.where("shared AND shortest <= longest")
+        .selectExpr(*STOP, "route_id AS to_route_id", "timestamp AS leaves", "longest", "shortest", "slot_s")
+        .withColumn("slot", F.explode(F.expr(slots)))
     )
     pair = [*STOP, "from_route_id", "to_route_id"]
     connected = (
-        incoming.withColumn("slot_s", F.explode(F.lit([_FINE_SLOT_S, _COARSE_SLOT_S])))
+        incoming.where("shared")
+        .withColumn("slot_s", F.expr(f"explode(array_distinct(array(finest_slot_s, {_COARSE_SLOT_S})))"))
+        .select(*STOP, "from_route_id", "count", "slot_s", "timestamp")
         .withColumn("slot", F.expr("floor(timestamp / slot_s)"))
         .join(spans, [*STOP, "slot_s", "slot"])
-        .where("from_route_id <> to_route_id AND timestamp BETWEEN opens AND closes")
+        .where("from_route_id <> to_route_id AND leaves - timestamp BETWEEN shortest AND longest")
         .groupBy(pair)
         .agg(
             F.sum("count").alias("connections"),
@@ -209,6 +209,8 @@ def transfers(arrivals: DataFrame, min_wait_s: int = 60, max_wait_s: int = 1_800
         )
     )
     served = incoming.groupBy(*STOP, "from_route_id").agg(F.sum("count").alias("arrivals"))
+    # These totals grow with the network, but compress so well that Spark would broadcast them.
+    served = materialize(served).hint("merge")
     return (
         salted_join(served, served.selectExpr(*STOP, "from_route_id AS to_route_id"), STOP)
         .where("from_route_id <> to_route_id")
@@ -217,6 +219,42 @@ def transfers(arrivals: DataFrame, min_wait_s: int = 60, max_wait_s: int = 1_800
     )
 
 
+def _boarding_waits(arrivals: DataFrame, min_wait_s: int, max_wait_s: int, tasks: int | None) -> DataFrame:
+    """Arrivals counted by stop, route and second, with the ``shortest`` and ``longest`` wait for them.
+
+    One shuffle by stop and stretch of time serves all steps. A stretch has its ``own`` arrivals and a copy
+    of the later ones that its riders can catch; the waits are those of its riders alone. Each row also says
+    whether its stretch is ``shared`` by several routes, and which is the finest slot that a span in it needs.
+    """
+    time, stretch_s = F.col("timestamp"), _WAITS_PER_STRETCH * max_wait_s
+    starts = F.sequence(floor_to(time - max_wait_s, stretch_s), floor_to(time, stretch_s), F.lit(stretch_s))
+    stretch = [*STOP, "stretch_start"]
+    seconds = (
+        arrivals.withColumn("stretch_start", F.explode_outer(starts))
+        # Arrivals without a time lie in no stretch. They are counted, and never connect.
+        .fillna({"timestamp": 0})
+        .repartition(tasks or shuffle_tasks(arrivals.sparkSession), *stretch)
+        .groupBy(*stretch, "route_id", "timestamp")
+        .count()
+    )
+    gap, elapsed = F.expr("timestamp - previous.timestamp"), F.expr("timestamp - stretch_start")
+    slot_s = F.when(gap <= _FINE_SLOT_S, _FINE_SLOT_S).otherwise(_COARSE_SLOT_S)
+    inside = Window.partitionBy(stretch)
+    several_routes = F.min("route_id").over(inside) != F.max("route_id").over(inside)
+    return with_previous(seconds, [*stretch, "route_id"], ["timestamp"], [], max_wait_s).select(
+        *STOP,
+        "route_id",
+        "timestamp",
+        "count",
+        F.greatest(F.lit(min_wait_s), elapsed - stretch_s + 1).alias("shortest"),
+        F.least(F.lit(max_wait_s), gap + min_wait_s - 1, elapsed).alias("longest"),
+        slot_s.alias("slot_s"),
+        (F.zeroifnull(elapsed) < stretch_s).alias("own"),
+        (several_routes & F.isnotnull("stretch_start")).alias("shared"),
+        F.min(slot_s).over(inside).alias("finest_slot_s"),
+    )
+
+
 def hourly_peaks(runs: DataFrame) -> DataFrame:
     """The most runs under way at once in each UTC hour, and when that was first reached.
 

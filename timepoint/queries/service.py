@@ -62,4 +62,5 @@ def trip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often riders could change between two routes at a stop, and how long they waited."""
-    return service.transfers(Inputs(spark, data_dir).arrivals())
+    data = Inputs(spark, data_dir)
+    return service.transfers(data.arrivals(), tasks=data.archive_tasks)
