@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import AGENCY, MORNING, arrow_table, fact, frame, log_rows, ping_json, poll, stopped_json
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, written_plans
 from timepoint import schemas
 from timepoint.queries.catalog import QUERIES
 from timepoint.queries.inputs import LOG_END, Inputs
@@ -23,7 +23,7 @@ from timepoint.streaming.delays import AgencySummaryStream, DelayBoard, DelayFac
 from timepoint.streaming.expiry import ExpiringTrackStore
 from timepoint.streaming.lag import FeedLagMonitor
 from timepoint.streaming.publisher import FeedPublisher
-from timepoint.streaming.runner import Journal, StreamJob
+from timepoint.streaming.runner import Journal, SettledTable, StreamJob
 from timepoint.streaming.sessions import VehicleSessions
 from timepoint.streaming.stalls import StallAlerts
 from timepoint.streaming.tracker import LiveTracker
@@ -154,6 +154,38 @@ def test_a_restart_reads_only_new_messages(spark, inbox):
     assert_rows(job.result(), [("A", "v", MORNING, 2, MORNING + 10, 33.401, -112.0, 3.0, None, "t", None)])
 
 
+def test_a_restart_looks_up_its_vehicles_in_one_pass(spark, inbox, monkeypatch):
+    job = inbox.job(LiveTracker, spark)
+    inbox.land_messages(0, ping_json(MORNING))
+    job.catch_up()
+    scanned, read_matching = [], SettledTable.read_matching
+
+    def recording(table, wanted):
+        scanned.append(spark.read.parquet(*wanted.inputFiles()).count())
+        return read_matching(table, wanted)
+
+    monkeypatch.setattr(SettledTable, "read_matching", recording)
+    inbox.land_messages(1, *(ping_json(MORNING + n, vehicle) for n in range(1, 20) for vehicle in "vw"))
+    with written_plans() as plans:
+        job.catch_up()
+    assert scanned == [2]
+    assert sum(plan.count(f"InMemoryFileIndex [file:{job.output}]") for plan in plans) == 1
+
+
+def test_a_restart_resumes_tracks_among_repeated_nameless_and_empty_messages(spark, inbox, tmp_path):
+    job = inbox.job(LiveTracker, spark, tracks=str(tmp_path / "tracks"))
+    # These messages are made up for the test, the unusable ones too.
+    first = [ping_json(MORNING, vehicle) for vehicle in ("v", "", None, "silent")]
+    later = [ping_json(MORNING + 9, vehicle, lat=33.401) for vehicle in ("v", "", None, "new")]
+    inbox.land_messages(0, *first)
+    job.catch_up()
+    inbox.land_messages(4, None, b"", ping_json(MORNING + 5, lat=None))
+    inbox.land_messages(7, *first[:3], *later, *later)
+    assert_rows(job.catch_up().select("vehicle_id", "points"), [("v", 2), ("", 2), ("silent", 1), ("new", 1)])
+    history = job.history.read().selectExpr("vehicle_id", "timestamp - track_start")
+    assert_rows(history, [("v", 0), ("v", 9), ("", 0), ("", 9), ("silent", 0), ("new", 0)])
+
+
 def test_state_that_is_lost_while_being_replaced_comes_back_from_the_checkpoint(spark, inbox):
     job = inbox.job(LiveTracker, spark, compact_every=2)
     inbox.land_messages(0, ping_json(MORNING, "moving"), ping_json(MORNING, "silent"))

@@ -12,7 +12,7 @@ from timepoint.plans import live, tracking
 from timepoint.schemas import REPORT, VEHICLE
 from timepoint.sources.tables import ParquetTable
 from timepoint.streaming.runner import Journal, LogStreamJob, SettledTable
-from timepoint.workspace import materialize_counting
+from timepoint.workspace import materialize, materialize_counting
 
 logger = logging.getLogger(__name__)
 
@@ -106,11 +106,21 @@ class LiveTracker(LogStreamJob):
         pings, skipped = materialize_counting(pings, ~trackable)
         logger.info("skipped %d pings without a vehicle, timestamp or position", skipped)
         pings = pings.where(trackable).withColumn("points", F.lit(1))
-        past = self.states.read_matching(pings.select(VEHICLE)).drop("logged_at")
-        past = past.withColumnRenamed("track_start", "opened_at")
+        past = self._stored_states(pings).drop("logged_at").withColumnRenamed("track_start", "opened_at")
         decided = tracking.classify_pings(pings.unionByName(past, allowMissingColumns=True), self.rules)
         return decided.where("accepted").select(*VEHICLE_STATE, "logged_at")
 
+    def _stored_states(self, pings: DataFrame) -> DataFrame:
+        """The state of each vehicle among the pings, from one pass over them and one over the table.
+
+        The lookup reads its list of vehicles three times and the filter reads the result twice, so both
+        are stored. Each has one row per vehicle.
+        """
+        vehicles = pings.select(VEHICLE).distinct()
+        if not self.states.records.exists():
+            return self.states.read_matching(vehicles)
+        return materialize(self.states.read_matching(materialize(vehicles)))
+
     def _forget(self, messages: DataFrame, journal: Journal) -> None:
         ((clock,),) = messages.agg(F.zeroifnull(F.max(F.unix_seconds("logged_at")))).collect()
         retained = F.unix_seconds("logged_at") > clock - self.retention_s
