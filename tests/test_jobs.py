@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import AGENCY, DAY, MORNING, fact, frame, log_rows, moment, stopped_json, write_dataset
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, written_plans
 from timepoint import schemas
 from timepoint.jobs import delays, exports, ingest, timetable
 from timepoint.plans.tracking import pair_coordinates
@@ -75,6 +75,27 @@ class TestHourlyJob:
         arrivals = delays.arrivals_across_runs(job.facts.read())
         assert_rows(arrivals.select("stop_id", "delay_seconds"), [("s1", 5.0), ("s2", None)])
 
+    def test_a_new_run_is_not_compared_with_the_facts_of_earlier_runs(self, job):
+        job.run(1, NOW)
+        self.append(job, 3, stopped_json(MORNING + 600, "s3", 3))
+        with written_plans() as plans:
+            job.write_facts(2)
+        assert not any("LeftAnti" in plan for plan in plans)
+        assert_rows(job.facts.read().select("stop_id", "run"), [("s1", 1), ("s2", 1), ("s3", 2)])
+
+    def test_a_repeated_later_run_keeps_one_copy_of_facts_with_null_and_empty_ids(self, job):
+        # These messages are made up for the test, the unusable ones too.
+        nameless = stopped_json(MORNING + 600, "s3", 3, vehicle=None, route="", direction=None)
+        messages = [nameless, nameless, stopped_json(MORNING, "s2", 2), stopped_json(MORNING, None), None]
+        self.append(job, 3, *messages)
+        job.run(1, NOW)
+        self.append(job, 8, *messages)
+        job.write_facts(2)
+        job.run(2, NOW)
+        expected = [("s1", 1), ("s2", 1), ("s3", 1), ("s2", 2), ("s3", 2)]
+        assert_rows(job.facts.read().select("stop_id", "run"), expected)
+        assert_rows(job.null_delays.read().select("stop_id", "run"), [("s2", 1), ("s2", 2)])
+
     def test_an_unfinished_timetable_stops_the_run_before_it_commits(self, job, tmp_path):
         (tmp_path / "unfinished" / "_temporary").mkdir(parents=True)
         with pytest.raises(UnfinishedTimetableError):

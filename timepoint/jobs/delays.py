@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint import schemas
@@ -96,13 +96,21 @@ class HourlyDelayJob:
         facts = delay_facts(messages, agencies, stop_times, one_per_arrival=False)
         no_delay = F.isnull("delay_seconds")
         facts, nulls = materialize_counting(facts.withColumn("run", F.lit(number)), no_delay)
-        writes = [partial(self.facts.insert_missing, facts)]
+        # The run is part of a fact's key, so only an earlier attempt at this run can have stored it.
+        this_run = F.col("run") == number
+        writes = [partial(self._store_facts, facts, this_run)]
         if nulls:
             logger.warning("%d facts have no delay; they are listed in %s", nulls, self.null_delays.path)
-            writes.append(partial(self.null_delays.insert_missing, facts.where(no_delay)))
+            listed = self.null_delays.read().where(this_run)
+            writes.append(partial(self.null_delays.insert_missing, facts.where(no_delay), listed))
         concurrently(self.spark, *writes)
         return ranges
 
+    def _store_facts(self, facts: DataFrame, this_run: Column) -> None:
+        """Add the facts that are missing. A first attempt finds none stored, and so needs no join."""
+        stored = self.facts.read_partitions_of(facts).where(this_run)
+        self.facts.insert_missing(facts, stored if stored.limit(1).count() else stored.limit(0))
+
     def _run_table(self, path: str, partition_by: list[str]) -> ParquetTable:
         key = [*ARRIVAL, *PING_PRECEDENCE, "arrival_time", "run"]
         return ParquetTable(self.spark, path, {**FACTS, "run": "int"}, key, partition_by)

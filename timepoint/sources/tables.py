@@ -67,9 +67,13 @@ class ParquetTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite")
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet."""
-        self.append(_without(rows, self.read_partitions_of(rows), self.key))
+    def insert_missing(self, rows: DataFrame, among: DataFrame | None = None) -> None:
+        """Append the rows whose key is not stored yet.
+
+        ``among`` has every stored row that could have one of their keys, by default all of their partitions.
+        """
+        stored = self.read_partitions_of(rows) if among is None else among
+        self.append(_without(rows, stored, self.key))
 
     def upsert(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Store rows in place of those with the same ``key``, by default the table's."""
